@@ -1,0 +1,168 @@
+"""One tree model per group, fitted, cross-validated and applied across the cluster.
+
+Spark spreads groups, models, folds and settings over the executors in a single shuffle. Each group must be
+bounded, as an area of the demand mart is by the calendar.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hubscape.operators import trees
+from hubscape.operators.tasks import Columns, apply_per_group, apply_per_pair, arrays, carried, matrix, schema_of
+from hubscape.operators.trees import Ensemble, TreeSettings
+
+# A boolean column that, where present, marks the training rows reserved for early stopping.
+HELD_BACK = "held_back"
+
+# Fits differ a lot in cost, so they get more tasks than cores to even out.
+_WAVES = 3
+
+
+@dataclass(frozen=True)
+class Model:
+    """What to learn from which columns, and how."""
+
+    settings: TreeSettings
+    features: Sequence[str]
+    label: str = "demand"
+
+
+def fit_predict(
+    training: DataFrame, scoring: DataFrame, by: Sequence[str], models: Mapping[str, Model], keep: Sequence[str]
+) -> DataFrame:
+    """Fit every model on each group's ``training`` rows and predict the group's ``scoring`` rows.
+
+    The result has ``by``, ``model``, the ``keep`` columns, ``prediction`` and the number of ``trees`` used.
+    The models stay inside their tasks, which matters for forests: they outweigh the rows they learn from.
+    """
+    features = _unique(name for model in models.values() for name in model.features)
+    learned_from = _unique([*features, *(model.label for model in models.values()), *_held_back(training)])
+    model_name = F.explode(F.lit(list(models))).alias("model")
+
+    def step(training_rows: pa.Table, scoring_rows: pa.Table) -> Columns:
+        model = models[training_rows["model"][0].as_py()]
+        ensemble = _fit(training_rows, model)
+        return {
+            **carried(scoring_rows, keep),
+            "prediction": ensemble.predict(matrix(scoring_rows, model.features)),
+            "trees": np.full(len(scoring_rows), len(ensemble.leaf)),
+        }
+
+    return apply_per_pair(
+        training.select(*by, model_name, *learned_from),
+        scoring.select(*by, model_name, *_unique([*features, *keep])),
+        [*by, "model"],
+        step,
+        f"{schema_of(scoring, keep)}, prediction double, trees int",
+        _WAVES if any(model.settings.trees > 1 for model in models.values()) else 1,
+    )
+
+
+def fit_models(training: DataFrame, by: Sequence[str], model: Model) -> DataFrame:
+    """A table with one fitted model per group, its feature list included, that can be stored as Parquet."""
+
+    def step(rows: pa.Table) -> Columns:
+        ensemble = _fit(rows, model)
+        nodes = {name: [list(getattr(ensemble, name))] for name in ("feature", "threshold", "leaf")}
+        return {"features": [list(model.features)], "base": [ensemble.base], **nodes}
+
+    return apply_per_group(
+        training.select(*by, *model.features, model.label, *_held_back(training)),
+        by,
+        step,
+        "features array<string>, base double, "
+        "feature array<array<bigint>>, threshold array<array<double>>, leaf array<array<double>>",
+        _WAVES,
+    )
+
+
+def predict(models: DataFrame, scoring: DataFrame, by: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Apply a table from :func:`fit_models`; each model finds its features in ``scoring`` by name."""
+
+    def step(model: pa.Table, rows: pa.Table) -> Columns:
+        stored = model.to_pylist()[0]
+        prediction = np.full(len(rows), stored["base"])
+        if stored["leaf"]:
+            ensemble = Ensemble(*(np.array(stored[name]) for name in Ensemble._fields))
+            prediction = ensemble.predict(matrix(rows, stored["features"]))
+        return {**carried(rows, keep), "prediction": prediction}
+
+    return apply_per_pair(models, scoring, by, step, f"{schema_of(scoring, keep)}, prediction double")
+
+
+def cross_validate(
+    rows: DataFrame, by: Sequence[str], features: Sequence[str], label: str, grid: Sequence[TreeSettings], folds: int
+) -> DataFrame:
+    """``cv_r2`` of every boosting ``setting``, numbered by its place in ``grid``; ``rows`` name their ``fold``.
+
+    A fold's R2 pools all groups, and ``cv_r2`` is the mean over the folds. Settings that differ only in their
+    number of trees share one fit, since a shorter ensemble is the start of a longer one.
+    """
+    batches = _batches(grid)
+
+    def step(group: pa.Table) -> Columns:
+        batch = batches[group["batch"][0].as_py()]
+        group = _in_fixed_order(group, [*features, label])
+        x, (y, fold, held_out) = matrix(group, features), arrays(group, label, "fold", "held_out")
+        scored = fold == held_out
+        if scored.all() or not scored.any():
+            return {}
+        errors = {}
+        for settings, ensemble in zip(batch.values(), trees.boost(x[~scored], y[~scored], list(batch))):
+            added = ensemble.contributions(x[scored])
+            for setting in settings:
+                prediction = ensemble.base + added[: grid[setting].trees].sum(axis=0)
+                errors[setting] = np.square(y[scored] - prediction).sum()
+        moments = {"n": scored.sum(), "total": y[scored].sum(), "squares": np.square(y[scored]).sum()}
+        repeated = {name: np.full(len(errors), value) for name, value in moments.items()}
+        return {"setting": list(errors), "error": list(errors.values()), **repeated}
+
+    work = (
+        rows.select(*by, *features, F.col(label).cast("double"), "fold")
+        .withColumn("held_out", F.explode(F.lit(list(range(folds)))))
+        .withColumn("batch", F.explode(F.lit(list(range(len(batches))))))
+    )
+    schema = "setting int, error double, n bigint, total double, squares double"
+    return (
+        apply_per_group(work, [*by, "held_out", "batch"], step, schema, 2 * _WAVES)
+        .groupBy("setting", "held_out")
+        .agg(F.expr("1 - try_divide(sum(error), greatest(sum(squares) - pow(sum(total), 2) / sum(n), 0)) as r2"))
+        .groupBy("setting")
+        .agg(F.avg("r2").alias("cv_r2"))
+    )
+
+
+def _batches(grid: Sequence[TreeSettings]) -> list[dict[TreeSettings, list[int]]]:
+    """The fits that a grid needs, each with the settings it serves, grouped as they can be boosted in step."""
+    most_trees = max(settings.trees for settings in grid)
+    batches = {}
+    for place, settings in enumerate(grid):
+        longest = replace(settings, trees=most_trees)
+        shared = replace(longest, learning_rate=None, subsample=1.0, min_leaf_rows=1)
+        batches.setdefault(shared, {}).setdefault(longest, []).append(place)
+    return list(batches.values())
+
+
+def _fit(rows: pa.Table, model: Model) -> Ensemble:
+    flags = [HELD_BACK] if HELD_BACK in rows.column_names else []
+    rows = _in_fixed_order(rows, [*model.features, model.label, *flags])
+    labels = matrix(rows, [model.label])[:, 0]
+    return trees.fit(matrix(rows, model.features), labels, model.settings, *arrays(rows, *flags))
+
+
+def _in_fixed_order(rows: pa.Table, columns: Sequence[str]) -> pa.Table:
+    """Sort a group, so that random draws hit the same rows however a shuffle or a retry delivered them."""
+    return rows.sort_by([(name, "ascending") for name in columns])
+
+
+def _held_back(training: DataFrame) -> list[str]:
+    return [HELD_BACK] if HELD_BACK in training.columns else []
+
+
+def _unique(names) -> list[str]:
+    return list(dict.fromkeys(names))

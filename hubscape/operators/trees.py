@@ -1,0 +1,206 @@
+"""Squared-error tree ensembles on the rows of one task; :mod:`group_models` spreads them over the cluster.
+
+MLlib fits one model at a time and needs a Spark job per tree level, which suits one large model. The demand
+study needs a small model per area, and 144 of them per area to tune it, with leaf penalties that MLlib lacks.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+# Like MLlib, a feature is cut at no more than this many quantiles.
+MAX_BINS = 32
+
+# Up to this depth a matrix product sums the rows of all nodes faster than histograms do.
+_MATRIX_DEPTH = 6
+_FOREST_BATCH_ROWS = 40_000
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """An ensemble's settings. With a ``learning_rate`` the trees are boosted, without one they are averaged."""
+
+    trees: int = 1
+    max_depth: int = 5
+    learning_rate: float | None = None
+    bootstrap: bool = False
+    subsample: float = 1.0
+    feature_share: float = 1.0
+    min_leaf_rows: int = 1
+    max_leaves: int | None = None
+    l1: float = 0.0
+    l2: float = 0.0
+    patience: int | None = None
+    seed: int = 42
+
+
+class Ensemble(NamedTuple):
+    """Trees in heap order, one per row: node ``i`` leads to ``2i + 2`` above its threshold, else ``2i + 1``."""
+
+    base: float
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf: np.ndarray
+
+    def contributions(self, x: np.ndarray) -> np.ndarray:
+        """What each tree adds to ``base`` for each row of ``x``."""
+        trees, inner = self.feature.shape
+        tree, row_start = np.arange(trees)[:, None], np.arange(len(x)) * x.shape[1]
+        node = np.zeros((trees, 1), np.intp)
+        for _ in range(inner.bit_length()):
+            at = node + tree * inner
+            node = 2 * node + 1 + (x.take(row_start + self.feature.take(at)) > self.threshold.take(at))
+        return self.leaf.take(node + (tree * (inner + 1) - inner))
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """The prediction for each row of ``x``."""
+        return self.base + self.contributions(x).sum(axis=0)
+
+
+def fit(x: np.ndarray, y: np.ndarray, settings: TreeSettings, held_back: np.ndarray | None = None) -> Ensemble:
+    """Fit one ensemble. With ``patience`` set, the rows marked ``held_back`` decide when boosting stops."""
+    if settings.learning_rate is not None:
+        return boost(x, y, [settings], held_back)[0]
+    cuts, random, rows = _Cuts(x), np.random.default_rng(settings.seed), len(y)
+    weights = np.ones((settings.trees, rows))
+    if settings.bootstrap:
+        weights[:] = [np.bincount(random.integers(rows, size=rows), minlength=rows) for _ in weights]
+    batches = np.array_split(weights, min(settings.trees, weights.size // _FOREST_BATCH_ROWS + 1))
+    splits, leaves, _ = zip(*(_grow(cuts, y, batch, settings, settings.min_leaf_rows) for batch in batches))
+    return cuts.ensemble(0.0, np.concatenate(splits), np.concatenate(leaves) / settings.trees)
+
+
+def boost(
+    x: np.ndarray, y: np.ndarray, variants: Sequence[TreeSettings], held_back: np.ndarray | None = None
+) -> list[Ensemble]:
+    """Boost in step several ensembles that differ only in learning rate, subsample and least leaf size."""
+    settings, cuts = variants[0], _Cuts(x)
+    random = np.random.default_rng(settings.seed)
+    rate, subsample, min_rows = np.array([[(v.learning_rate, v.subsample, v.min_leaf_rows) for v in variants]]).T
+    stops_early = settings.patience is not None and held_back is not None and 0 < held_back.sum() < len(y)
+    fitted = ~held_back if stops_early else np.ones(len(y), bool)
+    base = y[fitted].mean()
+    residual = np.tile(y - base, (len(variants), 1))
+    splits, leaves, errors = [], [], [np.square(residual[:, ~fitted]).sum(axis=1)]
+    kept = np.full(len(variants), settings.trees)
+    while len(splits) < settings.trees:
+        weights = ((random.random(len(y)) < subsample) & fitted).astype(np.float64)
+        usable = random.permutation(x.shape[1]) < max(1, round(settings.feature_share * x.shape[1]))
+        split, leaf, reached = _grow(cuts, residual, weights, settings, min_rows, usable[cuts.feature])
+        splits.append(split)
+        leaves.append(leaf * rate)
+        residual -= leaves[-1].take(reached)
+        if stops_early:
+            errors.append(np.square(residual[:, ~fitted]).sum(axis=1))
+            kept = np.argmin(errors, axis=0)
+            if len(splits) - kept.max() >= settings.patience:
+                break
+    grown = zip(kept, np.stack(splits, axis=1), np.stack(leaves, axis=1))
+    return [cuts.ensemble(base, split[:count], leaf[:count]) for count, split, leaf in grown]
+
+
+class _Cuts:
+    """The candidate splits of a feature matrix. Cut 0 sends every row left and stands for "no split"."""
+
+    def __init__(self, x: np.ndarray) -> None:
+        thresholds = [self._thresholds(column) for column in x.T]
+        self.feature = np.concatenate([[0], np.repeat(np.arange(x.shape[1]), list(map(len, thresholds)))])
+        self.threshold = np.concatenate([[np.inf], *thresholds])
+        self.goes_right = np.ascontiguousarray(x.T[self.feature] > self.threshold[:, None])
+        self.goes_left = np.ascontiguousarray(~self.goes_right.T, np.float32)
+        self.bins = [(np.searchsorted(cut, column), len(cut) + 1) for cut, column in zip(thresholds, x.T)]
+
+    @staticmethod
+    def _thresholds(column: np.ndarray) -> np.ndarray:
+        values, counts = np.unique(column, return_counts=True)
+        quantile = (np.cumsum(counts) - counts / 2) * MAX_BINS // len(column)
+        between = values[:-1] / 2 + values[1:] / 2
+        return between if len(values) <= MAX_BINS else between[np.diff(quantile) > 0]
+
+    def descend(self, split: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Move every row from its node to the child that the node's cut in ``split`` names."""
+        rows = node.shape[1]
+        return 2 * node + self.goes_right.take((split * rows).take(node) + np.arange(rows))
+
+    def ensemble(self, base: float, split: np.ndarray, leaf: np.ndarray) -> Ensemble:
+        return Ensemble(float(base), self.feature[split], self.threshold[split], leaf)
+
+
+def _grow(cuts: _Cuts, target: np.ndarray, weights: np.ndarray, settings: TreeSettings, min_rows, usable=True):
+    """Grow a tree for each row of ``weights``, level by level, with the nodes of all trees numbered through.
+
+    Returns each tree's cuts and leaf values, and the leaf that each training row reaches.
+    """
+    trees = len(weights)
+    totals = np.stack([weights, weights * target])
+    node = np.broadcast_to(np.arange(trees)[:, None], weights.shape)
+    min_rows = np.broadcast_to(np.float32(min_rows), (trees, 1))
+    shallow = settings.max_depth <= _MATRIX_DEPTH
+    summands, left, splits, gains = totals.astype(np.float32) if shallow else totals, None, [], []
+    for level in range(settings.max_depth):
+        if shallow:
+            nodes, left = np.arange(trees << level), _left_sums_by_product(cuts, summands, node, level, left)
+        else:
+            nodes, left = _left_sums_by_histogram(cuts, summands, node)
+        right = left[:, :, :1] - left
+        gain = _explained(left, settings) + _explained(right, settings)
+        gain = (gain - gain[:, :1]) * ((np.minimum(left[0], right[0]) >= min_rows[nodes >> level]) & usable)
+        split, best = np.zeros((trees, 1 << level), np.intp), np.zeros((trees, 1 << level))
+        split.flat[nodes], best.flat[nodes] = gain.argmax(axis=1), gain.max(axis=1)
+        splits.append(split)
+        gains.append(best)
+        node = cuts.descend(split, node)
+    split = np.hstack(splits)
+    if settings.max_leaves is not None:
+        split *= np.array([_best_first(gain, settings.max_leaves - 1) for gain in np.hstack(gains).tolist()])
+        node = node >> settings.max_depth
+        for level in range(settings.max_depth):
+            node = cuts.descend(split[:, (1 << level) - 1 : (2 << level) - 1], node)
+    count, total = (np.bincount(node.ravel(), part.ravel(), trees << settings.max_depth) for part in totals)
+    return split, (_shrunk(total, settings.l1) / (np.maximum(count, 1) + settings.l2)).reshape(trees, -1), node
+
+
+def _left_sums_by_product(cuts: _Cuts, summands: np.ndarray, node: np.ndarray, level: int, parents) -> np.ndarray:
+    """Weight and target sums left of every cut, per node. A right child is its parent minus its sibling."""
+    trees, rows = node.shape
+    if level:
+        within_tree = node.astype(np.uint8) & ((1 << level) - 1)
+        is_member = within_tree[:, None, :] == np.arange(0, 1 << level, 2, np.uint8)[:, None]
+        summands = summands[:, :, None, :] * is_member.astype(np.float32)
+    sums = (summands.reshape(-1, rows) @ cuts.goes_left).reshape(2, -1, len(cuts.feature))
+    return np.stack([sums, parents - sums], axis=2).reshape(2, trees << level, -1) if level else sums
+
+
+def _left_sums_by_histogram(cuts: _Cuts, summands: np.ndarray, node: np.ndarray):
+    """The nodes that still hold two rows, and the same sums for them."""
+    divisible = np.bincount(node[summands[0] > 0], minlength=node.max() + 1) > 1
+    tree, row = np.nonzero(divisible[node] & (summands[0] > 0))
+    nodes, slot = np.flatnonzero(divisible), (np.cumsum(divisible) - 1)[node[tree, row]]
+    summands = np.ascontiguousarray(summands[:, tree, row])
+    sums = [np.stack([np.bincount(slot, part, len(nodes)) for part in summands])[:, :, None]]
+    for bin_of_row, bins in cuts.bins:
+        cell = slot * bins + bin_of_row[row]
+        histogram = np.stack([np.bincount(cell, part, len(nodes) * bins) for part in summands])
+        sums.append(histogram.reshape(2, len(nodes), bins)[:, :, :-1].cumsum(axis=2))
+    return nodes, np.concatenate(sums, axis=2)
+
+
+def _explained(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    return np.square(_shrunk(sums[1], settings.l1)) / (np.maximum(sums[0], 1) + settings.l2)
+
+
+def _shrunk(total: np.ndarray, l1: float) -> np.ndarray:
+    return total - total.clip(-l1, l1) if l1 else total
+
+
+def _best_first(gain: list[float], splits: int) -> list[bool]:
+    """The nodes that a tree would split if it always took its most gainful leaf next."""
+    chosen, frontier = [False] * len(gain), {0}
+    while frontier and splits:
+        node = max(frontier, key=gain.__getitem__)
+        chosen[node], splits = True, splits - 1
+        frontier.remove(node)
+        frontier.update(child for child in (2 * node + 1, 2 * node + 2) if child < len(gain))
+    return chosen
