@@ -1,0 +1,31 @@
+"""Results stated in plain SQL (DuckDB's dialect), as an independent check of the Spark jobs.
+
+Each file in ``sql`` selects from the input tables and from other files, by their names. The statements aim to
+be obviously right on small data, not to scale.
+"""
+
+import re
+from functools import cache
+from importlib import resources
+
+
+@cache
+def _statements() -> dict[str, str]:
+    files = (resources.files(__package__) / "sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files if file.name.endswith(".sql")}
+
+
+def sql_names() -> list[str]:
+    """The results that have a definition."""
+    return sorted(_statements())
+
+
+def sql_definition(name: str) -> str:
+    """One statement over the input tables alone that computes the result ``name``."""
+    steps = ",\n".join(f"{step} as (\n{_statements()[step]})" for step in dict.fromkeys(_in_build_order(name)))
+    return f"with {steps}\nselect * from {name}"
+
+
+def _in_build_order(name: str) -> list[str]:
+    read = re.findall(r"\b(?:from|join) (\w+)", _statements()[name])
+    return [*(step for source in read if source in _statements() for step in _in_build_order(source)), name]

@@ -23,6 +23,7 @@ from hubscape.plans.weather import (
 )
 from hubscape.session import run_together
 from hubscape.sources.csv_format import read_csv
+from hubscape.sources.filesystem import first_existing
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_optional_table, read_table
 from hubscape.sources.upserts import UpsertTable
@@ -106,7 +107,7 @@ def district_mart_export(
 
 def read_mart_export(spark: SparkSession, *locations: str) -> DataFrame:
     """Load a CSV hand-over of the mart from the first of ``locations`` that exists."""
-    return read_csv(spark, locations, MART_SCHEMA)
+    return read_csv(spark, [first_existing(spark, locations)], MART_SCHEMA)
 
 
 def mart_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +147,7 @@ def merge_load(table: UpsertTable, load: DataFrame, month: str) -> None:
     if table.applied(month):
         log.info("load %s is already in the mart", month)
         return
-    first_day, last_day = load.agg(F.min("order_date"), F.max("order_date")).first()
-    stored = table.read(where=F.col("order_date").between(first_day, last_day)).selectExpr(
+    stored = table.read(matching=load.select(*AREA_HOUR), ranged="order_date").selectExpr(
         *AREA_HOUR, "demand as stored_demand", "loads", "first_demand"
     )
     merged = load.join(stored, list(AREA_HOUR), "left").withColumns(

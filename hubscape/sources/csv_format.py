@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscape.functions.encodings import BYTE_ORDER_MARK, CP949, UTF8, try_decode, try_encode
-from hubscape.sources.filesystem import first_existing
 
 _RAW_BYTES = "ISO-8859-1"
 _SPARK_CHARSETS = {UTF8: "UTF-8", CP949: _RAW_BYTES}
@@ -40,18 +39,18 @@ def write_csv(rows: DataFrame, path: str, encoding: str = UTF8) -> None:
 
 def read_csv(
     spark: SparkSession,
-    locations: Sequence[str],
+    paths: Sequence[str],
     schema: str,
     encoding: str = UTF8,
     header: bool = True,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read the first of ``locations`` that exists, taking the fields by position as ``schema`` declares.
+    """Read CSV files, taking the fields by position as ``schema`` declares.
 
     Pass ``multiline=False`` when no field holds a line break: Spark can then split a large file over tasks.
     """
     rows = spark.read.csv(
-        first_existing(spark, locations),
+        list(paths),
         schema=schema,
         header=header,
         encoding=_SPARK_CHARSETS[encoding],

@@ -63,10 +63,13 @@ class Output:
         """Read the Parquet version in force."""
         return self.spark.read.parquet(self.current())
 
-    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "") -> DataFrame:
+    def write_table(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "", rows_per_file: int | None = None
+    ) -> DataFrame:
         """Replace the result by a Parquet table, and return the stored rows."""
         with self._new_version(label) as path:
-            rows.write.parquet(path, partitionBy=list(partition_by))
+            limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+            rows.write.options(**limits).parquet(path, partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def write_json(self, rows: DataFrame) -> str:
@@ -81,9 +84,9 @@ class Output:
             write_csv(rows, path, encoding)
         return path
 
-    def reuse_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
+    def reuse_or_build(self, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """The stored table if one is complete; otherwise ``build()`` is called and stored first."""
-        return self.read_table() if self.exists() else self.write_table(build())
+        return self.read_table() if self.exists() else self.write_table(build(), partition_by)
 
     @contextmanager
     def resumable_run(self, *arguments: object) -> Iterator[Self]:
