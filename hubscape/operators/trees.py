@@ -13,8 +13,10 @@ import numpy as np
 # Like MLlib, a feature is cut at no more than this many quantiles.
 MAX_BINS = 32
 
-# Up to this depth a matrix product sums the rows of all nodes faster than histograms do.
-_MATRIX_DEPTH = 6
+# The most rows whose packed sums stay exact: over a century of hours.
+MAX_ROWS = 2**20
+
+_ONE_ROW = 2.0**52 / MAX_ROWS
 _FOREST_BATCH_ROWS = 40_000
 
 
@@ -63,7 +65,7 @@ def fit(x: np.ndarray, y: np.ndarray, settings: TreeSettings, held_back: np.ndar
     """Fit one ensemble. With ``patience`` set, the rows marked ``held_back`` decide when boosting stops."""
     if settings.learning_rate is not None:
         return boost(x, y, [settings], held_back)[0]
-    cuts, random, rows = _Cuts(x), np.random.default_rng(settings.seed), len(y)
+    cuts, random, rows = _Cuts(x, settings.max_depth), np.random.default_rng(settings.seed), len(y)
     weights = np.ones((settings.trees, rows))
     if settings.bootstrap:
         weights[:] = [np.bincount(random.integers(rows, size=rows), minlength=rows) for _ in weights]
@@ -76,8 +78,8 @@ def boost(
     x: np.ndarray, y: np.ndarray, variants: Sequence[TreeSettings], held_back: np.ndarray | None = None
 ) -> list[Ensemble]:
     """Boost in step several ensembles that differ only in learning rate, subsample and least leaf size."""
-    settings, cuts = variants[0], _Cuts(x)
-    random = np.random.default_rng(settings.seed)
+    settings = variants[0]
+    cuts, random = _Cuts(x, settings.max_depth), np.random.default_rng(settings.seed)
     rate, subsample, min_rows = np.array([[(v.learning_rate, v.subsample, v.min_leaf_rows) for v in variants]]).T
     stops_early = settings.patience is not None and held_back is not None and 0 < held_back.sum() < len(y)
     fitted = ~held_back if stops_early else np.ones(len(y), bool)
@@ -102,22 +104,34 @@ def boost(
 
 
 class _Cuts:
-    """The candidate splits of a feature matrix. Cut 0 sends every row left and stands for "no split"."""
+    """The candidate splits of a feature matrix. Cut 0 sends every row left and stands for "no split".
 
-    def __init__(self, x: np.ndarray) -> None:
-        thresholds = [self._thresholds(column) for column in x.T]
-        self.feature = np.concatenate([[0], np.repeat(np.arange(x.shape[1]), list(map(len, thresholds)))])
-        self.threshold = np.concatenate([[np.inf], *thresholds])
-        self.goes_right = np.ascontiguousarray(x.T[self.feature] > self.threshold[:, None])
-        self.goes_left = np.ascontiguousarray(~self.goes_right.T, np.float32)
-        self.bins = [(np.searchsorted(cut, column), len(cut) + 1) for cut, column in zip(thresholds, x.T)]
+    Features that move together, like the hour and its dayparts, share one histogram over their joint values.
+    """
 
-    @staticmethod
-    def _thresholds(column: np.ndarray) -> np.ndarray:
-        values, counts = np.unique(column, return_counts=True)
-        quantile = (np.cumsum(counts) - counts / 2) * MAX_BINS // len(column)
-        between = values[:-1] / 2 + values[1:] / 2
-        return between if len(values) <= MAX_BINS else between[np.diff(quantile) > 0]
+    def __init__(self, x: np.ndarray, max_depth: int) -> None:
+        if len(x) > MAX_ROWS:
+            raise ValueError(f"a group of {len(x)} rows is too large for one task; the limit is {MAX_ROWS}")
+        thresholds = [_thresholds(column) for column in x.T]
+        bundles = _bundle([np.searchsorted(*pair) for pair in zip(thresholds, x.T)], 2 * len(x) >> max_depth)
+        features = [np.repeat(members, [len(thresholds[member]) for member in members]) for members, _ in bundles]
+        features[0] = np.append(0, features[0])
+        self.feature = np.concatenate(features)
+        self.threshold = np.concatenate([[np.inf], *(thresholds[member] for members, _ in bundles for member in members)])
+        self.goes_right = np.ascontiguousarray(x.T[self.feature] > self.threshold[:, None])
+        sides = np.split(~self.goes_right, np.cumsum(list(map(len, features))))
+        self.histograms = [
+            (code, side[:, np.unique(code, return_index=True)[1]].T.astype(np.float64))
+            for (_, code), side in zip(bundles, sides)
+        ]
+
+    def left_sums(self, values: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
+        """Per slot and cut, the sum of the ``values`` that go left. Rows in slot number ``slots`` are ignored."""
+        sums = []
+        for code, goes_left in self.histograms:
+            histogram = np.bincount((slot + code * (slots + 1)).ravel(), values, len(goes_left) * (slots + 1))
+            sums.append(histogram.reshape(len(goes_left), -1).T[:slots] @ goes_left)
+        return np.concatenate(sums, axis=1)
 
     def descend(self, split: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Move every row from its node to the child that the node's cut in ``split`` names."""
@@ -128,67 +142,66 @@ class _Cuts:
         return Ensemble(float(base), self.feature[split], self.threshold[split], leaf)
 
 
+def _thresholds(column: np.ndarray) -> np.ndarray:
+    values, counts = np.unique(column, return_counts=True)
+    quantile = (np.cumsum(counts) - counts / 2) * MAX_BINS // len(column)
+    between = values[:-1] / 2 + values[1:] / 2
+    return between if len(values) <= MAX_BINS else between[np.diff(quantile) > 0]
+
+
+def _bundle(binned: list[np.ndarray], spare_codes: int) -> list[tuple[list[int], np.ndarray]]:
+    """Groups of features, each with a code per row, joined wherever that takes few more codes than apart."""
+    bundles = []
+    for feature, bins in enumerate(binned):
+        own = np.unique(bins, return_inverse=True)[1]
+        joints = [np.unique(code * (own.max() + 1) + own, return_inverse=True)[1] for _, code in bundles]
+        growth = [joint.max() - code.max() - own.max() for joint, (_, code) in zip(joints, bundles)]
+        if bundles and min(growth) <= spare_codes:
+            best = int(np.argmin(growth))
+            bundles[best] = ([*bundles[best][0], feature], joints[best])
+        else:
+            bundles.append(([feature], own))
+    return bundles
+
+
 def _grow(cuts: _Cuts, target: np.ndarray, weights: np.ndarray, settings: TreeSettings, min_rows, usable=True):
     """Grow a tree for each row of ``weights``, level by level, with the nodes of all trees numbered through.
 
     Returns each tree's cuts and leaf values, and the leaf that each training row reaches.
     """
-    trees = len(weights)
-    totals = np.stack([weights, weights * target])
-    node = np.broadcast_to(np.arange(trees)[:, None], weights.shape)
-    min_rows = np.broadcast_to(np.float32(min_rows), (trees, 1))
-    shallow = settings.max_depth <= _MATRIX_DEPTH
-    summands, left, splits, gains = totals.astype(np.float32) if shallow else totals, None, [], []
+    trees, weighted = len(weights), weights * target
+    # A row's weight and its target, in whole units, share one double. One pass then sums both, and exactly,
+    # so that a task repeated on another processor picks the same splits.
+    unit = np.ldexp(1.0, np.frexp(np.abs(weighted).sum(axis=1, keepdims=True))[1] + 2) / _ONE_ROW
+    packed = (weights * _ONE_ROW + np.rint(weighted / unit)).ravel()
+    min_rows = np.broadcast_to(min_rows, (trees, 1))
+    growing, splits, gains = np.arange(trees), [], []
+    node = np.broadcast_to(growing[:, None], weights.shape)
     for level in range(settings.max_depth):
-        if shallow:
-            nodes, left = np.arange(trees << level), _left_sums_by_product(cuts, summands, node, level, left)
-        else:
-            nodes, left = _left_sums_by_histogram(cuts, summands, node)
-        right = left[:, :, :1] - left
-        gain = _explained(left, settings) + _explained(right, settings)
-        gain = (gain - gain[:, :1]) * ((np.minimum(left[0], right[0]) >= min_rows[nodes >> level]) & usable)
+        slot = np.full(trees << level, len(growing))
+        slot[growing] = np.arange(len(growing))
+        left = cuts.left_sums(packed, node if len(growing) == len(slot) else slot.take(node), len(growing))
+        sums, tree = np.stack([left, left[:, :1] - left]), growing >> level
+        rows = np.rint(sums / _ONE_ROW)
+        explained = np.square(_shrunk((sums - rows * _ONE_ROW) * unit[tree], settings.l1)) / (np.maximum(rows, 1) + settings.l2)
+        gain = explained[0] + explained[1] - explained[0, :, :1]
+        gain *= (np.minimum(*rows) >= min_rows[tree]) & usable
+        chosen = gain.argmax(axis=1)
         split, best = np.zeros((trees, 1 << level), np.intp), np.zeros((trees, 1 << level))
-        split.flat[nodes], best.flat[nodes] = gain.argmax(axis=1), gain.max(axis=1)
+        split.flat[growing], best.flat[growing] = chosen, gain.max(axis=1)
         splits.append(split)
         gains.append(best)
         node = cuts.descend(split, node)
+        divisible = (rows[:, np.arange(len(growing)), chosen].T >= 2 * min_rows[tree]) & (chosen > 0)[:, None]
+        growing = (2 * growing[:, None] + [0, 1])[divisible]
     split = np.hstack(splits)
-    if settings.max_leaves is not None:
+    if settings.max_leaves is not None and np.count_nonzero(split, axis=1).max() >= settings.max_leaves:
         split *= np.array([_best_first(gain, settings.max_leaves - 1) for gain in np.hstack(gains).tolist()])
         node = node >> settings.max_depth
         for level in range(settings.max_depth):
             node = cuts.descend(split[:, (1 << level) - 1 : (2 << level) - 1], node)
-    count, total = (np.bincount(node.ravel(), part.ravel(), trees << settings.max_depth) for part in totals)
-    return split, (_shrunk(total, settings.l1) / (np.maximum(count, 1) + settings.l2)).reshape(trees, -1), node
-
-
-def _left_sums_by_product(cuts: _Cuts, summands: np.ndarray, node: np.ndarray, level: int, parents) -> np.ndarray:
-    """Weight and target sums left of every cut, per node. A right child is its parent minus its sibling."""
-    trees, rows = node.shape
-    if level:
-        within_tree = node.astype(np.uint8) & ((1 << level) - 1)
-        is_member = within_tree[:, None, :] == np.arange(0, 1 << level, 2, np.uint8)[:, None]
-        summands = summands[:, :, None, :] * is_member.astype(np.float32)
-    sums = (summands.reshape(-1, rows) @ cuts.goes_left).reshape(2, -1, len(cuts.feature))
-    return np.stack([sums, parents - sums], axis=2).reshape(2, trees << level, -1) if level else sums
-
-
-def _left_sums_by_histogram(cuts: _Cuts, summands: np.ndarray, node: np.ndarray):
-    """The nodes that still hold two rows, and the same sums for them."""
-    divisible = np.bincount(node[summands[0] > 0], minlength=node.max() + 1) > 1
-    tree, row = np.nonzero(divisible[node] & (summands[0] > 0))
-    nodes, slot = np.flatnonzero(divisible), (np.cumsum(divisible) - 1)[node[tree, row]]
-    summands = np.ascontiguousarray(summands[:, tree, row])
-    sums = [np.stack([np.bincount(slot, part, len(nodes)) for part in summands])[:, :, None]]
-    for bin_of_row, bins in cuts.bins:
-        cell = slot * bins + bin_of_row[row]
-        histogram = np.stack([np.bincount(cell, part, len(nodes) * bins) for part in summands])
-        sums.append(histogram.reshape(2, len(nodes), bins)[:, :, :-1].cumsum(axis=2))
-    return nodes, np.concatenate(sums, axis=2)
-
-
-def _explained(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    return np.square(_shrunk(sums[1], settings.l1)) / (np.maximum(sums[0], 1) + settings.l2)
+    rows, total = (np.bincount(node.ravel(), part.ravel(), trees << settings.max_depth) for part in (weights, weighted))
+    return split, (_shrunk(total, settings.l1) / (np.maximum(rows, 1) + settings.l2)).reshape(trees, -1), node
 
 
 def _shrunk(total: np.ndarray, l1: float) -> np.ndarray:

@@ -1,0 +1,115 @@
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from hubscape.operators import trees
+from hubscape.operators.group_models import Model, cross_validate, fit_models, fit_predict, predict
+from hubscape.operators.trees import TreeSettings
+from tests.support import assert_same_rows, records
+
+BOOSTED = TreeSettings(trees=30, max_depth=3, learning_rate=0.2, subsample=0.8)
+
+
+def sample(rows: int, seed: int = 0):
+    random = np.random.default_rng(seed)
+    x = np.column_stack([random.integers(0, 24, rows), random.integers(0, 30, rows), random.integers(0, 2, rows)])
+    return x.astype(float), 10 * np.sin(x[:, 0] / 4) + x[:, 1] * x[:, 2] / 3 + random.normal(0, 1, rows)
+
+
+def plain_tree(x, y, depth: int, min_rows: int = 1, l1: float = 0.0, l2: float = 0.0) -> np.ndarray:
+    """Training predictions of a tree grown by trying every split."""
+
+    def shrunk(values) -> float:
+        return np.sign(values.sum()) * max(abs(values.sum()) - l1, 0)
+
+    def explained(values) -> float:
+        return shrunk(values) ** 2 / (len(values) + l2)
+
+    sides = [column <= value for column in x.T for value in np.unique(column)] if depth else []
+    sides = [left for left in sides if min_rows <= left.sum() <= len(y) - min_rows]
+    best = max(sides, key=lambda left: explained(y[left]) + explained(y[~left]), default=None)
+    fitted = np.full(len(y), shrunk(y) / (len(y) + l2))
+    if best is not None and explained(y[best]) + explained(y[~best]) > explained(y):
+        for side in (best, ~best):
+            fitted[side] = plain_tree(x[side], y[side], depth - 1, min_rows, l1, l2)
+    return fitted
+
+
+@pytest.mark.parametrize(("depth", "min_rows"), [(1, 1), (5, 1), (4, 15), (9, 1), (12, 4)])
+def test_a_tree_takes_the_best_split_at_every_node(depth, min_rows):
+    x, y = sample(300)
+    fitted = trees.fit(x, y, TreeSettings(max_depth=depth, min_leaf_rows=min_rows)).predict(x)
+    assert fitted == pytest.approx(plain_tree(x, y, depth, min_rows))
+
+
+@pytest.mark.parametrize(("l1", "l2"), [(0.0, 0.0), (2.0, 3.0)])
+def test_boosting_fits_each_tree_to_what_is_left(l1, l2):
+    x, y = sample(200)
+    expected = np.full(len(y), y.mean())
+    for _ in range(8):
+        expected += 0.3 * plain_tree(x, y - expected, 3, 5, l1, l2)
+    settings = TreeSettings(trees=8, max_depth=3, learning_rate=0.3, min_leaf_rows=5, l1=l1, l2=l2)
+    assert trees.fit(x, y, settings).predict(x) == pytest.approx(expected)
+
+
+def test_variants_boosted_in_step_equal_those_boosted_alone():
+    x, y = sample(300)
+    variants = [BOOSTED, replace(BOOSTED, learning_rate=0.05, subsample=0.6, min_leaf_rows=9)]
+    for variant, together in zip(variants, trees.boost(x, y, variants)):
+        assert together.predict(x) == pytest.approx(trees.fit(x, y, variant).predict(x))
+
+
+def test_the_number_of_leaves_is_limited():
+    x, y = sample(600)
+    ensemble = trees.fit(x, y, TreeSettings(trees=3, max_depth=6, learning_rate=0.1, max_leaves=11))
+    assert [len(set(tree)) for tree in ensemble.contributions(x)] == [11, 11, 11]
+
+
+def test_early_stopping_keeps_the_best_number_of_trees():
+    x, y = sample(300)
+    held_back = np.arange(300) % 5 == 0
+    ensemble = trees.fit(x, y, replace(BOOSTED, trees=500, patience=10), held_back)
+    errors = np.square(ensemble.base + ensemble.contributions(x[held_back]).cumsum(axis=0) - y[held_back]).sum(axis=1)
+    assert 5 < len(errors) < 400 and errors.argmin() == len(errors) - 1
+
+
+def test_a_forest_beats_a_deep_tree_on_new_rows():
+    (x, y), (new_x, new_y) = sample(500), sample(500, seed=1)
+    tree, forest = (trees.fit(x, y, TreeSettings(count, 12, bootstrap=count > 1)) for count in (1, 100))
+    assert np.square(forest.predict(new_x) - new_y).mean() < 0.8 * np.square(tree.predict(new_x) - new_y).mean()
+
+
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(5, 12, bootstrap=True), replace(BOOSTED, patience=3)])
+def test_a_single_row_is_predicted_everywhere(settings):
+    ensemble = trees.fit(np.ones((1, 3)), np.array([7.0]), settings, np.array([True]))
+    assert ensemble.predict(sample(4)[0]) == pytest.approx(7)
+
+
+@pytest.fixture(scope="module")
+def groups(spark):
+    samples = {"a": sample(240, 1), "b": sample(90, 2), "lone": sample(1, 3)}
+    rows = [
+        (name, key, *x[key].tolist(), float(y[key]), key % 3) for name, (x, y) in samples.items() for key in range(len(y))
+    ]
+    return spark.createDataFrame(rows, "g string, id int, u double, v double, w double, y double, fold int")
+
+
+def test_stored_models_predict_like_fresh_ones_whatever_the_row_order(spark, groups, tmp_path):
+    model = Model(BOOSTED, ["u", "v", "w"], "y")
+    fit_models(groups.repartition(5), ["g"], model).write.parquet(str(tmp_path / "models"))
+    loaded = predict(spark.read.parquet(str(tmp_path / "models")), groups.select(*reversed(groups.columns)), ["g"], ["id"])
+    fresh = fit_predict(groups, groups, ["g"], {"only": model}, ["id"])
+    assert_same_rows(records(loaded), records(fresh.select(*loaded.columns)), 0)
+
+
+def test_cross_validation_equals_fitting_every_setting_and_fold(groups):
+    grid = [BOOSTED, replace(BOOSTED, trees=10), replace(BOOSTED, max_depth=2), replace(BOOSTED, min_leaf_rows=9)]
+    models = {str(place): Model(settings, ["u", "v", "w"], "y") for place, settings in enumerate(grid)}
+    scores = np.zeros(len(grid))
+    for fold in range(3):
+        found = fit_predict(groups.where(f"fold != {fold}"), groups.where(f"fold = {fold}"), ["g"], models, ["y"]).toPandas()
+        for name, part in found.groupby("model"):
+            scores[int(name)] += (1 - np.square(part.y - part.prediction).mean() / part.y.var(ddof=0)) / 3
+    expected = [{"setting": place, "cv_r2": float(score)} for place, score in enumerate(scores)]
+    assert_same_rows(records(cross_validate(groups, ["g"], ["u", "v", "w"], "y", grid, 3)), expected, 1e-6)
