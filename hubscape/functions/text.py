@@ -33,7 +33,7 @@ def address_by_space(address: Column | str) -> Column:
 
 def address_by_word(address: Column | str) -> Column:
     """The first five words joined by one space, whatever white space separated them."""
-    return F.array_join(F.slice(_split_words(address, ADDRESS_WORDS), 1, ADDRESS_WORDS), " ")
+    return F.array_join(F.slice(_words(address), 1, ADDRESS_WORDS), " ")
 
 
 def district_of(address: Column | str) -> Column:
@@ -47,9 +47,9 @@ def dong_of(address: Column | str) -> Column:
 
 
 def _place_word(address: Column | str, number: int) -> Column:
-    return F.coalesce(F.get(_split_words(address, number), number - 1), F.lit(UNKNOWN_PLACE))
+    return F.coalesce(F.get(_words(address), number - 1), F.lit(UNKNOWN_PLACE))
 
 
-def _split_words(text: Column | str, words: int) -> Column:
-    """The given number of words, followed by the rest of the text as one element."""
-    return F.split(trim_white_space(text), f"[{WHITE_SPACE}]+", words + 1)
+def _words(text: Column | str) -> Column:
+    # Under the flag U, Java's white space is exactly WHITE_SPACE.
+    return F.regexp_extract_all(text, F.lit(r"(?U)\S++"), 0)

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubscape.operators.geometry import POINT, TASK_POINTS, great_circle_distances, row_slices
+from hubscape.functions.geo import EARTH_RADIUS_KM
+from hubscape.operators.geometry import POINT, TASK_POINTS, arc_km, globe, row_slices, straight_distances
 from hubscape.operators.groups import lookup_join, split_crowded, top_rows
 from hubscape.operators.tasks import Columns, apply_per_group, matrix
 from hubscape.session import checkpoint
@@ -20,7 +21,8 @@ COARSE_LEAVES = 1000
 
 # Weighted sums over pairs of their distance d and height h, and the extremes of both.
 _SUMS = ("pairs", "d", "h", "dd", "hh", "dh")
-_SCHEMA = ", ".join(f"{name} double" for name in (*_SUMS, "min_d", "min_h", "max_d", "max_h"))
+_TOTALS = (*_SUMS, "min_d", "min_h", "max_d", "max_h")
+_SCHEMA = ", ".join(f"{name} double" for name in _TOTALS)
 
 
 def cophenetic_correlation(tree: DataFrame, by: Sequence[str], capacity: int = TASK_POINTS) -> DataFrame:
@@ -35,7 +37,7 @@ def cophenetic_correlation(tree: DataFrame, by: Sequence[str], capacity: int = T
     sums = apply_per_group(small, by, _sum_pairs, _SCHEMA)
     if large is not None:
         runs = ["first_run", "second_run"]
-        sums = sums.union(apply_per_group(_pair_runs(large, by, capacity), [*by, *runs], _sum_pairs, _SCHEMA).drop(*runs))
+        sums = sums.union(apply_per_group(_pair_runs(large, by, capacity), [*by, *runs], _sum_pairs, _SCHEMA, waves=3).drop(*runs))
     correlation = """
         case when max(max_d) > min(min_d) and max(max_h) > min(min_h) then try_divide(
             sum(pairs) * sum(dh) - sum(d) * sum(h),
@@ -80,23 +82,26 @@ def _pair_runs(leaves: DataFrame, by: Sequence[str], capacity: int) -> DataFrame
 def _sum_pairs(leaves: pa.Table) -> Columns:
     """Sum over the pairs inside one run of leaves, or over the pairs across two runs."""
     leaves = leaves.sort_by("position")
-    points, (copies, height) = matrix(leaves, POINT), matrix(leaves, ["copies", "height_km"]).T.copy()
+    points = globe(matrix(leaves, POINT)) / (2 * EARTH_RADIUS_KM)
+    copies, height = matrix(leaves, ["copies", "height_km"]).T.copy()
     run = leaves["run"].to_numpy() if "run" in leaves.column_names else np.zeros(len(leaves))
     second_start = np.searchsorted(run, run[-1])
     sums, least, greatest = np.zeros(len(_SUMS)), np.full(2, np.inf), np.zeros(2)
     if second_start:
-        height[second_start] = max(height[second_start], leaves["between_km"][0].as_py())
+        to_border = np.maximum.accumulate(height[second_start:0:-1])[::-1]
+        from_border = np.maximum.accumulate(height[second_start:]).clip(leaves["between_km"][0].as_py())
     elif copies.max() > 1:
         sums[0], least[:] = (copies * (copies - 1) / 2).sum(), 0
     for band in row_slices(second_start or len(leaves) - 1, len(leaves)):
-        onward = np.arange(second_start or band.start + 1, len(leaves))
-        is_pair = onward > np.arange(band.start, band.stop)[:, None]
-        h = np.maximum.accumulate(height[onward] * is_pair, axis=1)
+        onward = slice(second_start or band.start + 1, None)
+        d = arc_km(straight_distances(points[band], points[onward]))
+        weight = np.outer(copies[band], copies[onward])
         if second_start:
-            h = np.maximum(h, np.maximum.accumulate(height[second_start:0:-1])[::-1][band, None])
-        d = great_circle_distances(points[band], points[onward]) * is_pair
-        sums += [copies[band] @ term @ copies[onward] for term in (is_pair, d, h, d * d, h * h, d * h)]
-        least = np.minimum(least, [d[is_pair].min(), h[is_pair].min()])
-        greatest = np.maximum(greatest, [d.max(), h.max()])
-    names = (*_SUMS, "min_d", "min_h", "max_d", "max_h")
-    return {name: [value] for name, value in zip(names, [*sums, *least, *greatest])}
+            d, h, weight = d.ravel(), np.maximum(to_border[band, None], from_border).ravel(), weight.ravel()
+        else:
+            is_pair = ~np.tri(*d.shape, -1, bool)
+            d, h, weight = d[is_pair], np.maximum.accumulate(height[onward] * is_pair, axis=1)[is_pair], weight[is_pair]
+        weighted_d, weighted_h = weight * d, weight * h
+        sums += [weight.sum(), weighted_d.sum(), weighted_h.sum(), weighted_d @ d, weighted_h @ h, weighted_d @ h]
+        least, greatest = np.minimum(least, [d.min(), h.min()]), np.maximum(greatest, [d.max(), h.max()])
+    return {name: [value] for name, value in zip(_TOTALS, [*sums, *least, *greatest])}

@@ -32,11 +32,15 @@ def straight_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(squares, out=squares)
 
 
-def great_circle_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Haversine kilometres from each left to each right point. Equal offsets give exactly equal distances."""
+def haversines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The haversine of the angle from each left to each right point. Equal offsets give exactly equal values."""
     north, east = (np.square(np.sin((left[:, [axis]] - right[:, axis]) * (np.pi / 360))) for axis in (0, 1))
-    haversine = north + np.outer(np.cos(np.radians(left[:, 0])), np.cos(np.radians(right[:, 0]))) * east
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+    return north + np.outer(np.cos(np.radians(left[:, 0])), np.cos(np.radians(right[:, 0]))) * east
+
+
+def arc_km(half_chord: np.ndarray) -> np.ndarray:
+    """Great-circle distances from half their chords on the unit sphere, the square roots of the haversines."""
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chord, 1))
 
 
 def row_slices(rows: int, columns: int) -> list[slice]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hubscape.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+BLOCK_ROWS = 2048
 
 # The columns by which :func:`split_into_blocks` tells the block pairs of one key apart.
 BLOCK_PAIR = ("left_block", "right_block")
@@ -24,8 +25,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.withColumn("_key_hash", key_hash).join(hashed, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group. Unlike a window, this never moves a group into one task."""
+def with_group_totals(rows: DataFrame, by: Sequence[str], bounded: bool = False, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group.
+
+    Groups that are known to be ``bounded`` take a window. Any others are aggregated and joined back, which
+    reads ``rows`` twice but never moves a group into one task.
+    """
+    if bounded:
+        return rows.withColumns({name: total.over(Window.partitionBy(*by)) for name, total in totals.items()})
     aggregated = rows.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
     return lookup_join(rows, aggregated, by)
 
@@ -49,10 +56,9 @@ def has_crowded_group(rows: DataFrame, by: Sequence[str], capacity: int) -> bool
 
 def split_crowded(rows: DataFrame, by: Sequence[str], capacity: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit ``capacity``, and those of larger groups (``None`` if there are none)."""
-    crowded = checkpoint(_crowded_keys(rows, by, capacity))
-    if crowded.isEmpty():
+    if not has_crowded_group(rows, by, capacity):
         return rows, None
-    crowded = broadcast_if_small(crowded)
+    crowded = broadcast_if_small(checkpoint(_crowded_keys(rows, by, capacity)))
     return lookup_join(rows, crowded, by, "left_anti"), checkpoint(lookup_join(rows, crowded, by, "left_semi"))
 
 
@@ -70,10 +76,10 @@ def split_into_blocks(
         F.expr(f"ceil(count_if(is_left) / {block_rows}) as left_blocks"),
         F.expr(f"ceil(count_if(not is_left) / {block_rows}) as right_blocks"),
     )
-    crowded = checkpoint(blocks.where("left_blocks > 1 or right_blocks > 1"))
+    crowded = blocks.where("left_blocks > 1 or right_blocks > 1")
     if crowded.isEmpty():
         return left, right, list(keys)
-    crowded = broadcast_if_small(crowded)
+    crowded = broadcast_if_small(checkpoint(crowded))
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         return lookup_join(rows, crowded, keys, "left").select(
@@ -85,6 +91,12 @@ def split_into_blocks(
     return salted(left, *BLOCK_PAIR), salted(right, *reversed(BLOCK_PAIR)), [*keys, *BLOCK_PAIR]
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """A many-to-many inner join in which no key gives one task more than about ``block_rows`` squared matches."""
+    left, right, salted_keys = split_into_blocks(left, right, keys, block_rows)
+    return spread(left, salted_keys).join(right, salted_keys).drop(*BLOCK_PAIR)
+
+
 def spread(rows: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
     """Shuffle by ``keys`` into a fixed number of tasks, at least ``waves`` for every core.
 

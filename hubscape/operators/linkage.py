@@ -19,14 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.functions.geo import great_circle_km
-from hubscape.operators.geometry import (
-    POINT,
-    TASK_POINTS,
-    globe,
-    great_circle_distances,
-    row_slices,
-    spherical_hull_corners,
-)
+from hubscape.operators.geometry import POINT, TASK_POINTS, arc_km, globe, haversines, row_slices, spherical_hull_corners
 from hubscape.operators.groups import has_crowded_group, lookup_join
 from hubscape.operators.nearest import candidate_targets
 from hubscape.operators.tasks import Columns, apply_per_group, arrays, carried
@@ -184,10 +177,11 @@ def _farthest_distances(outlines: list[np.ndarray]) -> np.ndarray:
     distance = np.empty((len(outlines), len(outlines)))
     for band in row_slices(len(outlines), len(points) ** 2 // len(outlines)):
         first = starts[band.start]
-        between = great_circle_distances(points[first : starts[band.stop]], points[first:])
+        between = haversines(points[first : starts[band.stop]], points[first:])
         if len(points) > len(outlines):
             between = np.maximum.reduceat(between, starts[band.start : -1] - first, axis=1)
             between = np.maximum.reduceat(between, starts[band] - first, axis=0)
+        between = arc_km(np.sqrt(between))
         distance[band, band.start :], distance[band.start :, band] = between, between.T
     np.fill_diagonal(distance, np.inf)
     return distance

@@ -66,11 +66,19 @@ def candidate_targets(
     return found.select(*columns, "target", "target_lat", "target_lon")
 
 
-def nearest_other(points: DataFrame, by: Sequence[str], id_column: str, capacity: int = TASK_POINTS) -> DataFrame:
+def nearest_other(
+    points: DataFrame, by: Sequence[str], id_column: str, bounded: bool = False, capacity: int = TASK_POINTS
+) -> DataFrame:
     """Add to checkpointed points the ``neighbour_id`` and ``distance_deg`` of the nearest other of the group.
 
-    Distance is Euclidean in degrees, ties go to the least id, and a point that is alone gets nulls.
+    Distance is Euclidean in degrees, ties go to the least id, and a point that is alone gets nulls. Groups
+    that are known to be ``bounded`` need only one shuffle.
     """
+    if bounded:
+        passed_on = [name for name in points.columns if name not in by]
+        schema = f"{schema_of(points, passed_on)}, neighbour_id bigint, distance_deg double"
+        found = apply_per_group(points, by, lambda group: _search_group(group, passed_on, id_column), schema)
+        return found.select(*points.columns, "neighbour_id", "distance_deg")
     # Of any number of copies of a point, only the two with the least ids can be anyone's answer.
     targets = top_rows(points.selectExpr(*by, *POINT, f"{id_column} as target"), [*by, *POINT], ["target"], 2)
     probes = points.withColumnRenamed(id_column, "probe")
@@ -130,6 +138,17 @@ def _with_pivots(targets: DataFrame, by: Sequence[str], space: Space, capacity:
     return apply_per_group(quadtree_tiles(targets, by, capacity), [*by, "tile"], step, schema).drop("tile")
 
 
+def _search_group(group: pa.Table, passed_on: Sequence[str], id_column: str) -> Columns:
+    group = group.sort_by(id_column)
+    distance = straight_distances(*[matrix(group, POINT)] * 2)
+    np.fill_diagonal(distance, np.inf)
+    return {
+        **carried(group, passed_on),
+        "neighbour_id": np.ma.array(group[id_column].to_numpy()[distance.argmin(axis=1)], mask=len(group) == 1),
+        "distance_deg": np.ma.array(distance.min(axis=1), mask=len(group) == 1),
+    }
+
+
 def _search(
     probes: pa.Table, targets: pa.Table, passed_on: Sequence[str], space: Space, rank: int, farthest: bool
 ) -> Columns:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubscape.operators.groups import lookup_join, split_crowded
+from hubscape.operators.groups import lookup_join, split_crowded, with_group_totals
 from hubscape.session import checkpoint, checkpoint_as_table
 
 TASK_VALUES = 100_000
@@ -27,6 +27,13 @@ def exact_quantiles(
     return tallies.groupBy(*by).agg(F.sum("count").alias("n"), *named)
 
 
+def with_group_quantile(rows: DataFrame, by: Sequence[str], column: str, quantile: float, bounded: bool = False) -> DataFrame:
+    """Add the exact ``quantile`` of ``column`` in each row's group, and ``n``, the group's number of values."""
+    if bounded:
+        return with_group_totals(rows, by, bounded, n=F.count(column), quantile=F.percentile(column, quantile))
+    return lookup_join(rows, exact_quantiles(rows, by, column, {"quantile": quantile}), by, "left").fillna({"n": 0})
+
+
 def _narrow(tallies: DataFrame, by: Sequence[str], quantiles: Sequence[float], capacity: int, bits: int = 4) -> DataFrame:
     """Fold each bucket that holds no wanted rank into one tally, which leaves those ranks' values as they are.
 

@@ -7,28 +7,29 @@ from pyspark.sql import functions as F
 
 from hubscape.functions.geo import EARTH_RADIUS_KM, arc_of_chord, cartesian_km, chord_of_arc
 from hubscape.operators.components import connected_components
-from hubscape.operators.geometry import POINT, TASK_POINTS
-from hubscape.operators.groups import lookup_join, split_into_blocks, spread
+from hubscape.operators.geometry import POINT
+from hubscape.operators.groups import BLOCK_ROWS, join_in_blocks, lookup_join
 from hubscape.operators.tiles import quadtree_tiles
 from hubscape.session import checkpoint
 
 PATCH_SITES = 256
 
 _AXES = ("x", "y", "z")
+_CELL = ("band", "slot")
 _CUBE = ("cube_x", "cube_y", "cube_z")
 
 # Covers floating-point error where a bound, not a distance, decides.
 _MARGIN_KM = 1e-9
 
 
-def pairs_within(points: DataFrame, id_column: str, limit_km: float, block_rows: int = TASK_POINTS) -> DataFrame:
+def pairs_within(points: DataFrame, id_column: str, limit_km: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every two checkpointed points at most ``limit_km`` apart: ``id_a`` < ``id_b`` and their ``distance_km``."""
     placed = points.withColumns(cartesian_km())
     left = placed.selectExpr(f"{id_column} as id_a", *POINT, *_AXES)
     right = placed.selectExpr(f"{id_column} as id_b", *POINT, *(f"{axis} as other_{axis}" for axis in _AXES))
     chord = F.expr(_chord("{}", "other_{}"))
     return (
-        _join_neighbourhoods(left, right, limit_km, block_rows)
+        join_in_blocks(_around(left, limit_km), _in_cells(right, limit_km), _CELL, block_rows)
         .where(F.expr("id_a < id_b") & (chord <= chord_of_arc(limit_km)))
         .select("id_a", "id_b", arc_of_chord(chord).alias("distance_km"))
     )
@@ -82,7 +83,7 @@ def _reached(probes: DataFrame, patches: DataFrame, limit_km: float) -> DataFram
     carried = [name for name in patches.columns if name not in ("patch", *POINT, *_AXES, "copies")]
     packed = (
         _in_cells(patches, limit_km)
-        .groupBy("band", "slot", "patch", *carried)
+        .groupBy(*_CELL, "patch", *carried)
         .agg(
             F.collect_list(F.struct(*_AXES, "copies")).alias("members"),
             F.struct(*(F.avg(axis).alias(axis) for axis in _AXES), F.sum("copies").alias("copies")).alias("whole"),
@@ -92,7 +93,7 @@ def _reached(probes: DataFrame, patches: DataFrame, limit_km: float) -> DataFram
     )
     chord, to_middle, radius = chord_of_arc(limit_km), F.expr(_chord("{}", "whole.{}")), F.col("radius") + _MARGIN_KM
     return (
-        _join_cells(_around(probes.withColumns(cartesian_km()), limit_km), checkpoint(packed), TASK_POINTS)
+        join_in_blocks(_around(probes.withColumns(cartesian_km()), limit_km), checkpoint(packed), _CELL)
         .where(to_middle - radius <= chord)
         .withColumn("part", F.explode(F.when(to_middle + radius <= chord, F.array("whole")).otherwise(F.col("members"))))
         .where(F.expr(_chord("{}", "part.{}")) <= chord)
@@ -100,15 +101,6 @@ def _reached(probes: DataFrame, patches: DataFrame, limit_km: float) -> DataFram
     )
 
 
-def _join_neighbourhoods(left: DataFrame, right: DataFrame, limit_km: float, block_rows: int) -> DataFrame:
-    return _join_cells(_around(left, limit_km), _in_cells(right, limit_km), block_rows)
-
-
-def _join_cells(left: DataFrame, right: DataFrame, block_rows: int) -> DataFrame:
-    left, right, keys = split_into_blocks(left, right, ["band", "slot"], block_rows)
-    return spread(left, keys).join(right, keys)
-
-
 def _in_cells(points: DataFrame, limit_km: float) -> DataFrame:
     """Replace coordinates by their cell: a ``band`` of latitude as high as the limit, and a ``slot`` in it."""
     banded = points.withColumn("band", _band(limit_km)).withColumn("slots", _slots(limit_km))

@@ -7,31 +7,29 @@ from hubscape.operators.groups import broadcast_if_small, lookup_join
 from hubscape.session import checkpoint
 
 _ANCHOR_LENGTH = 3
+_HEAD_LENGTH = 32
 
 
-def join_contained(rows: DataFrame, text: str, phrases: DataFrame, phrase: str) -> DataFrame:
-    """Each of the distinct ``rows``, less its ``text``, once with every non-empty phrase found anywhere in it.
+def join_contained(rows: DataFrame, key: str, text: str, phrases: DataFrame, phrase: str) -> DataFrame:
+    """Each row, unique by ``key``, once with every non-empty phrase that occurs anywhere in its ``text``.
 
     Every position of a text looks up the phrases' opening characters, which tell the lengths worth cutting
-    there; the cuts then look up the phrases themselves. Many phrases with the same opening cost nothing extra.
+    there; the cuts then look up the phrases' heads. So many phrases with the same opening cost nothing extra.
+    The matches are confirmed on the whole phrase and the whole text.
     """
-    phrases = checkpoint(phrases.where(F.length(phrase) > 0).select(phrase).distinct())
-    anchors = checkpoint(
-        phrases.groupBy(F.substring(phrase, 1, _ANCHOR_LENGTH).alias("anchor")).agg(
-            F.collect_set(F.length(phrase)).alias("lengths")
-        )
-    )
-    anchor_lengths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0] or [_ANCHOR_LENGTH]
-    longest = anchors.agg(F.max(F.array_max("lengths"))).first()[0] or 1
-    kept = [name for name in rows.columns if name != text]
-    # One pass over the text gives what follows each position, as far as the longest phrase reaches.
-    ahead = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{longest}}}+))."))
-    positions = rows.select(*kept, F.explode(ahead).alias("ahead")).withColumn(
-        "anchor", F.explode(F.array(*(F.substring("ahead", 1, length) for length in anchor_lengths)))
-    )
+    phrases = phrases.where(F.length(phrase) > 0).select(phrase).distinct()
+    phrases = checkpoint(phrases.withColumn("head", F.substring(phrase, 1, _HEAD_LENGTH)))
+    head_lengths = F.collect_set(F.length("head")).alias("lengths")
+    anchors = checkpoint(phrases.groupBy(F.substring("head", 1, _ANCHOR_LENGTH).alias("anchor")).agg(head_lengths))
+    lengths = phrases.agg(head_lengths).first()[0] or [1]
+    openings = [F.substring("ahead", 1, size) for size in {min(length, _ANCHOR_LENGTH) for length in lengths}]
+    # One pass over the text gives what follows each of its positions.
+    ahead = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{max(lengths)}}}+))."))
+    positions = rows.select(key, F.explode(ahead).alias("ahead")).withColumn("anchor", F.explode(F.array(*openings)))
     cuts = (
         lookup_join(positions, broadcast_if_small(anchors), ["anchor"])
         .withColumn("length", F.explode("lengths"))
-        .select(*kept, F.left("ahead", "length").alias(phrase))
+        .select(key, F.left("ahead", "length").alias("head"))
     )
-    return lookup_join(cuts, broadcast_if_small(phrases), [phrase], "left_semi").distinct()
+    matches = lookup_join(cuts, broadcast_if_small(phrases), ["head"]).select(key, phrase).distinct()
+    return matches.join(rows, key).where(F.contains(text, phrase)).select(phrase, *rows.columns)

@@ -15,43 +15,44 @@ FIRST_CACHE_BEFORE = "2025-11-01 00:00"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The reply log of a data folder. Parsing is costly, so a log in few files is spread over the cores."""
+    replies, cores = read_table(spark, folder, "geocode_replies"), spark.sparkContext.defaultParallelism
+    return replies.repartition(cores, "request_id") if replies.rdd.getNumPartitions() <= cores else replies
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Replace ``reply_body`` by its ``status``, number of ``candidates`` and the first one's point.
 
     The status is ``unreadable`` unless the body is one complete JSON object, ``no_match`` without candidates,
     ``bad_point`` if the first one's coordinates are no numbers or off the globe, else ``ok``.
     """
-    # Spark's parser stops after the first value. Only a complete object lets it reach the one appended here.
-    envelope = F.concat(F.lit("["), "reply_body", F.lit(',{"reached_end":"yes"}]'))
-    kept = [name for name in replies.columns if name != "reply_body"]
-    parsed = evaluate_once(
-        replies,
-        envelope=F.from_json(envelope, "array<struct<reached_end:string>>", _STRICT_JSON),
-        entries=F.from_json("reply_body", "addresses array<variant>", _STRICT_JSON)["addresses"],
+    # Spark's parsers stop after the first value. Only a complete body lets them reach the one appended here.
+    envelope = F.concat(F.lit("["), F.expr("if(reply_body rlike r'^\\s*[{]', reply_body, null)"), F.lit(',{"end":"yes"}]'))
+    # The variant parser is the faster one, but it refuses objects that repeat a key.
+    tolerant = F.from_json(envelope, "array<struct<addresses:variant,end:string>>", _STRICT_JSON)
+    parsed = evaluate_once(replies, reply_body=F.coalesce(F.try_parse_json(envelope), F.to_variant_object(tolerant)))
+    fields = evaluate_once(
+        parsed,
+        end=F.try_variant_get("reply_body", "$[1].end", "string"),
+        entries=F.array_size(F.try_variant_get("reply_body", "$[0].addresses", "array<variant>")),
+        y=F.try_variant_get("reply_body", "$[0].addresses[0].y", "string"),
+        x=F.try_variant_get("reply_body", "$[0].addresses[0].x", "string"),
     )
-    first = {
-        name: decimal_number(F.expr(f"try_variant_get(get(entries, 0), '$.{field}', 'string')"))
-        for name, field in (("lat", "y"), ("lon", "x"))
-    }
     status = """
         case
-            when (size(envelope) = 2 and isnotnull(get(envelope, 0)) and get(envelope, 1).reached_end = 'yes')
-                is not true then 'unreadable'
-            when entries is null or size(entries) = 0 then 'no_match'
-            when abs(lat) <= 90 and abs(lon) <= 180 then 'ok'
+            when `end` is distinct from 'yes' then 'unreadable'
+            when entries is null or entries = 0 then 'no_match'
+            when abs(y) <= 90 and abs(x) <= 180 then 'ok'
             else 'bad_point'
-        end
+        end as status
     """
-    return (
-        evaluate_once(parsed, **first)
-        .withColumn("status", F.expr(status))
-        .selectExpr(
-            *kept,
-            "status",
-            "case status when 'unreadable' then null when 'no_match' then 0 else size(entries) end as candidates",
-            "if(status = 'ok', lat, null) as lat",
-            "if(status = 'ok', lon, null) as lon",
-        )
+    return evaluate_once(fields, y=decimal_number("y"), x=decimal_number("x")).selectExpr(
+        *(name for name in replies.columns if name != "reply_body"),
+        status,
+        "if(status = 'unreadable', null, coalesce(entries, 0)) as candidates",
+        "if(status = 'ok', y, null) as lat",
+        "if(status = 'ok', x, null) as lon",
     )
 
 
@@ -84,7 +85,7 @@ def with_points(rows: DataFrame, clean_address: Column, replies: DataFrame) -> D
 
 def geocode_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw geocoder replies into coordinates and tell the kinds of failure apart."""
-    return parse_replies(read_table(spark, data_dir, "geocode_replies"))
+    return parse_replies(read_replies(spark, data_dir))
 
 
 def address_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def geocode_cache_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_cache_before: str = FIRST_CACHE_BEFORE
 ) -> DataFrame:
     """Build the address cache from the early replies, then merge the later ones into the stored table."""
-    replies = read_table(spark, data_dir, "geocode_replies")
+    replies = read_replies(spark, data_dir)
     is_early = F.col("fetched_at") < F.lit(first_cache_before).cast("timestamp_ntz")
     cache = address_cache(Output(spark, output_dir))
     cache.merge(latest_points(parse_replies(replies.where(is_early))).withColumn("action", F.lit("kept")), "first")

@@ -10,7 +10,7 @@ from hubscape.operators.geometry import POINT
 from hubscape.operators.groups import lookup_join
 from hubscape.operators.linkage import complete_linkage
 from hubscape.operators.tiles import distinct_sites
-from hubscape.plans.geocoding import with_points
+from hubscape.plans.geocoding import read_replies, with_points
 from hubscape.plans.reporting import report_rows
 from hubscape.session import run_together
 from hubscape.sources import filesystem
@@ -165,7 +165,7 @@ def harvest_to_store_hubs(
 ) -> DataFrame:
     """Run the store study from raw crawl to hubs for every search area. A restart skips finished stages."""
     output = Output(spark, output_dir)
-    replies = read_table(spark, data_dir, "geocode_replies")
+    replies = read_replies(spark, data_dir)
     with output["area_hub_stages"].resumable_run(data_dir) as stages:
         harvested = stages["harvested"].reuse_or_build(lambda: keep_first_category(qualified(_inspected(spark, data_dir))))
         located = stages["located"].reuse_or_build(

@@ -13,7 +13,7 @@ from hubscape.operators.geometry import POINT
 from hubscape.operators.groups import lookup_join
 from hubscape.operators.quantiles import exact_quantiles
 from hubscape.operators.substrings import join_contained
-from hubscape.plans.geocoding import with_points
+from hubscape.plans.geocoding import read_replies, with_points
 from hubscape.plans.mart import STUDY_DISTRICT
 from hubscape.plans.reporting import report_rows
 from hubscape.plans.stores import DONG
@@ -36,7 +36,7 @@ def with_whole_households(complexes: DataFrame) -> DataFrame:
 def complex_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the housing complexes that have households and a known address their point, without caching it."""
     complexes = with_whole_households(read_table(spark, data_dir, "apartment_complexes"))
-    located = with_points(complexes, address_by_word("address"), read_table(spark, data_dir, "geocode_replies"))
+    located = with_points(complexes, address_by_word("address"), read_replies(spark, data_dir))
     return located.where("lat is not null").select("complex_id", "complex_name", "clean_address", *DONG, "households", *POINT)
 
 
@@ -77,8 +77,10 @@ def apartment_area_split(spark: SparkSession, data_dir: str, output_dir: str | N
     complexes = read_table(spark, data_dir, "apartment_complexes").select(
         "complex_id", "complex_name", finite("households").alias("households"), "address"
     )
+    searches = read_table(spark, data_dir, "crawl_listings")
     extracts = (
-        join_contained(complexes, "address", read_table(spark, data_dir, "crawl_listings"), "search_area")
+        join_contained(complexes, "complex_id", "address", searches, "search_area")
+        .drop("address")
         .withColumn("bucket", F.pmod(F.hash("search_area"), AREA_BUCKETS))
         .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket", "search_area")

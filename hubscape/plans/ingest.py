@@ -92,16 +92,16 @@ def load_footfall(files: DataFrame, output: Output) -> DataFrame:
         "district": empty_to_null(trim_white_space(field("CTY_NM"))),
         "etl_ymd": field("ETL_YMD"),
         "time_cd": unsigned_int(field("TIME_CD")),
+        "measures": F.expr("filter(arrays_zip(header, fields), named -> contains(named.header, 'CNT'))"),
     }
 
     def shape(rows: DataFrame) -> DataFrame:
-        return (
-            rows.selectExpr("file_id", "file_year", *values, "inline(arrays_zip(header, fields)) as (measure, people)")
-            .where(F.col("measure").contains("CNT"))
-            .withColumn("people", plain_decimal("people"))
-        )
+        place = ["file_id", "file_year", "district", "etl_ymd", "time_cd"]
+        measured = rows.selectExpr(*place, "inline(measures) as (measure, people)")
+        return measured.withColumn("people", plain_decimal("people"))
 
-    return _load(files, output, "footfall", values, shape, F.when(F.isnull("district"), "no_district"), ["file_year"])
+    fault = F.when(F.isnull("district"), "no_district")
+    return _load(files, output, "footfall", values, shape, fault, partition_by=["file_year"])
 
 
 def _reading(headers: dict[str, str]) -> dict[str, Column]:
@@ -127,12 +127,16 @@ def _load(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Parse a feed's files once into ``values``, then store the good rows in their ``shape`` and the others."""
-    records = evaluate_once(split_records(open_files(files, feed)).where("record is not null or status != 'ok'"), **values)
-    records = checkpoint(records if fault is None else records.withColumn("fault", F.coalesce("fault", fault)))
-    refused = records.where("fault is not null").selectExpr(*_QUARANTINE, "record_index", "record")
+    records = split_records(open_files(files, feed)).where("record is not null or status != 'ok'")
+    records = evaluate_once(records, **values)
+    if fault is not None:
+        records = records.withColumn("fault", F.coalesce("fault", fault))
+    refusal = f"if(fault is null, null, struct({', '.join(_QUARANTINE)}, record_index, record)) as refusal"
+    records = checkpoint(records.selectExpr("file_id", "folder", "file_year", "encoding", *values, refusal))
+    refused = records.where("refusal is not null").select("refusal.*")
     table, _ = run_together(
         files.sparkSession,
-        lambda: output[feed].write_table(shape(records.where("fault is null")), partition_by),
+        lambda: output[feed].write_table(shape(records.where("refusal is null")), partition_by),
         lambda: output[f"{feed}_quarantine"].write_table(refused),
     )
     return table

@@ -5,6 +5,7 @@ reports it sends. The analysis and model jobs rely on this bound when they work
 """
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +57,13 @@ def join_weather(hours: DataFrame, weather: DataFrame, *extra_columns: str) -> D
     Spark broadcasts the weather while its size allows. Beyond that the key, which includes the hour,
     spreads evenly.
     """
-    return (
-        hours.join(keyed_like_orders(weather), list(PROVINCE_HOUR))
-        .withColumns({"weekday": weekday_name(F.weekday("order_date")), "sector": F.lit(SECTOR)})
-        .select(*MART_COLUMNS, *extra_columns)
-    )
+    return as_mart(hours.join(keyed_like_orders(weather), list(PROVINCE_HOUR)), *extra_columns)
+
+
+def as_mart(hours: DataFrame, *extra_columns: str) -> DataFrame:
+    """Hours that have their demand and weather, given a weekday and sector and put in the mart's layout."""
+    named = hours.withColumns({"weekday": weekday_name(F.weekday("order_date")), "sector": F.lit(SECTOR)})
+    return named.select(*MART_COLUMNS, *extra_columns)
 
 
 def join_visibility(mart: DataFrame, visibility_log: DataFrame | None) -> DataFrame:
@@ -142,12 +145,12 @@ def merged_mart_table(output: Output) -> UpsertTable:
     return UpsertTable(output["merged_mart"], schema, AREA_HOUR)
 
 
-def merge_load(table: UpsertTable, load: DataFrame, month: str) -> None:
-    """Add one load's mart rows to the stored mart, unless that month was applied before."""
+def merge_load(table: UpsertTable, load: DataFrame, month: str, first_day: date, last_day: date) -> None:
+    """Add one load's mart rows, dated between the given days, unless that month was applied before."""
     if table.applied(month):
         log.info("load %s is already in the mart", month)
         return
-    stored = table.read(matching=load.select(*AREA_HOUR), ranged="order_date").selectExpr(
+    stored = table.read(where=F.col("order_date").between(first_day, last_day)).selectExpr(
         *AREA_HOUR, "demand as stored_demand", "loads", "first_demand"
     )
     merged = load.join(stored, list(AREA_HOUR), "left").withColumns(
@@ -172,6 +175,7 @@ def demand_mart_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     loads = join_weather(hourly_orders(orders, "load"), weather_clean(spark, data_dir), "load")
     loads = output["loads"].write_table(loads.hint("rebalance", "load"), partition_by=["load"])
     table = merged_mart_table(output)
-    for start in loads.agg(F.sort_array(F.collect_set("load"))).first()[0]:
-        merge_load(table, loads.where(F.col("load") == start).drop("load"), f"{start:%Y-%m}")
+    spans = loads.groupBy("load").agg(F.min("order_date"), F.max("order_date"))
+    for start, *days in sorted(spans.collect()):
+        merge_load(table, loads.where(F.col("load") == start).drop("load"), f"{start:%Y-%m}", *days)
     return table.read()

@@ -4,18 +4,19 @@ Distances here are Euclidean on (lat, lon) in degrees, which is adequate inside
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubscape.functions.maps import marker_size, palette_index
-from hubscape.operators.geometry import POINT
-from hubscape.operators.groups import lookup_join, top_rows, with_group_totals
+from hubscape.operators.geometry import POINT, TASK_POINTS
+from hubscape.operators.groups import lookup_join, split_crowded, top_rows, with_group_totals
 from hubscape.operators.hulls import group_outlines
 from hubscape.operators.kmeans import fit_centres, nearest_centre, weighted_sites
 from hubscape.operators.nearest import nearest_other
 from hubscape.operators.numbering import with_running_offset
-from hubscape.operators.quantiles import exact_quantiles
+from hubscape.operators.quantiles import with_group_quantile
 from hubscape.operators.silhouette import condense, mean_silhouette, silhouettes
 from hubscape.plans.features import SEED
 from hubscape.plans.housing import apartment_geocode, complex_points
@@ -43,28 +44,42 @@ GREATEST_WEIGHT = 1.0
 EVEN_WEIGHT = 0.5
 
 
-def flag_isolated(complexes: DataFrame) -> DataFrame:
-    """The located complexes with ``nearest_deg``, their neighbourhood's ``radius_deg`` and ``kept``.
+def for_all_dongs(complexes: DataFrame, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply ``step(rows, bounded)`` to the neighbourhoods that fit a task, and apart from them to crowded ones.
 
-    This is DBSCAN's noise rule for two points per cluster: a point stays if it has a neighbour in the radius.
+    Most rows then take a couple of shuffles, and only crowded neighbourhoods pay for being taken apart.
     """
-    spaced = checkpoint(nearest_other(checkpoint(complexes.select(*COMPLEX)), DONG, "complex_id"))
-    spacing = exact_quantiles(spaced, DONG, "distance_deg", {"typical_deg": RADIUS_QUANTILE}).where(f"n >= {MIN_COMPLEXES}")
-    return lookup_join(spaced, spacing, DONG, "left").selectExpr(
+    ordinary, crowded = split_crowded(checkpoint(complexes.select(*COMPLEX)), DONG, TASK_POINTS)
+    return step(ordinary, True) if crowded is None else step(ordinary, True).unionByName(step(crowded, False))
+
+
+def weigh_complexes(complexes: DataFrame) -> DataFrame:
+    """The located complexes with ``nearest_deg``, ``radius_deg``, ``kept`` and, if kept, their ``weight``."""
+    return for_all_dongs(complexes, lambda rows, bounded: _scale_weights(_flag_isolated(rows, bounded), bounded))
+
+
+def _sites(kept: DataFrame) -> DataFrame:
+    return checkpoint(weighted_sites(kept, DONG, "complex_id"))
+
+
+def _flag_isolated(complexes: DataFrame, bounded: bool) -> DataFrame:
+    """DBSCAN's noise rule for two points per cluster: a point stays if it has a neighbour in the radius."""
+    spaced = nearest_other(complexes, DONG, "complex_id", bounded)
+    spaced = spaced if bounded else checkpoint(spaced)
+    return with_group_quantile(spaced, DONG, "distance_deg", RADIUS_QUANTILE, bounded).selectExpr(
         *COMPLEX,
-        "if(n is null, null, distance_deg) as nearest_deg",
-        f"if(n is null, null, greatest(typical_deg, {RADIUS_FLOOR_DEG}d)) as radius_deg",
-        f"n is null or nearest_deg - radius_deg <= {_RADIUS_TOLERANCE_DEG} as kept",
+        f"if(n < {MIN_COMPLEXES}, null, distance_deg) as nearest_deg",
+        f"if(n < {MIN_COMPLEXES}, null, greatest(quantile, {RADIUS_FLOOR_DEG}d)) as radius_deg",
+        f"n < {MIN_COMPLEXES} or nearest_deg - radius_deg <= {_RADIUS_TOLERANCE_DEG} as kept",
     )
 
 
-def scale_weights(flagged: DataFrame) -> DataFrame:
-    """The kept complexes with their ``weight``: households scaled linearly within the neighbourhood."""
-    kept = flagged.where("kept").select(*COMPLEX)
-    place = F.expr("try_divide(households - fewest, most - fewest)")
+def _scale_weights(flagged: DataFrame, bounded: bool) -> DataFrame:
+    """Households scaled linearly between the fewest and the most among the neighbourhood's kept complexes."""
+    counted, place = F.expr("if(kept, households, null)"), F.expr("try_divide(households - fewest, most - fewest)")
     weight = F.coalesce(LEAST_WEIGHT + (GREATEST_WEIGHT - LEAST_WEIGHT) * place, F.lit(EVEN_WEIGHT))
-    ranged = with_group_totals(kept, DONG, fewest=F.min("households"), most=F.max("households"))
-    return ranged.select(*COMPLEX, weight.alias("weight"))
+    ranged = with_group_totals(flagged, DONG, bounded, fewest=F.min(counted), most=F.max(counted))
+    return ranged.select(*flagged.columns, F.when(F.col("kept"), weight).alias("weight"))
 
 
 def station_counts(complexes: int, sites: int) -> range:
@@ -77,8 +92,8 @@ def assign_stations(complexes: DataFrame, seed: int = SEED) -> DataFrame:
 
     Hub ids run from 0 without gaps, neighbourhood by neighbourhood in the order of their first complex.
     """
-    flagged = checkpoint(flag_isolated(complexes))
-    sites = checkpoint(weighted_sites(scale_weights(flagged), DONG, "complex_id"))
+    flagged = checkpoint(weigh_complexes(complexes).select(*COMPLEX, "kept", "weight"))
+    sites = _sites(flagged.where("kept"))
     # Where there is nothing to compare, each of the one or two points gets a station.
     fits = fit_centres(sites, DONG, lambda count, distinct: station_counts(count, distinct) or [distinct], seed)
     dongs = (
@@ -104,18 +119,18 @@ def _station_totals(by_households: Column) -> list[Column]:
 
 def apartment_nearest_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every housing complex the nearest other complex of its neighbourhood."""
-    points = checkpoint(complex_points(spark, data_dir).select("complex_id", *DONG, *POINT))
-    return nearest_other(points, DONG, "complex_id").drop(*POINT)
+    found = for_all_dongs(complex_points(spark, data_dir), lambda rows, bounded: nearest_other(rows, DONG, "complex_id", bounded))
+    return found.drop("households", *POINT)
 
 
 def apartment_noise_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag isolated complexes, by a radius taken from their neighbourhood's own nearest-neighbour distances."""
-    return flag_isolated(complex_points(spark, data_dir))
+    return weigh_complexes(complex_points(spark, data_dir)).drop("weight")
 
 
 def household_weight_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale households to clustering weights within each neighbourhood, so that huge complexes don't dominate."""
-    return scale_weights(checkpoint(apartment_noise_filter(spark, data_dir)))
+    return weigh_complexes(complex_points(spark, data_dir)).where("kept").select(*COMPLEX, "weight")
 
 
 def household_weighted_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +148,14 @@ def household_weighted_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def dong_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well neighbourhood borders separate each district's housing, by exact silhouettes."""
     weighted = checkpoint(household_weight_scaling(spark, data_dir))
-    scored = checkpoint(silhouettes(checkpoint(weighted_sites(weighted, DONG, "complex_id")), ["district"], "dong"))
+    scored = checkpoint(silhouettes(_sites(weighted), ["district"], "dong"))
     scored = lookup_join(scored.select(*DONG, *POINT, "silhouette"), mean_silhouette(scored, ["district"]), ["district"])
     return lookup_join(weighted, scored, [*DONG, *POINT]).selectExpr("complex_id", *DONG, "silhouette", "score as district_score")
 
 
 def dong_silhouette_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each district's weighted silhouette score at a bounded cost per neighbourhood."""
-    sites = checkpoint(weighted_sites(household_weight_scaling(spark, data_dir), DONG, "complex_id"))
+    sites = _sites(household_weight_scaling(spark, data_dir))
     condensed = checkpoint(condense(sites, ["district"], "dong"))
     dongs = condensed.groupBy("district").agg(F.count_distinct("dong").alias("dongs"))
     scores = mean_silhouette(silhouettes(condensed, ["district"], "dong"), ["district"])
@@ -150,7 +165,7 @@ def dong_silhouette_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def dong_weighted_kmeans(spark: SparkSession, data_dir: str, clusters: int = 3, seed: int = SEED) -> DataFrame:
     """Split every neighbourhood's housing into a given number of station areas by household-weighted k-means."""
     weighted = checkpoint(household_weight_scaling(spark, data_dir))
-    sites = checkpoint(weighted_sites(weighted, DONG, "complex_id"))
+    sites = _sites(weighted)
     fits = fit_centres(sites, DONG, lambda _, distinct: [min(clusters, distinct)], seed, scored=False)
     return (
         lookup_join(weighted, fits, DONG)
@@ -161,7 +176,7 @@ def dong_weighted_kmeans(spark: SparkSession, data_dir: str, clusters: int = 3,
 
 def dong_hub_count_search(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Choose each neighbourhood's number of stations, two to eight, by comparing weighted silhouette scores."""
-    sites = checkpoint(weighted_sites(household_weight_scaling(spark, data_dir), DONG, "complex_id"))
+    sites = _sites(household_weight_scaling(spark, data_dir))
     place = F.row_number().over(Window.partitionBy(*DONG).orderBy(F.desc("score"), "k"))
     return (
         fit_centres(sites, DONG, station_counts, seed)

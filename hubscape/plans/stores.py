@@ -12,7 +12,7 @@ from hubscape.operators.hulls import group_outlines
 from hubscape.operators.nearest import group_diameters
 from hubscape.operators.reach import linked_zones, pairs_within
 from hubscape.operators.tiles import distinct_sites
-from hubscape.plans.geocoding import with_points
+from hubscape.plans.geocoding import read_replies, with_points
 from hubscape.plans.reporting import report_map_centre
 from hubscape.session import checkpoint
 from hubscape.sources.outputs import Output
@@ -24,7 +24,7 @@ DONG = ("district", "dong")
 def store_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every directory entry its cleaned address, district, dong and point, which is null if unknown."""
     stores = read_table(spark, data_dir, "store_directory", required=["store_name", "address"])
-    located = with_points(stores, address_by_space("address"), read_table(spark, data_dir, "geocode_replies"))
+    located = with_points(stores, address_by_space("address"), read_replies(spark, data_dir))
     return located.select("entry_id", "store_name", "clean_address", *DONG, *POINT)
 
 

@@ -15,6 +15,9 @@ from hubscape.functions.encodings import BYTE_ORDER_MARK, CP949, UTF8, try_decod
 _RAW_BYTES = "ISO-8859-1"
 _SPARK_CHARSETS = {UTF8: "UTF-8", CP949: _RAW_BYTES}
 
+# Spark reads a quoted empty text as null unless its marker for null is something else: here a noncharacter.
+_NEVER_WRITTEN = chr(0xFFFE)
+
 
 def write_csv(rows: DataFrame, path: str, encoding: str = UTF8) -> None:
     """Write RFC 4180 files with a header each, into a new folder.
@@ -57,6 +60,7 @@ def read_csv(
         escape='"',
         multiLine=multiline,
         mode="FAILFAST",
+        nullValue=_NEVER_WRITTEN,
     )
     if encoding == UTF8:
         return rows

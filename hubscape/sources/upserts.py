@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.operators.groups import lookup_join, top_rows
@@ -32,20 +32,19 @@ class UpsertTable:
         """Whether the merge with this label is in the table."""
         return next(self.output.versions(label), None) is not None
 
-    def read(self, matching: DataFrame | None = None, ranged: str | None = None) -> DataFrame:
-        """The current rows, optionally only those that agree with a row of ``matching``.
+    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, optionally only those that pass ``where`` and agree with a row of ``matching``.
 
-        Matching comes before older rows are weeded out, so it may use only columns that never change for a
-        key. ``ranged`` names one of them that tends to rise with time: the scan then skips the files that
-        lie outside its range in ``matching``.
+        Both act before older rows are weeded out, so they may use only columns that never change for a key.
+        A condition on a column that rises with time lets the scan skip most files.
         """
         paths = [version.path for version in self._live_versions()]
         rows = self.output.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {_SEQUENCE} int").parquet(*paths)
         columns = rows.columns[:-2]
         if not paths:
             return rows.select(*columns).limit(0)
-        if ranged is not None:
-            rows = rows.where(F.col(ranged).between(*matching.agg(F.min(ranged), F.max(ranged)).first()))
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
         if len(paths) > 1:

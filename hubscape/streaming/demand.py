@@ -1,13 +1,13 @@
 """Hourly totals, the demand mart and surge alerts, kept current while reports and readings arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hubscape.plans.mart import MART_SCHEMA, join_weather
+from hubscape.plans.mart import as_mart
 from hubscape.plans.orders import AREA, AREA_HOUR, hourly_orders, orders_hourly, rejected_orders
 from hubscape.plans.profiles import outlier_fences
-from hubscape.plans.weather import PROVINCE_HOUR, hourly_weather, keyed_like_orders
+from hubscape.plans.weather import PROVINCE_HOUR, WEATHER_MEASURES, hourly_weather, keyed_like_orders
 from hubscape.session import checkpoint, run_together
 from hubscape.sources.outputs import Output
 from hubscape.sources.upserts import UpsertTable
@@ -16,7 +16,6 @@ from hubscape.streaming.runner import finish, replay_table, start, start_merging
 ALERTS_FROM = "2021-04-01"
 
 _HOUR_SCHEMA = "province string, district string, order_date date, order_hour int"
-_STATION_HOUR = ["province", "obs_date", "obs_hour"]
 
 
 def hours_table(output: Output) -> UpsertTable:
@@ -25,9 +24,16 @@ def hours_table(output: Output) -> UpsertTable:
     return UpsertTable(output["live_hours"], schema, AREA_HOUR)
 
 
-def mart_table(output: Output) -> UpsertTable:
+def read_live_mart(output: Output) -> DataFrame:
     """The stored demand mart."""
-    return UpsertTable(output["live_mart"], MART_SCHEMA, AREA_HOUR)
+    rows = _mart_table(output).read(where=F.isnotnull("district")).where("reading is not null")
+    return as_mart(rows.select(*AREA_HOUR, "demand", "reading.*"))
+
+
+def _mart_table(output: Output) -> UpsertTable:
+    """The mart with the halves that still wait: hours without a reading, and readings without a district."""
+    reading = "struct<obs_id:bigint,temp_c:double,rain_mm:double,snow_cm:double>"
+    return UpsertTable(output["live_mart"], f"{_HOUR_SCHEMA}, demand bigint, reading {reading}", AREA_HOUR)
 
 
 def alerts_table(output: Output) -> UpsertTable:
@@ -62,36 +68,30 @@ def track_surges(
 
 
 def track_mart(orders: DataFrame, readings: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:
-    """Keep :func:`mart_table` current from streams of order reports and weather readings.
+    """Keep :func:`read_live_mart` current from streams of order reports and weather readings.
 
-    Spark cannot join two streams whose rows are both revised. So one query reads both feeds and keeps each in
-    a table of its own; every batch then rebuilds the mart rows of the hours that it changed on either side.
+    Spark cannot join two streams whose rows are both revised. So one query reads both feeds, and the stored
+    table is its state: each batch is added to the stored rows of the hours it touches, and the newest reading
+    of an hour goes to all districts of its province. Only rows that change are written.
     """
-    demand = UpsertTable(output["live_mart_demand"], f"{_HOUR_SCHEMA}, demand bigint", AREA_HOUR)
-    weather_schema = "province string, obs_date date, obs_hour int, obs_id bigint, temp_c double, rain_mm double, snow_cm double"
-    weather = UpsertTable(output["live_mart_weather"], weather_schema, _STATION_HOUR)
-    mart = mart_table(output)
-
-    def merge_orders(batch: DataFrame, label: str) -> DataFrame:
-        hours = hourly_orders(batch.where("report is not null").select("report.*"))
-        hours = checkpoint(hours.select(*AREA_HOUR, "demand"))
-        stored = demand.read(matching=hours.select(*AREA_HOUR), ranged="order_date")
-        demand.merge(hours.unionByName(stored).groupBy(*AREA_HOUR).agg(F.sum("demand").alias("demand")), label)
-        return hours.select(*PROVINCE_HOUR)
-
-    def merge_readings(batch: DataFrame, label: str) -> DataFrame:
-        hours = checkpoint(hourly_weather(batch.where("reading is not null").select("reading.*")).drop("readings"))
-        stored = weather.read(matching=hours.select(*_STATION_HOUR), ranged="obs_date")
-        newer = hours.join(stored.selectExpr(*_STATION_HOUR, "obs_id as stored_id"), _STATION_HOUR, "left")
-        weather.merge(newer.where("stored_id is null or obs_id > stored_id").drop("stored_id"), label)
-        return keyed_like_orders(hours).select(*PROVINCE_HOUR)
+    table = _mart_table(output)
 
     def merge(batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        ordered, observed = run_together(batch.sparkSession, lambda: merge_orders(batch, label), lambda: merge_readings(batch, label))
-        changed = checkpoint(ordered.union(observed).distinct())
-        hours = demand.read(matching=changed, ranged="order_date")
-        mart.merge(join_weather(hours, weather.read(matching=changed.toDF(*_STATION_HOUR), ranged="obs_date")), label)
+        hours = hourly_orders(batch.where("report is not null").select("report.*")).select(*AREA_HOUR, "demand")
+        weather = hourly_weather(batch.where("reading is not null").select("reading.*"))
+        weather = keyed_like_orders(weather.withColumn("reading", F.struct("obs_id", *WEATHER_MEASURES)))
+        arrived = checkpoint(hours.unionByName(weather.select(*PROVINCE_HOUR, "reading"), allowMissingColumns=True))
+        days = arrived.agg(F.min("order_date"), F.max("order_date")).first()
+        stored = table.read(F.col("order_date").between(*days), arrived.select(*PROVINCE_HOUR))
+        merged = (
+            arrived.unionByName(stored.selectExpr("*", "demand as old_demand", "reading.obs_id as old_id"), True)
+            .repartition(*PROVINCE_HOUR)
+            .groupBy(*AREA_HOUR)
+            .agg(F.sum("demand").alias("demand"), *(F.max(name).alias(name) for name in ("reading", "old_demand", "old_id")))
+            .withColumn("reading", F.max("reading").over(Window.partitionBy(*PROVINCE_HOUR)))
+            .where("demand is distinct from old_demand or reading.obs_id is distinct from old_id")
+        )
+        table.merge(merged.select(*stored.columns), f"batch-{number}")
 
     feeds = orders.select(F.struct("*").alias("report")).unionByName(
         readings.select(F.struct("*").alias("reading")), allowMissingColumns=True
@@ -116,7 +116,7 @@ def demand_mart_stream(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: replay_table(data_dir, "weather_obs", output),
     )
     finish(track_mart(orders, readings, output))
-    return mart_table(output).read()
+    return read_live_mart(output)
 
 
 def surge_alert_stream(

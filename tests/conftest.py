@@ -4,13 +4,15 @@ from pathlib import Path
 import pytest
 
 from hubscape.session import build_session
+from tests import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -30,3 +32,19 @@ def tiny_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.all_tables())
+
+
+@pytest.fixture(scope="session", params=["tiny_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Realistic tables, then the small ones full of edge cases."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(autouse=True)
+def job_reports(caplog):
+    caplog.set_level("INFO", "hubscape")

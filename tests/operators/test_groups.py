@@ -98,15 +98,16 @@ def test_offsets_run_on_across_ranges(spark):
 
 def test_phrases_are_found_anywhere_as_literal_text(spark):
     texts = ["솔구 솔구 동", "a.c\nabc", "", None, "x" * 5000 + "끝 동네", "😀😀구", "ABC", "ab"]
-    phrases = ["솔구", "솔구", "구", "a.c", "c\na", "abc", "abcd", "ab", "끝 동네", "😀구", " ", "", None, "x" * 300]
+    phrases = ["솔구", "솔구", "구", "a.c", "c\na", "abc", "abcd", "ab", "끝 동네", "😀구", " ", "", None, "x" * 300, "x" * 40 + "y"]
     found = join_contained(
         spark.createDataFrame(list(enumerate(texts)), "id int, text string"),
+        "id",
         "text",
         spark.createDataFrame([(phrase,) for phrase in phrases], "phrase string"),
         "phrase",
     )
     expected = [
-        {"id": key, "phrase": phrase}
+        {"id": key, "text": text, "phrase": phrase}
         for key, text in enumerate(texts)
         for phrase in set(phrases)
         if text and phrase and phrase in text

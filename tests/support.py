@@ -1,11 +1,14 @@
 """Building input tables and comparing results."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from hubscape.plans.definitions import sql_definition
 from hubscape.sources.tables import SCHEMAS
@@ -87,3 +90,22 @@ def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
+
+
+class Stopped(Exception):
+    """A job is cut short on purpose."""
+
+
+@contextmanager
+def failing_on_call(owner, name: str, number: int):
+    """Expect the block to fail because the given call of ``owner.name`` does, as if the job had been killed."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def replacement(*arguments, **options):
+        if next(calls) == number:
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, name, replacement)
+        yield
