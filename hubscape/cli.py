@@ -1,10 +1,10 @@
 """Command line: ``python -m hubscape JOB DATA_DIR [options]``. A job's parameters become its options."""
 
 import argparse
-import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from hubscape.catalog import find_jobs
 from hubscape.functions.geo import TravelModel
@@ -24,10 +24,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output-dir", help="folder for the result and the job's other outputs")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
+        command.add_argument("--conf", action="append", default=[], type=_setting, help="Spark setting, as KEY=VALUE")
         command.add_argument("--show", type=int, default=10, metavar="ROWS", help="result rows to print (default: 10)")
         for option, (kind, default) in _options(job).items():
-            command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=default, help=f"default: {default}")
+            flag = "--" + option.replace("_", "-")
+            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
     return parser
 
 
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     values = {name: value for name, value in vars(arguments).items() if name in parameters}
     if "travel" in parameters:
         try:
-            values["travel"] = TravelModel(*(getattr(arguments, field.name) for field in dataclasses.fields(TravelModel)))
+            values["travel"] = TravelModel(*(getattr(arguments, field.name) for field in fields(TravelModel)))
         except ValueError as error:
             parser.error(str(error))
 
@@ -57,7 +58,7 @@ def _options(job: Callable) -> dict[str, tuple[type, object]]:
     options = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is TravelModel:
-            options |= {field.name: (float, field.default) for field in dataclasses.fields(TravelModel)}
+            options |= {field.name: (float, field.default) for field in fields(TravelModel)}
         elif name not in ("data_dir", "output_dir") and parameter.annotation in _OPTION_TYPES:
             options[name] = (_OPTION_TYPES[parameter.annotation], parameter.default)
     return options

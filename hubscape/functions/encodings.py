@@ -4,8 +4,6 @@ Spark handles UTF-8 itself but refuses CP949 unless a legacy switch is on, and t
 is a different code page. CP949 therefore goes through Python's codec, in Arrow batches.
 """
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,15 +34,6 @@ def try_encode(text: Column, encoding: str) -> Column:
     return F.arrow_udf(encode, BinaryType())(text)
 
 
-def decode_first(content: Column, encodings: Sequence[str]) -> Column:
-    """``struct<encoding, text>`` for the first of ``encodings`` that decodes everything, else null."""
-    attempts = []
-    for encoding in encodings:
-        text = try_decode(content, encoding)
-        attempts.append(F.when(text.isNotNull(), F.struct(F.lit(encoding).alias("encoding"), text.alias("text"))))
-    return F.coalesce(*attempts)
-
-
 def fits_encoding(encoding: str, *texts: Column | str) -> Column:
     """Whether ``encoding`` has every character of all ``texts``; nulls fit."""
     return try_encode(F.concat_ws("", *texts), encoding).isNotNull()

@@ -19,3 +19,31 @@ def palette_index(hub_id: Column | str) -> Column:
 def outline_shape(hull: Column | str) -> Column:
     """How an outline is drawn: as a ``polygon``, a ``line`` or a ``point``."""
     return F.when(F.size(hull) >= 3, "polygon").when(F.size(hull) == 2, "line").otherwise("point")
+
+
+def point_geometry() -> Column:
+    """The GeoJSON geometry of the row's ``lat`` and ``lon``; null without them."""
+    return F.when(F.isnotnull("lat"), _geometry("Point", F.array("lon", "lat")))
+
+
+def outline_geometry(hull: Column | str) -> Column:
+    """The GeoJSON geometry of an outline, by its number of distinct points."""
+    # GeoJSON puts longitude first, which mirrors a ring; reversing it keeps it counter-clockwise.
+    corners = F.reverse(F.transform(F.array_distinct(hull), lambda point: F.array(point["lon"], point["lat"])))
+    shape = outline_shape(corners)
+    return (
+        F.when(shape == "polygon", _geometry("Polygon", F.array(F.array_append(corners, corners[0]))))
+        .when(shape == "line", _geometry("LineString", corners))
+        .otherwise(_geometry("Point", corners[0]))
+    )
+
+
+def geojson_feature(geometry: Column, *properties: Column | str) -> Column:
+    """The text of a GeoJSON feature (RFC 7946)."""
+    layout = '{"type":"Feature","geometry":%s,"properties":%s}'
+    values = F.to_json(F.struct(*properties), {"ignoreNullFields": "false"})
+    return F.format_string(layout, F.coalesce(geometry, F.lit("null")), values)
+
+
+def _geometry(kind: str, coordinates: Column) -> Column:
+    return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))

@@ -4,7 +4,7 @@ With the leaves laid out in tree order, two of them join at the greatest merge h
 height of any pair follows from running maxima, and pairs are only ever summed, never listed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from hubscape.functions.geo import EARTH_RADIUS_KM
 from hubscape.operators.geometry import POINT, TASK_POINTS, arc_km, globe, row_slices, straight_distances
-from hubscape.operators.groups import lookup_join, split_crowded, top_rows
-from hubscape.operators.tasks import Columns, apply_per_group, matrix
+from hubscape.operators.groups import by_group_size, lookup_join, top_rows
+from hubscape.operators.tasks import Columns, apply_per_group, arrays, matrix
 from hubscape.session import checkpoint
 
 COARSE_LEAVES = 1000
 
+_RUN_PAIR = ("first_run", "second_run")
+
 # Weighted sums over pairs of their distance d and height h, and the extremes of both.
 _SUMS = ("pairs", "d", "h", "dd", "hh", "dh")
 _TOTALS = (*_SUMS, "min_d", "min_h", "max_d", "max_h")
@@ -33,11 +35,12 @@ def cophenetic_correlation(tree: DataFrame, by: Sequence[str], capacity: int = T
     the tree through :func:`coarsen` first.
     """
     leaves = tree.selectExpr(*by, *POINT, "copies", "position", "coalesce(height_km, 0) as height_km")
-    small, large = split_crowded(leaves, by, capacity)
-    sums = apply_per_group(small, by, _sum_pairs, _SCHEMA)
-    if large is not None:
-        runs = ["first_run", "second_run"]
-        sums = sums.union(apply_per_group(_pair_runs(large, by, capacity), [*by, *runs], _sum_pairs, _SCHEMA, waves=3).drop(*runs))
+
+    def in_runs(crowded: DataFrame) -> DataFrame:
+        paired = _pair_runs(crowded, by, capacity)
+        return apply_per_group(paired, [*by, *_RUN_PAIR], _sum_runs, _SCHEMA, waves=3).drop(*_RUN_PAIR)
+
+    sums = by_group_size(leaves, by, capacity, lambda rows: apply_per_group(rows, by, _sum_inside, _SCHEMA), in_runs)
     correlation = """
         case when max(max_d) > min(min_d) and max(max_h) > min(min_h) then try_divide(
             sum(pairs) * sum(dh) - sum(d) * sum(h),
@@ -79,28 +82,53 @@ def _pair_runs(leaves: DataFrame, by: Sequence[str], capacity: int) -> DataFrame
     return numbered.join(pairs, [*by, "number"]).drop("number", "peak_km")
 
 
-def _sum_pairs(leaves: pa.Table) -> Columns:
-    """Sum over the pairs inside one run of leaves, or over the pairs across two runs."""
+def _sum_inside(leaves: pa.Table) -> Columns:
+    """Sum over the pairs inside one run of leaves."""
+    points, copies, height = _in_tree_order(leaves)
+
+    def pairs() -> Iterator[tuple]:
+        if copies.max() > 1:
+            yield (copies * (copies - 1) / 2).sum(keepdims=True), np.zeros(1), np.zeros(1)
+        for band in row_slices(len(points) - 1, len(points)):
+            later = slice(band.start + 1, None)
+            distance = arc_km(straight_distances(points[band], points[later]))
+            is_pair = ~np.tri(*distance.shape, -1, bool)
+            joined = np.maximum.accumulate(height[later] * is_pair, axis=1)
+            yield np.outer(copies[band], copies[later])[is_pair], distance[is_pair], joined[is_pair]
+
+    return _totals(pairs())
+
+
+def _sum_runs(leaves: pa.Table) -> Columns:
+    """Sum over the pairs across two runs of leaves, or inside the run if it is paired with itself."""
+    run = leaves["run"].to_numpy()
+    in_first = run == run.min()
+    if in_first.all():
+        return _sum_inside(leaves)
+    points, copies, height = _in_tree_order(leaves.filter(in_first))
+    later_points, later_copies, later_height = _in_tree_order(leaves.filter(~in_first))
+    to_second_run = np.maximum.accumulate([leaves["between_km"][0].as_py(), *height[:0:-1]])[::-1]
+    within_second_run = np.maximum.accumulate(later_height)
+    return _totals(
+        (
+            np.outer(copies[band], later_copies).ravel(),
+            arc_km(straight_distances(points[band], later_points)).ravel(),
+            np.maximum(to_second_run[band, None], within_second_run).ravel(),
+        )
+        for band in row_slices(len(points), len(later_points))
+    )
+
+
+def _in_tree_order(leaves: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The leaves' points, scaled so that straight distances are half chords, their copies and their heights."""
     leaves = leaves.sort_by("position")
-    points = globe(matrix(leaves, POINT)) / (2 * EARTH_RADIUS_KM)
-    copies, height = matrix(leaves, ["copies", "height_km"]).T.copy()
-    run = leaves["run"].to_numpy() if "run" in leaves.column_names else np.zeros(len(leaves))
-    second_start = np.searchsorted(run, run[-1])
+    copies, height = arrays(leaves, "copies", "height_km")
+    return globe(matrix(leaves, POINT)) / (2 * EARTH_RADIUS_KM), copies.astype(np.float64), height
+
+
+def _totals(pairs: Iterator[tuple]) -> Columns:
     sums, least, greatest = np.zeros(len(_SUMS)), np.full(2, np.inf), np.zeros(2)
-    if second_start:
-        to_border = np.maximum.accumulate(height[second_start:0:-1])[::-1]
-        from_border = np.maximum.accumulate(height[second_start:]).clip(leaves["between_km"][0].as_py())
-    elif copies.max() > 1:
-        sums[0], least[:] = (copies * (copies - 1) / 2).sum(), 0
-    for band in row_slices(second_start or len(leaves) - 1, len(leaves)):
-        onward = slice(second_start or band.start + 1, None)
-        d = arc_km(straight_distances(points[band], points[onward]))
-        weight = np.outer(copies[band], copies[onward])
-        if second_start:
-            d, h, weight = d.ravel(), np.maximum(to_border[band, None], from_border).ravel(), weight.ravel()
-        else:
-            is_pair = ~np.tri(*d.shape, -1, bool)
-            d, h, weight = d[is_pair], np.maximum.accumulate(height[onward] * is_pair, axis=1)[is_pair], weight[is_pair]
+    for weight, d, h in pairs:
         weighted_d, weighted_h = weight * d, weight * h
         sums += [weight.sum(), weighted_d.sum(), weighted_h.sum(), weighted_d @ d, weighted_h @ h, weighted_d @ h]
         least, greatest = np.minimum(least, [d.min(), h.min()]), np.maximum(greatest, [d.max(), h.max()])

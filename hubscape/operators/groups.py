@@ -1,6 +1,6 @@
 """Joins and group-wise steps that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ BLOCK_ROWS = 2048
 # The columns by which :func:`split_into_blocks` tells the block pairs of one key apart.
 BLOCK_PAIR = ("left_block", "right_block")
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a per-key table in a shape whose hot keys adaptive execution can split.
@@ -54,12 +56,19 @@ def has_crowded_group(rows: DataFrame, by: Sequence[str], capacity: int) -> bool
     return not _crowded_keys(rows, by, capacity).isEmpty()
 
 
-def split_crowded(rows: DataFrame, by: Sequence[str], capacity: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit ``capacity``, and those of larger groups (``None`` if there are none)."""
+def by_group_size(
+    rows: DataFrame, by: Sequence[str], capacity: int, ordinary: Transform, crowded: Transform
+) -> DataFrame:
+    """Count the groups of checkpointed ``rows``, and give each to one of two ways to the same result.
+
+    ``ordinary`` gets the groups of at most ``capacity`` rows, which it may handle whole, usually in a single
+    shuffle. ``crowded`` gets the larger ones, if there are any, and has to take them apart.
+    """
     if not has_crowded_group(rows, by, capacity):
-        return rows, None
-    crowded = broadcast_if_small(checkpoint(_crowded_keys(rows, by, capacity)))
-    return lookup_join(rows, crowded, by, "left_anti"), checkpoint(lookup_join(rows, crowded, by, "left_semi"))
+        return ordinary(rows)
+    keys = broadcast_if_small(checkpoint(_crowded_keys(rows, by, capacity)))
+    small, large = (lookup_join(rows, keys, by, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return ordinary(small).unionByName(crowded(checkpoint(large)))
 
 
 def split_into_blocks(
@@ -76,10 +85,10 @@ def split_into_blocks(
         F.expr(f"ceil(count_if(is_left) / {block_rows}) as left_blocks"),
         F.expr(f"ceil(count_if(not is_left) / {block_rows}) as right_blocks"),
     )
-    crowded = blocks.where("left_blocks > 1 or right_blocks > 1")
+    crowded = checkpoint(blocks.where("left_blocks > 1 or right_blocks > 1"))
     if crowded.isEmpty():
         return left, right, list(keys)
-    crowded = broadcast_if_small(checkpoint(crowded))
+    crowded = broadcast_if_small(crowded)
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         return lookup_join(rows, crowded, keys, "left").select(
@@ -113,7 +122,12 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a projected expression into every filter it pushes down, but not a generator's output.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    return rows.select(*other_columns(rows, list(columns)), F.inline(F.array(values)))
+
+
+def other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    """The columns of ``rows`` that are not among ``names``."""
+    return [name for name in rows.columns if name not in names]
 
 
 def _crowded_keys(rows: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:

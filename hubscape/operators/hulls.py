@@ -1,5 +1,6 @@
 """Convex outlines of groups of points."""
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,46 +9,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.operators.geometry import POINT, TASK_POINTS, hull_corners
-from hubscape.operators.groups import lookup_join, split_crowded, with_group_totals
+from hubscape.operators.groups import by_group_size, has_crowded_group, lookup_join, with_group_totals
 from hubscape.session import checkpoint, checkpoint_as_table
 
 
-def group_outlines(points: DataFrame, by: Sequence[str], id_column: str, capacity: int = TASK_POINTS) -> DataFrame:
-    """The ``hull`` of each group of checkpointed points, as a list of (lat, lon).
+def group_outlines(
+    points: DataFrame, by: Sequence[str], id_column: str, totals: Sequence[Column], capacity: int = TASK_POINTS
+) -> DataFrame:
+    """Each group of checkpointed points with the aggregates ``totals`` and its ``hull``, a list of (lat, lon).
 
-    It lists the corners counter-clockwise from the least point. A group that encloses no area lists every
-    member's point in id order instead; members are gathered for those groups only.
+    The hull lists the corners counter-clockwise from the least point. A group that encloses no area lists
+    every member's point in id order instead; a crowded group's members are gathered only in that case.
     """
-    sites = _thin_out(points.select(*by, *POINT).distinct(), by, capacity)
-    hulls = checkpoint(sites.groupBy(*by).agg(_corners(F.collect_list(F.struct(*POINT))).alias("hull")))
-    members = F.sort_array(F.collect_list(F.struct(id_column, F.struct(*POINT).alias("point"))))
-    without_area = lookup_join(points, hulls.where("size(hull) < 3").select(*by), by, "left_semi")
-    return hulls.where("size(hull) >= 3").unionByName(without_area.groupBy(*by).agg(members["point"].alias("hull")))
+    members = F.sort_array(F.collect_list(F.struct(id_column, F.struct(*POINT).alias("point"))))["point"]
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*by)
+            .agg(*totals, members.alias("members"))
+            .withColumn("corners", _corners(F.col("members")))
+            .withColumn("hull", F.expr("if(size(corners) >= 3, corners, members)"))
+            .drop("members", "corners")
+        )
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        sites = _thin_out(checkpoint(rows.select(*by, *POINT).distinct()), by, capacity)
+        hulls = checkpoint(sites.groupBy(*by).agg(_corners(F.collect_list(F.struct(*POINT))).alias("hull")))
+        without_area = lookup_join(rows, hulls.where("size(hull) < 3").select(*by), by, "left_semi")
+        hulls = hulls.where("size(hull) >= 3").unionByName(without_area.groupBy(*by).agg(members.alias("hull")))
+        return rows.groupBy(*by).agg(*totals).join(hulls, list(by))
+
+    return by_group_size(points, by, capacity, whole, in_parts)
 
 
 def _thin_out(sites: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
-    """Replace a crowded group by the corners of its parts, which have the same hull, until it fits a task."""
-    sites, crowded = split_crowded(sites, by, capacity)
-    if crowded is None:
-        return sites
-    corners = checkpoint_as_table(
-        with_group_totals(crowded, by, parts=F.ceil(F.count("*") / capacity))
-        .groupBy(*by, F.pmod(F.xxhash64(*POINT), F.col("parts")))
-        .agg(_corners(F.collect_list(F.struct(*POINT))).alias("corners"))
-        .select(*by, F.inline("corners"))
-    )
-    if corners.count() > crowded.count() / 2:
-        # Most points are true corners, and a group's corners make up one row of the result.
-        capacity *= 2
-    return sites.unionByName(_thin_out(corners, by, capacity))
+    """Replace each group by the corners of its parts, which have the same hull, until it fits a task."""
+    while has_crowded_group(sites, by, capacity):
+        before = sites.count()
+        sites = checkpoint_as_table(
+            with_group_totals(sites, by, parts=F.ceil(F.count("*") / capacity))
+            .groupBy(*by, F.pmod(F.xxhash64(*POINT), F.col("parts")))
+            .agg(_corners(F.collect_list(F.struct(*POINT))).alias("corners"))
+            .select(*by, F.inline("corners"))
+        )
+        if sites.count() > before / 2:
+            # Most points are true corners, and a group's corners make up one row of the result.
+            capacity *= 2
+    return sites
 
 
 def _corners(points: Column) -> Column:
     def corners(lists: pa.Array) -> pa.Array:
         members = lists.flatten()
         coordinates = np.column_stack([members.field(name).to_numpy() for name in POINT])
-        starts = np.cumsum([0, *lists.value_lengths().to_pylist()])
-        rows = [[start + row for row in hull_corners(coordinates[start:end])] for start, end in zip(starts, starts[1:])]
+        spans = itertools.pairwise(np.cumsum([0, *lists.value_lengths().to_pylist()]))
+        rows = [start + np.array(hull_corners(coordinates[start:end])) for start, end in spans]
         offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, members.take(np.concatenate(rows)))
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from hubscape.operators.geometry import POINT, TASK_POINTS
 from hubscape.operators.groups import (
     broadcast_if_small,
+    by_group_size,
     evaluate_once,
     lookup_join,
-    split_crowded,
     spread,
     with_group_totals,
 )
@@ -49,7 +49,12 @@ def nearest_centre() -> Column:
 
 
 def fit_centres(
-    sites: DataFrame, by: Sequence[str], counts: ClusterCounts, seed: int, scored: bool = True, capacity: int = TASK_POINTS
+    sites: DataFrame,
+    by: Sequence[str],
+    counts: ClusterCounts,
+    seed: int,
+    scored: bool = True,
+    capacity: int = TASK_POINTS,
 ) -> DataFrame:
     """One row per group of checkpointed weighted sites and ``k``, with the ``centres`` of its best start.
 
@@ -57,20 +62,20 @@ def fit_centres(
     group's number of ``points`` and its weighted mean silhouette, ``score``, are added.
     """
 
-    def cluster(rows: DataFrame, with_score: bool) -> DataFrame:
+    def in_task(rows: DataFrame, with_score: bool = scored) -> DataFrame:
         schema = f"k int, {_CENTRES}" + (", points bigint, score double" if with_score else "")
         return apply_per_group(rows, by, lambda group: _cluster(group, counts, seed, with_score), schema)
 
-    small, large = split_crowded(sites, by, capacity)
-    if large is None:
-        return cluster(small, scored)
-    large = checkpoint(spread(large, ["site"]))
-    refined = _refine(large, cluster(_importance_sample(large, by, seed), False), by)
-    if scored:
-        labelled = lookup_join(large, broadcast_if_small(refined), by).withColumn("cluster", nearest_centre())
+    def in_passes(rows: DataFrame) -> DataFrame:
+        rows = checkpoint(spread(rows, ["site"]))
+        models = _refine(rows, in_task(_importance_sample(rows, by, seed), with_score=False), by)
+        if not scored:
+            return models
+        labelled = lookup_join(rows, broadcast_if_small(models), by).withColumn("cluster", nearest_centre())
         scores = silhouettes(checkpoint(labelled.drop("centres")), [*by, "k"], "cluster", capacity)
-        refined = refined.join(mean_silhouette(scores, [*by, "k"]), [*by, "k"])
-    return cluster(small, scored).unionByName(refined)
+        return models.join(mean_silhouette(scores, [*by, "k"]), [*by, "k"])
+
+    return by_group_size(sites, by, capacity, in_task, in_passes)
 
 
 def _importance_sample(sites: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
@@ -101,27 +106,32 @@ def _refine(sites: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame
     for _ in range(_MAX_STEPS):
         if models.isEmpty():
             return checkpoint(reduce(DataFrame.unionByName, settled, models))
-        visits = evaluate_once(lookup_join(sites, broadcast_if_small(models), by), squares=F.expr(_SQUARED_DISTANCES))
-        pools = (
-            visits.selectExpr(
-                *by,
-                "k",
-                "weight",
-                "int(array_position(squares, array_min(squares))) - 1 as cluster",
-                "lat - centres[cluster].lat as north",
-                "lon - centres[cluster].lon as east",
-                "floor(10 * atan2(north, east)) as direction",
-                "floor(3 * log2(1 - try_divide(array_min(squares), get(sort_array(squares), 1)))) as margin",
-            )
-            .groupBy(*by, "k", "cluster", "direction", "margin")
-            .agg(*(F.expr(f"sum(weight * {axis}) / sum(weight) as {axis}") for axis in ("north", "east")), F.sum("weight").alias("weight"))
-        )
+        pools = _pool(lookup_join(sites, broadcast_if_small(models), by), [*by, "k"])
         moved = checkpoint(apply_per_pair(models, pools, [*by, "k"], _move_centres, f"{_CENTRES}, settled boolean"))
         settled.append(moved.where("settled").drop("settled"))
         models = moved.where("not settled").drop("settled")
     raise RuntimeError(f"k-means has not settled after {_MAX_STEPS} passes")
 
 
+def _pool(sites_with_centres: DataFrame, model: Sequence[str]) -> DataFrame:
+    """Each pool's ``cluster``, ``weight`` and mean offset from that cluster's centre."""
+    offsets = (F.expr(f"sum(weight * {axis}) / sum(weight) as {axis}") for axis in ("north", "east"))
+    return (
+        evaluate_once(sites_with_centres, squares=F.expr(_SQUARED_DISTANCES))
+        .selectExpr(
+            *model,
+            "weight",
+            "int(array_position(squares, array_min(squares))) - 1 as cluster",
+            "lat - centres[cluster].lat as north",
+            "lon - centres[cluster].lon as east",
+            "floor(10 * atan2(north, east)) as direction",
+            "floor(3 * log2(1 - try_divide(array_min(squares), get(sort_array(squares), 1)))) as margin",
+        )
+        .groupBy(*model, "cluster", "direction", "margin")
+        .agg(F.sum("weight").alias("weight"), *offsets)
+    )
+
+
 def _move_centres(model: pa.Table, pools: pa.Table) -> Columns:
     before = np.array([[centre[axis] for axis in POINT] for centre in model["centres"][0].as_py()])
     pools = pools.sort_by([(name, "ascending") for name in ("cluster", "direction", "margin")])

@@ -1,4 +1,4 @@
-"""Exact complete-linkage clustering on the globe, without a distance matrix or a table of pairs.
+"""Exact complete-linkage clustering on the globe, without a global distance matrix or a table of pairs.
 
 Two facts make it distributable. Merging never brings clusters closer, so two clusters that are each other's
 nearest can merge at once, in any order, and the tree is the one that merging the closest pair first gives.
@@ -12,6 +12,7 @@ left goes to the next pass, whose tiles are larger and lie elsewhere.
 import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.functions.geo import great_circle_km
-from hubscape.operators.geometry import POINT, TASK_POINTS, arc_km, globe, haversines, row_slices, spherical_hull_corners
+from hubscape.operators import geometry
+from hubscape.operators.geometry import POINT, TASK_POINTS
 from hubscape.operators.groups import has_crowded_group, lookup_join
 from hubscape.operators.nearest import candidate_targets
 from hubscape.operators.tasks import Columns, apply_per_group, arrays, carried
-from hubscape.operators.tiles import quadtree_tiles
+from hubscape.operators.tiles import quadtree_tiles, single_tiles
 from hubscape.session import checkpoint, checkpoint_as_table
 
 # Hull corners give the exact farthest distance only below a quarter of the Earth's circumference.
@@ -36,13 +38,21 @@ _PASS_SCHEMA = (
 )
 
 
+class _Merges(NamedTuple):
+    """Simultaneous merges in a tile: the clusters in rows ``low`` take in those in rows ``high``."""
+
+    low: np.ndarray
+    high: np.ndarray
+    height_km: np.ndarray
+
+
 def complete_linkage(
     sites: DataFrame, by: Sequence[str], limit_km: float, full_tree: bool = False, capacity: int = TASK_POINTS
 ) -> DataFrame:
     """Cluster each group's sites, as given by ``distinct_sites``; with ``by`` empty, all of them together.
 
     A cluster is named by its least ``site``, and ties go to the least pair of names. Merging stops at
-    ``limit_km`` unless ``full_tree`` is set. The result keeps one row per site and adds:
+    ``limit_km`` unless ``full_tree`` is set. The checkpointed result keeps one row per site and adds:
 
     - ``hub``: its cluster at ``limit_km``, and ``root``: its cluster when merging stopped.
     - ``position``: the number of copies before it among the leaves of ``root``, lesser cluster first.
@@ -52,46 +62,53 @@ def complete_linkage(
     """
     ceiling_km = math.inf if full_tree else limit_km
     clusters = checkpoint(sites.select(*by, "site", *POINT, "copies")).withColumn("outline", F.array(*POINT))
-    tree = _agglomerate(clusters, by, limit_km, min(ceiling_km, _HULL_RANGE_KM), capacity)
+    if not has_crowded_group(clusters, by, capacity):
+        return checkpoint(_merge_pass(single_tiles(clusters), by, limit_km, ceiling_km).drop("outline"))
+    tree = _merge_in_passes(clusters, by, limit_km, min(ceiling_km, _HULL_RANGE_KM), capacity)
     if ceiling_km > _HULL_RANGE_KM and has_crowded_group(tree.where("parent is null"), by, 1):
-        tree = _graft(tree, _agglomerate(_far_sides(tree, by, capacity), by, limit_km, ceiling_km, TASK_POINTS), by)
+        roots = single_tiles(_far_sides(tree, by, capacity))
+        tree = _graft(tree, _merge_pass(roots, by, limit_km, ceiling_km), by)
     return tree
 
 
-def _agglomerate(clusters: DataFrame, by: Sequence[str], limit_km: float, ceiling_km: float, capacity: int) -> DataFrame:
-    passes, open_before = [], None
-    while True:
-        merged = checkpoint_as_table(
-            apply_per_group(
-                quadtree_tiles(clusters, by, capacity, shift=len(passes)),
-                [*by, "tile"],
-                lambda tile: _merge_tile(tile, limit_km, ceiling_km),
-                _PASS_SCHEMA,
-            ).drop("tile")
-        )
+def _merge_in_passes(
+    clusters: DataFrame, by: Sequence[str], limit_km: float, ceiling_km: float, capacity: int
+) -> DataFrame:
+    passes, still_open, largest_group = [], math.inf, math.inf
+    while still_open:
+        if largest_group > capacity:
+            tiles = quadtree_tiles(clusters, by, capacity, shift=len(passes))
+        else:
+            tiles = single_tiles(clusters)
+        merged = checkpoint_as_table(_merge_pass(tiles, by, limit_km, ceiling_km))
         passes.append(merged.drop("outline"))
         clusters = merged.where("outline is not null").selectExpr(*by, "site", *POINT, "own_size as copies", "outline")
-        still_open = clusters.count()
-        if not still_open:
-            return reduce(lambda upper, lower: _graft(lower, upper, by), reversed(passes))
+        open_before = still_open
+        still_open, largest_group = clusters.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
         if still_open == open_before:
             # No tile was wide enough to prove a merge.
             capacity *= 2
-        open_before = still_open
+    return reduce(lambda upper, lower: _graft(lower, upper, by), reversed(passes))
+
+
+def _merge_pass(tiles: DataFrame, by: Sequence[str], limit_km: float, ceiling_km: float) -> DataFrame:
+    merged = apply_per_group(tiles, [*by, "tile"], lambda tile: _merge_tile(tile, limit_km, ceiling_km), _PASS_SCHEMA)
+    return merged.drop("tile")
 
 
 def _graft(lower: DataFrame, upper: DataFrame, by: Sequence[str]) -> DataFrame:
     """Continue the tree ``lower`` by ``upper``, a tree whose sites are some of its roots."""
-    onward = upper.select(*by, F.col("site").alias("root"), F.struct("hub", "root", "position", *_MERGE_COLUMNS).alias("up"))
+    later = F.struct("hub", "root", "position", *_MERGE_COLUMNS).alias("later")
+    onward = upper.select(*by, F.col("site").alias("root"), later)
     grafted = lookup_join(lower, onward, [*by, "root"], "left").selectExpr(
         *by,
         "site",
         *POINT,
         "copies",
-        "if(hub = root, coalesce(up.hub, hub), hub) as hub",
-        "coalesce(up.root, root) as root",
-        "position + coalesce(up.position, 0) as position",
-        *(f"if(site = root, coalesce(up.{name}, {name}), {name}) as {name}" for name in _MERGE_COLUMNS),
+        "if(hub = root, coalesce(later.hub, hub), hub) as hub",
+        "coalesce(later.root, root) as root",
+        "position + coalesce(later.position, 0) as position",
+        *(f"if(site = root, coalesce(later.{name}, {name}), {name}) as {name}" for name in _MERGE_COLUMNS),
     )
     return checkpoint(grafted)
 
@@ -99,89 +116,101 @@ def _graft(lower: DataFrame, upper: DataFrame, by: Sequence[str]) -> DataFrame:
 def _far_sides(tree: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
     """The roots as clusters, each outlined by its members farthest from every other root of its group.
 
-    Roots lie over a quarter of the globe apart by now, so a group has a few dozen at the very most.
+    Roots lie nearly a quarter of the globe apart by now, so a group has a few dozen at the very most.
     """
-    roots = tree.where("parent is null").withColumn("world", F.lit(0))
-    others = roots.groupBy(*by, "world").agg(F.collect_list("root").alias("roots")).where("size(roots) > 1")
-    members = checkpoint(lookup_join(tree.withColumn("world", F.lit(0)), checkpoint(others), [*by, "world"]))
+    tree, group = tree.withColumn("world", F.lit(0)), [*by, "world"]
+    roots = tree.where("parent is null")
+    listed = checkpoint(roots.groupBy(*group).agg(F.collect_list("root").alias("roots")).where("size(roots) > 1"))
+    members = checkpoint(lookup_join(tree, listed, group))
     probes = members.selectExpr(*by, "root", "site as probe", *POINT, "explode(array_remove(roots, root)) as other")
     targets = members.selectExpr(*by, "root as other", "site as target", *POINT)
-    distance = great_circle_km(*POINT, "target_lat", "target_lon")
+    pair = F.struct(
+        great_circle_km(*POINT, "target_lat", "target_lon"),
+        F.array(*POINT).alias("near_end"),
+        F.array("target_lat", "target_lon").alias("far_end"),
+    )
     outlines = (
-        candidate_targets(probes, targets, [*by, "other"], globe, farthest=True, capacity=capacity)
+        candidate_targets(probes, targets, [*by, "other"], geometry.globe, farthest=True, capacity=capacity)
         .groupBy(*by, "root", "other")
-        .agg(F.max(F.struct(distance, F.array(*POINT).alias("near"), F.array("target_lat", "target_lon").alias("far"))).alias("pair"))
-        .selectExpr(*by, "explode(map(root, pair.near, other, pair.far)) as (site, point)")
+        .agg(F.max(pair).alias("pair"))
+        .selectExpr(*by, "explode(map(root, pair.near_end, other, pair.far_end)) as (site, point)")
         .groupBy(*by, "site")
         .agg(F.flatten(F.collect_set("point")).alias("outline"))
     )
-    return checkpoint(roots.selectExpr(*by, "site", *POINT, "own_size as copies").join(outlines, [*by, "site"]))
+    return roots.selectExpr(*by, "site", *POINT, "own_size as copies").join(outlines, [*by, "site"])
 
 
 def _merge_tile(tile: pa.Table, limit_km: float, ceiling_km: float) -> Columns:
     """Make every merge that the tile can prove. A root keeps an ``outline`` only if it may merge again."""
     # With rows in order of name, argmin breaks ties towards the least name.
     tile = tile.sort_by("site")
-    site, size, clearance = (values.copy() for values in arrays(tile, "site", "copies", "clearance_km"))
+    site, copies, clearance = arrays(tile, "site", "copies", "clearance_km")
     outlines = [outline.reshape(-1, 2) for outline in tile["outline"].to_numpy()]
-    distance = _farthest_distances(outlines)
-    rows = np.arange(len(site))
-    nearest, merges = distance.argmin(axis=1), []
+    merges, still_open = _provable_merges(_farthest_distances(outlines), clearance.copy(), ceiling_km)
+    tree = _as_tree(merges, site, copies, limit_km)
+    joined = [None] * len(site)
+    for row in np.flatnonzero(still_open & (tree["root"] == site)):
+        points = np.concatenate([outlines[member] for member in np.flatnonzero(tree["root"] == site[row])])
+        joined[row] = (points[geometry.spherical_hull_corners(points)] if len(points) > 4 else points).ravel()
+    return {**carried(tile, ["site", *POINT, "copies"]), **tree, "outline": joined}
+
+
+def _farthest_distances(outlines: list[np.ndarray]) -> np.ndarray:
+    """The distance between the farthest points of every two outlines; infinite on the diagonal."""
+    points, starts = np.concatenate(outlines), np.cumsum([0, *map(len, outlines)])
+    distance = np.empty((len(outlines), len(outlines)))
+    for band in geometry.row_slices(len(outlines), len(points) ** 2 // len(outlines)):
+        first = starts[band.start]
+        between = geometry.haversines(points[first : starts[band.stop]], points[first:])
+        if len(points) > len(outlines):
+            between = np.maximum.reduceat(between, starts[band.start : -1] - first, axis=1)
+            between = np.maximum.reduceat(between, starts[band] - first, axis=0)
+        between = geometry.arc_km(np.sqrt(between))
+        distance[band, band.start :], distance[band.start :, band] = between, between.T
+    np.fill_diagonal(distance, np.inf)
+    return distance
+
+
+def _provable_merges(
+    distance: np.ndarray, clearance: np.ndarray, ceiling_km: float
+) -> tuple[list[_Merges], np.ndarray]:
+    """Merge in place while mutually nearest clusters are clear of the border. Also says which rows stay open."""
+    rows, nearest, merges = np.arange(len(distance)), distance.argmin(axis=1), []
     while True:
         gap = distance[rows, nearest]
         proven = (gap <= ceiling_km) & (gap < clearance)
         low = np.flatnonzero(proven & proven[nearest] & (nearest[nearest] == rows) & (rows < nearest))
         if not len(low):
-            break
+            return merges, np.isfinite(clearance) & (np.minimum(gap, clearance) <= ceiling_km)
         high = nearest[low]
-        merges.append((low, high, gap[low], size[low]))
-        size[low] += size[high]
+        merges.append(_Merges(low, high, gap[low]))
         clearance[low] = np.maximum(clearance[low], clearance[high])
         distance[low] = np.maximum(distance[low], distance[high])
         distance[:, low] = np.maximum(distance[:, low], distance[:, high])
         distance[high] = distance[:, high] = np.inf
-        nearest[high] = high
+        # Distances only grew, so a row whose nearest cluster took no part in a merge keeps it.
         stale = np.isin(nearest, [low, high])
-        stale[high] = False
         nearest[stale] = distance[stale].argmin(axis=1)
+        nearest[high] = high
+
 
-    parent, root, hub = rows.copy(), rows.copy(), rows.copy()
-    height, position, joint_size = np.zeros(len(rows)), np.zeros_like(size), np.zeros_like(size)
-    for low, high, merged_at, low_size in reversed(merges):
-        parent[high], root[high], height[high] = low, root[low], merged_at
-        hub[high] = np.where(merged_at <= limit_km, hub[low], high)
-        position[high], joint_size[high] = position[low] + low_size, low_size + size[high]
-
-    is_root = parent == rows
-    finished = np.isinf(clearance) | (np.minimum(gap, clearance) > ceiling_km)
-    carried_on = [None] * len(rows)
-    for cluster in np.flatnonzero(is_root & ~finished):
-        points = np.concatenate([outlines[member] for member in np.flatnonzero(root == cluster)])
-        carried_on[cluster] = (points[spherical_hull_corners(points)] if len(points) > 4 else points).ravel()
+def _as_tree(merges: list[_Merges], site: np.ndarray, copies: np.ndarray, limit_km: float) -> Columns:
+    size, joint_size = copies.copy(), np.zeros_like(copies)
+    for low, high, _ in merges:
+        size[low] = joint_size[high] = size[low] + size[high]
+    parent, root, hub = site.copy(), site.copy(), site.copy()
+    height, position = np.zeros(len(site)), np.zeros_like(copies)
+    for low, high, height_km in reversed(merges):
+        parent[high], root[high], height[high] = site[low], root[low], height_km
+        hub[high] = np.where(height_km <= limit_km, hub[low], site[high])
+        position[high] = position[low] + joint_size[high] - size[high]
+    is_root = root == site
     return {
-        **carried(tile, ["site", *POINT, "copies"]),
-        "hub": site[hub],
-        "root": site[root],
+        "hub": hub,
+        "root": root,
         "position": position,
-        "parent": np.ma.array(site[parent], mask=is_root),
+        "parent": np.ma.array(parent, mask=is_root),
         "height_km": np.ma.array(height, mask=is_root),
         "own_size": size,
         "joint_size": np.ma.array(joint_size, mask=is_root),
-        "outline": carried_on,
     }
-
-
-def _farthest_distances(outlines: list[np.ndarray]) -> np.ndarray:
-    """The distance between the farthest points of every two outlines; infinite on the diagonal."""
-    points, starts = np.concatenate(outlines), np.cumsum([0, *map(len, outlines)])
-    distance = np.empty((len(outlines), len(outlines)))
-    for band in row_slices(len(outlines), len(points) ** 2 // len(outlines)):
-        first = starts[band.start]
-        between = haversines(points[first : starts[band.stop]], points[first:])
-        if len(points) > len(outlines):
-            between = np.maximum.reduceat(between, starts[band.start : -1] - first, axis=1)
-            between = np.maximum.reduceat(between, starts[band] - first, axis=0)
-        between = arc_km(np.sqrt(between))
-        distance[band, band.start :], distance[band.start :, band] = between, between.T
-    np.fill_diagonal(distance, np.inf)
-    return distance

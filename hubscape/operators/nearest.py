@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from hubscape.functions.geo import great_circle_km
 from hubscape.operators.geometry import POINT, TASK_POINTS, flat, globe, row_slices, straight_distances
-from hubscape.operators.groups import has_crowded_group, split_into_blocks, top_rows
+from hubscape.operators.groups import by_group_size, has_crowded_group, other_columns, split_into_blocks, top_rows
 from hubscape.operators.tasks import Columns, apply_per_group, apply_per_pair, arrays, carried, matrix, schema_of
 from hubscape.operators.tiles import distinct_sites, quadtree_tiles
 from hubscape.session import checkpoint
 
 Space = Callable[[np.ndarray], np.ndarray]
 
+_TARGET_POINT = ("target_lat", "target_lon")
+
 # Targets this close to the best one stay candidates, so that the caller's exact distance settles ties.
 _TIE_MARGIN = 1e-10
 
@@ -41,29 +43,28 @@ def candidate_targets(
     ``slack`` worse than that of its point. The result has the probes' columns, ``target``, ``target_lat``
     and ``target_lon``.
     """
-    keys, columns = list(by), probes.columns
-    targets = targets.select(
-        *by, "target", *POINT, *(name if name in targets.columns else F.lit(0.0).alias(name) for name in ("radius", "slack"))
-    )
-    tiled = has_crowded_group(targets, by, capacity)
-    if tiled:
+    extent = [name if name in targets.columns else F.lit(0.0).alias(name) for name in ("radius", "slack")]
+    targets = targets.select(*by, "target", *POINT, *extent)
+    passed_on = other_columns(probes, by)
+
+    def search(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return apply_per_pair(
+            *split_into_blocks(left, right, keys, capacity),
+            lambda probe_block, target_block: _search(probe_block, target_block, passed_on, space, rank, farthest),
+            f"{schema_of(probes, passed_on)}, target bigint, target_lat double, target_lon double, "
+            "at_best double, bound double",
+        )
+
+    if has_crowded_group(targets, by, capacity):
         targets = checkpoint(_with_pivots(targets, by, space, capacity))
         balls = targets.where("target = pivot").withColumn("radius", F.col("pivot_radius"))
         routes = candidate_targets(probes, balls, by, space, rank, farthest, capacity)
-        probes = checkpoint(routes.select(*columns, F.col("target").alias("pivot")))
-        keys.append("pivot")
-
-    passed_on = [name for name in columns if name not in by]
-    found = apply_per_pair(
-        *split_into_blocks(probes, targets, keys, capacity),
-        lambda left, right: _search(left, right, passed_on, space, rank, farthest),
-        f"{schema_of(probes, passed_on)}, target bigint, target_lat double, target_lon double, "
-        "at_best double, bound double",
-    )
-    if tiled:
+        routes = checkpoint(routes.selectExpr(*probes.columns, "target as pivot"))
         tightest = F.min("bound").over(Window.partitionBy(*by, "probe"))
-        found = found.withColumn("bound", tightest).where("at_best <= bound")
-    return found.select(*columns, "target", "target_lat", "target_lon")
+        found = search(routes, targets, [*by, "pivot"]).withColumn("bound", tightest).where("at_best <= bound")
+    else:
+        found = search(probes, targets, by)
+    return found.select(*probes.columns, "target", *_TARGET_POINT)
 
 
 def nearest_other(
@@ -75,10 +76,7 @@ def nearest_other(
     that are known to be ``bounded`` need only one shuffle.
     """
     if bounded:
-        passed_on = [name for name in points.columns if name not in by]
-        schema = f"{schema_of(points, passed_on)}, neighbour_id bigint, distance_deg double"
-        found = apply_per_group(points, by, lambda group: _search_group(group, passed_on, id_column), schema)
-        return found.select(*points.columns, "neighbour_id", "distance_deg")
+        return _nearest_in_task(points, by, id_column).select(*points.columns, "neighbour_id", "distance_deg")
     # Of any number of copies of a point, only the two with the least ids can be anyone's answer.
     targets = top_rows(points.selectExpr(*by, *POINT, f"{id_column} as target"), [*by, *POINT], ["target"], 2)
     probes = points.withColumnRenamed(id_column, "probe")
@@ -97,12 +95,12 @@ def nearest_on_globe(probes: DataFrame, targets: DataFrame, capacity: int = TASK
 
     Ties go to the least target id.
     """
-    targets = checkpoint(targets.withColumn("world", F.lit(0)))
-    if targets.isEmpty():
+    all_probes, all_targets = (checkpoint(side.withColumn("world", F.lit(0))) for side in (probes, targets))
+    if all_targets.isEmpty():
         return probes.selectExpr("*", "cast(null as bigint) as target", "cast(null as double) as distance_km")
-    distance = great_circle_km(*POINT, "target_lat", "target_lon").alias("distance_km")
+    distance = great_circle_km(*POINT, *_TARGET_POINT).alias("distance_km")
     return (
-        candidate_targets(checkpoint(probes.withColumn("world", F.lit(0))), targets, ["world"], globe, capacity=capacity)
+        candidate_targets(all_probes, all_targets, ["world"], globe, capacity=capacity)
         .groupBy(*probes.columns)
         .agg(F.min(F.struct(distance, "target")).alias("nearest"))
         .select(*probes.columns, "nearest.target", "nearest.distance_km")
@@ -111,44 +109,70 @@ def nearest_on_globe(probes: DataFrame, targets: DataFrame, capacity: int = TASK
 
 def group_diameters(points: DataFrame, by: Sequence[str], id_column: str, capacity: int = TASK_POINTS) -> DataFrame:
     """Per group its number of ``points`` and ``diameter_km``, the largest great-circle distance among them."""
-    sites = checkpoint(distinct_sites(points, by, id_column))
-    probes, targets = (sites.withColumnRenamed("site", role) for role in ("probe", "target"))
-    return (
-        candidate_targets(probes, targets, by, globe, farthest=True, capacity=capacity)
-        .groupBy(*by, "probe", "copies")
-        .agg(F.max(great_circle_km(*POINT, "target_lat", "target_lon")).alias("farthest_km"))
-        .groupBy(*by)
-        .agg(F.sum("copies").alias("points"), F.max("farthest_km").alias("diameter_km"))
-    )
+    distance = great_circle_km(*POINT, *_TARGET_POINT)
+
+    def in_task(sites: DataFrame) -> DataFrame:
+        schema = "points bigint, lat double, lon double, target_lat double, target_lon double"
+        return apply_per_group(sites, by, _farthest_pair, schema).select(*by, "points", distance.alias("diameter_km"))
+
+    def in_tiles(sites: DataFrame) -> DataFrame:
+        probes, targets = (sites.withColumnRenamed("site", role) for role in ("probe", "target"))
+        return (
+            candidate_targets(probes, targets, by, globe, farthest=True, capacity=capacity)
+            .groupBy(*by, "probe", "copies")
+            .agg(F.max(distance).alias("farthest_km"))
+            .groupBy(*by)
+            .agg(F.sum("copies").alias("points"), F.max("farthest_km").alias("diameter_km"))
+        )
+
+    return by_group_size(checkpoint(distinct_sites(points, by, id_column)), by, capacity, in_task, in_tiles)
+
+
+def _farthest_pair(sites: pa.Table) -> Columns:
+    points = matrix(sites, POINT)
+    one, other = divmod(straight_distances(globe(points), globe(points)).argmax(), len(points))
+    ends = zip((*POINT, *_TARGET_POINT), (*points[one], *points[other]))
+    return {"points": [sites["copies"].to_numpy().sum()], **{name: [value] for name, value in ends}}
+
+
+def _nearest_in_task(points: DataFrame, by: Sequence[str], id_column: str) -> DataFrame:
+    passed_on = other_columns(points, by)
+
+    def step(group: pa.Table) -> Columns:
+        group = group.sort_by(id_column)
+        ids, coordinates, alone = group[id_column].to_numpy(), matrix(group, POINT), len(group) == 1
+        distance = straight_distances(coordinates, coordinates)
+        np.fill_diagonal(distance, np.inf)
+        return {
+            **carried(group, passed_on),
+            "neighbour_id": np.ma.array(ids[distance.argmin(axis=1)], mask=alone),
+            "distance_deg": np.ma.array(distance.min(axis=1), mask=alone),
+        }
+
+    schema = f"{schema_of(points, passed_on)}, neighbour_id bigint, distance_deg double"
+    return apply_per_group(points, by, step, schema)
 
 
 def _with_pivots(targets: DataFrame, by: Sequence[str], space: Space, capacity: int) -> DataFrame:
     """Add the ``pivot`` of each target's tile and the ``pivot_radius`` of the ball that covers the tile."""
-    passed_on = [name for name in targets.columns if name not in by]
+    passed_on = other_columns(targets, by)
 
     def step(tile: pa.Table) -> Columns:
-        points, (ids, radius) = space(matrix(tile, POINT)), arrays(tile, "target", "radius")
+        points = space(matrix(tile, POINT))
+        ids, radius = arrays(tile, "target", "radius")
         middle = (points.min(axis=0, keepdims=True) + points.max(axis=0, keepdims=True)) / 2
         pivot = straight_distances(middle, points).argmin()
         reach = (straight_distances(points[[pivot]], points) + radius).max()
-        ball = {"pivot": np.full(len(tile), ids[pivot]), "pivot_radius": np.full(len(tile), reach)}
-        return {**carried(tile, passed_on), **ball}
+        return {
+            **carried(tile, passed_on),
+            "pivot": np.full(len(tile), ids[pivot]),
+            "pivot_radius": np.full(len(tile), reach),
+        }
 
     schema = f"{schema_of(targets, passed_on)}, pivot bigint, pivot_radius double"
     return apply_per_group(quadtree_tiles(targets, by, capacity), [*by, "tile"], step, schema).drop("tile")
 
 
-def _search_group(group: pa.Table, passed_on: Sequence[str], id_column: str) -> Columns:
-    group = group.sort_by(id_column)
-    distance = straight_distances(*[matrix(group, POINT)] * 2)
-    np.fill_diagonal(distance, np.inf)
-    return {
-        **carried(group, passed_on),
-        "neighbour_id": np.ma.array(group[id_column].to_numpy()[distance.argmin(axis=1)], mask=len(group) == 1),
-        "distance_deg": np.ma.array(distance.min(axis=1), mask=len(group) == 1),
-    }
-
-
 def _search(
     probes: pa.Table, targets: pa.Table, passed_on: Sequence[str], space: Space, rank: int, farthest: bool
 ) -> Columns:
@@ -162,7 +186,7 @@ def _search(
         for _ in range(rank - 1):
             at_worst[np.arange(len(at_worst)), at_worst.argmin(axis=1)] = np.inf
         bound = at_worst.min(axis=1) + _TIE_MARGIN
-        probe, target = np.nonzero(at_best <= bound[:, None])
+        probe, target = np.divmod(np.flatnonzero(at_best <= bound[:, None]), len(targets))
         found.append((probe + band.start, target, at_best[probe, target], bound[probe]))
     probe, target, at_best, bound = map(np.concatenate, zip(*found))
     return {

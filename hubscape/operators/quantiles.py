@@ -5,11 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubscape.operators.groups import lookup_join, split_crowded, with_group_totals
+from hubscape.operators.groups import has_crowded_group, lookup_join, with_group_totals
 from hubscape.session import checkpoint, checkpoint_as_table
 
 TASK_VALUES = 100_000
 
+# Buckets per doubling of the value in each pass, up to the precision of a double.
+_RESOLUTIONS = (2**4, 2**16, 2**28, 2**40, 2**52)
+
 
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float], capacity: int = TASK_VALUES
@@ -17,44 +20,44 @@ def exact_quantiles(
     """Per group that has values: their number ``n`` and a linearly interpolated quantile under each name.
 
     Spark's exact percentile keeps a group's distinct values in one task's memory. Where there are more than
-    ``capacity``, histograms of rising resolution first narrow down which of them matter. ``rows`` are read
-    more than once, so pass them checkpointed.
+    ``capacity``, histograms of rising resolution first narrow down which of them matter.
     """
     values = rows.where(F.isnotnull(column)).select(*by, F.col(column).cast("double").alias("value"))
-    tallies = _narrow(values.groupBy(*by, "value").count(), by, list(quantiles.values()), capacity)
+    tallies = checkpoint(values.groupBy(*by, "value").count())
+    for steps in _RESOLUTIONS:
+        if not has_crowded_group(tallies, by, capacity):
+            break
+        tallies = checkpoint_as_table(_fold_unwanted(tallies, by, list(quantiles.values()), steps))
     result = F.percentile("value", list(quantiles.values()), F.col("count"))
     named = (result[place].alias(name) for place, name in enumerate(quantiles))
     return tallies.groupBy(*by).agg(F.sum("count").alias("n"), *named)
 
 
-def with_group_quantile(rows: DataFrame, by: Sequence[str], column: str, quantile: float, bounded: bool = False) -> DataFrame:
+def with_group_quantile(
+    rows: DataFrame, by: Sequence[str], column: str, quantile: float, bounded: bool = False
+) -> DataFrame:
     """Add the exact ``quantile`` of ``column`` in each row's group, and ``n``, the group's number of values."""
     if bounded:
         return with_group_totals(rows, by, bounded, n=F.count(column), quantile=F.percentile(column, quantile))
     return lookup_join(rows, exact_quantiles(rows, by, column, {"quantile": quantile}), by, "left").fillna({"n": 0})
 
 
-def _narrow(tallies: DataFrame, by: Sequence[str], quantiles: Sequence[float], capacity: int, bits: int = 4) -> DataFrame:
+def _fold_unwanted(tallies: DataFrame, by: Sequence[str], quantiles: Sequence[float], steps: int) -> DataFrame:
     """Fold each bucket that holds no wanted rank into one tally, which leaves those ranks' values as they are.
 
-    Buckets are ``2**bits`` to a doubling of the value, so outliers do not crowd the rest into one of them.
+    There are ``steps`` buckets to a doubling of the value, so outliers do not crowd the rest into one of them.
     """
-    if bits > 52:
-        return tallies
-    tallies, crowded = split_crowded(tallies, by, capacity)
-    if crowded is None:
-        return tallies
     bucket = [*by, "side", "step"]
-    crowded = crowded.selectExpr("*", "sign(value) as side", f"coalesce(floor(log2(abs(value)) * {2**bits}), 0) as step")
+    step = f"coalesce(floor(log2(abs(value)) * {steps}), 0) as step"
+    placed = tallies.selectExpr("*", "sign(value) as side", step)
     through = F.sum("count").over(Window.partitionBy(*by).orderBy("value"))
     last_rank = F.sum("count").over(Window.partitionBy(*by)) - 1
-    wanted = " or ".join(f"{quantile!r}d * last_rank between through - count - 1 and through" for quantile in quantiles)
+    holds_rank = [f"{quantile!r}d * last_rank between through - count - 1 and through" for quantile in quantiles]
     buckets = checkpoint(
-        crowded.groupBy(*bucket)
+        placed.groupBy(*bucket)
         .agg(F.min("value").alias("value"), F.sum("count").alias("count"))
         .withColumns({"through": through, "last_rank": last_rank})
-        .withColumn("wanted", F.expr(wanted))
+        .withColumn("wanted", F.expr(" or ".join(holds_rank)))
     )
-    kept = lookup_join(crowded, buckets.where("wanted").select(*bucket), bucket, "left_semi")
-    folded = kept.select(*tallies.columns).union(buckets.where("not wanted").select(*tallies.columns))
-    return tallies.unionByName(_narrow(checkpoint_as_table(folded), by, quantiles, capacity, bits + 12))
+    kept = lookup_join(placed, buckets.where("wanted").select(*bucket), bucket, "left_semi")
+    return kept.select(*tallies.columns).union(buckets.where("not wanted").select(*tallies.columns))

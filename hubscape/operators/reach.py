@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hubscape.functions.geo import EARTH_RADIUS_KM, arc_of_chord, cartesian_km, chord_of_arc
 from hubscape.operators.components import connected_components
 from hubscape.operators.geometry import POINT
-from hubscape.operators.groups import BLOCK_ROWS, join_in_blocks, lookup_join
-from hubscape.operators.tiles import quadtree_tiles
+from hubscape.operators.groups import BLOCK_ROWS, has_crowded_group, join_in_blocks, lookup_join
+from hubscape.operators.tiles import quadtree_tiles, single_tiles
 from hubscape.session import checkpoint
 
 PATCH_SITES = 256
@@ -40,8 +40,9 @@ def count_within(probes: DataFrame, targets: DataFrame, limit_km: float, patch_s
 
     Both inputs are checkpointed sites.
     """
-    patches = _patches(_with_cubes(targets, limit_km), patch_sites)
-    return _reached(probes.select("site", *POINT), patches, limit_km).groupBy("site").agg(F.sum("reached").alias("reached"))
+    patches = _patches(_with_cubes(targets, limit_km), limit_km, patch_sites)
+    reached = _reached(probes.select("site", *POINT), patches, limit_km)
+    return reached.groupBy("site").agg(F.sum("part.copies").alias("reached"))
 
 
 def linked_zones(sites: DataFrame, limit_km: float, patch_sites: int = PATCH_SITES) -> DataFrame:
@@ -51,7 +52,7 @@ def linked_zones(sites: DataFrame, limit_km: float, patch_sites: int = PATCH_SIT
     """
     in_cubes = _with_cubes(sites, limit_km)
     nodes = checkpoint(lookup_join(in_cubes, in_cubes.groupBy(*_CUBE).agg(F.min("site").alias("node")), _CUBE))
-    patches = _patches(nodes.withColumnRenamed("node", "other_node"), patch_sites, "other_node")
+    patches = _patches(nodes.withColumnRenamed("node", "other_node"), limit_km, patch_sites, "other_node")
     edges = (
         _reached(nodes.select("site", "node", *_CUBE, *POINT), patches, limit_km)
         .where("node < other_node")
@@ -68,36 +69,36 @@ def _with_cubes(sites: DataFrame, limit_km: float) -> DataFrame:
     return sites.withColumns(cartesian_km()).withColumns(cubes)
 
 
-def _patches(sites: DataFrame, patch_sites: int, *cube_columns: str) -> DataFrame:
-    """Tag sites with the ``patch`` they share with a bounded number of close sites of their cube."""
-    tiled = quadtree_tiles(sites, _CUBE, patch_sites)
-    return tiled.select(*cube_columns, F.struct(*_CUBE, "tile").alias("patch"), *POINT, *_AXES, "copies")
+def _patches(sites: DataFrame, limit_km: float, patch_sites: int, *cube_columns: str) -> DataFrame:
+    """Pack close sites of one cube and cell into rows: their ``members``, and the ``whole`` as a ball."""
+    crowded = has_crowded_group(sites, _CUBE, patch_sites)
+    tiles = quadtree_tiles(sites, _CUBE, patch_sites) if crowded else single_tiles(sites)
+    middle = [F.avg(axis).alias(axis) for axis in _AXES]
+    radius = f"array_max(transform(members, one -> {_chord('one.{}', 'whole.{}')})) + {_MARGIN_KM} as radius"
+    return checkpoint(
+        _in_cells(tiles, limit_km)
+        .groupBy(*_CELL, *_CUBE, "tile", *cube_columns)
+        .agg(
+            F.collect_list(F.struct(*_AXES, "copies")).alias("members"),
+            F.struct(*middle, F.sum("copies").alias("copies")).alias("whole"),
+        )
+        .selectExpr(*_CELL, *cube_columns, "members", "whole", radius)
+    )
 
 
 def _reached(probes: DataFrame, patches: DataFrame, limit_km: float) -> DataFrame:
-    """Rows of a probe with the copies it has ``reached`` in one patch or one of its sites.
+    """Each probe with every ``part`` within its reach: a whole patch, or a single site of one.
 
     A patch wholly within reach counts in one step and one wholly out of reach is skipped, so only the sites
     along the rim of a probe's circle are measured.
     """
-    carried = [name for name in patches.columns if name not in ("patch", *POINT, *_AXES, "copies")]
-    packed = (
-        _in_cells(patches, limit_km)
-        .groupBy(*_CELL, "patch", *carried)
-        .agg(
-            F.collect_list(F.struct(*_AXES, "copies")).alias("members"),
-            F.struct(*(F.avg(axis).alias(axis) for axis in _AXES), F.sum("copies").alias("copies")).alias("whole"),
-        )
-        .withColumn("radius", F.expr(f"array_max(transform(members, one -> {_chord('one.{}', 'whole.{}')}))"))
-        .drop("patch")
-    )
-    chord, to_middle, radius = chord_of_arc(limit_km), F.expr(_chord("{}", "whole.{}")), F.col("radius") + _MARGIN_KM
+    chord, to_middle, radius = chord_of_arc(limit_km), F.expr(_chord("{}", "whole.{}")), F.col("radius")
+    parts = F.when(to_middle + radius <= chord, F.array("whole")).otherwise(F.col("members"))
     return (
-        join_in_blocks(_around(probes.withColumns(cartesian_km()), limit_km), checkpoint(packed), _CELL)
+        join_in_blocks(_around(probes.withColumns(cartesian_km()), limit_km), patches, _CELL)
         .where(to_middle - radius <= chord)
-        .withColumn("part", F.explode(F.when(to_middle + radius <= chord, F.array("whole")).otherwise(F.col("members"))))
+        .withColumn("part", F.explode(parts))
         .where(F.expr(_chord("{}", "part.{}")) <= chord)
-        .select(*(name for name in probes.columns if name not in POINT), *carried, F.col("part.copies").alias("reached"))
     )
 
 

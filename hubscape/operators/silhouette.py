@@ -9,71 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.operators.geometry import POINT, TASK_POINTS, flat, row_slices, straight_distances
-from hubscape.operators.groups import split_into_blocks, with_group_totals
+from hubscape.operators.groups import by_group_size, other_columns, split_into_blocks, with_group_totals
 from hubscape.operators.nearest import candidate_targets
-from hubscape.operators.tasks import Columns, apply_per_pair, carried, matrix, schema_of
+from hubscape.operators.tasks import Columns, apply_per_group, apply_per_pair, arrays, carried, matrix, schema_of
 from hubscape.session import checkpoint
 
 SECTORS = 32
 
+_CENTROID = {axis: f"sum(copies * {axis}) / sum(copies)" for axis in POINT}
+
 
 def silhouettes(sites: DataFrame, by: Sequence[str], cluster: str, capacity: int = TASK_POINTS) -> DataFrame:
     """Add ``silhouette`` to checkpointed sites, which ``cluster`` divides within each group.
 
-    Groups with a single cluster are left out. The mean distance to a cluster is at least the distance to its
-    centroid, and at most its spread more. That rules out all but a few rival clusters for a site; distances
-    to those and to its own are then summed in blocks, without listing pairs.
+    Groups with a single cluster are left out. In a crowded group, a site is measured only against its own
+    cluster and the few that can be its nearest, and those distances are summed in blocks, never listed.
     """
-    # Moments about the origin lose a few millionths of a degree of the spread; the added term covers that.
-    spread = "sqrt(abs(sum(copies * (lat * lat + lon * lon)) / sum(copies) - {0} * {0} - {1} * {1}) + 1e-9)"
-    centroid = [f"(sum(copies * {axis}) / sum(copies))" for axis in POINT]
-    clusters = checkpoint(
-        sites.groupBy(*by, cluster).agg(
-            F.min("site").alias("target"),
-            F.expr(spread.format(*centroid)).alias("slack"),
-            *(F.expr(mean).alias(axis) for mean, axis in zip(centroid, POINT)),
-        )
-    )
-    probes = sites.withColumnRenamed("site", "probe")
-    rivals = (
-        candidate_targets(probes, clusters, by, flat, rank=2, capacity=capacity)
-        .join(clusters.selectExpr(*by, "target", f"{cluster} as measured"), [*by, "target"])
-        .where(f"measured != {cluster}")
-        .select(*probes.columns, "measured")
-    )
-    visits = checkpoint(rivals.union(probes.selectExpr("*", f"{cluster} as measured")))
-    members = sites.selectExpr(*by, f"{cluster} as measured", *POINT, "copies")
-    passed_on = [name for name in probes.columns if name not in by]
-
-    def sum_distances(left: pa.Table, right: pa.Table) -> Columns:
-        origins, destinations, copies = matrix(left, POINT), matrix(right, POINT), matrix(right, ["copies"])[:, 0]
-        totals = [straight_distances(origins[band], destinations) @ copies for band in row_slices(len(left), len(right))]
-        return {**carried(left, passed_on), "total": np.concatenate(totals), "members": np.full(len(left), copies.sum())}
-
-    sums = apply_per_pair(
-        *split_into_blocks(visits, members, [*by, "measured"], 2 * capacity),
-        sum_distances,
-        f"{schema_of(probes, passed_on)}, total double, members double",
-    )
-    return (
-        sums.groupBy(*probes.columns, "measured")
-        .agg(F.expr(f"try_divide(sum(total), sum(members) - int(measured = {cluster})) as mean"))
-        .groupBy(*probes.columns)
-        .agg(
-            F.expr(f"min(mean) filter (where measured = {cluster}) as own"),
-            F.expr(f"min(mean) filter (where measured != {cluster}) as rival"),
-        )
-        .where("rival is not null")
-        .withColumnRenamed("probe", "site")
-        .selectExpr(*sites.columns, "coalesce(try_divide(rival - own, greatest(own, rival)), 0) as silhouette")
+    return by_group_size(
+        sites,
+        by,
+        capacity,
+        lambda ordinary: _in_task(ordinary, by, cluster),
+        lambda crowded: _in_blocks(crowded, by, cluster, capacity),
     )
 
 
 def mean_silhouette(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's number of ``points`` and its ``score``: the mean of ``silhouette`` by the sites' ``weight``."""
-    return scored.groupBy(*by).agg(
-        F.sum("copies").alias("points"), F.expr("sum(weight * silhouette) / sum(weight) as score")
-    )
+    score = F.expr("sum(weight * silhouette) / sum(weight) as score")
+    return scored.groupBy(*by).agg(F.sum("copies").alias("points"), score)
 
 
 def condense(sites: DataFrame, by: Sequence[str], cluster: str, sectors: int = SECTORS) -> DataFrame:
@@ -83,18 +47,19 @@ def condense(sites: DataFrame, by: Sequence[str], cluster: str, sectors: int = S
     fraction of its distance from the centroid, which is at most its mean distance to the cluster; so mean
     distances keep their relative accuracy whatever clumps and strays the cluster has.
     """
-    centroid = {f"centre_{axis}": F.expr(f"sum(copies * {axis}) / sum(copies)") for axis in POINT}
-    # Cut to a grid, the centroid does not depend on the order of summing, so reruns pool alike.
-    north, east = (F.col(axis) - F.round(f"centre_{axis}", 9) for axis in POINT)
+    # Cut to nine decimals, the centroid does not depend on the order of summing, so reruns pool alike.
+    centre = {f"centre_{axis}": F.expr(f"round({mean}, 9)") for axis, mean in _CENTROID.items()}
+    north, east = (F.col(axis) - F.col(f"centre_{axis}") for axis in POINT)
     step = math.tau / sectors
+    ring, sector = F.floor(F.log(F.hypot(north, east)) / step), F.round(F.atan2(north, east) / step)
     return (
-        with_group_totals(sites, [*by, cluster], **centroid)
-        .groupBy(*by, cluster, F.floor(F.log(F.hypot(north, east)) / step), F.round(F.atan2(north, east) / step))
+        with_group_totals(sites, [*by, cluster], **centre)
+        .groupBy(*by, cluster, ring, sector)
         .agg(
             F.min("site").alias("site"),
             F.sum("copies").alias("copies"),
             F.sum("weight").alias("weight"),
-            *(F.expr(f"if(count(*) = 1, min({axis}), sum(copies * {axis}) / sum(copies)) as {axis}") for axis in POINT),
+            *(F.expr(f"if(count(*) = 1, min({axis}), {mean}) as {axis}") for axis, mean in _CENTROID.items()),
         )
         .select(*by, cluster, "site", *POINT, "copies", "weight")
     )
@@ -103,12 +68,85 @@ def condense(sites: DataFrame, by: Sequence[str], cluster: str, sectors: int = S
 def task_silhouettes(points: np.ndarray, copies: np.ndarray, labelings: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The silhouettes of sites that one task holds, under several labelings that share the distances."""
     memberships = [labels[:, None] == np.arange(labels.max() + 1) for labels in labelings]
-    weights = np.hstack(memberships) * copies[:, None]
-    totals = np.vstack([straight_distances(points[band], points) @ weights for band in row_slices(len(points), len(points))])
+    totals = _distance_sums(points, points, np.hstack(memberships) * copies[:, None])
+    ends = np.cumsum([is_own.shape[1] for is_own in memberships])
     result = []
-    for is_own, total in zip(memberships, np.hsplit(totals, np.cumsum([own.shape[1] for own in memberships]))):
+    for is_own, total in zip(memberships, np.hsplit(totals, ends)):
         members = copies @ is_own
         others = is_own @ members - 1
-        own, rival = total[is_own] / np.maximum(others, 1), np.where(is_own, np.inf, total / members).min(axis=1)
-        result.append(np.divide(rival - own, np.maximum(own, rival), np.zeros(len(own)), where=(others > 0) & np.isfinite(rival)))
+        own = total[is_own] / np.maximum(others, 1)
+        rival = np.where(is_own, np.inf, total / members).min(axis=1)
+        defined = (others > 0) & np.isfinite(rival) & (own != rival)
+        result.append(np.divide(rival - own, np.maximum(own, rival), np.zeros(len(own)), where=defined))
     return result
+
+
+def _distance_sums(origins: np.ndarray, destinations: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    bands, weights = row_slices(len(origins), len(destinations)), weights.astype(np.float64)
+    return np.concatenate([straight_distances(origins[band], destinations) @ weights for band in bands])
+
+
+def _in_task(sites: DataFrame, by: Sequence[str], cluster: str) -> DataFrame:
+    passed_on = other_columns(sites, by)
+
+    def step(group: pa.Table) -> Columns:
+        group = group.sort_by("site")
+        names, copies = arrays(group, cluster, "copies")
+        labels = np.unique(names, return_inverse=True)[1]
+        if not labels.any():
+            return {}
+        (values,) = task_silhouettes(matrix(group, POINT), copies, [labels])
+        return {**carried(group, passed_on), "silhouette": values}
+
+    return apply_per_group(sites, by, step, f"{schema_of(sites, passed_on)}, silhouette double")
+
+
+def _in_blocks(sites: DataFrame, by: Sequence[str], cluster: str, capacity: int) -> DataFrame:
+    visits = _rival_clusters(sites, by, cluster, capacity).union(sites.selectExpr("*", f"{cluster} as measured"))
+    members = sites.selectExpr(*by, f"{cluster} as measured", *POINT, "copies")
+    passed_on = other_columns(sites, by)
+
+    def step(visitors: pa.Table, block: pa.Table) -> Columns:
+        copies = block["copies"].to_numpy()
+        total = _distance_sums(matrix(visitors, POINT), matrix(block, POINT), copies)
+        return {**carried(visitors, passed_on), "total": total, "members": np.full(len(total), copies.sum())}
+
+    blocks = split_into_blocks(checkpoint(visits), members, [*by, "measured"], 2 * capacity)
+    return (
+        apply_per_pair(*blocks, step, f"{schema_of(sites, passed_on)}, total double, members bigint")
+        .groupBy(*sites.columns, "measured")
+        .agg(F.expr(f"try_divide(sum(total), sum(members) - int(measured = {cluster})) as mean"))
+        .groupBy(*sites.columns)
+        .agg(
+            F.expr(f"min(mean) filter (where measured = {cluster}) as own"),
+            F.expr(f"min(mean) filter (where measured != {cluster}) as rival"),
+        )
+        .where("rival is not null")
+        .selectExpr(*sites.columns, "coalesce(try_divide(rival - own, greatest(own, rival)), 0) as silhouette")
+    )
+
+
+def _rival_clusters(sites: DataFrame, by: Sequence[str], cluster: str, capacity: int) -> DataFrame:
+    """Each site with every other cluster, ``measured``, that can be its nearest on average.
+
+    The mean distance to a cluster is at least the distance to its centroid, and at most its spread more.
+    """
+    # Moments about the origin lose a few millionths of a degree of the spread; the added term covers that.
+    spread = "sqrt(abs(mean_square - lat * lat - lon * lon) + 1e-9) as slack"
+    centroids = checkpoint(
+        sites.groupBy(*by, F.col(cluster).alias("measured"))
+        .agg(
+            F.min("site").alias("target"),
+            F.expr("sum(copies * (lat * lat + lon * lon)) / sum(copies) as mean_square"),
+            *(F.expr(mean).alias(axis) for axis, mean in _CENTROID.items()),
+        )
+        .selectExpr("*", spread)
+    )
+    # The nearest of all may be the site's own cluster, so the two nearest are asked for.
+    return (
+        candidate_targets(sites.withColumnRenamed("site", "probe"), centroids, by, flat, rank=2, capacity=capacity)
+        .withColumnRenamed("probe", "site")
+        .join(centroids.select(*by, "target", "measured"), [*by, "target"])
+        .where(f"measured != {cluster}")
+        .select(*sites.columns, "measured")
+    )

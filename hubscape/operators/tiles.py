@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hubscape.functions.geo import EARTH_RADIUS_KM
 from hubscape.operators.geometry import POINT
-from hubscape.operators.groups import has_crowded_group, lookup_join
+from hubscape.operators.groups import lookup_join
 from hubscape.session import checkpoint
 
 # Level 0 is one square of 360 degrees and each level halves the side; the last is about a micrometre wide.
@@ -31,6 +31,11 @@ def distinct_sites(points: DataFrame, by: Sequence[str], id_column: str, **total
     )
 
 
+def single_tiles(points: DataFrame) -> DataFrame:
+    """What :func:`quadtree_tiles` gives when every group is known to fit one tile, without any work."""
+    return points.selectExpr("*", "0L as tile", "double('inf') as clearance_km")
+
+
 def quadtree_tiles(points: DataFrame, by: Sequence[str], capacity: int, shift: int = 0) -> DataFrame:
     """Add to checkpointed points their ``tile``: the largest grid square with at most ``capacity`` of the group.
 
@@ -38,8 +43,6 @@ def quadtree_tiles(points: DataFrame, by: Sequence[str], capacity: int, shift: i
     moves the grid. Each pass counts points per fine cell and settles nine levels on those counts alone; only
     points in cells that are still too full go on to the next pass.
     """
-    if not has_crowded_group(points, by, capacity):
-        return points.withColumns({"tile": F.lit(0).cast("bigint"), "clearance_km": F.lit(float("inf"))})
     lat_step, lon_step = _SHIFT_STEPS
     pending = points.withColumns(
         {

@@ -65,10 +65,10 @@ def fit(x: np.ndarray, y: np.ndarray, settings: TreeSettings, held_back: np.ndar
     """Fit one ensemble. With ``patience`` set, the rows marked ``held_back`` decide when boosting stops."""
     if settings.learning_rate is not None:
         return boost(x, y, [settings], held_back)[0]
-    cuts, random, rows = _Cuts(x, settings.max_depth), np.random.default_rng(settings.seed), len(y)
-    weights = np.ones((settings.trees, rows))
+    cuts, random = _Cuts(x, settings.max_depth), np.random.default_rng(settings.seed)
+    weights = np.ones((settings.trees, len(y)))
     if settings.bootstrap:
-        weights[:] = [np.bincount(random.integers(rows, size=rows), minlength=rows) for _ in weights]
+        weights[:] = [np.bincount(random.integers(len(y), size=len(y)), minlength=len(y)) for _ in weights]
     batches = np.array_split(weights, min(settings.trees, weights.size // _FOREST_BATCH_ROWS + 1))
     splits, leaves, _ = zip(*(_grow(cuts, y, batch, settings, settings.min_leaf_rows) for batch in batches))
     return cuts.ensemble(0.0, np.concatenate(splits), np.concatenate(leaves) / settings.trees)
@@ -81,15 +81,17 @@ def boost(
     settings = variants[0]
     cuts, random = _Cuts(x, settings.max_depth), np.random.default_rng(settings.seed)
     rate, subsample, min_rows = np.array([[(v.learning_rate, v.subsample, v.min_leaf_rows) for v in variants]]).T
+    features_per_tree = max(1, round(settings.feature_share * x.shape[1]))
     stops_early = settings.patience is not None and held_back is not None and 0 < held_back.sum() < len(y)
     fitted = ~held_back if stops_early else np.ones(len(y), bool)
+
     base = y[fitted].mean()
     residual = np.tile(y - base, (len(variants), 1))
-    splits, leaves, errors = [], [], [np.square(residual[:, ~fitted]).sum(axis=1)]
-    kept = np.full(len(variants), settings.trees)
+    errors = [np.square(residual[:, ~fitted]).sum(axis=1)]
+    splits, leaves, kept = [], [], np.full(len(variants), settings.trees)
     while len(splits) < settings.trees:
         weights = ((random.random(len(y)) < subsample) & fitted).astype(np.float64)
-        usable = random.permutation(x.shape[1]) < max(1, round(settings.feature_share * x.shape[1]))
+        usable = random.permutation(x.shape[1]) < features_per_tree
         split, leaf, reached = _grow(cuts, residual, weights, settings, min_rows, usable[cuts.feature])
         splits.append(split)
         leaves.append(leaf * rate)
@@ -113,17 +115,17 @@ class _Cuts:
         if len(x) > MAX_ROWS:
             raise ValueError(f"a group of {len(x)} rows is too large for one task; the limit is {MAX_ROWS}")
         thresholds = [_thresholds(column) for column in x.T]
-        bundles = _bundle([np.searchsorted(*pair) for pair in zip(thresholds, x.T)], 2 * len(x) >> max_depth)
-        features = [np.repeat(members, [len(thresholds[member]) for member in members]) for members, _ in bundles]
-        features[0] = np.append(0, features[0])
-        self.feature = np.concatenate(features)
-        self.threshold = np.concatenate([[np.inf], *(thresholds[member] for members, _ in bundles for member in members)])
+        bundles = _bundle(list(map(np.searchsorted, thresholds, x.T)), spare_codes=2 * len(x) >> max_depth)
+        thresholds[0] = np.append(np.inf, thresholds[0])
+        order = [feature for members, _ in bundles for feature in members]
+        self.feature = np.repeat(order, [len(thresholds[feature]) for feature in order])
+        self.threshold = np.concatenate([thresholds[feature] for feature in order])
         self.goes_right = np.ascontiguousarray(x.T[self.feature] > self.threshold[:, None])
-        sides = np.split(~self.goes_right, np.cumsum(list(map(len, features))))
-        self.histograms = [
-            (code, side[:, np.unique(code, return_index=True)[1]].T.astype(np.float64))
-            for (_, code), side in zip(bundles, sides)
-        ]
+        self.histograms = []
+        for members, code in bundles:
+            row_of_code = np.unique(code, return_index=True)[1]
+            goes_left = ~self.goes_right[np.isin(self.feature, members)].T[row_of_code]
+            self.histograms.append((code, goes_left.astype(np.float64)))
 
     def left_sums(self, values: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
         """Per slot and cut, the sum of the ``values`` that go left. Rows in slot number ``slots`` are ignored."""
@@ -174,34 +176,41 @@ def _grow(cuts: _Cuts, target: np.ndarray, weights: np.ndarray, settings: TreeSe
     # so that a task repeated on another processor picks the same splits.
     unit = np.ldexp(1.0, np.frexp(np.abs(weighted).sum(axis=1, keepdims=True))[1] + 2) / _ONE_ROW
     packed = (weights * _ONE_ROW + np.rint(weighted / unit)).ravel()
-    min_rows = np.broadcast_to(min_rows, (trees, 1))
+    min_rows = np.full((trees, 1), min_rows)
     growing, splits, gains = np.arange(trees), [], []
-    node = np.broadcast_to(growing[:, None], weights.shape)
+    node = root = growing[:, None].repeat(weights.shape[1], axis=1)
     for level in range(settings.max_depth):
-        slot = np.full(trees << level, len(growing))
+        slot, tree = np.full(trees << level, len(growing)), growing >> level
         slot[growing] = np.arange(len(growing))
         left = cuts.left_sums(packed, node if len(growing) == len(slot) else slot.take(node), len(growing))
-        sums, tree = np.stack([left, left[:, :1] - left]), growing >> level
-        rows = np.rint(sums / _ONE_ROW)
-        explained = np.square(_shrunk((sums - rows * _ONE_ROW) * unit[tree], settings.l1)) / (np.maximum(rows, 1) + settings.l2)
-        gain = explained[0] + explained[1] - explained[0, :, :1]
-        gain *= (np.minimum(*rows) >= min_rows[tree]) & usable
-        chosen = gain.argmax(axis=1)
-        split, best = np.zeros((trees, 1 << level), np.intp), np.zeros((trees, 1 << level))
-        split.flat[growing], best.flat[growing] = chosen, gain.max(axis=1)
+        split, gain = np.zeros((trees, 1 << level), np.intp), np.zeros((trees, 1 << level))
+        split.flat[growing], gain.flat[growing], divisible = _choose(left, unit[tree], min_rows[tree], usable, settings)
         splits.append(split)
-        gains.append(best)
-        node = cuts.descend(split, node)
-        divisible = (rows[:, np.arange(len(growing)), chosen].T >= 2 * min_rows[tree]) & (chosen > 0)[:, None]
-        growing = (2 * growing[:, None] + [0, 1])[divisible]
+        gains.append(gain)
+        node, growing = cuts.descend(split, node), (2 * growing[:, None] + [0, 1])[divisible]
+
     split = np.hstack(splits)
     if settings.max_leaves is not None and np.count_nonzero(split, axis=1).max() >= settings.max_leaves:
         split *= np.array([_best_first(gain, settings.max_leaves - 1) for gain in np.hstack(gains).tolist()])
-        node = node >> settings.max_depth
+        node = root
         for level in range(settings.max_depth):
             node = cuts.descend(split[:, (1 << level) - 1 : (2 << level) - 1], node)
     rows, total = (np.bincount(node.ravel(), part.ravel(), trees << settings.max_depth) for part in (weights, weighted))
-    return split, (_shrunk(total, settings.l1) / (np.maximum(rows, 1) + settings.l2)).reshape(trees, -1), node
+    leaf = _shrunk(total, settings.l1) / (np.maximum(rows, 1) + settings.l2)
+    return split, leaf.reshape(trees, -1), node
+
+
+def _choose(left: np.ndarray, unit: np.ndarray, min_rows: np.ndarray, usable, settings: TreeSettings):
+    """From packed sums left of every cut: each node's best cut, its gain, and which children can split again."""
+    sums = np.array([left, left[:, :1] - left])
+    rows = np.rint(sums * (1 / _ONE_ROW))
+    totals = _shrunk((sums - rows * _ONE_ROW) * unit, settings.l1)
+    # An empty side has a total of 0, so any positive divisor does for it.
+    explained = np.square(totals) / (rows + max(settings.l2, 1e-300))
+    gain = explained[0] + explained[1] - explained[0, :, :1]
+    gain *= (np.minimum(*rows) >= min_rows) & usable
+    nodes, best = np.arange(len(left)), gain.argmax(axis=1)
+    return best, gain[nodes, best], (rows[:, nodes, best].T >= 2 * min_rows) & (best > 0)[:, None]
 
 
 def _shrunk(total: np.ndarray, l1: float) -> np.ndarray:

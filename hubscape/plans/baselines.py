@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from hubscape.operators.metrics import compare_splits, rank_models, regression_scores
 from hubscape.operators.tasks import Columns, apply_per_group, matrix
-from hubscape.plans.features import SIMPLE_FEATURES, with_calendar_split, with_simple_features
+from hubscape.plans.features import SIMPLE_FEATURES, split_mart, with_calendar_split, with_simple_features
 from hubscape.plans.mart import demand_mart
 from hubscape.plans.orders import AREA, AREA_HOUR
-from hubscape.session import checkpoint
 from hubscape.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -36,7 +35,8 @@ def fit_baselines(training: DataFrame) -> DataFrame:
 
 
 def _fit_area(hours: pa.Table) -> Columns:
-    values = matrix(hours.sort_by([("order_date", "ascending"), ("order_hour", "ascending")]), [*SIMPLE_FEATURES, "demand"])
+    hours = hours.sort_by([("order_date", "ascending"), ("order_hour", "ascending")])
+    values = matrix(hours, [*SIMPLE_FEATURES, "demand"])
     # Measuring from the first row makes a constant feature exactly zero, so that it gets no weight.
     offsets = values - values[0]
     centred = offsets - offsets.mean(axis=0)
@@ -53,11 +53,11 @@ def _fit_area(hours: pa.Table) -> Columns:
 
 
 def predict_baselines(mart: DataFrame) -> DataFrame:
-    """Fit each area on its training hours and predict both splits with all three baselines.
+    """Fit each area on its training hours and predict both sides of the mart's ``split`` with all baselines.
 
     The mart is read twice, so pass it stored or checkpointed.
     """
-    hours = with_calendar_split(with_simple_features(mart))
+    hours = with_simple_features(mart)
     terms = " + ".join(f"coefficients[{i}] * {name}" for i, name in enumerate(SIMPLE_FEATURES))
     return hours.join(fit_baselines(hours.where("split = 'train'")), list(AREA)).selectExpr(
         *AREA_HOUR,
@@ -69,21 +69,32 @@ def predict_baselines(mart: DataFrame) -> DataFrame:
     )
 
 
-def _by_model(predictions: DataFrame) -> DataFrame:
+def by_model(predictions: DataFrame) -> DataFrame:
+    """The result of :func:`predict_baselines` with a row per ``model``."""
     named = predictions.withColumnsRenamed(dict(zip(PREDICTIONS, BASELINES)))
     return named.unpivot([*AREA, "split", "demand"], list(BASELINES), "model", "prediction")
 
 
+def first_hours(predictions: DataFrame, count: int = TRACE_HOURS) -> DataFrame:
+    """Each area's earliest rows, numbered from 0 by ``sample_index``."""
+    in_time_order = Window.partitionBy(*AREA).orderBy("order_date", "order_hour")
+    return (
+        predictions.withColumn("place", F.row_number().over(in_time_order))
+        .where(f"place <= {count}")
+        .selectExpr(*AREA, "place - 1 as sample_index", *(name for name in predictions.columns if name not in AREA))
+    )
+
+
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict held-out hourly demand in every district with the mean, the median and a linear regression."""
-    return predict_baselines(checkpoint(demand_mart(spark, data_dir))).where("split = 'test'").drop("split")
+    return predict_baselines(split_mart(demand_mart(spark, data_dir))).where("split = 'test'").drop("split")
 
 
 def baseline_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the three baselines of every district on the same held-out hours, by R2 and by RMSLE."""
-    mart = checkpoint(demand_mart(spark, data_dir))
+    mart = split_mart(demand_mart(spark, data_dir))
     log.info("%d mart rows are left out for a missing temperature", mart.where("temp_c is null").count())
-    held_out = _by_model(predict_baselines(mart).where("split = 'test'"))
+    held_out = by_model(predict_baselines(mart).where("split = 'test'"))
     scores = regression_scores(held_out, [*AREA, "model"], count_as="test_rows")
     return Output(spark, output_dir)["baseline_comparison"].write_table(rank_models(scores, AREA, decimals=6))
 
@@ -101,7 +112,7 @@ def linear_demand_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overfit_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set training against test scores of each baseline per province, with its gain over the mean."""
-    predictions = _by_model(predict_baselines(checkpoint(demand_mart(spark, data_dir))))
+    predictions = by_model(predict_baselines(split_mart(demand_mart(spark, data_dir))))
     scores = regression_scores(predictions, ["province", "model", "split"]).repartition("province")
     return (
         compare_splits(scores, "model", "mean", within=["province"])
@@ -120,10 +131,4 @@ def overfit_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_trace_first60(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each district's first 60 held-out hours in time order, actual against predicted."""
-    in_time_order = Window.partitionBy(*AREA).orderBy("order_date", "order_hour")
-    return (
-        baseline_predictions(spark, data_dir)
-        .withColumn("place", F.row_number().over(in_time_order))
-        .where(f"place <= {TRACE_HOURS}")
-        .selectExpr(*AREA, "place - 1 as sample_index", "order_date", "order_hour", "demand", *PREDICTIONS)
-    )
+    return first_hours(baseline_predictions(spark, data_dir))

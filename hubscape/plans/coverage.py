@@ -9,13 +9,15 @@ from hubscape.functions.geo import TravelModel
 from hubscape.functions.text import district_of
 from hubscape.operators.geometry import POINT
 from hubscape.operators.groups import lookup_join, with_group_totals
-from hubscape.operators.nearest import nearest_on_globe
+from hubscape.operators.nearest import group_diameters, nearest_on_globe
 from hubscape.operators.reach import count_within
 from hubscape.operators.tiles import distinct_sites
 from hubscape.plans.footfall import footfall_trend
+from hubscape.plans.geocoding import address_points
 from hubscape.plans.housing import complex_points, with_whole_households
 from hubscape.plans.mart import demand_mart
 from hubscape.plans.orders import orders_hourly
+from hubscape.plans.stations import COMPLEX, assign_stations
 from hubscape.plans.store_hubs import hub_centres, store_tree
 from hubscape.plans.stores import DONG, store_points
 from hubscape.session import checkpoint, run_together
@@ -26,10 +28,12 @@ ALL_DISTRICTS = "all districts"
 
 def district_map_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the map centre of located stores and of located housing, per district and overall."""
-    stores = store_points(spark, data_dir).where("lat is not null").selectExpr("'store' as layer", "district", *POINT)
-    housing = complex_points(spark, data_dir).selectExpr("'apartment' as layer", "district", *POINT)
+    points = checkpoint(address_points(spark, data_dir))
+    stores = store_points(spark, data_dir, points).selectExpr("'store' as layer", "district", *POINT)
+    housing = complex_points(spark, data_dir, points).selectExpr("'apartment' as layer", "district", *POINT)
     return (
         stores.union(housing)
+        .where("lat is not null")
         .groupingSets([["layer", "district"], ["layer"]], "layer", "district")
         .agg(F.count("*").alias("points"), *(F.avg(axis).alias(f"centre_{axis}") for axis in POINT))
         .fillna({"district": ALL_DISTRICTS})
@@ -38,9 +42,10 @@ def district_map_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apartment_nearest_hub(spark: SparkSession, data_dir: str, travel: TravelModel = TravelModel()) -> DataFrame:
     """Find for every housing complex the nearest store hub, however far, and the robot's travel time from it."""
-    tree = store_tree(spark, data_dir, [], travel.limit_km, full_tree=False)
+    points = checkpoint(address_points(spark, data_dir))
+    tree = store_tree(store_points(spark, data_dir, points), [], travel.limit_km)
     hubs = hub_centres(tree).selectExpr("hub as target", *POINT)
-    complexes = complex_points(spark, data_dir).selectExpr("complex_id as probe", "households", *POINT)
+    complexes = complex_points(spark, data_dir, points).selectExpr("complex_id as probe", "households", *POINT)
     return (
         nearest_on_globe(complexes, hubs)
         .selectExpr("probe as complex_id", "households", "target as hub_id", "distance_km")
@@ -51,8 +56,9 @@ def apartment_nearest_hub(spark: SparkSession, data_dir: str, travel: TravelMode
 
 def household_store_coverage(spark: SparkSession, data_dir: str, travel: TravelModel = TravelModel()) -> DataFrame:
     """Measure what share of each neighbourhood's households has a store within the robot's reach."""
-    homes = distinct_sites(complex_points(spark, data_dir), DONG, "complex_id", households=F.sum("households"))
-    stores = distinct_sites(store_points(spark, data_dir).where("lat is not null"), [], "entry_id")
+    points = checkpoint(address_points(spark, data_dir))
+    homes = distinct_sites(complex_points(spark, data_dir, points), DONG, "complex_id", households=F.sum("households"))
+    stores = distinct_sites(store_points(spark, data_dir, points).where("lat is not null"), [], "entry_id")
     homes, stores = run_together(spark, lambda: checkpoint(homes), lambda: checkpoint(stores))
     return (
         homes.join(count_within(homes, stores, travel.limit_km), "site", "left")
@@ -68,6 +74,17 @@ def household_store_coverage(spark: SparkSession, data_dir: str, travel: TravelM
     )
 
 
+def station_reach_check(spark: SparkSession, data_dir: str, travel: TravelModel = TravelModel()) -> DataFrame:
+    """Test the housing stations against the delivery promise, which k-means does not guarantee."""
+    members = assign_stations(complex_points(spark, data_dir).select(*COMPLEX)).where("kept")
+    diameter = F.col("diameter_km")
+    return (
+        group_diameters(members, ["hub_id", *DONG], "complex_id")
+        .withColumnRenamed("points", "complexes")
+        .withColumns({"diameter_minutes": travel.trip_minutes(diameter), "violates": diameter > travel.limit_km})
+    )
+
+
 def district_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each district's orders against its stores, households and footfall growth, to choose where to start.
 

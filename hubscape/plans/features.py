@@ -10,8 +10,10 @@ from hubscape.functions import calendar
 from hubscape.plans.mart import demand_mart, demand_mart_visibility
 from hubscape.plans.orders import AREA, AREA_HOUR
 from hubscape.plans.weather import WEATHER_MEASURES
+from hubscape.session import checkpoint
 
 SEED = 42
+TEST_SHARE = 0.2
 
 SIMPLE_FEATURES = ("order_hour", *WEATHER_MEASURES, *calendar.WEEKDAY_FLAGS)
 CORRELATED_FEATURES = (*WEATHER_MEASURES, "visibility_10m", "outdoor_index", "is_holiday", "is_peak")
@@ -89,6 +91,16 @@ def with_calendar_split(hours: DataFrame) -> DataFrame:
     return hours.withColumn("split", F.expr("if((dayofyear(order_date) + order_hour) % 5 = 0, 'test', 'train')"))
 
 
+def split_mart(mart: DataFrame) -> DataFrame:
+    """The columns of a mart that models use, checkpointed for fitting and scoring, with the calendar split."""
+    return with_calendar_split(checkpoint(mart.drop("weekday", "sector")))
+
+
+def with_random_split(hours: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``split``: a random share of each area's hours are ``test`` hours."""
+    return hours.withColumn("split", F.when(is_drawn(test_share, seed), "test").otherwise("train"))
+
+
 def shuffled_place(seed: int) -> Column:
     """An hour's place, from 1, in a shuffle of its area that depends only on the seed and the keys."""
     draw = F.xxhash64(F.lit(seed), *AREA_HOUR)
@@ -114,10 +126,9 @@ def demand_features_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return extended_features(demand_features_base(spark, data_dir))
 
 
-def holdout_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Draw a reproducible random split of every district's hours that different feature sets can share."""
-    split = F.when(is_drawn(test_share, seed), "test").otherwise("train")
-    return demand_mart(spark, data_dir).select(*AREA_HOUR, split.alias("split"))
+    return with_random_split(demand_mart(spark, data_dir), test_share, seed).select(*AREA_HOUR, "split")
 
 
 def feature_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,8 @@ def footfall_projection(spark: SparkSession, data_dir: str, output_dir: str | No
     """Project next year's footfall file by scaling the latest year's pattern with each district's trend."""
     footfall = footfall_union(spark, data_dir)
     output = Output(spark, output_dir)
-    growth = output["footfall_growth"].write_table(district_trends(footfall).select("district", "growth_ratio", "growth_pct"))
+    growth = district_trends(footfall).select("district", "growth_ratio", "growth_pct")
+    growth = output["footfall_growth"].write_table(growth)
     report_rows("footfall growth per district", growth, ["district"])
     projection = lookup_join(footfall.where(f"file_year = {LATEST_YEAR}"), growth, ["district"]).selectExpr(
         "district",

@@ -22,7 +22,8 @@ def configured_geocoder(spark: SparkSession) -> HttpGeocoder:
     settings = spark.conf.getAll
     if URL_SETTING not in settings:
         raise ValueError(f"set {URL_SETTING} to the address of the geocoding service")
-    headers = {key.removeprefix(HEADER_SETTINGS): value for key, value in settings.items() if key.startswith(HEADER_SETTINGS)}
+    header_keys = [key for key in settings if key.startswith(HEADER_SETTINGS)]
+    headers = {key.removeprefix(HEADER_SETTINGS): settings[key] for key in header_keys}
     return HttpGeocoder(settings[URL_SETTING], headers)
 
 

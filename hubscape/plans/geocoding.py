@@ -28,7 +28,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     ``bad_point`` if the first one's coordinates are no numbers or off the globe, else ``ok``.
     """
     # Spark's parsers stop after the first value. Only a complete body lets them reach the one appended here.
-    envelope = F.concat(F.lit("["), F.expr("if(reply_body rlike r'^\\s*[{]', reply_body, null)"), F.lit(',{"end":"yes"}]'))
+    body = F.when(F.col("reply_body").rlike(r"\A\s*\{"), F.col("reply_body"))
+    envelope = F.concat(F.lit("["), body, F.lit(',{"end":"yes"}]'))
     # The variant parser is the faster one, but it refuses objects that repeat a key.
     tolerant = F.from_json(envelope, "array<struct<addresses:variant,end:string>>", _STRICT_JSON)
     parsed = evaluate_once(replies, reply_body=F.coalesce(F.try_parse_json(envelope), F.to_variant_object(tolerant)))
@@ -76,11 +77,14 @@ def address_history(parsed: DataFrame) -> DataFrame:
     )
 
 
-def with_points(rows: DataFrame, clean_address: Column, replies: DataFrame) -> DataFrame:
-    """Replace ``address`` by ``clean_address``, ``district``, ``dong`` and its point, null where unknown."""
+def with_points(rows: DataFrame, clean_address: Column, points: DataFrame) -> DataFrame:
+    """Replace ``address`` by ``clean_address``, ``district``, ``dong`` and its point, null where unknown.
+
+    ``points`` has one row per ``query_text``, like :func:`address_points` or the stored address cache.
+    """
     places = {"clean_address": clean_address, "district": district_of("address"), "dong": dong_of("address")}
-    points = latest_points(parse_replies(replies)).selectExpr("query_text as clean_address", "lat", "lon")
-    return lookup_join(rows.withColumns(places).drop("address"), points, ["clean_address"], "left")
+    known = points.selectExpr("query_text as clean_address", "lat", "lon")
+    return lookup_join(rows.withColumns(places).drop("address"), known, ["clean_address"], "left")
 
 
 def geocode_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +92,19 @@ def geocode_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_replies(read_replies(spark, data_dir))
 
 
+def address_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every address that was ever resolved the point of its latest successful reply."""
+    return latest_points(geocode_reply_parse(spark, data_dir)).drop("fetched_at")
+
+
 def address_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut floor and unit details from store and housing addresses by both rules, and name district and dong."""
-    stores = read_table(spark, data_dir, "store_directory").selectExpr("'store' as source", "entry_id as source_id", "address")
-    housing = read_table(spark, data_dir, "apartment_complexes").selectExpr("'apartment'", "complex_id", "address")
-    return stores.union(housing).select(
+
+    def addresses(source: str, table: str, key: str) -> DataFrame:
+        return read_table(spark, data_dir, table).selectExpr(f"'{source}' as source", f"{key} as source_id", "address")
+
+    stores = addresses("store", "store_directory", "entry_id")
+    return stores.union(addresses("apartment", "apartment_complexes", "complex_id")).select(
         "source",
         "source_id",
         address_by_space("address").alias("by_space"),
@@ -119,7 +131,8 @@ def geocode_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         wanted.join(history, "clean_address", "left")
         .where("lat is null")
-        .selectExpr(*wanted.columns, "coalesce(attempts, 0) as attempts", "coalesce(last_status, 'never_asked') as reason")
+        .fillna({"attempts": 0, "last_status": "never_asked"})
+        .selectExpr(*wanted.columns, "attempts", "last_status as reason")
     )
 
 
@@ -132,13 +145,14 @@ def address_cache(output: Output) -> UpsertTable:
 def merge_replies(cache: UpsertTable, replies: DataFrame, label: str) -> None:
     """Upsert the replies that are newer than their cache entry, noting in ``action`` what each one did."""
     stored = cache.read().select("query_text", F.struct("fetched_at", "request_id", "lat", "lon").alias("old"))
-    action = "case when old is null then 'inserted' when lat != old.lat or lon != old.lon then 'moved' else 'confirmed' end"
+    moved = F.expr("lat != old.lat or lon != old.lon")
+    action = F.when(F.isnull("old"), "inserted").when(moved, "moved").otherwise("confirmed")
     newer = (
         latest_points(parse_replies(replies))
         .join(stored, "query_text", "left")
         .where("old is null or (fetched_at, request_id) > (old.fetched_at, old.request_id)")
     )
-    cache.merge(newer.withColumn("action", F.expr(action)).drop("old"), label)
+    cache.merge(newer.withColumn("action", action).drop("old"), label)
 
 
 def geocode_cache_upsert(

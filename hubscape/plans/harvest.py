@@ -1,6 +1,6 @@
 """From crawled store cards to each search area's store list, and on to that area's hubs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscape.functions.encodings import UTF8
@@ -10,7 +10,7 @@ from hubscape.operators.geometry import POINT
 from hubscape.operators.groups import lookup_join
 from hubscape.operators.linkage import complete_linkage
 from hubscape.operators.tiles import distinct_sites
-from hubscape.plans.geocoding import read_replies, with_points
+from hubscape.plans.geocoding import address_points, with_points
 from hubscape.plans.reporting import report_rows
 from hubscape.session import run_together
 from hubscape.sources import filesystem
@@ -68,7 +68,8 @@ def keep_first_category(listings: DataFrame) -> DataFrame:
 
 
 def _inspected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inspect_listings(read_table(spark, data_dir, "crawl_listings"), read_table(spark, data_dir, "crawl_categories"))
+    categories = read_table(spark, data_dir, "crawl_categories")
+    return inspect_listings(read_table(spark, data_dir, "crawl_listings"), categories)
 
 
 def store_harvest(
@@ -83,9 +84,8 @@ def store_harvest(
     if search_area is not None:
         inspected = inspected.where(F.col("search_area") == search_area)
     with Output(spark, output_dir)["harvest"].resumable_run(data_dir, search_area) as run:
-        kept = run["kept"].reuse_or_build(
-            lambda: keep_first_category(qualified(inspected)).hint("rebalance", "crawl_rank"), partition_by=["crawl_rank"]
-        )
+        chosen = keep_first_category(qualified(inspected)).hint("rebalance", "crawl_rank")
+        kept = run["kept"].reuse_or_build(lambda: chosen, partition_by=["crawl_rank"])
 
         def save_categories() -> None:
             for rank in kept.agg(F.sort_array(F.collect_set("crawl_rank"))).first()[0]:
@@ -129,14 +129,18 @@ def distinct_stores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Theta sketches keep the least hashes, so neither repeated rows nor their order changes an estimate.
     """
-    values = {"names_estimate": F.col("store_name"), "ids_estimate": F.expr("nullif(store_id, 0)")}
+
+    def estimate(values: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.expr(values), _SKETCH_BITS))
+
     return (
         _inspected(spark, data_dir)
         .where("crawl_rank is not null")
         .rollup("category")
         .agg(
             F.count("*").alias("listings"),
-            *(F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_BITS)).alias(name) for name, value in values.items()),
+            estimate("store_name").alias("names_estimate"),
+            estimate("nullif(store_id, 0)").alias("ids_estimate"),
         )
         .fillna({"category": ALL_CATEGORIES})
     )
@@ -165,10 +169,15 @@ def harvest_to_store_hubs(
 ) -> DataFrame:
     """Run the store study from raw crawl to hubs for every search area. A restart skips finished stages."""
     output = Output(spark, output_dir)
-    replies = read_replies(spark, data_dir)
+
+    def harvest() -> DataFrame:
+        return keep_first_category(qualified(_inspected(spark, data_dir)))
+
+    def locate(listings: DataFrame) -> DataFrame:
+        points = address_points(spark, data_dir)
+        return with_points(listings, address_by_space("address"), points).where("lat is not null")
+
     with output["area_hub_stages"].resumable_run(data_dir) as stages:
-        harvested = stages["harvested"].reuse_or_build(lambda: keep_first_category(qualified(_inspected(spark, data_dir))))
-        located = stages["located"].reuse_or_build(
-            lambda: with_points(harvested, address_by_space("address"), replies).where("lat is not null")
-        )
+        harvested = stages["harvested"].reuse_or_build(harvest)
+        located = stages["located"].reuse_or_build(lambda: locate(harvested))
         return output["area_hubs"].write_table(area_hubs(located, travel.limit_km))

@@ -10,10 +10,10 @@ from hubscape.functions.encodings import CP949, fits_encoding
 from hubscape.functions.parsing import finite
 from hubscape.functions.text import address_by_word, district_of
 from hubscape.operators.geometry import POINT
-from hubscape.operators.groups import lookup_join
+from hubscape.operators.groups import lookup_join, spread
 from hubscape.operators.quantiles import exact_quantiles
 from hubscape.operators.substrings import join_contained
-from hubscape.plans.geocoding import read_replies, with_points
+from hubscape.plans.geocoding import address_points, with_points
 from hubscape.plans.mart import STUDY_DISTRICT
 from hubscape.plans.reporting import report_rows
 from hubscape.plans.stores import DONG
@@ -33,11 +33,15 @@ def with_whole_households(complexes: DataFrame) -> DataFrame:
     return complexes.withColumn("households", finite("households").try_cast("bigint")).where("households is not null")
 
 
-def complex_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the housing complexes that have households and a known address their point, without caching it."""
+def complex_points(spark: SparkSession, data_dir: str, points: DataFrame | None = None) -> DataFrame:
+    """Give the housing complexes that have households and a known address their point, without caching it.
+
+    ``points`` can supply the addresses' points, which saves parsing the reply log.
+    """
     complexes = with_whole_households(read_table(spark, data_dir, "apartment_complexes"))
-    located = with_points(complexes, address_by_word("address"), read_replies(spark, data_dir))
-    return located.where("lat is not null").select("complex_id", "complex_name", "clean_address", *DONG, "households", *POINT)
+    points = address_points(spark, data_dir) if points is None else points
+    located = with_points(complexes, address_by_word("address"), points).where("lat is not null")
+    return located.select("complex_id", "complex_name", "clean_address", *DONG, "households", *POINT)
 
 
 def apartment_geocode(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
@@ -57,7 +61,8 @@ def apartment_area_extract(
     extract = checkpoint(
         read_table(spark, data_dir, "apartment_complexes")
         .where(F.col("address").contains(area))
-        .withColumns({"households": finite("households"), "fits_cp949": fits_encoding(CP949, "address", "complex_name")})
+        .withColumn("households", finite("households"))
+        .withColumn("fits_cp949", fits_encoding(CP949, "address", "complex_name"))
     )
     output = Output(spark, output_dir)
     run_together(
@@ -103,7 +108,8 @@ def _district_households(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the size of housing complexes in every district, as the basis for household weights."""
     households = _district_households(spark, data_dir)
-    quantiles = exact_quantiles(households, ["district"], "households", {"q1": 0.25, "median_households": 0.5, "q3": 0.75})
+    quartiles = {"q1": 0.25, "median_households": 0.5, "q3": 0.75}
+    statistics = [f"{name}_households" for name in ("mean", "median", "min", "max", "std")]
     return (
         households.groupBy("district")
         .agg(
@@ -113,8 +119,8 @@ def household_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("households").alias("max_households"),
             F.stddev_pop("households").alias("std_households"),
         )
-        .join(quantiles, "district")
-        .select("district", "complexes", *(f"{name}_households" for name in ("mean", "median", "min", "max", "std")), "q1", "q3")
+        .join(exact_quantiles(households, ["district"], "households", quartiles), "district")
+        .select("district", "complexes", *statistics, "q1", "q3")
     )
 
 
@@ -164,12 +170,14 @@ def household_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("lo < hi")
     )
+    tallies = households.groupBy("district", "households").count()
     kernels = "sum(count * exp(-0.5d * pow((x - households) / bandwidth, 2)))"
     return (
-        lookup_join(households.groupBy("district", "households").count(), checkpoint(districts), ["district"])
+        spread(lookup_join(tallies, districts, ["district"]), ["district", "households"])
         .withColumn("grid_index", F.expr(f"explode(sequence(0, {CURVE_POINTS - 1}))"))
         .withColumn("x", F.expr(f"lo + grid_index * (hi - lo) / {CURVE_POINTS - 1}"))
         .groupBy(*districts.columns, "grid_index", "x")
         .agg(F.expr(f"{kernels} / (n * bandwidth * {math.sqrt(math.tau)!r}d) as density"))
-        .selectExpr("district", "grid_index", "x", "bandwidth", "density", f"density * n * (hi - lo) / {HISTOGRAM_BINS} as height")
+        .withColumn("height", F.expr(f"density * n * (hi - lo) / {HISTOGRAM_BINS}"))
+        .select("district", "grid_index", "x", "bandwidth", "density", "height")
     )

@@ -4,14 +4,14 @@ Distances here are Euclidean on (lat, lon) in degrees, which is adequate inside
 """
 
 import logging
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubscape.functions.maps import marker_size, palette_index
 from hubscape.operators.geometry import POINT, TASK_POINTS
-from hubscape.operators.groups import lookup_join, split_crowded, top_rows, with_group_totals
+from hubscape.operators.groups import by_group_size, lookup_join, top_rows, with_group_totals
 from hubscape.operators.hulls import group_outlines
 from hubscape.operators.kmeans import fit_centres, nearest_centre, weighted_sites
 from hubscape.operators.nearest import nearest_other
@@ -44,22 +44,13 @@ GREATEST_WEIGHT = 1.0
 EVEN_WEIGHT = 0.5
 
 
-def for_all_dongs(complexes: DataFrame, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Apply ``step(rows, bounded)`` to the neighbourhoods that fit a task, and apart from them to crowded ones.
-
-    Most rows then take a couple of shuffles, and only crowded neighbourhoods pay for being taken apart.
-    """
-    ordinary, crowded = split_crowded(checkpoint(complexes.select(*COMPLEX)), DONG, TASK_POINTS)
-    return step(ordinary, True) if crowded is None else step(ordinary, True).unionByName(step(crowded, False))
-
-
-def weigh_complexes(complexes: DataFrame) -> DataFrame:
+def weigh_complexes(complexes: DataFrame, capacity: int = TASK_POINTS) -> DataFrame:
     """The located complexes with ``nearest_deg``, ``radius_deg``, ``kept`` and, if kept, their ``weight``."""
-    return for_all_dongs(complexes, lambda rows, bounded: _scale_weights(_flag_isolated(rows, bounded), bounded))
 
+    def weigh(rows: DataFrame, bounded: bool = False) -> DataFrame:
+        return _scale_weights(_flag_isolated(rows, bounded), bounded)
 
-def _sites(kept: DataFrame) -> DataFrame:
-    return checkpoint(weighted_sites(kept, DONG, "complex_id"))
+    return by_group_size(checkpoint(complexes), DONG, capacity, partial(weigh, bounded=True), weigh)
 
 
 def _flag_isolated(complexes: DataFrame, bounded: bool) -> DataFrame:
@@ -67,7 +58,7 @@ def _flag_isolated(complexes: DataFrame, bounded: bool) -> DataFrame:
     spaced = nearest_other(complexes, DONG, "complex_id", bounded)
     spaced = spaced if bounded else checkpoint(spaced)
     return with_group_quantile(spaced, DONG, "distance_deg", RADIUS_QUANTILE, bounded).selectExpr(
-        *COMPLEX,
+        *complexes.columns,
         f"if(n < {MIN_COMPLEXES}, null, distance_deg) as nearest_deg",
         f"if(n < {MIN_COMPLEXES}, null, greatest(quantile, {RADIUS_FLOOR_DEG}d)) as radius_deg",
         f"n < {MIN_COMPLEXES} or nearest_deg - radius_deg <= {_RADIUS_TOLERANCE_DEG} as kept",
@@ -88,11 +79,11 @@ def station_counts(complexes: int, sites: int) -> range:
 
 
 def assign_stations(complexes: DataFrame, seed: int = SEED) -> DataFrame:
-    """The located complexes with ``kept``, ``hub_id`` (null if isolated) and the ``dong_complexes`` beside them.
+    """The located complexes with ``kept``, ``hub_id`` (null if isolated) and their dong's ``dong_complexes``.
 
     Hub ids run from 0 without gaps, neighbourhood by neighbourhood in the order of their first complex.
     """
-    flagged = checkpoint(weigh_complexes(complexes).select(*COMPLEX, "kept", "weight"))
+    flagged = checkpoint(weigh_complexes(complexes).drop("nearest_deg", "radius_deg"))
     sites = _sites(flagged.where("kept"))
     # Where there is nothing to compare, each of the one or two points gets a station.
     fits = fit_centres(sites, DONG, lambda count, distinct: station_counts(count, distinct) or [distinct], seed)
@@ -104,7 +95,14 @@ def assign_stations(complexes: DataFrame, seed: int = SEED) -> DataFrame:
     )
     dongs = with_running_offset(checkpoint(dongs), "first_complex", F.size("centres"), "first_hub")
     hub_id = F.when(F.col("kept"), F.col("first_hub") + nearest_centre())
-    return lookup_join(flagged, dongs, DONG).select(*COMPLEX, "kept", hub_id.alias("hub_id"), "dong_complexes")
+    assigned = lookup_join(flagged, dongs, DONG)
+    return assigned.select(*complexes.columns, "kept", hub_id.alias("hub_id"), "dong_complexes")
+
+
+def outlined_stations(members: DataFrame) -> DataFrame:
+    """Each station's size, centre and ``hull``, from the checkpointed kept rows of :func:`assign_stations`."""
+    totals = _station_totals(by_households=F.max("dong_complexes") >= MIN_COMPLEXES)
+    return group_outlines(members, ["hub_id", *DONG], "complex_id", totals)
 
 
 def _station_totals(by_households: Column) -> list[Column]:
@@ -117,27 +115,36 @@ def _station_totals(by_households: Column) -> list[Column]:
     ]
 
 
+def _complexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complex_points(spark, data_dir).select(*COMPLEX)
+
+
+def _sites(kept: DataFrame) -> DataFrame:
+    return checkpoint(weighted_sites(kept, DONG, "complex_id"))
+
+
 def apartment_nearest_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every housing complex the nearest other complex of its neighbourhood."""
-    found = for_all_dongs(complex_points(spark, data_dir), lambda rows, bounded: nearest_other(rows, DONG, "complex_id", bounded))
-    return found.drop("households", *POINT)
+    search = partial(nearest_other, by=DONG, id_column="complex_id")
+    complexes = checkpoint(_complexes(spark, data_dir).drop("households"))
+    return by_group_size(complexes, DONG, TASK_POINTS, partial(search, bounded=True), search).drop(*POINT)
 
 
 def apartment_noise_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag isolated complexes, by a radius taken from their neighbourhood's own nearest-neighbour distances."""
-    return weigh_complexes(complex_points(spark, data_dir)).drop("weight")
+    return weigh_complexes(_complexes(spark, data_dir)).drop("weight")
 
 
 def household_weight_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale households to clustering weights within each neighbourhood, so that huge complexes don't dominate."""
-    return weigh_complexes(complex_points(spark, data_dir)).where("kept").select(*COMPLEX, "weight")
+    return weigh_complexes(_complexes(spark, data_dir)).where("kept").select(*COMPLEX, "weight")
 
 
 def household_weighted_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every neighbourhood one default station at its household-weighted centre."""
     weighted = F.count("*") >= MIN_COMPLEXES
     stations = (
-        complex_points(spark, data_dir)
+        _complexes(spark, data_dir)
         .groupBy(*DONG)
         .agg(F.min("complex_id").alias("first_complex"), weighted.alias("weighted"), *_station_totals(weighted))
     )
@@ -149,8 +156,9 @@ def dong_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well neighbourhood borders separate each district's housing, by exact silhouettes."""
     weighted = checkpoint(household_weight_scaling(spark, data_dir))
     scored = checkpoint(silhouettes(_sites(weighted), ["district"], "dong"))
-    scored = lookup_join(scored.select(*DONG, *POINT, "silhouette"), mean_silhouette(scored, ["district"]), ["district"])
-    return lookup_join(weighted, scored, [*DONG, *POINT]).selectExpr("complex_id", *DONG, "silhouette", "score as district_score")
+    scores = mean_silhouette(scored, ["district"]).selectExpr("district", "score as district_score")
+    scored = lookup_join(scored.select(*DONG, *POINT, "silhouette"), scores, ["district"])
+    return lookup_join(weighted, scored, [*DONG, *POINT]).select("complex_id", *DONG, "silhouette", "district_score")
 
 
 def dong_silhouette_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +167,8 @@ def dong_silhouette_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     condensed = checkpoint(condense(sites, ["district"], "dong"))
     dongs = condensed.groupBy("district").agg(F.count_distinct("dong").alias("dongs"))
     scores = mean_silhouette(silhouettes(condensed, ["district"], "dong"), ["district"])
-    return scores.join(dongs, "district").selectExpr("district", "points as complexes", "dongs", "score as score_estimate")
+    renamed = {"points": "complexes", "score": "score_estimate"}
+    return scores.join(dongs, "district").select("district", "points", "dongs", "score").withColumnsRenamed(renamed)
 
 
 def dong_weighted_kmeans(spark: SparkSession, data_dir: str, clusters: int = 3, seed: int = SEED) -> DataFrame:
@@ -170,7 +179,8 @@ def dong_weighted_kmeans(spark: SparkSession, data_dir: str, clusters: int = 3,
     return (
         lookup_join(weighted, fits, DONG)
         .withColumn("cluster", nearest_centre())
-        .selectExpr("complex_id", *DONG, "k", "cluster", *(f"centres[cluster].{axis} as centre_{axis}" for axis in POINT))
+        .withColumns({f"centre_{axis}": F.expr(f"centres[cluster].{axis}") for axis in POINT})
+        .select("complex_id", *DONG, "k", "cluster", "centre_lat", "centre_lon")
     )
 
 
@@ -189,9 +199,9 @@ def population_hub_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Give every located complex its station, with the marker size and colour slot that a map needs."""
-    assigned = assign_stations(complex_points(spark, data_dir), seed).drop(*POINT, "dong_complexes")
-    styled = assigned.withColumns({"marker_size": marker_size(F.col("households")), "palette_index": palette_index("hub_id")})
-    return Output(spark, output_dir)["station_assignment"].write_table(styled)
+    assigned = assign_stations(_complexes(spark, data_dir), seed).drop(*POINT, "dong_complexes")
+    style = {"marker_size": marker_size(F.col("households")), "palette_index": palette_index("hub_id")}
+    return Output(spark, output_dir)["station_assignment"].write_table(assigned.withColumns(style))
 
 
 def population_hub_placement(
@@ -199,14 +209,9 @@ def population_hub_placement(
 ) -> DataFrame:
     """Place robot stations in every neighbourhood, with each station's households, centre and outline."""
     located = apartment_geocode(spark, data_dir, cache_dir)
-    names = located.select("complex_id", "complex_name", "clean_address")
-    complexes = checkpoint(names.join(assign_stations(located, seed), "complex_id"))
+    complexes = checkpoint(assign_stations(located, seed))
     members = complexes.where("kept")
-    stations = checkpoint(
-        members.groupBy("hub_id", *DONG)
-        .agg(*_station_totals(F.max("dong_complexes") >= MIN_COMPLEXES))
-        .join(group_outlines(members, ["hub_id"], "complex_id"), "hub_id")
-    )
+    stations = checkpoint(outlined_stations(members))
     output = Output(spark, output_dir)
     run_together(
         spark,

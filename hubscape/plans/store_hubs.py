@@ -1,6 +1,7 @@
 """Robot hubs for stores: complete-linkage clusters in which every trip keeps the delivery promise."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -36,10 +37,9 @@ def assign_hubs(points: DataFrame, by: Sequence[str], id_column: str, limit_km:
     return lookup_join(points, hubs, [*by, *POINT]).select(*points.columns, "hub_id", "hub_stores")
 
 
-def store_tree(spark: SparkSession, data_dir: str, by: Sequence[str], limit_km: float, full_tree: bool) -> DataFrame:
-    """The complete-linkage tree of the located stores, a row per distinct point."""
-    sites = distinct_sites(store_points(spark, data_dir).where("lat is not null"), by, "entry_id")
-    return complete_linkage(sites, by, limit_km, full_tree)
+def store_tree(stores: DataFrame, by: Sequence[str], limit_km: float = math.inf, full_tree: bool = False) -> DataFrame:
+    """The complete-linkage tree of the stores that have a point, a row per distinct point."""
+    return complete_linkage(distinct_sites(stores.where("lat is not null"), by, "entry_id"), by, limit_km, full_tree)
 
 
 def hub_centres(tree: DataFrame, *by: str) -> DataFrame:
@@ -94,13 +94,13 @@ def hub_count_by_time_limit(
             coalesce(max(if({merged}, height_km, 0)), 0) as max_diameter_km
         )""")
 
-    tree = store_tree(spark, data_dir, [], max(limits.values()), full_tree=False)
+    tree = store_tree(store_points(spark, data_dir), [], max(limits.values()))
     return tree.agg(F.array(*(summary(*limit) for limit in limits.items())).alias("rows")).select(F.inline("rows"))
 
 
 def store_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each district's full complete-linkage tree, from which hubs for any limit can be read off."""
-    tree = store_tree(spark, data_dir, ["district"], TravelModel().limit_km, full_tree=True)
+    tree = store_tree(store_points(spark, data_dir), ["district"])
     return tree.where("parent is not null").selectExpr(
         "district", "parent as low_id", "site as high_id", "height_km", "joint_size as stores"
     )
@@ -113,14 +113,17 @@ def store_hub_evaluation(
 
     Diameters are measured from the stores' coordinates, independently of the tree's heights.
     """
-    tree = store_tree(spark, data_dir, ["district"], travel.limit_km, full_tree=True)
+    tree = store_tree(store_points(spark, data_dir), ["district"], travel.limit_km, full_tree=True)
 
     def evaluated_hubs() -> DataFrame:
         diameters = group_diameters(tree, ["district", "hub"], "site").drop("points")
         hubs = hub_centres(tree, "district").join(diameters, ["district", "hub"]).withColumnRenamed("hub", "hub_id")
         return Output(spark, output_dir)["evaluated_hubs"].write_table(hubs)
 
-    hubs, correlations = run_together(spark, evaluated_hubs, lambda: checkpoint(cophenetic_correlation(tree, ["district"])))
+    def correlations() -> DataFrame:
+        return checkpoint(cophenetic_correlation(tree, ["district"]))
+
+    hubs, correlated = run_together(spark, evaluated_hubs, correlations)
     widest = hubs.agg(F.max("diameter_km")).first()[0] or 0.0
     log.info("limit %.4f km, largest hub diameter %.4f km", travel.limit_km, widest)
     cpcc = F.col("cpcc")
@@ -133,14 +136,14 @@ def store_hub_evaluation(
             F.max("diameter_km").alias("max_diameter_km"),
             F.count_if(F.col("diameter_km") > travel.limit_km).alias("violations"),
         )
-        .join(correlations, "district")
+        .join(correlated, "district")
         .withColumn("verdict", verdict)
     )
 
 
 def cophenetic_corr_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each district's cophenetic correlation at a bounded cost, from the top of its true tree."""
-    tree = store_tree(spark, data_dir, ["district"], TravelModel().limit_km, full_tree=True)
+    tree = store_tree(store_points(spark, data_dir), ["district"])
     return (
         tree.where("parent is null")
         .selectExpr("district", "own_size as stores", "decimal(own_size) * (own_size - 1) div 2 as total_pairs")

@@ -12,7 +12,7 @@ from hubscape.operators.hulls import group_outlines
 from hubscape.operators.nearest import group_diameters
 from hubscape.operators.reach import linked_zones, pairs_within
 from hubscape.operators.tiles import distinct_sites
-from hubscape.plans.geocoding import read_replies, with_points
+from hubscape.plans.geocoding import address_points, with_points
 from hubscape.plans.reporting import report_map_centre
 from hubscape.session import checkpoint
 from hubscape.sources.outputs import Output
@@ -21,10 +21,14 @@ from hubscape.sources.tables import read_table
 DONG = ("district", "dong")
 
 
-def store_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every directory entry its cleaned address, district, dong and point, which is null if unknown."""
+def store_points(spark: SparkSession, data_dir: str, points: DataFrame | None = None) -> DataFrame:
+    """Give every directory entry its cleaned address, district, dong and point, which is null if unknown.
+
+    ``points`` can supply the addresses' points, which saves parsing the reply log.
+    """
     stores = read_table(spark, data_dir, "store_directory", required=["store_name", "address"])
-    located = with_points(stores, address_by_space("address"), read_replies(spark, data_dir))
+    points = address_points(spark, data_dir) if points is None else points
+    located = with_points(stores, address_by_space("address"), points)
     return located.select("entry_id", "store_name", "clean_address", *DONG, *POINT)
 
 
@@ -35,8 +39,8 @@ def located_stores(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 def outlined_areas(stores: DataFrame, *by: str) -> DataFrame:
     """Per group of checkpointed stores their number, plain centre and ``hull``."""
-    centres = stores.groupBy(*by).agg(F.count("*").alias("stores"), *(F.avg(axis).alias(axis) for axis in POINT))
-    return centres.join(group_outlines(stores, by, "entry_id"), list(by))
+    totals = [F.count("*").alias("stores"), *(F.avg(axis).alias(axis) for axis in POINT)]
+    return group_outlines(stores, by, "entry_id", totals)
 
 
 def store_map_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +57,8 @@ def store_map_export(spark: SparkSession, data_dir: str, output_dir: str | None
 def store_pairs_within_reach(spark: SparkSession, data_dir: str, travel: TravelModel = TravelModel()) -> DataFrame:
     """Find all pairs of stores that a robot can travel between within the delivery promise."""
     pairs = pairs_within(located_stores(spark, data_dir), "entry_id", travel.limit_km)
-    return pairs.toDF("entry_a", "entry_b", "distance_km").withColumn("minutes", travel.trip_minutes(F.col("distance_km")))
+    timed = pairs.withColumn("minutes", travel.trip_minutes(F.col("distance_km")))
+    return timed.withColumnsRenamed({"id_a": "entry_a", "id_b": "entry_b"})
 
 
 def store_reach_zones(spark: SparkSession, data_dir: str, travel: TravelModel = TravelModel()) -> DataFrame:

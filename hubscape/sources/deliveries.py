@@ -4,7 +4,7 @@ Spark's CSV reader applies one encoding and one column order to all files and gi
 Deliveries differ file by file, so they are taken apart here with Spark's string functions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hubscape.functions.encodings import BYTE_ORDER_MARK, CP949, UTF8, try_decode
 from hubscape.functions.text import empty_to_null, trim_white_space
-from hubscape.operators.groups import evaluate_once
+from hubscape.operators.groups import evaluate_once, other_columns
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,9 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _WELL_QUOTED = rf'\A(?:,(?:{_QUOTED}|(?!")[^,]*+))++\z'
 
 
-def read_deliveries(spark: SparkSession, path: str, feed: str, folder: str = "primary", file_year: int | None = None) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, path: str, feed: str, folder: str = "primary", file_year: int | None = None
+) -> DataFrame:
     """CSV files on storage as rows of the ``csv_files`` table. A file's id is the hash of its path."""
     return spark.read.load(path, format="binaryFile").select(
         F.xxhash64("path").alias("file_id"),
@@ -65,34 +67,17 @@ def open_files(files: DataFrame, feed: str | None = None) -> DataFrame:
     feeds = FEEDS if feed is None else {feed: FEEDS[feed]}
     if feed is not None:
         files = files.where(F.col("feed") == feed)
-
-    def rule(name: str) -> Column:
-        def listed(rules: Feed) -> str:
-            return f"array({', '.join(map(repr, getattr(rules, name)))})"
-
-        cases = " ".join(f"when '{key}' then {listed(rules)}" for key, rules in feeds.items())
-        return F.expr(f"cast(case feed {cases} else {listed(Feed())} end as array<string>)")
-
-    encodings = [encoding for encoding in (UTF8, CP949) if any(encoding in rules.encodings for rules in feeds.values())]
-    texts = [try_decode(F.expr(f"if(array_contains(encodings, '{name}'), file_bytes, null)"), name) for name in encodings]
-    files = files.withColumns({name: rule(name) for name in ("encodings", "required", "positions")})
-    decoded = evaluate_once(files, texts=F.map_from_arrays(F.lit(encodings), F.array(*texts))).withColumn(
-        "encoding", F.expr("get(filter(encodings, name -> texts[name] is not null), 0)")
-    )
-    text = F.regexp_replace(F.expr("texts[encoding]"), rf"\A{BYTE_ORDER_MARK}", "")
-    lines = evaluate_once(decoded, lines=F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""))
-    names = F.transform(_fields(F.expr("coalesce(get(lines, 0), '')")), lambda name: trim_white_space(name))
+    rules = {name: _feed_rule(feeds, name) for name in ("encodings", "required", "positions")}
+    decoded = _decode(files.withColumns(rules), sorted({name for one in feeds.values() for name in one.encodings}))
+    lines = evaluate_once(decoded, lines=F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD)), ""))
+    names = F.transform(_fields(F.expr("coalesce(get(lines, 0), '')")), trim_white_space)
     header = F.when(F.size("positions") > 0, F.col("positions")).otherwise(names)
     return evaluate_once(lines, header=F.when(F.isnotnull("encoding"), header)).selectExpr(
-        "file_id",
-        "feed",
-        "folder",
-        "file_name",
-        "file_year",
+        *other_columns(files, ["file_bytes"]),
         "encoding",
         "header",
         "array_except(required, header) as missing",
-        "case when encoding is null then 'undecodable' when size(missing) > 0 then 'missing_columns' else 'ok' end status",
+        "if(encoding is null, 'undecodable', if(size(missing) > 0, 'missing_columns', 'ok')) as status",
         "if(size(positions) > 0, lines, slice(lines, 2, size(lines))) as records",
     )
 
@@ -115,6 +100,27 @@ def field(name: str) -> Column:
     return empty_to_null(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
 
 
+def _feed_rule(feeds: Mapping[str, Feed], name: str) -> Column:
+    """The list ``name`` of the row's feed; a feed that is not known gets the default."""
+
+    def listed(feed: Feed) -> str:
+        return f"array({', '.join(map(repr, getattr(feed, name)))})"
+
+    cases = " ".join(f"when '{key}' then {listed(feed)}" for key, feed in feeds.items())
+    return F.expr(f"cast(case feed {cases} else {listed(Feed())} end as array<string>)")
+
+
+def _decode(files: DataFrame, encodings: list[str]) -> DataFrame:
+    """Add ``encoding``, the first of the row's ``encodings`` that fits all bytes, and the ``text`` it gives."""
+    candidates = [F.when(F.array_contains("encodings", name), F.col("file_bytes")) for name in encodings]
+    texts = F.map_from_arrays(F.lit(encodings), F.array(*map(try_decode, candidates, encodings)))
+    return (
+        evaluate_once(files, texts=texts)
+        .withColumn("encoding", F.expr("get(filter(encodings, name -> texts[name] is not null), 0)"))
+        .withColumn("text", F.regexp_replace(F.expr("texts[encoding]"), rf"\A{BYTE_ORDER_MARK}", ""))
+    )
+
+
 def _fields(record: Column) -> Column:
     def unquoted(text: Column) -> Column:
         inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))

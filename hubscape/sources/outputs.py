@@ -78,6 +78,12 @@ class Output:
             rows.write.json(path, ignoreNullFields=False)
         return path
 
+    def write_lines(self, lines: DataFrame) -> str:
+        """Replace the result by text files with a line for each value of the only column."""
+        with self._new_version() as path:
+            lines.write.text(path)
+        return path
+
     def write_csv(self, rows: DataFrame, encoding: str) -> str:
         """Replace the result by CSV files that spreadsheets open correctly."""
         with self._new_version() as path:

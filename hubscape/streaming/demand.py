@@ -87,7 +87,10 @@ def track_mart(orders: DataFrame, readings: DataFrame, output: Output, interval:
             arrived.unionByName(stored.selectExpr("*", "demand as old_demand", "reading.obs_id as old_id"), True)
             .repartition(*PROVINCE_HOUR)
             .groupBy(*AREA_HOUR)
-            .agg(F.sum("demand").alias("demand"), *(F.max(name).alias(name) for name in ("reading", "old_demand", "old_id")))
+            .agg(
+                F.sum("demand").alias("demand"),
+                *(F.max(name).alias(name) for name in ("reading", "old_demand", "old_id")),
+            )
             .withColumn("reading", F.max("reading").over(Window.partitionBy(*PROVINCE_HOUR)))
             .where("demand is distinct from old_demand or reading.obs_id is distinct from old_id")
         )

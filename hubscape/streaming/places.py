@@ -24,7 +24,9 @@ def addresses_table(output: Output) -> UpsertTable:
     return UpsertTable(output["live_addresses"], schema, ["query_text"])
 
 
-def track_store_list(listings: DataFrame, categories: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:
+def track_store_list(
+    listings: DataFrame, categories: DataFrame, output: Output, interval: str | None = None
+) -> StreamingQuery:
     """Keep :func:`store_list_table` current from a stream of crawled cards.
 
     The stored list is the only state: a batch meets the listings kept under its names, and the earliest
@@ -35,10 +37,13 @@ def track_store_list(listings: DataFrame, categories: DataFrame, output: Output,
     def merge(arrived: DataFrame, label: str) -> None:
         stored = table.read(matching=arrived.select(*STORE_NAME))
         rivals = arrived.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
-        judged = lookup_join(rivals, first_ranks(rivals), STORE_NAME).withColumn(REMOVED, F.expr("crawl_rank > first_rank"))
+        ranked = lookup_join(rivals, first_ranks(rivals), STORE_NAME)
+        judged = ranked.withColumn(REMOVED, F.expr("crawl_rank > first_rank"))
+        # The changes are the stored listings that lose and the new ones that do not.
         table.merge(judged.where(f"{REMOVED} = is_stored").select(*arrived.columns, REMOVED), label)
 
-    return start_merging(qualified(inspect_listings(listings, categories)), merge, output["live_stores_progress"], interval)
+    cards = qualified(inspect_listings(listings, categories))
+    return start_merging(cards, merge, output["live_stores_progress"], interval)
 
 
 def track_addresses(replies: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:

@@ -28,7 +28,8 @@ _STATE_SETTINGS = {
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive in ``folder``, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(folder)
 
 
 def replay_table(data_dir: str, table: str, output: Output, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -14,7 +14,11 @@ def reply(lat, lon) -> str:
 
 
 def demand_tables() -> dict:
-    hours = [(date(2021, 2, 8) + timedelta(days), hour) for days in (*range(7), 52, 53) for hour in (0, 3, 4, 11, 13, 17, 20, 21)]
+    hours = [
+        (date(2021, 2, 8) + timedelta(days), hour)
+        for days in (*range(7), 52, 53)
+        for hour in (0, 3, 4, 11, 13, 17, 20, 21)
+    ]
     orders, weather, visibility = [], [], []
     for number, (day, hour) in enumerate(hours):
         received = datetime(day.year, day.month, day.day, hour) + timedelta(hours=(1, 24, 25, 700)[number % 4])
@@ -33,7 +37,10 @@ def demand_tables() -> dict:
         ("2021-02-09", 1, "죽", "나도", DISTRICT, None, now),
         ("2021-02-09", 0, "죽", "나도", "", 0, now),
         ("2021-02-09", 1, "죽", "관측없는도", "외딴구", 3, now),
-        *((text, 3, "죽", "가도", DISTRICT, 1, now) for text in (None, "", "2021-02-30", "2021-2-9", "2021-02-09\n", "2021-02-9 ")),
+        *(
+            (text, 3, "죽", "가도", DISTRICT, 1, now)
+            for text in (None, "", "2021-02-30", "2021-2-9", "2021-02-09\n", "2021-02-9 ")
+        ),
         *(("2021-02-09", hour, "죽", "가도", DISTRICT, 1, now) for hour in (None, -1, 24, 2**31 - 1)),
         ("2021-02-09", 3, "죽", None, DISTRICT, 1, now),
         ("2021-02-09", 3, "죽", "가도", None, -1, now),
@@ -45,14 +52,20 @@ def demand_tables() -> dict:
         (501, "나도", "2021-02-09 01:00", 1.0),
         (502, "나도", "2021-02-09 00:59", 1.0),
         (503, None, "2021-02-09 03:00", 1.0),
-        *((600 + key, "가도", text, 50.0) for key, text in enumerate((None, "점검중", "2021-02-08 24:00", "2021-02-09 11:60"))),
+        *(
+            (600 + key, "가도", text, 50.0)
+            for key, text in enumerate((None, "점검중", "2021-02-08 24:00", "2021-02-09 11:60"))
+        ),
     ]
     return {"delivery_orders": orders, "weather_obs": weather, "visibility_obs": visibility}
 
 
 def footfall_tables() -> dict:
     archive = [
-        *((year, year * 10000 + 301, f" {DISTRICT}\u3000", 3, 10.5 * (year - 2020), NAN, None, 4.0) for year in (2022, 2023, 2024)),
+        *(
+            (year, year * 10000 + 301, f" {DISTRICT}\u3000", 3, 10.5 * (year - 2020), NAN, None, 4.0)
+            for year in (2022, 2023, 2024)
+        ),
         (2024, None, DISTRICT, None, 7.0),
         (2019, 20190301, "옛날구", 3, 5.0),
         (2022, 20220301, "줄어든구", 0, 900.0),
@@ -71,8 +84,9 @@ def footfall_tables() -> dict:
 
 
 def place_tables() -> dict:
+    two_streets = [(30 + step % 4 * 0.00031 + step // 8 * 0.012, 160 + step * 0.00023) for step in range(16)]
     dongs = {
-        "큰동": [(30 + step % 4 * 0.00031 + step // 8 * 0.012, 160 + step * 0.00023) for step in range(16)] + [(30.09, 160.09)],
+        "큰동": [*two_streets, (30.09, 160.09)],
         "줄동": [(30.03, 160.02 + step * step / 4096) for step in range(5)],
         "점동": [(30.04, 160.001)] * 4,
         "셋동": [(30.05, 160.0), (30.0502, 160.0), (30.08, 160.03)],
@@ -98,9 +112,9 @@ def place_tables() -> dict:
         *(("실패 만 한 주소", OCTOBER, body) for body in (None, reply(30, 160)[:-1], reply(160, 30), '{"error":{}}')),
     ]
     names = ["가게", 'a,"b"\\', "🍜", None, " 똠방\r\n각하 "]
-    households = {"점동": lambda key: 0.0, "큰동": lambda key: (12.9, 700.0, 701.0, 1500.0, 1501.0, 3.0, NAN, None, 40.0)[key % 9]}
+    sizes = [12.9, 700.0, 701.0, 1500.0, 1501.0, 3.0, NAN, None, 40.0] * 2 + [20.0] * len(addresses)
     complexes = [
-        (500 - key, text, names[key % 5], key or None, next((f(key) for dong, f in households.items() if dong in (text or "")), 20.0))
+        (500 - key, text, names[key % 5], key or None, 0.0 if "점동" in (text or "") else sizes[key])
         for key, text in enumerate(addresses)
     ]
     cards = [(DISTRICT, ("죽", "국수")[key % 2], key + 1, f"가게{key // 3}", text) for key, text in enumerate(addresses)]

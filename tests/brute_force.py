@@ -9,7 +9,8 @@ import numpy as np
 
 def km(a, b) -> float:
     north, east = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])
-    share = math.sin(north / 2) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(east / 2) ** 2
+    narrowing = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
+    share = math.sin(north / 2) ** 2 + narrowing * math.sin(east / 2) ** 2
     return 2 * 6371.0088 * math.asin(math.sqrt(min(share, 1)))
 
 
@@ -42,7 +43,9 @@ def hubs(points: dict, limit_km: float) -> dict:
 
 
 def cophenetic_correlation(points: dict) -> float | None:
-    pairs = [(km(points[a], points[b]), height) for _, _, height, low, high in merges(points) for a in low for b in high]
+    pairs = [
+        (km(points[a], points[b]), height) for _, _, height, low, high in merges(points) for a in low for b in high
+    ]
     if len(points) < 3 or any(len(set(side)) == 1 for side in zip(*pairs)):
         return None
     return float(np.corrcoef(np.array(pairs).T)[0, 1])

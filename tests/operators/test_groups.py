@@ -80,7 +80,9 @@ def test_quantiles_are_exact(spark, capacity):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None]]
     quantiles = {"least": 0.0, "q1": 0.25, "p90": 0.9, "most": 1.0}
-    found = exact_quantiles(checkpoint(spark.createDataFrame(rows, "g string, v double")), ["g"], "v", quantiles, capacity)
+    found = exact_quantiles(
+        checkpoint(spark.createDataFrame(rows, "g string, v double")), ["g"], "v", quantiles, capacity
+    )
     expected = [
         {"g": name, "n": len(values), **{key: float(np.quantile(values, share)) for key, share in quantiles.items()}}
         for name, values in groups.items()
@@ -98,7 +100,23 @@ def test_offsets_run_on_across_ranges(spark):
 
 def test_phrases_are_found_anywhere_as_literal_text(spark):
     texts = ["솔구 솔구 동", "a.c\nabc", "", None, "x" * 5000 + "끝 동네", "😀😀구", "ABC", "ab"]
-    phrases = ["솔구", "솔구", "구", "a.c", "c\na", "abc", "abcd", "ab", "끝 동네", "😀구", " ", "", None, "x" * 300, "x" * 40 + "y"]
+    phrases = [
+        "솔구",
+        "솔구",
+        "구",
+        "a.c",
+        "c\na",
+        "abc",
+        "abcd",
+        "ab",
+        "끝 동네",
+        "😀구",
+        " ",
+        "",
+        None,
+        "x" * 300,
+        "x" * 40 + "y",
+    ]
     found = join_contained(
         spark.createDataFrame(list(enumerate(texts)), "id int, text string"),
         "id",

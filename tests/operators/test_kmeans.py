@@ -36,7 +36,9 @@ def test_clusterings_converge_to_a_low_cost(points, capacity):
     assert len(fits) == 2 * 7 + 2
     for fit in fits:
         members = groups[(fit["place"],)]
-        least = brute_force.kmeans_cost([(row["lat"], row["lon"]) for row in members], [row["weight"] for row in members], fit["k"])
+        least = brute_force.kmeans_cost(
+            [(row["lat"], row["lon"]) for row in members], [row["weight"] for row in members], fit["k"]
+        )
         assert assert_converged_and_scored(fit, members) <= 1.05 * least + 1e-20
 
 
@@ -70,7 +72,9 @@ def test_silhouettes_equal_those_from_all_pairs(points, capacity):
 
 def test_condensed_clusters_keep_the_score_despite_strays(spark):
     clusters = [[*brute_force.town(4000, seed, lon=160 + seed / 50), (30.0 + seed, 150.0)] for seed in range(3)]
-    rows = [("city", label, label * 10**6 + key, *point) for label in range(3) for key, point in enumerate(clusters[label])]
+    rows = [
+        ("city", label, label * 10**6 + key, *point) for label in range(3) for key, point in enumerate(clusters[label])
+    ]
     points = weighted(spark.createDataFrame(rows, "place string, label int, id bigint, lat double, lon double"))
     sites = checkpoint(weighted_sites(points, ["place", "label"], "id"))
     condensed = checkpoint(condense(sites, ["place"], "label"))

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hubscape.operators.components import connected_components
 from hubscape.operators.hulls import group_outlines
@@ -60,15 +61,18 @@ def test_diameters_hold_on_the_whole_globe(points, places, capacity):
 @capacities
 def test_outlines_list_corners_or_else_every_member(points, places, capacity):
     expected = [
-        {"place": name, "hull": brute_force.outline([group[key] for key in sorted(group)])} for name, group in places.items()
+        {"place": name, "n": len(group), "hull": brute_force.outline([group[key] for key in sorted(group)])}
+        for name, group in places.items()
     ]
-    assert_same_rows(records(group_outlines(points, ["place"], "id", capacity)), expected, 0)
+    assert_same_rows(records(group_outlines(points, ["place"], "id", [F.count("*").alias("n")], capacity)), expected, 0)
 
 
 def test_outline_of_a_ring_keeps_more_corners_than_a_part_holds(spark):
     ring = [(math.cos(step * math.tau / 60), math.sin(step * math.tau / 60)) for step in range(60)]
-    rows = spark.createDataFrame([(0, key, *point) for key, point in enumerate(ring)], "g int, id int, lat double, lon double")
-    assert records(group_outlines(rows, ["g"], "id", capacity=20))[0]["hull"] == brute_force.outline(ring)
+    rows = spark.createDataFrame(
+        [(0, key, *point) for key, point in enumerate(ring)], "g int, id int, lat double, lon double"
+    )
+    assert records(group_outlines(rows, ["g"], "id", [F.count("*")], 20))[0]["hull"] == brute_force.outline(ring)
 
 
 @pytest.mark.parametrize(("limit_km", "block_rows"), [(0.834, 2048), (0.834, 8), (3000.0, 2048)])

@@ -80,7 +80,9 @@ def test_a_forest_beats_a_deep_tree_on_new_rows():
     assert np.square(forest.predict(new_x) - new_y).mean() < 0.8 * np.square(tree.predict(new_x) - new_y).mean()
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(5, 12, bootstrap=True), replace(BOOSTED, patience=3)])
+@pytest.mark.parametrize(
+    "settings", [TreeSettings(), TreeSettings(5, 12, bootstrap=True), replace(BOOSTED, patience=3)]
+)
 def test_a_single_row_is_predicted_everywhere(settings):
     ensemble = trees.fit(np.ones((1, 3)), np.array([7.0]), settings, np.array([True]))
     assert ensemble.predict(sample(4)[0]) == pytest.approx(7)
@@ -90,7 +92,9 @@ def test_a_single_row_is_predicted_everywhere(settings):
 def groups(spark):
     samples = {"a": sample(240, 1), "b": sample(90, 2), "lone": sample(1, 3)}
     rows = [
-        (name, key, *x[key].tolist(), float(y[key]), key % 3) for name, (x, y) in samples.items() for key in range(len(y))
+        (name, key, *x[key].tolist(), float(y[key]), key % 3)
+        for name, (x, y) in samples.items()
+        for key in range(len(y))
     ]
     return spark.createDataFrame(rows, "g string, id int, u double, v double, w double, y double, fold int")
 
@@ -98,7 +102,9 @@ def groups(spark):
 def test_stored_models_predict_like_fresh_ones_whatever_the_row_order(spark, groups, tmp_path):
     model = Model(BOOSTED, ["u", "v", "w"], "y")
     fit_models(groups.repartition(5), ["g"], model).write.parquet(str(tmp_path / "models"))
-    loaded = predict(spark.read.parquet(str(tmp_path / "models")), groups.select(*reversed(groups.columns)), ["g"], ["id"])
+    loaded = predict(
+        spark.read.parquet(str(tmp_path / "models")), groups.select(*reversed(groups.columns)), ["g"], ["id"]
+    )
     fresh = fit_predict(groups, groups, ["g"], {"only": model}, ["id"])
     assert_same_rows(records(loaded), records(fresh.select(*loaded.columns)), 0)
 
@@ -108,7 +114,9 @@ def test_cross_validation_equals_fitting_every_setting_and_fold(groups):
     models = {str(place): Model(settings, ["u", "v", "w"], "y") for place, settings in enumerate(grid)}
     scores = np.zeros(len(grid))
     for fold in range(3):
-        found = fit_predict(groups.where(f"fold != {fold}"), groups.where(f"fold = {fold}"), ["g"], models, ["y"]).toPandas()
+        found = fit_predict(
+            groups.where(f"fold != {fold}"), groups.where(f"fold = {fold}"), ["g"], models, ["y"]
+        ).toPandas()
         for name, part in found.groupby("model"):
             scores[int(name)] += (1 - np.square(part.y - part.prediction).mean() / part.y.var(ddof=0)) / 3
     expected = [{"setting": place, "cv_r2": float(score)} for place, score in enumerate(scores)]

@@ -22,15 +22,26 @@ BODIES = [
     *((GOOD[:end], "unreadable", None) for end in range(1, len(GOOD))),
     *((f'{{"addresses":{value}}}', "no_match", 0) for value in ("[]", "null", '"[1]"', '{"x":1,"y":2}', "3")),
     ('{"Addresses":[{"x":1,"y":2}]}', "no_match", 0),
-    *((f'{{"addresses":[{first},{{"x":1,"y":2}}]}}', "bad_point", 2) for first in ("null", "5", '[{"x":1,"y":2}]', '{"x":1}')),
-    *((GOOD.replace('"160.5"', x), "bad_point", 1) for x in ('""', '"NaN"', '"1d"', '" 1"', '"180.01"', "true", "1e999", "[1]")),
+    *(
+        (f'{{"addresses":[{first},{{"x":1,"y":2}}]}}', "bad_point", 2)
+        for first in ("null", "5", '[{"x":1,"y":2}]', '{"x":1}')
+    ),
+    *(
+        (GOOD.replace('"160.5"', x), "bad_point", 1)
+        for x in ('""', '"NaN"', '"1d"', '" 1"', '"180.01"', "true", "1e999", "[1]")
+    ),
 ]
 
 
 def test_replies_are_judged_strictly(spark):
     replies = spark.createDataFrame(list(enumerate(body for body, _, _ in BODIES)), "id int, reply_body string")
     expected = [
-        {"id": key, "status": status, "candidates": count, **dict(zip(("lat", "lon"), (-30.25, 160.5) if status == "ok" else (None, None)))}
+        {
+            "id": key,
+            "status": status,
+            "candidates": count,
+            **dict(zip(("lat", "lon"), (-30.25, 160.5) if status == "ok" else (None, None))),
+        }
         for key, (_, status, count) in enumerate(BODIES)
     ]
     assert_same_rows(records(geocoding.parse_replies(replies)), expected)
@@ -50,7 +61,10 @@ def test_every_cleaned_address_is_asked_and_failures_give_no_point(spark, awkwar
             raise TimeoutError
         return f'{{"addresses":[{{"x":{len(address)},"y":{timeout}}}]}}'
 
-    asked = {row["by_space" if row["source"] == "store" else "by_word"] for row in sql_records(awkward_dir, "address_cleaning")}
+    asked = {
+        row["by_space" if row["source"] == "store" else "by_word"]
+        for row in sql_records(awkward_dir, "address_cleaning")
+    }
     found = records(geocode_calls.geocode_service_calls(spark, awkward_dir, geocoder=service))
     assert sorted(row["query_text"] for row in found) == sorted(asked - {None})
     for row in found:

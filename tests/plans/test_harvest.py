@@ -22,12 +22,17 @@ def test_saved_categories_survive_a_stop_and_a_new_run_replaces_them(spark, awkw
     assert Output(spark, folder)["harvest"].latest_run()["without_id"].read_table().count() == 2
 
     harvest.store_harvest(spark, awkward_dir, folder, search_area="옆구")
-    assert_same_rows(records(harvest.read_harvest(spark, folder)), [row for row in expected if row["search_area"] == "옆구"])
+    assert_same_rows(
+        records(harvest.read_harvest(spark, folder)), [row for row in expected if row["search_area"] == "옆구"]
+    )
 
 
 def test_hubs_per_search_area_resume_from_the_stored_stages(spark, data_dir, tmp_path, monkeypatch):
     points = {row["query_text"]: (row["lat"], row["lon"]) for row in sql_records(data_dir, "address_points")}
-    listings = [{**row, "point": points.get(" ".join(row["address"].split(" ")[:5]))} for row in sql_records(data_dir, "store_harvest")]
+    listings = [
+        {**row, "point": points.get(" ".join(row["address"].split(" ")[:5]))}
+        for row in sql_records(data_dir, "store_harvest")
+    ]
     expected = []
     for (area,), rows in grouped([row for row in listings if row["point"]], "search_area").items():
         hub = brute_force.hubs({row["listing_id"]: row["point"] for row in rows}, TravelModel().limit_km)

@@ -16,20 +16,45 @@ from tests.support import assert_same_rows, records, write_tables
 
 # Made up for the test: deliveries that are corrupted on purpose, as (feed, folder, name, bytes).
 FILES = [
-    ("orders", "primary", "a", "\ufeff2021-03-02,007,,가도, 구 ,\r\n\n2021-03-02,1,죽,가도,구,9\n2021-03-02,1,죽,가도,구,9".encode()),
-    ("orders", "other", "b", b"2021-02-30,1,a,b,c,1\n2021-03-02,24,a,b,c,1\n2021-03-02,1,a,,c,1\n2021-03-02,1,a,b,c,-1\nx\n"),
+    (
+        "orders",
+        "primary",
+        "a",
+        "\ufeff2021-03-02,007,,가도, 구 ,\r\n\n2021-03-02,1,죽,가도,구,9\n2021-03-02,1,죽,가도,구,9".encode(),
+    ),
+    (
+        "orders",
+        "other",
+        "b",
+        b"2021-02-30,1,a,b,c,1\n2021-03-02,24,a,b,c,1\n2021-03-02,1,a,,c,1\n2021-03-02,1,a,b,c,-1\nx\n",
+    ),
     ("orders", "primary", "c", b""),
     ("orders", "primary", "d", "가".encode("cp949")),
-    ("weather", "primary", "e", "적설(cm),일시 ,강수량(mm),기온(°C)\n,2021-01-01 23:30,1e3,-0.5\n1,2021-01-01 24:00,,\n".encode("cp949")),
+    (
+        "weather",
+        "primary",
+        "e",
+        "적설(cm),일시 ,강수량(mm),기온(°C)\n,2021-01-01 23:30,1e3,-0.5\n1,2021-01-01 24:00,,\n".encode("cp949"),
+    ),
     ("weather", "primary", "f", "일시,적설(cm)\n".encode("cp949")),
     ("visibility", "primary", "hidden", b""),
     ("visibility", "fallback", "hidden", "일시,시정(10m)\n2021-01-01 01:00,5\n".encode()),
     ("visibility", "fallback", "only", "지점명,일시,시정(10m)\n가도,2021-01-01 02:00,.5\n".encode("cp949")),
     ("visibility", "other", "ignored", "일시,시정(10m)\n2021-01-01 03:00,5\n".encode()),
-    ("stores", "primary", "g", '"주소",가게명\r\n"한 줄\r\n\r\n두, 줄","똠 ""방"" \\"\r\n"",5" 피자\r\n""\r\n \r\na,b,c\r\n'.encode("cp949")),
+    (
+        "stores",
+        "primary",
+        "g",
+        '"주소",가게명\r\n"한 줄\r\n\r\n두, 줄","똠 ""방"" \\"\r\n"",5" 피자\r\n""\r\n \r\na,b,c\r\n'.encode("cp949"),
+    ),
     ("stores", "primary", "h", ('가게명,주소\n🍜,"' + '긴 ""주소"", ' * 9000 + '"').encode()),
     ("apartments", "primary", "i", "\ufeff주소,세대수,동수\n집,미상,1234567890\n,12.5,3\n".encode()),
-    ("footfall", "primary", "j", " CTY_NM,ETL_YMD,rev_cnt,A_CNT ,CNT_B\n\u3000구 ,,1,2.5,없음\n ,20250301,1,2,3\n".encode()),
+    (
+        "footfall",
+        "primary",
+        "j",
+        " CTY_NM,ETL_YMD,rev_cnt,A_CNT ,CNT_B\n\u3000구 ,,1,2.5,없음\n ,20250301,1,2,3\n".encode(),
+    ),
     ("unheard-of", "primary", "k", b"a,b\n1,2\n3\n"),
 ]
 
@@ -57,7 +82,12 @@ def opened(file: dict) -> dict:
         missing = [name for name in feed.required if name not in header]
         good = [dict(zip(header, line)) for line in lines if len(line) == len(header)]
         counts = {"good": good, "good_records": len(good), "bad_records": len(lines) - len(good), "status": "ok"}
-        return {**file, "encoding": encoding, "missing": missing, **({"status": "missing_columns"} if missing else counts)}
+        return {
+            **file,
+            "encoding": encoding,
+            "missing": missing,
+            **({"status": "missing_columns"} if missing else counts),
+        }
     return {**file, "status": "undecodable"}
 
 
@@ -101,8 +131,11 @@ def test_orders(spark, folder, files):
     for file, record in good_records(files, "orders"):
         day, hour, category, province, district, count = record.values()
         day = moment(day, "%Y-%m-%d")
-        if day and digits(hour, 99) in range(24) and province and district and (not count or digits(count, 18) is not None):
-            expected.append((file["file_id"], day.date(), int(hour), category or None, province, district, digits(count, 18)))
+        counted = not count or digits(count, 18) is not None
+        if day and digits(hour, 99) in range(24) and province and district and counted:
+            expected.append(
+                (file["file_id"], day.date(), int(hour), category or None, province, district, digits(count, 18))
+            )
     assert_loaded(ingest.order_csv_ingest(spark, folder), expected)
 
 
@@ -145,7 +178,15 @@ def test_apartments(spark, folder, files):
 
 def test_footfall(spark, folder, files):
     expected = [
-        (file["file_id"], file["file_year"], district, row["ETL_YMD"] or None, digits(row.get("TIME_CD")), name, number(value))
+        (
+            file["file_id"],
+            file["file_year"],
+            district,
+            row["ETL_YMD"] or None,
+            digits(row.get("TIME_CD")),
+            name,
+            number(value),
+        )
         for file, row in good_records(files, "footfall")
         for name, value in row.items()
         if "CNT" in name and (district := row["CTY_NM"].strip())

@@ -3,8 +3,6 @@ import math
 from collections import Counter
 from pathlib import Path
 
-import pytest
-
 from hubscape.plans import features, mart, orders
 from hubscape.sources.outputs import Output
 from hubscape.sources.upserts import UpsertTable
@@ -68,7 +66,8 @@ def test_holdout_is_a_fifth_of_each_area_and_evenly_drawn(spark, tiny_dir):
     for hour in grouped(rows, "order_hour").values():
         assert abs(tested(hour) / len(hour) - tested(rows) / len(rows)) <= 2 / math.sqrt(len(hour))
     assert_same_rows(records(features.holdout_split(spark, tiny_dir)), rows)
-    assert not features.holdout_split(spark, tiny_dir, seed=1).exceptAll(features.holdout_split(spark, tiny_dir)).isEmpty()
+    reseeded = features.holdout_split(spark, tiny_dir, seed=1)
+    assert not reseeded.exceptAll(features.holdout_split(spark, tiny_dir)).isEmpty()
 
 
 def test_estimated_quantiles_keep_their_rank_error(spark, small_dir):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hubscape.plans import baselines, forecasts, tuning
 from hubscape.plans.features import SIMPLE_FEATURES, base_features, with_calendar_split
 from hubscape.plans.mart import demand_mart
+from hubscape.plans.pooled_model import pooled_demand_forecast
 from hubscape.session import checkpoint
 from hubscape.sources.outputs import Output
 from tests.support import assert_same_rows, records, sql_table
@@ -62,9 +63,13 @@ def test_coefficients_reproduce_the_fit_with_least_norm(spark, data_dir):
 def test_baselines_are_scored_and_ranked_per_area(spark, data_dir):
     expected = []
     for key, area in fitted_hours(data_dir).query("split == 'test'").groupby(AREA):
-        rows = [{"model": name, "r2": r2(area.demand, area[name]), "rmsle": rmsle(area.demand, area[name])} for name in MODELS]
+        rows = [
+            {"model": name, "r2": r2(area.demand, area[name]), "rmsle": rmsle(area.demand, area[name])}
+            for name in MODELS
+        ]
         for score, sign in (("r2", -1), ("rmsle", 1)):
-            for rank, row in enumerate(sorted(rows, key=lambda row: (sign * round(row[score] or 0, 6), row["model"])), 1):
+            best_first = sorted(rows, key=lambda row: (sign * round(row[score] or 0, 6), row["model"]))
+            for rank, row in enumerate(best_first, 1):
                 row[f"{score}_rank"] = rank
         expected += [{**dict(zip(AREA, key)), "test_rows": len(area), **row} for row in rows]
     assert_same_rows(records(baselines.baseline_model_comparison(spark, data_dir)), expected)
@@ -82,7 +87,11 @@ def test_overfitting_gap_pools_each_province(spark, data_dir):
     expected = []
     for province, hours in fitted_hours(data_dir).groupby("province"):
         for model in MODELS:
-            row = {f"{split}_{f.__name__}": shortened(f, hours, model, split) for split in ("train", "test") for f in (r2, rmsle)}
+            row = {
+                f"{split}_{f.__name__}": shortened(f, hours, model, split)
+                for split in ("train", "test")
+                for f in (r2, rmsle)
+            }
             row["r2_gap"] = difference(row["train_r2"], row["test_r2"])
             row["r2_gain"] = difference(row["test_r2"], shortened(r2, hours, "mean", "test"))
             expected.append({"province": province, "model": model, **row})
@@ -95,6 +104,7 @@ def test_overfitting_gap_pools_each_province(spark, data_dir):
         (forecasts.decision_tree_forecast, "demand_mart", 0.75),
         (forecasts.random_forest_forecast, "demand_mart", 0.75),
         (forecasts.boosted_trees_forecast, "demand_mart", 0.75),
+        (pooled_demand_forecast, "demand_mart", 0.7),
         (tuning.log_boosting_forecast, "demand_mart_visibility", 0.7),
     ],
 )
@@ -110,10 +120,12 @@ def test_held_out_demand_never_influences_a_model(spark, awkward_dir):
     mart = checkpoint(with_calendar_split(demand_mart(spark, awkward_dir).dropna()))
     results = []
     for demand in ("demand", "if(split = 'test', 9999, demand)"):
-        altered = mart.withColumn("demand", F.expr(demand)).drop("split")
+        altered = mart.withColumn("demand", F.expr(demand))
         hours = with_calendar_split(base_features(altered))
         log_model = tuning.predict_log_demand(hours, hours.where("split = 'test'")).select(*KEY, "model", "prediction")
-        results.append(records(forecasts.predict_test_hours(altered, *forecasts.TREE_MODELS).drop("demand")) + records(log_model))
+        results.append(
+            records(forecasts.predict_test_hours(altered, *forecasts.TREE_MODELS).drop("demand")) + records(log_model)
+        )
     assert_same_rows(*results, tolerance=0)
 
 
@@ -130,6 +142,19 @@ def test_tree_comparison_ranks_the_stored_predictions(spark, tiny_dir, tmp_path)
     assert predictions.query("model in ('decision_tree', 'random_forest')").prediction.min() >= 0
 
 
+def test_tree_trace_lists_the_same_hours_as_the_baseline_trace(spark, tiny_dir):
+    trace = checkpoint(forecasts.tree_forecast_trace(spark, tiny_dir))
+    tree = forecasts.decision_tree_forecast(spark, tiny_dir).withColumnRenamed("prediction", "decision_tree")
+    expected = baselines.forecast_trace_first60(spark, tiny_dir).select(*KEY, "sample_index").join(tree, KEY)
+    assert_same_rows(records(trace.dropna().select(*expected.columns)), records(expected))
+
+
+def test_trees_also_beat_the_baselines_on_a_random_split(spark, tiny_dir):
+    table = forecasts.random_split_comparison(spark, tiny_dir).toPandas().sort_values("rmsle_rank")
+    assert set(table.model[:4]) == set(forecasts.TREE_MODELS) and set(table.model[4:]) == set(MODELS)
+    assert table.test_rows.nunique() == 1
+
+
 def test_coming_hours_are_scored_for_every_trained_area(spark, tiny_dir, tmp_path):
     forecast = forecasts.future_demand_scoring(spark, tiny_dir, str(tmp_path)).toPandas()
     mart, weather = (sql_table(tiny_dir, name).to_pandas() for name in ("demand_mart", "weather_clean"))
@@ -153,7 +178,8 @@ def test_grid_search_scores_all_settings_and_refits_the_winner(spark, awkward_di
 def test_tuning_study_improves_on_the_untuned_stage(spark, tiny_dir, tmp_path):
     table = tuning.tuned_model_stages(spark, tiny_dir, str(tmp_path)).toPandas().set_index(["split", "stage"])
     hours = fitted_hours(tiny_dir, "demand_mart_visibility")
-    held_out, train, test = hours.query("split == 'test'"), table.loc["train"].sort_index(), table.loc["test"].sort_index()
+    held_out = hours.query("split == 'test'")
+    train, test = table.loc["train"].sort_index(), table.loc["test"].sort_index()
     assert set(test.row_count) == {len(held_out)} and set(train.row_count) == {len(hours) - len(held_out)}
     assert (test.rmsle <= 0.75 * rmsle(held_out.demand, held_out["mean"])).all()
     assert np.allclose(test.r2_gap, train.r2 - test.r2) and np.allclose(train.r2_gain, train.r2 - train.r2["untuned"])

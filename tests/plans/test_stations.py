@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from hubscape.plans import stations
+from hubscape.plans import coverage, stations
 from hubscape.sources.outputs import Output
 from tests import brute_force
 from tests.support import assert_same_rows, grouped, records, sql_records
@@ -68,7 +68,9 @@ def test_each_neighbourhood_owns_an_unbroken_run_of_hub_ids(data_dir, search, as
         count = chosen[0]["k"] if chosen else 1 if len(members) < 3 else len(np.unique(coordinates(kept), axis=0))
         assert set(hubs) == set(range(count))
         for fit in chosen:
-            assert (hubs == brute_force.squared_distances(coordinates(kept), coordinates(fit["centres"])).argmin(axis=1)).all()
+            assert (
+                hubs == brute_force.squared_distances(coordinates(kept), coordinates(fit["centres"])).argmin(axis=1)
+            ).all()
         next_id += count
     for row in located:
         found = assignment[row["complex_id"]]
@@ -81,7 +83,8 @@ def test_stations_sum_up_their_members(spark, data_dir, assignment, tmp_path, ca
     located = sorted(sql_records(data_dir, "apartment_geocode"), key=lambda row: row["complex_id"])
     dong_sizes = {key: len(members) for key, members in grouped(located, *DONG).items()}
     expected = []
-    for (hub_id, *dong), members in grouped([{**row, **assignment[row["complex_id"]]} for row in located], "hub_id", *DONG).items():
+    assigned = [{**row, **assignment[row["complex_id"]]} for row in located]
+    for (hub_id, *dong), members in grouped(assigned, "hub_id", *DONG).items():
         households = [row["households"] for row in members]
         weights = households if dong_sizes[tuple(dong)] >= 3 else [1] * len(members)
         centre = np.average(coordinates(members), axis=0, weights=weights).tolist() if sum(weights) else [None, None]
@@ -105,3 +108,14 @@ def test_estimated_silhouettes_are_close(spark, data_dir):
         members = exact[(row["district"],)]
         assert (row["complexes"], row["dongs"]) == (len(members), len(grouped(members, "dong")))
         assert row["score_estimate"] == pytest.approx(members[0]["district_score"], abs=0.01)
+
+
+def test_stations_are_measured_against_the_promise(spark, data_dir, assignment):
+    members = [{**row, **assignment[row["complex_id"]]} for row in sql_records(data_dir, "household_weight_scaling")]
+    expected = []
+    for key, rows in grouped(members, "hub_id", *DONG).items():
+        km = float(brute_force.km_matrix(coordinates(rows)).max())
+        minutes = 60 * km * 1.35 * 2.22 / 15
+        size = {"complexes": len(rows), "diameter_km": km, "diameter_minutes": minutes, "violates": minutes > 10}
+        expected.append({**dict(zip(("hub_id", *DONG), key)), **size})
+    assert_same_rows(records(coverage.station_reach_check(spark, data_dir)), expected)

@@ -25,7 +25,11 @@ def diameter(rows) -> float:
 
 def outlined(rows) -> dict:
     centre = {axis: fmean(row[axis] for row in rows) for axis in ("lat", "lon")}
-    return {"stores": len(rows), **centre, "hull": brute_force.outline([point for _, point in sorted(by_id(rows).items())])}
+    return {
+        "stores": len(rows),
+        **centre,
+        "hull": brute_force.outline([point for _, point in sorted(by_id(rows).items())]),
+    }
 
 
 def hub_members(rows, limit_km: float = LIMIT_KM) -> dict:
@@ -55,7 +59,11 @@ def test_hubs_are_placed_and_exported(spark, data_dir, located, tmp_path, caplog
     output = Output(spark, str(tmp_path))
     assert_same_rows(list(map(json.loads, json_lines(output["store_hubs"]))), expected)
     assigned = [
-        {**{key: row[key] for key in ("entry_id", "store_name", "lat", "lon")}, "hub_id": name, "hub_stores": len(members)}
+        {
+            **{key: row[key] for key in ("entry_id", "store_name", "lat", "lon")},
+            "hub_id": name,
+            "hub_stores": len(members),
+        }
         for name, members in hubs.items()
         for row in members
     ]
@@ -70,7 +78,9 @@ def test_one_tree_answers_all_time_limits(spark, data_dir, located):
         hubs = hub_members(located, limit_km).values()
         sizes = list(map(len, hubs))
         counts = {"hubs": len(sizes), "single_store_hubs": sizes.count(1), "largest_hub": max(sizes)}
-        expected.append({"minutes": minutes, "limit_km": limit_km, **counts, "max_diameter_km": max(map(diameter, hubs))})
+        expected.append(
+            {"minutes": minutes, "limit_km": limit_km, **counts, "max_diameter_km": max(map(diameter, hubs))}
+        )
     assert_same_rows(records(store_hubs.hub_count_by_time_limit(spark, data_dir)), expected)
 
 
@@ -105,7 +115,10 @@ def test_reach_zones(spark, data_dir, located):
 
 
 def test_neighbourhood_outlines(spark, data_dir, located):
-    expected = [{"district": key[0], "dong": key[1], **outlined(rows)} for key, rows in grouped(located, "district", "dong").items()]
+    expected = [
+        {"district": key[0], "dong": key[1], **outlined(rows)}
+        for key, rows in grouped(located, "district", "dong").items()
+    ]
     for row in expected:
         row["shape"] = {1: "point", 2: "line"}.get(len(row["hull"]), "polygon")
     assert_same_rows(records(stores.dong_store_hulls(spark, data_dir)), expected)
@@ -115,7 +128,9 @@ def test_every_complex_gets_its_nearest_hub(spark, data_dir, located):
     centres = {name: outlined(members) for name, members in hub_members(located).items()}
     expected = []
     for row in sql_records(data_dir, "apartment_geocode"):
-        km, hub = min((brute_force.km((row["lat"], row["lon"]), (at["lat"], at["lon"])), name) for name, at in centres.items())
+        km, hub = min(
+            (brute_force.km((row["lat"], row["lon"]), (at["lat"], at["lon"])), name) for name, at in centres.items()
+        )
         trip = {"hub_id": hub, "distance_km": km, "minutes": 10 * km / LIMIT_KM, "in_reach": km <= LIMIT_KM}
         expected.append({"complex_id": row["complex_id"], "households": row["households"], **trip})
     assert_same_rows(records(coverage.apartment_nearest_hub(spark, data_dir)), expected)
@@ -135,9 +150,12 @@ def test_no_map_is_written_when_nothing_is_located(spark, tmp_path, caplog):
     assert not (tmp_path / "out" / "store_markers").exists() and "nothing could be located" in caplog.text
 
 
-@pytest.mark.parametrize("job", [stores.store_map_export, store_hubs.store_hub_placement, store_hubs.store_hub_evaluation])
+@pytest.mark.parametrize(
+    "job", [stores.store_map_export, store_hubs.store_hub_placement, store_hubs.store_hub_evaluation]
+)
 def test_a_missing_column_stops_the_job_before_any_work(spark, tmp_path, job):
-    spark.range(1).selectExpr("id as entry_id", "'가게' as store_name").write.parquet(str(tmp_path / "store_directory.parquet"))
+    without_address = spark.range(1).selectExpr("id as entry_id", "'가게' as store_name")
+    without_address.write.parquet(str(tmp_path / "store_directory.parquet"))
     with pytest.raises(MissingColumnsError, match=r"\['address'\]; found \['entry_id', 'store_name'\]"):
         job(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
