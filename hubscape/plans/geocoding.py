@@ -7,7 +7,7 @@ from hubscape.functions.parsing import decimal_number
 from hubscape.functions.text import address_by_space, address_by_word, district_of, dong_of
 from hubscape.operators.groups import evaluate_once, lookup_join, top_rows
 from hubscape.sources.outputs import Output
-from hubscape.sources.tables import read_table
+from hubscape.sources.tables import read_for_parsing, read_table
 from hubscape.sources.upserts import UpsertTable
 
 FIRST_CACHE_BEFORE = "2025-11-01 00:00"
@@ -15,12 +15,6 @@ FIRST_CACHE_BEFORE = "2025-11-01 00:00"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """The reply log of a data folder. Parsing is costly, so a log in few files is spread over the cores."""
-    replies, cores = read_table(spark, folder, "geocode_replies"), spark.sparkContext.defaultParallelism
-    return replies.repartition(cores, "request_id") if replies.rdd.getNumPartitions() <= cores else replies
-
-
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Replace ``reply_body`` by its ``status``, number of ``candidates`` and the first one's point.
 
@@ -89,7 +83,7 @@ def with_points(rows: DataFrame, clean_address: Column, points: DataFrame) -> Da
 
 def geocode_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw geocoder replies into coordinates and tell the kinds of failure apart."""
-    return parse_replies(read_replies(spark, data_dir))
+    return parse_replies(read_for_parsing(spark, data_dir, "geocode_replies"))
 
 
 def address_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +153,7 @@ def geocode_cache_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_cache_before: str = FIRST_CACHE_BEFORE
 ) -> DataFrame:
     """Build the address cache from the early replies, then merge the later ones into the stored table."""
-    replies = read_replies(spark, data_dir)
+    replies = read_for_parsing(spark, data_dir, "geocode_replies")
     is_early = F.col("fetched_at") < F.lit(first_cache_before).cast("timestamp_ntz")
     cache = address_cache(Output(spark, output_dir))
     cache.merge(latest_points(parse_replies(replies.where(is_early))).withColumn("action", F.lit("kept")), "first")

@@ -7,7 +7,7 @@ from hubscape.functions.encodings import UTF8
 from hubscape.functions.geo import TravelModel
 from hubscape.functions.text import address_by_space, empty_to_null, trim_white_space
 from hubscape.operators.geometry import POINT
-from hubscape.operators.groups import lookup_join
+from hubscape.operators.groups import evaluate_once, lookup_join
 from hubscape.operators.linkage import complete_linkage
 from hubscape.operators.tiles import distinct_sites
 from hubscape.plans.geocoding import address_points, with_points
@@ -18,7 +18,7 @@ from hubscape.sources.csv_format import read_csv
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_table
 
-STORE_URL = "https://stores.example/mobile/#/%d/"
+STORE_PAGES = "https://stores.example/mobile/#/"
 STORE_NAME = ("search_area", "store_name")
 HARVEST_COLUMNS = ("listing_id", "search_area", "category", "store_name", "address", "url")
 HARVEST_SCHEMA = "listing_id bigint, search_area string, category string, store_name string, address string, url string"
@@ -44,11 +44,9 @@ def inspect_listings(listings: DataFrame, categories: DataFrame) -> DataFrame:
             when not contains(address, search_area) then 'outside_area'
         end
     """
-    return (
-        listings.join(categories, "category", "left")
-        .withColumns({name: empty_to_null(trim_white_space(name)) for name in ("store_name", "address")})
-        .withColumns({"url": F.format_string(STORE_URL, "store_id"), "fault": F.expr(fault)})
-    )
+    trimmed = {name: empty_to_null(trim_white_space(name)) for name in ("store_name", "address")}
+    ranked = evaluate_once(listings, **trimmed).join(categories, "category", "left")
+    return ranked.withColumns({"url": F.concat(F.lit(STORE_PAGES), "store_id", F.lit("/")), "fault": F.expr(fault)})
 
 
 def qualified(inspected: DataFrame) -> DataFrame:
@@ -130,17 +128,17 @@ def distinct_stores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     Theta sketches keep the least hashes, so neither repeated rows nor their order changes an estimate.
     """
 
-    def estimate(values: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.expr(values), _SKETCH_BITS))
+    def estimate(values: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(values, _SKETCH_BITS))
 
     return (
-        _inspected(spark, data_dir)
-        .where("crawl_rank is not null")
+        read_table(spark, data_dir, "crawl_listings")
+        .join(read_table(spark, data_dir, "crawl_categories"), "category", "left_semi")
         .rollup("category")
         .agg(
             F.count("*").alias("listings"),
-            estimate("store_name").alias("names_estimate"),
-            estimate("nullif(store_id, 0)").alias("ids_estimate"),
+            estimate(empty_to_null(trim_white_space("store_name"))).alias("names_estimate"),
+            estimate(F.nullifzero("store_id")).alias("ids_estimate"),
         )
         .fillna({"category": ALL_CATEGORIES})
     )

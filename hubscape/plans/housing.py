@@ -1,7 +1,6 @@
 """The housing register: extracts per study area, household statistics and coordinates."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,7 +162,6 @@ def household_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     districts = (
         households.groupBy("district")
         .agg(
-            F.count("*").alias("n"),
             F.expr("double(min(households)) as lo"),
             F.expr("double(max(households)) as hi"),
             F.expr("stddev_samp(households) * pow(count(*), -0.2) as bandwidth"),
@@ -171,13 +169,16 @@ def household_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("lo < hi")
     )
     tallies = households.groupBy("district", "households").count()
-    kernels = "sum(count * exp(-0.5d * pow((x - households) / bandwidth, 2)))"
     return (
         spread(lookup_join(tallies, districts, ["district"]), ["district", "households"])
         .withColumn("grid_index", F.expr(f"explode(sequence(0, {CURVE_POINTS - 1}))"))
         .withColumn("x", F.expr(f"lo + grid_index * (hi - lo) / {CURVE_POINTS - 1}"))
-        .groupBy(*districts.columns, "grid_index", "x")
-        .agg(F.expr(f"{kernels} / (n * bandwidth * {math.sqrt(math.tau)!r}d) as density"))
-        .withColumn("height", F.expr(f"density * n * (hi - lo) / {HISTOGRAM_BINS}"))
-        .select("district", "grid_index", "x", "bandwidth", "density", "height")
+        .withColumn("kernel", F.expr("exp(-0.5d * pow((x - households) / bandwidth, 2)) / bandwidth / sqrt(2 * pi())"))
+        .groupBy("district", "grid_index")
+        .agg(
+            F.max("x").alias("x"),
+            F.max("bandwidth").alias("bandwidth"),
+            F.expr("sum(count * kernel) / sum(count) as density"),
+            F.expr(f"sum(count * kernel) * max(hi - lo) / {HISTOGRAM_BINS} as height"),
+        )
     )

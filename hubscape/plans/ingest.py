@@ -20,9 +20,9 @@ from hubscape.functions.parsing import (
 from hubscape.functions.text import empty_to_null, trim_white_space
 from hubscape.operators.groups import evaluate_once, top_rows
 from hubscape.session import checkpoint, run_together
-from hubscape.sources.deliveries import field, open_files, split_records
+from hubscape.sources.deliveries import field, is_well_formed, open_files, split_records
 from hubscape.sources.outputs import Output
-from hubscape.sources.tables import read_table
+from hubscape.sources.tables import read_for_parsing
 
 # Where a file is looked for, in order.
 FOLDERS = ("primary", "fallback")
@@ -61,6 +61,7 @@ def load_visibility(files: DataFrame, output: Output, folders: Sequence[str] = F
     """Store the readings of visibility files, taking each file name from the first folder that has it."""
     files = files.where((F.col("feed") == "visibility") & F.col("folder").isin(*folders))
     preference = [F.array_position(F.lit(list(folders)), F.col("folder")), F.desc("file_id")]
+    # Choosing by id keeps the files' bytes out of the sort.
     picked = files.join(top_rows(files, ["file_name"], preference).select("file_id"), "file_id", "left_semi")
 
     def shape(rows: DataFrame) -> DataFrame:
@@ -144,14 +145,9 @@ def _load(
 
 def audit_files(files: DataFrame, output: Output) -> DataFrame:
     """Judge every file and count its good and malformed records; rejected files are quarantined."""
-    audit = checkpoint(
-        split_records(open_files(files))
-        .groupBy("file_id", "feed", "folder", "file_name", "encoding", "status", "missing", "header")
-        .agg(
-            F.expr("if(status = 'ok', count_if(record is not null and fault is null), null) as good_records"),
-            F.expr("if(status = 'ok', count(fault), null) as bad_records"),
-        )
-    )
+    good = F.when(F.expr("status = 'ok'"), F.size(F.filter("records", is_well_formed)))
+    counted = open_files(files).withColumn("good_records", good.cast("bigint"))
+    audit = checkpoint(counted.withColumn("bad_records", F.expr("size(records) - good_records")).drop("records"))
     rejected = audit.where("status != 'ok'").withColumnRenamed("status", "fault")
     output["file_quarantine"].write_table(rejected.selectExpr("feed", *_QUARANTINE))
     return audit.select("file_id", "feed", "encoding", "status", "missing", "good_records", "bad_records")
@@ -159,34 +155,34 @@ def audit_files(files: DataFrame, output: Output) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every delivered CSV file: find its encoding, test its required columns and count bad records."""
-    return audit_files(read_table(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return audit_files(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
 
 
 def order_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load headerless order files by column position into a typed table."""
-    return load_orders(read_table(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return load_orders(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
 
 
 def weather_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CP949 weather files with Korean headers into typed hourly readings."""
-    return load_weather(read_table(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return load_weather(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
 
 
 def visibility_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load visibility files from the preferred folder, falling back to a second folder and a second encoding."""
-    return load_visibility(read_table(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return load_visibility(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
 
 
 def store_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load store lists that arrive in UTF-8 or CP949, refusing files without a name or address column."""
-    return load_stores(read_table(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return load_stores(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
 
 
 def apartment_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load housing register files that arrive in CP949 or UTF-8 into a typed table."""
-    return load_apartments(read_table(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return load_apartments(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
 
 
 def footfall_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load yearly footfall files with padded headers and differing measures into one long table."""
-    return load_footfall(read_table(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return load_footfall(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))

@@ -167,7 +167,8 @@ def merge_load(table: UpsertTable, load: DataFrame, month: str, first_day: date,
 def demand_mart_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge order reports into the stored mart month by month, so that late reports correct written hours.
 
-    The reports are scanned and summed once; each merge then reads only its own month's partition.
+    The reports are scanned and summed once; each merge then reads only its own month's partition. A month is
+    merged once, so a run into an existing mart should see only months that are over.
     """
     output = Output(spark, output_dir)
     month = F.trunc(F.to_date("received_at"), "month")

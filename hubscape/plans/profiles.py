@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubscape.functions import calendar
+from hubscape.operators.groups import spread
 from hubscape.plans.mart import demand_mart
 from hubscape.plans.orders import AREA, AREA_HOUR
 from hubscape.plans.weather import WEATHER_MEASURES
@@ -45,7 +46,8 @@ def null_profile(rows: DataFrame) -> DataFrame:
 def describe_areas(mart: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per area and measure."""
     return (
-        mart.unpivot(list(AREA), ["demand", *WEATHER_MEASURES], "measure", "value")
+        spread(mart, AREA)
+        .unpivot(list(AREA), ["demand", *WEATHER_MEASURES], "measure", "value")
         .groupBy(*AREA, "measure")
         .agg(
             F.count("value").alias("n"),

@@ -88,11 +88,15 @@ def split_records(opened: DataFrame) -> DataFrame:
     ``fault`` is the status of a rejected file or ``malformed_record``, and null for a good record.
     """
     records = opened.select("*", F.expr("posexplode_outer(if(status = 'ok', records, null)) as (record_index, record)"))
-    record = F.col("record")
-    well_quoted = ~record.contains('"') | F.concat(F.lit(","), record).rlike(_WELL_QUOTED)
-    malformed = record.isNotNull() & ~(F.expr("size(fields) = size(header)") & well_quoted)
+    records = evaluate_once(records.drop("records"), fields=_fields(F.col("record")))
+    malformed = F.isnotnull("record") & ~_fits_header(F.col("record"), F.col("fields"))
     fault = F.when(F.col("status") != "ok", F.col("status")).when(malformed, "malformed_record")
-    return evaluate_once(records.drop("records"), fields=_fields(record)).withColumn("fault", fault)
+    return records.withColumn("fault", fault)
+
+
+def is_well_formed(record: Column) -> Column:
+    """Whether a record's quoting is sound and it has as many fields as its file's ``header``."""
+    return _fits_header(record, _fields(record))
 
 
 def field(name: str) -> Column:
@@ -121,6 +125,11 @@ def _decode(files: DataFrame, encodings: list[str]) -> DataFrame:
     )
 
 
+def _fits_header(record: Column, fields: Column) -> Column:
+    well_quoted = ~record.contains('"') | F.concat(F.lit(","), record).rlike(_WELL_QUOTED)
+    return (F.size(fields) == F.size("header")) & well_quoted
+
+
 def _fields(record: Column) -> Column:
     def unquoted(text: Column) -> Column:
         inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))

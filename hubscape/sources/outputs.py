@@ -67,10 +67,14 @@ class Output:
         self, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "", rows_per_file: int | None = None
     ) -> DataFrame:
         """Replace the result by a Parquet table, and return the stored rows."""
+        limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         with self._new_version(label) as path:
-            limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
             rows.write.options(**limits).parquet(path, partitionBy=list(partition_by))
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+            stored = self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+            if partition_by and stored.isEmpty():
+                # No partition means no file; an empty one tells later readers the schema.
+                stored.write.parquet(path, mode="append")
+        return stored
 
     def write_json(self, rows: DataFrame) -> str:
         """Replace the result by JSON lines, with nulls spelled out and no text escaped to ASCII."""

@@ -50,6 +50,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to parse, spread by its id if it is too small to occupy all cores."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """Read a table that may not have been delivered."""
     return read_table(spark, data_dir, name) if filesystem.exists(spark, table_path(data_dir, name)) else None

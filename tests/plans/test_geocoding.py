@@ -7,6 +7,7 @@ import pytest
 from hubscape.plans import geocode_calls, geocoding
 from hubscape.sources.geocoder import call_geocoder
 from hubscape.sources.outputs import Output
+from hubscape.sources.tables import read_table
 from tests.support import assert_same_rows, failing_on_call, records, sql_records
 
 GOOD = '{"addresses":[{"x":"160.5","y":"-30.25"}]}'
@@ -51,7 +52,7 @@ def test_merging_old_replies_again_changes_no_cache_entry(spark, awkward_dir, tm
     before = records(geocoding.geocode_cache_upsert(spark, awkward_dir, str(tmp_path)))
     assert {row["action"] for row in before} == {"inserted", "moved", "confirmed", "kept"}
     cache = geocoding.address_cache(Output(spark, str(tmp_path)))
-    geocoding.merge_replies(cache, geocoding.read_replies(spark, awkward_dir), "everything-again")
+    geocoding.merge_replies(cache, read_table(spark, awkward_dir, "geocode_replies"), "everything-again")
     assert_same_rows(records(cache.read().drop("fetched_at")), before)
 
 
