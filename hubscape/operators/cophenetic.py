@@ -1,7 +1,8 @@
 """Cophenetic correlation: how well the heights of a merge tree keep the true distances of its leaves.
 
-With the leaves laid out in tree order, two of them join at the greatest merge height between them. So the
-height of any pair follows from running maxima, and pairs are only ever summed, never listed.
+The correlation needs only sums over pairs, so pairs are never listed. A subtree that fits a task is summed
+there. Above that size, all pairs across one merge share its height, and :mod:`distance_sums` adds up their
+distances in near-linear time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,45 +12,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubscape.functions.geo import EARTH_RADIUS_KM
-from hubscape.operators.geometry import POINT, TASK_POINTS, arc_km, globe, row_slices, straight_distances
-from hubscape.operators.groups import by_group_size, lookup_join, top_rows
-from hubscape.operators.tasks import Columns, apply_per_group, arrays, matrix
+from hubscape.operators.distance_sums import distance_sums
+from hubscape.operators.geometry import POINT, TASK_POINTS, globe, row_slices, true_distances
+from hubscape.operators.groups import by_group_size, top_rows
+from hubscape.operators.tasks import Columns, apply_per_group, matrix
 from hubscape.session import checkpoint
 
 COARSE_LEAVES = 1000
 
-_RUN_PAIR = ("first_run", "second_run")
-
-# Weighted sums over pairs of their distance d and height h, and the extremes of both.
+# Sums over pairs of their distance d and height h, and whether either differs between pairs.
 _SUMS = ("pairs", "d", "h", "dd", "hh", "dh")
-_TOTALS = (*_SUMS, "min_d", "min_h", "max_d", "max_h")
-_SCHEMA = ", ".join(f"{name} double" for name in _TOTALS)
+_SCHEMA = ", ".join(f"{name} double" for name in _SUMS) + ", varies boolean"
+
+_CORRELATION = """
+    try_divide(
+        sum(pairs) * sum(dh) - sum(d) * sum(h),
+        sqrt(greatest((sum(pairs) * sum(dd) - pow(sum(d), 2)) * (sum(pairs) * sum(hh) - pow(sum(h), 2)), 0))
+    )
+"""
 
 
 def cophenetic_correlation(tree: DataFrame, by: Sequence[str], capacity: int = TASK_POINTS) -> DataFrame:
     """Each group's ``cpcc`` over all pairs of copies, from a full tree of ``complete_linkage``.
 
-    It is null where distance or height is constant. The sum of all distances is quadratic by definition, so
-    a large group is cut into runs of leaves and each task sums up two runs. Where that costs too much, pass
-    the tree through :func:`coarsen` first.
-    """
-    leaves = tree.selectExpr(*by, *POINT, "copies", "position", "coalesce(height_km, 0) as height_km")
-
-    def in_runs(crowded: DataFrame) -> DataFrame:
-        paired = _pair_runs(crowded, by, capacity)
-        return apply_per_group(paired, [*by, *_RUN_PAIR], _sum_runs, _SCHEMA, waves=3).drop(*_RUN_PAIR)
-
-    sums = by_group_size(leaves, by, capacity, lambda rows: apply_per_group(rows, by, _sum_inside, _SCHEMA), in_runs)
-    correlation = """
-        case when max(max_d) > min(min_d) and max(max_h) > min(min_h) then try_divide(
-            sum(pairs) * sum(dh) - sum(d) * sum(h),
-            sqrt(greatest((sum(pairs) * sum(dd) - pow(sum(d), 2)) * (sum(pairs) * sum(hh) - pow(sum(h), 2)), 0))
-        ) end
+    It is null where distance or height is constant.
     """
+    sums = by_group_size(
+        tree.select(*by, *POINT, "copies", "position", "height_km", "own_size", "joint_size"),
+        by,
+        capacity,
+        lambda ordinary: apply_per_group(ordinary, by, _sum_subtree, _SCHEMA),
+        lambda crowded: _sum_by_merge(crowded, by, capacity),
+    )
     return (
         sums.groupBy(*by)
-        .agg(F.expr(correlation).alias("cpcc"))
+        .agg(F.expr(f"if(any(varies), {_CORRELATION}, null) as cpcc"))
         .withColumn("cpcc", F.expr("if(abs(cpcc) > 1, sign(cpcc), cpcc)"))
     )
 
@@ -67,69 +64,59 @@ def coarsen(tree: DataFrame, by: Sequence[str], leaves: int = COARSE_LEAVES) ->
     return kept.withColumn("copies", F.coalesce(following, end) - F.col("position"))
 
 
-def _pair_runs(leaves: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
-    """The leaves of every two runs of a group, with ``between_km``, the greatest height in the runs between."""
-    leaves = leaves.withColumn("run", F.expr(f"position div {capacity}"))
-    runs = leaves.groupBy(*by, "run").agg(F.max("height_km").alias("peak_km"))
-    runs = checkpoint(runs.withColumn("number", F.row_number().over(Window.partitionBy(*by).orderBy("run"))))
-    earlier = Window.partitionBy(*by, "first_run").orderBy("second_run").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = (
-        runs.selectExpr(*by, "peak_km", "number as second_run", "explode(sequence(1, number)) as first_run")
-        .withColumn("between_km", F.max(F.expr("if(second_run > first_run, peak_km, 0)")).over(earlier))
-        .withColumn("number", F.explode(F.array_distinct(F.array("first_run", "second_run"))))
-    )
-    numbered = lookup_join(leaves, runs.select(*by, "run", "number"), [*by, "run"])
-    return numbered.join(pairs, [*by, "number"]).drop("number", "peak_km")
-
-
-def _sum_inside(leaves: pa.Table) -> Columns:
-    """Sum over the pairs inside one run of leaves."""
-    points, copies, height = _in_tree_order(leaves)
-
-    def pairs() -> Iterator[tuple]:
-        if copies.max() > 1:
-            yield (copies * (copies - 1) / 2).sum(keepdims=True), np.zeros(1), np.zeros(1)
-        for band in row_slices(len(points) - 1, len(points)):
-            later = slice(band.start + 1, None)
-            distance = arc_km(straight_distances(points[band], points[later]))
-            is_pair = ~np.tri(*distance.shape, -1, bool)
-            joined = np.maximum.accumulate(height[later] * is_pair, axis=1)
-            yield np.outer(copies[band], copies[later])[is_pair], distance[is_pair], joined[is_pair]
-
-    return _totals(pairs())
-
-
-def _sum_runs(leaves: pa.Table) -> Columns:
-    """Sum over the pairs across two runs of leaves, or inside the run if it is paired with itself."""
-    run = leaves["run"].to_numpy()
-    in_first = run == run.min()
-    if in_first.all():
-        return _sum_inside(leaves)
-    points, copies, height = _in_tree_order(leaves.filter(in_first))
-    later_points, later_copies, later_height = _in_tree_order(leaves.filter(~in_first))
-    to_second_run = np.maximum.accumulate([leaves["between_km"][0].as_py(), *height[:0:-1]])[::-1]
-    within_second_run = np.maximum.accumulate(later_height)
-    return _totals(
-        (
-            np.outer(copies[band], later_copies).ravel(),
-            arc_km(straight_distances(points[band], later_points)).ravel(),
-            np.maximum(to_second_run[band, None], within_second_run).ravel(),
-        )
-        for band in row_slices(len(points), len(later_points))
+def _sum_by_merge(tree: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
+    """Sums for every merge of more than ``capacity`` copies, and for every subtree that hangs below those."""
+    sides = checkpoint(_merge_sides(tree, by, capacity))
+    merge = [*by, "merge"]
+    probes = sides.where("side = merge").selectExpr(*merge, "position as probe", *POINT, "copies", "merge_km")
+    members = sides.where("side != merge").withColumnRenamed("copies", "weight")
+    across = (
+        distance_sums(probes, members, merge, globe)
+        .selectExpr(*by, "merge_km", "copies * mass as pairs", "copies * total as d", "copies * squares as dd")
+        .selectExpr("*", "pairs * merge_km as h", "h * merge_km as hh", "d * merge_km as dh", "true as varies")
+        .drop("merge_km")
     )
+    leaves = sides.groupBy(*by, "position", *POINT, "copies", "height_km").agg(F.max("side").alias("subtree"))
+    return apply_per_group(leaves, [*by, "subtree"], _sum_subtree, _SCHEMA).drop("subtree").unionByName(across)
+
 
+def _merge_sides(tree: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
+    """Each leaf with every large ``merge`` above it and the ``side`` it lies on.
 
-def _in_tree_order(leaves: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The leaves' points, scaled so that straight distances are half chords, their copies and their heights."""
-    leaves = leaves.sort_by("position")
-    copies, height = arrays(leaves, "copies", "height_km")
-    return globe(matrix(leaves, POINT)) / (2 * EARTH_RADIUS_KM), copies.astype(np.float64), height
+    A side is a range of positions and is named by its start; a merge is named by the start of its second side.
+    The ranges meet their leaves in an equi-join on stretches of positions.
+    """
+    ranges = "map(position + own_size - joint_size, position, position, position + own_size)"
+    sides = (
+        tree.where(f"joint_size > {capacity}")
+        .selectExpr(*by, "position as merge", "height_km as merge_km", f"explode({ranges}) as (side, side_end)")
+        .selectExpr("*", f"explode(sequence(side div {capacity}, (side_end - 1) div {capacity})) as stretch")
+    )
+    return (
+        tree.withColumn("stretch", F.expr(f"position div {capacity}"))
+        .join(sides, [*by, "stretch"])
+        .where("position >= side and position < side_end")
+        .select(*by, "merge", "merge_km", "side", "position", *POINT, "copies", "height_km")
+    )
 
 
-def _totals(pairs: Iterator[tuple]) -> Columns:
+def _sum_subtree(leaves: pa.Table) -> Columns:
     sums, least, greatest = np.zeros(len(_SUMS)), np.full(2, np.inf), np.zeros(2)
-    for weight, d, h in pairs:
+    for weight, d, h in _pairs_in_bands(leaves.sort_by("position")):
         weighted_d, weighted_h = weight * d, weight * h
         sums += [weight.sum(), weighted_d.sum(), weighted_h.sum(), weighted_d @ d, weighted_h @ h, weighted_d @ h]
         least, greatest = np.minimum(least, [d.min(), h.min()]), np.maximum(greatest, [d.max(), h.max()])
-    return {name: [value] for name, value in zip(_TOTALS, [*sums, *least, *greatest])}
+    return {**{name: [value] for name, value in zip(_SUMS, sums)}, "varies": [(least < greatest).all()]}
+
+
+def _pairs_in_bands(leaves: pa.Table) -> Iterator[tuple]:
+    """Weights, distances and heights. In tree order, two leaves join at the greatest height between them."""
+    points, (copies, height) = globe(matrix(leaves, POINT)), matrix(leaves, ["copies", "height_km"]).T
+    if copies.max() > 1:
+        yield (copies * (copies - 1) / 2).sum(keepdims=True), np.zeros(1), np.zeros(1)
+    for band in row_slices(len(points) - 1, len(points)):
+        later = slice(band.start + 1, None)
+        distance = true_distances(points[band], points[later], globe)
+        is_pair = ~np.tri(*distance.shape, -1, bool)
+        joined = np.maximum.accumulate(height[later] * is_pair, axis=1)
+        yield np.outer(copies[band], copies[later])[is_pair], distance[is_pair], joined[is_pair]

@@ -1,5 +1,6 @@
 """Geometry on the bounded set of points that one task holds. Points are rows of (lat, lon) in degrees."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -11,6 +12,9 @@ POINT = ("lat", "lon")
 # How many points a task compares with each other: about four million distances.
 TASK_POINTS = 2048
 
+# How distance is measured: :func:`flat` or :func:`globe`.
+Space = Callable[[np.ndarray], np.ndarray]
+
 
 def flat(points: np.ndarray) -> np.ndarray:
     """Coordinates in which straight distances are Euclidean degrees."""
@@ -32,6 +36,12 @@ def straight_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(squares, out=squares)
 
 
+def true_distances(left: np.ndarray, right: np.ndarray, space: Space) -> np.ndarray:
+    """Distances between rows that are in the coordinates of ``space``; on the globe, along its surface."""
+    straight = straight_distances(left, right)
+    return arc_km(straight * (0.5 / EARTH_RADIUS_KM)) if space is globe else straight
+
+
 def haversines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The haversine of the angle from each left to each right point. Equal offsets give exactly equal values."""
     north, east = (np.square(np.sin((left[:, [axis]] - right[:, axis]) * (np.pi / 360))) for axis in (0, 1))

@@ -5,7 +5,8 @@ about one of its targets. Searching those balls, by the same operator, tells whi
 probe's answer, and the probe is sent only there.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubscape.functions.geo import great_circle_km
-from hubscape.operators.geometry import POINT, TASK_POINTS, flat, globe, row_slices, straight_distances
-from hubscape.operators.groups import by_group_size, has_crowded_group, other_columns, split_into_blocks, top_rows
-from hubscape.operators.tasks import Columns, apply_per_group, apply_per_pair, arrays, carried, matrix, schema_of
+from hubscape.operators.geometry import POINT, TASK_POINTS, Space, flat, globe, row_slices, straight_distances
+from hubscape.operators.groups import by_group_size, has_crowded_group, other_columns, top_rows
+from hubscape.operators.tasks import Columns, apply_in_blocks, apply_per_group, arrays, carried, matrix, schema_of
 from hubscape.operators.tiles import distinct_sites, quadtree_tiles
 from hubscape.session import checkpoint
 
-Space = Callable[[np.ndarray], np.ndarray]
-
 _TARGET_POINT = ("target_lat", "target_lon")
+_FOUND_SCHEMA = "target bigint, target_lat double, target_lon double, at_best double, bound double"
 
 # Targets this close to the best one stay candidates, so that the caller's exact distance settles ties.
 _TIE_MARGIN = 1e-10
@@ -40,20 +40,16 @@ def candidate_targets(
 
     Both inputs are checkpointed points; probes have a unique ``probe`` id and targets a ``target`` id. A
     target may stand for something extended, whose true distance is up to ``radius`` better and up to
-    ``slack`` worse than that of its point. The result has the probes' columns, ``target``, ``target_lat``
-    and ``target_lon``.
+    ``slack`` worse than that of its point. Rank 0 asks for the targets whose radius covers the probe. The
+    result has the probes' columns, ``target``, ``target_lat`` and ``target_lon``.
     """
     extent = [name if name in targets.columns else F.lit(0.0).alias(name) for name in ("radius", "slack")]
     targets = targets.select(*by, "target", *POINT, *extent)
     passed_on = other_columns(probes, by)
 
     def search(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return apply_per_pair(
-            *split_into_blocks(left, right, keys, capacity),
-            lambda probe_block, target_block: _search(probe_block, target_block, passed_on, space, rank, farthest),
-            f"{schema_of(probes, passed_on)}, target bigint, target_lat double, target_lon double, "
-            "at_best double, bound double",
-        )
+        step = partial(_search, passed_on=passed_on, space=space, rank=rank, farthest=farthest)
+        return apply_in_blocks(left, right, keys, step, f"{schema_of(probes, passed_on)}, {_FOUND_SCHEMA}", capacity)
 
     if has_crowded_group(targets, by, capacity):
         targets = checkpoint(_with_pivots(targets, by, space, capacity))
@@ -185,7 +181,7 @@ def _search(
         at_best, at_worst = distance - radius, distance + slack
         for _ in range(rank - 1):
             at_worst[np.arange(len(at_worst)), at_worst.argmin(axis=1)] = np.inf
-        bound = at_worst.min(axis=1) + _TIE_MARGIN
+        bound = at_worst.min(axis=1) + _TIE_MARGIN if rank else np.zeros(len(at_worst))
         probe, target = np.divmod(np.flatnonzero(at_best <= bound[:, None]), len(targets))
         found.append((probe + band.start, target, at_best[probe, target], bound[probe]))
     probe, target, at_best, bound = map(np.concatenate, zip(*found))

@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubscape.operators.distance_sums import distance_sums
 from hubscape.operators.geometry import POINT, TASK_POINTS, flat, row_slices, straight_distances
-from hubscape.operators.groups import by_group_size, other_columns, split_into_blocks, with_group_totals
+from hubscape.operators.groups import by_group_size, other_columns, with_group_totals
 from hubscape.operators.nearest import candidate_targets
-from hubscape.operators.tasks import Columns, apply_per_group, apply_per_pair, arrays, carried, matrix, schema_of
+from hubscape.operators.tasks import Columns, apply_per_group, arrays, carried, matrix, schema_of
 from hubscape.session import checkpoint
 
 SECTORS = 32
@@ -23,14 +24,14 @@ def silhouettes(sites: DataFrame, by: Sequence[str], cluster: str, capacity: int
     """Add ``silhouette`` to checkpointed sites, which ``cluster`` divides within each group.
 
     Groups with a single cluster are left out. In a crowded group, a site is measured only against its own
-    cluster and the few that can be its nearest, and those distances are summed in blocks, never listed.
+    cluster and the few that can be its nearest, and those distances are summed by :mod:`distance_sums`.
     """
     return by_group_size(
         sites,
         by,
         capacity,
         lambda ordinary: _in_task(ordinary, by, cluster),
-        lambda crowded: _in_blocks(crowded, by, cluster, capacity),
+        lambda crowded: _by_cluster(crowded, by, cluster, capacity),
     )
 
 
@@ -68,7 +69,8 @@ def condense(sites: DataFrame, by: Sequence[str], cluster: str, sectors: int = S
 def task_silhouettes(points: np.ndarray, copies: np.ndarray, labelings: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The silhouettes of sites that one task holds, under several labelings that share the distances."""
     memberships = [labels[:, None] == np.arange(labels.max() + 1) for labels in labelings]
-    totals = _distance_sums(points, points, np.hstack(memberships) * copies[:, None])
+    weights, bands = np.hstack(memberships) * copies[:, None].astype(np.float64), row_slices(len(points), len(points))
+    totals = np.concatenate([straight_distances(points[band], points) @ weights for band in bands])
     ends = np.cumsum([is_own.shape[1] for is_own in memberships])
     result = []
     for is_own, total in zip(memberships, np.hsplit(totals, ends)):
@@ -81,11 +83,6 @@ def task_silhouettes(points: np.ndarray, copies: np.ndarray, labelings: Sequence
     return result
 
 
-def _distance_sums(origins: np.ndarray, destinations: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    bands, weights = row_slices(len(origins), len(destinations)), weights.astype(np.float64)
-    return np.concatenate([straight_distances(origins[band], destinations) @ weights for band in bands])
-
-
 def _in_task(sites: DataFrame, by: Sequence[str], cluster: str) -> DataFrame:
     passed_on = other_columns(sites, by)
 
@@ -101,21 +98,14 @@ def _in_task(sites: DataFrame, by: Sequence[str], cluster: str) -> DataFrame:
     return apply_per_group(sites, by, step, f"{schema_of(sites, passed_on)}, silhouette double")
 
 
-def _in_blocks(sites: DataFrame, by: Sequence[str], cluster: str, capacity: int) -> DataFrame:
+def _by_cluster(sites: DataFrame, by: Sequence[str], cluster: str, capacity: int) -> DataFrame:
     visits = _rival_clusters(sites, by, cluster, capacity).union(sites.selectExpr("*", f"{cluster} as measured"))
-    members = sites.selectExpr(*by, f"{cluster} as measured", *POINT, "copies")
-    passed_on = other_columns(sites, by)
-
-    def step(visitors: pa.Table, block: pa.Table) -> Columns:
-        copies = block["copies"].to_numpy()
-        total = _distance_sums(matrix(visitors, POINT), matrix(block, POINT), copies)
-        return {**carried(visitors, passed_on), "total": total, "members": np.full(len(total), copies.sum())}
-
-    blocks = split_into_blocks(checkpoint(visits), members, [*by, "measured"], 2 * capacity)
+    members = sites.selectExpr(*by, f"{cluster} as measured", *POINT, "copies as weight")
     return (
-        apply_per_pair(*blocks, step, f"{schema_of(sites, passed_on)}, total double, members bigint")
+        distance_sums(checkpoint(visits.withColumnRenamed("site", "probe")), members, [*by, "measured"], flat)
+        .withColumnRenamed("probe", "site")
         .groupBy(*sites.columns, "measured")
-        .agg(F.expr(f"try_divide(sum(total), sum(members) - int(measured = {cluster})) as mean"))
+        .agg(F.expr(f"try_divide(sum(total), round(sum(mass)) - int(measured = {cluster})) as mean"))
         .groupBy(*sites.columns)
         .agg(
             F.expr(f"min(mean) filter (where measured = {cluster}) as own"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hubscape.operators.groups import spread
+from hubscape.operators.groups import BLOCK_PAIR, split_into_blocks, spread
 
 # What a step returns: equally long arrays by column name. Masked numpy values become nulls.
 Columns = Mapping[str, Any]
@@ -48,6 +48,18 @@ def apply_per_pair(
     return grouped(left).cogroup(grouped(right)).applyInArrow(run, result)
 
 
+def apply_in_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+    block_rows: int,
+) -> DataFrame:
+    """Like :func:`apply_per_pair` for keys of any size: ``step`` sees each left block with each right block."""
+    return apply_per_pair(*split_into_blocks(left, right, keys, block_rows), step, schema).drop(*BLOCK_PAIR)
+
+
 def arrays(table: pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns as numpy arrays."""
     return [table[name].to_numpy() for name in names]

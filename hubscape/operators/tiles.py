@@ -1,5 +1,6 @@
 """Cutting points into square tiles of bounded population, however unevenly they lie."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,6 +19,9 @@ _LEVELS_PER_PASS = 9
 # Irrational steps by which a shifted grid moves, so that no border comes back.
 _SHIFT_STEPS = (0.7548776662466927, 0.5698402909980532)
 
+_AXES = ("north", "east")
+_CELL = ("cell_north", "cell_east")
+
 
 def distinct_sites(points: DataFrame, by: Sequence[str], id_column: str, **totals: Column) -> DataFrame:
     """One row per group and point: ``site``, the least id on it, the number of ``copies`` and any ``totals``.
@@ -40,48 +44,57 @@ def quadtree_tiles(points: DataFrame, by: Sequence[str], capacity: int, shift: i
     """Add to checkpointed points their ``tile``: the largest grid square with at most ``capacity`` of the group.
 
     ``clearance_km`` is a distance within which no point of the group lies in another tile. Another ``shift``
-    moves the grid. Each pass counts points per fine cell and settles nine levels on those counts alone; only
-    points in cells that are still too full go on to the next pass.
+    moves the grid.
     """
     lat_step, lon_step = _SHIFT_STEPS
-    pending = points.withColumns(
+    on_grid = points.withColumns(
         {
             "north": F.col("lat") + (90 + shift * lat_step % 1 * 179),
             "east": F.pmod(F.col("lon") + (180 + shift * lon_step % 1 * 360), F.lit(360)),
         }
     )
-    cell = [*by, "cell_north", "cell_east"]
-    settled = []
-    for finest in range(_LEVELS_PER_PASS, _LAST_LEVEL + 1, _LEVELS_PER_PASS):
-        in_cells = pending.withColumns({f"cell_{axis}": _square(axis, F.lit(finest)) for axis in ("north", "east")})
-        levels = checkpoint(_fitting_levels(in_cells.groupBy(*cell).count(), by, finest, capacity))
-        placed = lookup_join(in_cells, levels, cell)
-        if finest == _LAST_LEVEL or levels.where("level is null").isEmpty():
-            settled.append(placed)
-            break
-        settled.append(placed.where("level is not null"))
-        pending = checkpoint(placed.where("level is null").select(*pending.columns))
-
     level = F.col("level")
-    square = F.xxhash64(level, _square("north", level), _square("east", level))
+    square = F.xxhash64(level, *(_square(axis, level) for axis in _AXES))
     # Points that even the last level cannot tell apart are dealt out by hash.
-    deal = F.xxhash64(*cell, F.pmod(F.xxhash64(*points.columns), F.ceil(F.col("count") / capacity)))
-    return reduce(DataFrame.unionByName, settled).select(
+    deal = F.xxhash64(*_CELL, F.pmod(F.xxhash64(*points.columns), F.ceil(F.col("count") / capacity)))
+    return _with_levels(on_grid, by, capacity).select(
         *points.columns,
         F.when(level.isNull(), deal).otherwise(square).alias("tile"),
-        F.when(level.isNull(), 0.0).when(level == 0, float("inf")).otherwise(_border_km()).alias("clearance_km"),
+        F.when(level.isNull(), 0.0).when(level == 0, math.inf).otherwise(_border_km()).alias("clearance_km"),
     )
 
 
+def _with_levels(pending: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
+    """Add the ``level`` of each point's tile, and its finest cell with that cell's ``count``.
+
+    A pass counts points per fine cell and settles nine levels on those counts alone; only points in cells that
+    are still too full go on to the next pass. Levels far coarser than the widest group are skipped.
+    """
+    width = F.expr("greatest(max(north) - min(north), max(east) - min(east)) as width")
+    widest = pending.groupBy(*by).agg(width).agg(F.max("width")).first()[0] or 0
+    finest, settled = int(math.log2(360 / max(widest, 1e-8))), []
+    while True:
+        # Trying level 0 first keeps a group that fits in one piece.
+        tried = ([] if settled else [0]) + list(range(finest + 1, finest + _LEVELS_PER_PASS + 1))
+        finest = tried[-1]
+        in_cells = pending.withColumns({cell: _square(axis, F.lit(finest)) for cell, axis in zip(_CELL, _AXES)})
+        levels = checkpoint(_fitting_levels(in_cells.groupBy(*by, *_CELL).count(), by, tried, capacity))
+        placed = lookup_join(in_cells, levels, [*by, *_CELL])
+        if finest >= _LAST_LEVEL or levels.where("level is null").isEmpty():
+            return reduce(DataFrame.unionByName, settled, placed)
+        settled.append(placed.where("level is not null"))
+        pending = checkpoint(placed.where("level is null").select(*pending.columns))
+
+
 def _square(axis: str, level: Column) -> Column:
     return F.floor(F.col(axis) / 360 * F.pow(F.lit(2), level))
 
 
-def _fitting_levels(cells: DataFrame, by: Sequence[str], finest: int, capacity: int) -> DataFrame:
-    """For each cell the coarsest ``level`` at which its square fits ``capacity``; null if none does."""
-    square = [F.expr(f"shiftright(cell_{axis}, {finest} - level)") for axis in ("north", "east")]
+def _fitting_levels(cells: DataFrame, by: Sequence[str], tried: list[int], capacity: int) -> DataFrame:
+    """For each cell the coarsest ``tried`` level at which its square fits ``capacity``; null if none does."""
+    square = [F.expr(f"shiftright({cell}, {tried[-1]} - level)") for cell in _CELL]
     return (
-        cells.withColumn("level", F.expr(f"explode(sequence({finest - _LEVELS_PER_PASS}, {finest}))"))
+        cells.withColumn("level", F.explode(F.lit(tried)))
         .withColumn("held", F.sum("count").over(Window.partitionBy(*by, "level", *square)))
         .groupBy(*cells.columns)
         .agg(F.expr(f"min(level) filter (where held <= {capacity}) as level"))
@@ -91,5 +104,5 @@ def _fitting_levels(cells: DataFrame, by: Sequence[str], finest: int, capacity:
 def _border_km() -> Column:
     """The distance to the nearest border of the point's square, less a margin for floating-point error."""
     side = 360 / F.pow(F.lit(2), "level")
-    north, east = (F.radians(side / 2 - F.abs(F.pmod(axis, side) - side / 2)) for axis in ("north", "east"))
+    north, east = (F.radians(side / 2 - F.abs(F.pmod(axis, side) - side / 2)) for axis in _AXES)
     return EARTH_RADIUS_KM * F.least(north, F.asin(F.cos(F.radians("lat")) * F.sin(east))) - 1e-9
