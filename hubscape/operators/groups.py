@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubscape.session import checkpoint
+from hubscape.session import PARTITIONS_SETTING, checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 BLOCK_ROWS = 2048
@@ -22,6 +22,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Spark splits a skewed partition only if both sides come straight from a shuffle, and a lookup that was
     just aggregated by the same keys does not. Joining on the keys' hash as well gives it its own shuffle.
     """
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError(f"equal values of different types hash differently; cast {list(keys)} to the same types")
     key_hash = F.xxhash64(*keys)
     hashed = lookup.withColumn("_key_hash", key_hash)
     return rows.withColumn("_key_hash", key_hash).join(hashed, ["_key_hash", *keys], how).drop("_key_hash")
@@ -112,7 +114,7 @@ def spread(rows: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
     Adaptive execution sizes tasks by bytes, which would put small but costly groups on a single core.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(PARTITIONS_SETTING))
     return rows.repartition(max(configured, waves * spark.sparkContext.defaultParallelism), *keys)
 
 

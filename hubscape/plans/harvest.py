@@ -1,6 +1,6 @@
 """From crawled store cards to each search area's store list, and on to that area's hubs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscape.functions.encodings import UTF8
@@ -12,7 +12,7 @@ from hubscape.operators.linkage import complete_linkage
 from hubscape.operators.tiles import distinct_sites
 from hubscape.plans.geocoding import address_points, with_points
 from hubscape.plans.reporting import report_rows
-from hubscape.session import run_together
+from hubscape.session import checkpoint, run_together
 from hubscape.sources import filesystem
 from hubscape.sources.csv_format import read_csv
 from hubscape.sources.outputs import Output
@@ -127,21 +127,20 @@ def distinct_stores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Theta sketches keep the least hashes, so neither repeated rows nor their order changes an estimate.
     """
-
-    def estimate(values: Column) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(values, _SKETCH_BITS))
-
-    return (
+    values = {"names": empty_to_null(trim_white_space("store_name")), "ids": F.nullifzero("store_id")}
+    by_category = checkpoint(
         read_table(spark, data_dir, "crawl_listings")
         .join(read_table(spark, data_dir, "crawl_categories"), "category", "left_semi")
-        .rollup("category")
+        .groupBy("category")
         .agg(
             F.count("*").alias("listings"),
-            estimate(empty_to_null(trim_white_space("store_name"))).alias("names_estimate"),
-            estimate(F.nullifzero("store_id")).alias("ids_estimate"),
+            *(F.theta_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in values.items()),
         )
-        .fillna({"category": ALL_CATEGORIES})
     )
+    unions = (F.theta_union_agg(name, _SKETCH_BITS) for name in values)
+    overall = by_category.agg(F.lit(ALL_CATEGORIES), F.zeroifnull(F.sum("listings")), *unions)
+    estimates = (F.theta_sketch_estimate(name).alias(f"{name}_estimate") for name in values)
+    return by_category.union(overall).select("category", "listings", *estimates)
 
 
 def area_hubs(located: DataFrame, limit_km: float) -> DataFrame:

@@ -176,6 +176,7 @@ def demand_mart_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     loads = join_weather(hourly_orders(orders, "load"), weather_clean(spark, data_dir), "load")
     loads = output["loads"].write_table(loads.hint("rebalance", "load"), partition_by=["load"])
     table = merged_mart_table(output)
+    # One row per month.
     spans = loads.groupBy("load").agg(F.min("order_date"), F.max("order_date"))
     for start, *days in sorted(spans.collect()):
         merge_load(table, loads.where(F.col("load") == start).drop("load"), f"{start:%Y-%m}", *days)

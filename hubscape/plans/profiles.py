@@ -5,7 +5,7 @@ Exact quantiles are affordable here because an area has at most one mart row per
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubscape.functions import calendar
@@ -66,10 +66,14 @@ def outlier_fences(hours: DataFrame) -> DataFrame:
     return (
         hours.groupBy(*AREA)
         .agg(quartiles[0].alias("q1"), quartiles[1].alias("q3"))
-        .withColumn("fence", F.col("q3") + FENCE_RANGES * (F.col("q3") - F.col("q1")))
+        .withColumn("fence", _fence(F.col("q1"), F.col("q3")))
     )
 
 
+def _fence(q1: Column, q3: Column) -> Column:
+    return q3 + FENCE_RANGES * (q3 - q1)
+
+
 def hourly_means(mart: DataFrame) -> DataFrame:
     """Mean demand per area and hour of day; hours absent from the mart do not count as zeros."""
     return (
@@ -139,13 +143,12 @@ def mart_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_surge_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hours in which a district's demand broke its outlier fence, with that hour's weather."""
     area = Window.partitionBy(*AREA)
-    q1, q3 = F.col("quartiles")[0], F.col("quartiles")[1]
     return (
         demand_mart(spark, data_dir)
         .withColumns(
             {"quartiles": F.percentile("demand", [0.25, 0.75]).over(area), "hours": F.count("*").over(area)}
         )
-        .withColumn("fence", q3 + FENCE_RANGES * (q3 - q1))
+        .withColumn("fence", _fence(F.col("quartiles")[0], F.col("quartiles")[1]))
         .where("demand > fence")
         .withColumn("surge_pct", 100 * F.count("*").over(area) / F.col("hours"))
         .select(*AREA_HOUR, "demand", "rain_mm", "snow_cm", "fence", "surge_pct")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hubscape.operators.groups import broadcast_if_small, split_into_blocks, top_rows, with_group_totals
+from hubscape.operators.groups import broadcast_if_small, lookup_join, split_into_blocks, top_rows, with_group_totals
 from hubscape.operators.numbering import with_running_offset
 from hubscape.operators.quantiles import exact_quantiles
 from hubscape.operators.substrings import join_contained
@@ -47,6 +47,11 @@ def test_a_hot_key_is_split_when_group_totals_are_joined_back(spark, skewed, cap
         assert joined.where("size = 30000").count() == 30_000
 
 
+def test_lookup_keys_of_different_types_are_refused(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(skewed, skewed.selectExpr("int(key) as key"), ["key"])
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed, capsys):
     plan = final_plan(top_rows(skewed, ["key"], ["id"], 1000).where("key = -1"), capsys)
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

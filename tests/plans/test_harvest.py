@@ -6,7 +6,7 @@ from hubscape.functions.geo import TravelModel
 from hubscape.plans import harvest
 from hubscape.sources.outputs import Output
 from tests import brute_force
-from tests.support import assert_same_rows, failing_on_call, grouped, records, sql_records
+from tests.support import assert_same_rows, failing_on_call, grouped, records, sql_records, write_tables
 
 
 def test_saved_categories_survive_a_stop_and_a_new_run_replaces_them(spark, awkward_dir, tmp_path):
@@ -66,3 +66,16 @@ def test_distinct_stores_are_estimated_closely(spark, data_dir):
         assert row["listings"] == len(members)
         assert row["names_estimate"] == pytest.approx(len({one["store_name"] for one in members} - {None}), rel=0.05)
         assert row["ids_estimate"] == pytest.approx(len({one["store_id"] for one in members} - {None, 0}), rel=0.05)
+
+
+def test_estimates_beyond_the_sketch_size_ignore_repeats_and_order(spark, tmp_path):
+    cards = [("구", ("죽", "국수")[key % 2], key + 1, f"가게{key // 2}") for key in range(200_000)]
+    results = []
+    for name, listings in {"once": cards, "repeated": cards[::-1] + cards[::3]}.items():
+        numbered = [(key, *card) for key, card in enumerate(listings)]
+        folder = write_tables(tmp_path / name, crawl_listings=numbered, crawl_categories=[("죽", 1), ("국수", 2)])
+        results.append(records(harvest.distinct_stores_approx(spark, folder).drop("listings")))
+    assert_same_rows(*results)
+    for row in results[0]:
+        ids = 200_000 if row["category"] == "all categories" else 100_000
+        assert (row["names_estimate"], row["ids_estimate"]) == pytest.approx((100_000, ids), rel=0.03)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -214,3 +215,16 @@ def test_files_on_disk_load_and_broken_quoting_is_refused(spark, tmp_path):
     refused = {row["record"]: row for row in records(output["stores_quarantine"].read_table())}
     assert refused.keys() == {'"a"b,길 2', '끝,"길', None}
     assert (refused[None]["missing"], refused[None]["columns_found"]) == (["주소"], ["가게명", "전화"])
+
+
+def test_whatever_a_csv_writer_produces_is_read_back_exactly(spark, tmp_path):
+    draw, deliveries, expected = random.Random(1), [], []
+    for key in range(500):
+        widths = draw.choices([1, 2, 2, 3], k=draw.randint(0, 6))
+        rows = [["".join(draw.choices('a가",\n\r \\\0', k=draw.randint(0, 5))) for _ in range(n)] for n in widths]
+        text = io.StringIO()
+        writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"]), quoting=key % 2 * csv.QUOTE_ALL)
+        writer.writerows([["가게명", "주소"], *rows])
+        deliveries.append((key, "stores", "primary", "random", None, text.getvalue().encode()))
+        expected += [(key, "utf-8", None, row[0] or None, row[1] or None) for row in rows if len(row) == 2]
+    assert_loaded(ingest.store_csv_ingest(spark, write_tables(tmp_path, csv_files=deliveries)), expected)

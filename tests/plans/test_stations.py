@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from hubscape.plans import coverage, stations
+from hubscape.plans.housing import complex_points
 from hubscape.sources.outputs import Output
 from tests import brute_force
 from tests.support import assert_same_rows, grouped, records, sql_records
@@ -119,3 +120,9 @@ def test_stations_are_measured_against_the_promise(spark, data_dir, assignment):
         size = {"complexes": len(rows), "diameter_km": km, "diameter_minutes": minutes, "violates": minutes > 10}
         expected.append({**dict(zip(("hub_id", *DONG), key)), **size})
     assert_same_rows(records(coverage.station_reach_check(spark, data_dir)), expected)
+
+
+def test_crowded_neighbourhoods_are_weighed_like_ordinary_ones(spark, awkward_dir):
+    complexes = complex_points(spark, awkward_dir)
+    taken_apart = stations.weigh_complexes(complexes, capacity=3)
+    assert_same_rows(records(taken_apart), records(stations.weigh_complexes(complexes)), 1e-13)

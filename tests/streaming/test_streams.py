@@ -5,8 +5,10 @@ import random
 import pytest
 
 from hubscape.sources.outputs import Output
+from hubscape.sources.tables import read_table
 from hubscape.sources.upserts import UpsertTable
 from hubscape.streaming import demand, places
+from hubscape.streaming.runner import read_stream
 from tests import awkward_tables
 from tests.support import Stopped, assert_same_rows, records, sql_records, write_rows
 
@@ -70,3 +72,18 @@ def test_orders_wait_for_their_weather(spark, awkward_dir, tmp_path):
     deliver(tmp_path / "in", ["weather_obs"], range(PARTS))
     result = demand.demand_mart_stream(spark, folder, str(tmp_path / "out"))
     assert_same_rows(records(result), sql_records(awkward_dir, "demand_mart"))
+
+
+def test_a_running_query_withdraws_listings_when_an_earlier_category_arrives(spark, awkward_dir, tmp_path):
+    output, landing = Output(spark, str(tmp_path / "out")), tmp_path / "landing"
+    landing.mkdir()
+    listings = read_stream(spark, str(landing), "crawl_listings")
+    query = places.track_store_list(listings, read_table(spark, awkward_dir, "crawl_categories"), output, "0 seconds")
+    try:
+        for key, (category, kept) in enumerate([("국수", {0}), ("국수", {0, 1}), ("죽", {2}), ("만두", {2})]):
+            write_rows(tmp_path / "card.parquet", "crawl_listings", [(key, "구", category, 7, "가게", "어느 구")])
+            (tmp_path / "card.parquet").rename(landing / f"{key}.parquet")
+            query.processAllAvailable()
+            assert {row["listing_id"] for row in records(places.store_list_table(output).read())} == kept
+    finally:
+        query.stop()
