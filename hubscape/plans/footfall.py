@@ -14,12 +14,11 @@ from hubscape.plans.reporting import report_rows
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_evolving_table
 
-FIRST_YEAR = 2022
+# The year of the table ``footfall_latest``, and how many years up to it make the trend.
 LATEST_YEAR = 2025
-NEXT_YEAR = LATEST_YEAR + 1
+TREND_YEARS = 4
 
 _ROW_KEY = ("file_year", "district", "etl_ymd", "time_cd")
-_IN_TREND = f"file_year between {FIRST_YEAR} and {LATEST_YEAR}"
 
 
 def measure_names(rows: DataFrame) -> list[str]:
@@ -38,7 +37,7 @@ def stack_years(layouts: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def yearly_totals(footfall: DataFrame) -> DataFrame:
+def yearly_totals(footfall: DataFrame, latest_year: int = LATEST_YEAR) -> DataFrame:
     """Rows and people per district for every year of the trend, with zeros for the years it lacks."""
     people = sum(map(F.zeroifnull, measure_names(footfall)), F.lit(0.0))
     years = [
@@ -46,7 +45,7 @@ def yearly_totals(footfall: DataFrame) -> DataFrame:
             f"struct({year} as file_year, count_if(file_year = {year}) as source_rows, "
             f"sum(if(file_year = {year}, people, 0)) as total)"
         )
-        for year in range(FIRST_YEAR, NEXT_YEAR)
+        for year in _trend_years(latest_year)
     ]
     return (
         footfall.withColumn("people", people)
@@ -56,65 +55,77 @@ def yearly_totals(footfall: DataFrame) -> DataFrame:
     )
 
 
-def district_trends(footfall: DataFrame) -> DataFrame:
+def district_trends(footfall: DataFrame, latest_year: int = LATEST_YEAR) -> DataFrame:
     """Each district's least-squares line through its yearly totals, and the growth it implies for next year."""
-    latest = F.expr(f"max(total) filter (where file_year = {LATEST_YEAR}) as total_{LATEST_YEAR}")
+    latest = F.expr(f"max(total) filter (where file_year = {latest_year}) as total_{latest_year}")
     return (
-        yearly_totals(footfall)
+        yearly_totals(footfall, latest_year)
         .groupBy("district")
-        .agg(latest, *_trend_line())
-        .withColumn("growth_ratio", F.try_divide(f"forecast_{NEXT_YEAR}", f"total_{LATEST_YEAR}"))
+        .agg(latest, *_trend_line(latest_year))
+        .withColumn("growth_ratio", F.try_divide(f"forecast_{latest_year + 1}", f"total_{latest_year}"))
         .withColumn("growth_pct", F.expr("100 * (growth_ratio - 1)"))
     )
 
 
-def _trend_line() -> list[Column]:
+def _trend_years(latest_year: int) -> list[int]:
+    return list(range(latest_year - TREND_YEARS + 1, latest_year + 1))
+
+
+def _trend_line(latest_year: int) -> list[Column]:
     # With years counted from the next one, the line's intercept is the forecast.
-    year = F.col("file_year") - NEXT_YEAR
-    return [F.regr_slope("total", year).alias("slope"), F.regr_intercept("total", year).alias(f"forecast_{NEXT_YEAR}")]
+    year = F.col("file_year") - (latest_year + 1)
+    forecast = F.regr_intercept("total", year).alias(f"forecast_{latest_year + 1}")
+    return [F.regr_slope("total", year).alias("slope"), forecast]
 
 
-def footfall_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def footfall_union(spark: SparkSession, data_dir: str, latest_year: int = LATEST_YEAR) -> DataFrame:
     """Stack the yearly footfall layouts into one wide table, aligned by column name and tagged by year."""
     archive = read_evolving_table(spark, data_dir, "footfall_archive")
-    latest = read_evolving_table(spark, data_dir, "footfall_latest").withColumn("file_year", F.lit(LATEST_YEAR))
+    latest = read_evolving_table(spark, data_dir, "footfall_latest").withColumn("file_year", F.lit(latest_year))
     return stack_years([archive, latest])
 
 
-def footfall_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def footfall_yearly_totals(spark: SparkSession, data_dir: str, latest_year: int = LATEST_YEAR) -> DataFrame:
     """Total all footfall measures per district and year."""
-    return yearly_totals(footfall_union(spark, data_dir))
+    return yearly_totals(footfall_union(spark, data_dir, latest_year), latest_year)
 
 
-def footfall_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def footfall_trend(spark: SparkSession, data_dir: str, latest_year: int = LATEST_YEAR) -> DataFrame:
     """Fit a straight line through each district's yearly footfall and give next year's total and growth."""
-    return district_trends(footfall_union(spark, data_dir))
+    return district_trends(footfall_union(spark, data_dir, latest_year), latest_year)
 
 
-def footfall_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def footfall_segment_trend(spark: SparkSession, data_dir: str, latest_year: int = LATEST_YEAR) -> DataFrame:
     """Find which sex and age groups grow at which time of day. Years without values are left out, not zero."""
-    footfall = footfall_union(spark, data_dir).where(f"time_cd is not null and {_IN_TREND}")
+    footfall = footfall_union(spark, data_dir, latest_year).where("time_cd is not null")
     series, measures = ["district", "time_cd"], measure_names(footfall)
     return (
-        footfall.groupBy(*series, "file_year")
+        footfall.where(F.col("file_year").isin(_trend_years(latest_year)))
+        .groupBy(*series, "file_year")
         .agg(*(F.sum(name).alias(name) for name in measures))
         .unpivot([*series, "file_year"], measures, "measure", "total")
         .where("total is not null")
         .groupBy(*series, "measure")
-        .agg(F.expr("int(count(*)) as years"), F.max_by("total", "file_year").alias("latest_total"), *_trend_line())
+        .agg(
+            F.count("*").cast("int").alias("years"),
+            F.max_by("total", "file_year").alias("latest_total"),
+            *_trend_line(latest_year),
+        )
     )
 
 
-def footfall_projection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def footfall_projection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, latest_year: int = LATEST_YEAR
+) -> DataFrame:
     """Project next year's footfall file by scaling the latest year's pattern with each district's trend."""
-    footfall = footfall_union(spark, data_dir)
+    footfall = footfall_union(spark, data_dir, latest_year)
     output = Output(spark, output_dir)
-    growth = district_trends(footfall).select("district", "growth_ratio", "growth_pct")
+    growth = district_trends(footfall, latest_year).select("district", "growth_ratio", "growth_pct")
     growth = output["footfall_growth"].write_table(growth)
     report_rows("footfall growth per district", growth, ["district"])
-    projection = lookup_join(footfall.where(f"file_year = {LATEST_YEAR}"), growth, ["district"]).selectExpr(
+    projection = lookup_join(footfall.where(f"file_year = {latest_year}"), growth, ["district"]).selectExpr(
         "district",
-        f"replace(etl_ymd, '{LATEST_YEAR}', '{NEXT_YEAR}') as etl_ymd",
+        f"replace(etl_ymd, '{latest_year}', '{latest_year + 1}') as etl_ymd",
         "time_cd",
         # rint takes halves to the even neighbour of the binary value; bround would work on its decimal text.
         *(f"rint(`{name}` * growth_ratio * 100) / 100 as `{name}`" for name in measure_names(footfall)),

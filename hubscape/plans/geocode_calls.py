@@ -35,7 +35,7 @@ def resolve_addresses(
     timeout: float = TIMEOUT_SECONDS,
     wave_addresses: int = WAVE_ADDRESSES,
 ) -> DataFrame:
-    """Ask once for each distinct ``query_text``, and return its status and point.
+    """Ask once for each distinct ``query_text``, and return the replies in the layout of ``geocode_replies``.
 
     Calls are paid for, so they go out in waves whose replies are stored under ``output``. A lost executor or
     a restart repeats at most the wave in progress.
@@ -50,15 +50,28 @@ def resolve_addresses(
     stored = [output["replies"][f"wave-{wave}"] for wave in range((plan.agg(F.max("wave")).first()[0] or 0) + 1)]
     for wave, replies in enumerate(stored):
         if not replies.exists():
-            replies.write_table(call_geocoder(plan.where(f"wave = {wave}"), geocoder, concurrency, timeout))
-    return parse_replies(output.spark.read.parquet(*(replies.current() for replies in stored)))
+            answered = call_geocoder(plan.where(f"wave = {wave}"), geocoder, concurrency, timeout)
+            replies.write_table(answered.withColumn("fetched_at", F.localtimestamp()))
+    return output.spark.read.parquet(*(replies.current() for replies in stored)).selectExpr(
+        "xxhash64(query_text, fetched_at) as request_id", "query_text", "fetched_at", "reply_body"
+    )
 
 
 def geocode_service_calls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, geocoder: Geocoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    geocoder: Geocoder | None = None,
+    reply_log: str | None = None,
 ) -> DataFrame:
-    """Ask the geocoding service for every cleaned store and housing address; failed calls give no point."""
+    """Ask the geocoding service for every cleaned store and housing address; failed calls give no point.
+
+    Given ``reply_log``, the folder of a ``geocode_replies`` table, the raw replies are appended to it.
+    """
     geocoder = geocoder or configured_geocoder(spark)
     addresses = cleaned_addresses(spark, data_dir).selectExpr("clean_address as query_text")
     with Output(spark, output_dir)["geocoder_calls"].resumable_run(data_dir) as run:
-        return resolve_addresses(addresses, geocoder, run)
+        replies = resolve_addresses(addresses, geocoder, run)
+        if reply_log is not None:
+            replies.write.parquet(reply_log, mode="append")
+    return parse_replies(replies).drop("request_id", "fetched_at")

@@ -125,6 +125,8 @@ def household_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_histogram(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count each district's housing complexes in equal bins of household numbers, empty bins included."""
+    if bins < 1:
+        raise ValueError(f"bins must be at least 1, not {bins}")
     households = _district_households(spark, data_dir)
     ranges = households.groupBy("district").agg(F.min("households").alias("lo"), F.max("households").alias("hi"))
     # Whole-number division puts a value on an inner edge in the upper bin; a lone value sits in the middle.

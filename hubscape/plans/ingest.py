@@ -27,6 +27,9 @@ from hubscape.sources.tables import read_for_parsing
 # Where a file is looked for, in order.
 FOLDERS = ("primary", "fallback")
 
+# The record that a stored row came from.
+RECORD = ("file_id", "record_index")
+
 _QUARANTINE = ("file_id", "folder", "file_name", "fault as reason", "missing", "header as columns_found")
 
 
@@ -44,7 +47,7 @@ def load_orders(files: DataFrame, output: Output) -> DataFrame:
         .when(F.isnull("province") | F.isnull("district"), "no_place")
         .when(F.isnull("order_count") & field("order_count").isNotNull(), "bad_count")
     )
-    return _load(files, output, "orders", values, lambda rows: rows.select("file_id", *values), fault)
+    return _load(files, output, "orders", values, lambda rows: rows.select(*RECORD, *values), fault)
 
 
 def load_weather(files: DataFrame, output: Output) -> DataFrame:
@@ -52,7 +55,7 @@ def load_weather(files: DataFrame, output: Output) -> DataFrame:
     headers = {"temp_c": "기온(°C)", "rain_mm": "강수량(mm)", "snow_cm": "적설(cm)"}
 
     def shape(rows: DataFrame) -> DataFrame:
-        return rows.select("file_id", *_station_hour(), *headers).fillna(0.0, ["rain_mm", "snow_cm"])
+        return rows.select(*RECORD, *_station_hour(), *headers).fillna(0.0, ["rain_mm", "snow_cm"])
 
     return _load(files, output, "weather", _reading(headers), shape, _bad_time())
 
@@ -65,7 +68,7 @@ def load_visibility(files: DataFrame, output: Output, folders: Sequence[str] = F
     picked = files.join(top_rows(files, ["file_name"], preference).select("file_id"), "file_id", "left_semi")
 
     def shape(rows: DataFrame) -> DataFrame:
-        return rows.select("file_id", "folder", *_station_hour(), "visibility_10m")
+        return rows.select(*RECORD, "folder", *_station_hour(), "visibility_10m")
 
     return _load(picked, output, "visibility", _reading({"visibility_10m": "시정(10m)"}), shape, _bad_time())
 
@@ -73,7 +76,7 @@ def load_visibility(files: DataFrame, output: Output, folders: Sequence[str] = F
 def load_stores(files: DataFrame, output: Output) -> DataFrame:
     """Store the entries of store lists, their text exactly as delivered."""
     values = {"category": field("카테고리"), "store_name": field("가게명"), "address": field("주소")}
-    return _load(files, output, "stores", values, lambda rows: rows.select("file_id", "encoding", *values))
+    return _load(files, output, "stores", values, lambda rows: rows.select(*RECORD, "encoding", *values))
 
 
 def load_apartments(files: DataFrame, output: Output) -> DataFrame:
@@ -84,7 +87,7 @@ def load_apartments(files: DataFrame, output: Output) -> DataFrame:
         "building_count": unsigned_int(field("동수")),
         "households": plain_decimal(field("세대수")),
     }
-    return _load(files, output, "apartments", values, lambda rows: rows.select("file_id", "encoding", *values))
+    return _load(files, output, "apartments", values, lambda rows: rows.select(*RECORD, "encoding", *values))
 
 
 def load_footfall(files: DataFrame, output: Output) -> DataFrame:
@@ -97,7 +100,7 @@ def load_footfall(files: DataFrame, output: Output) -> DataFrame:
     }
 
     def shape(rows: DataFrame) -> DataFrame:
-        place = ["file_id", "file_year", "district", "etl_ymd", "time_cd"]
+        place = [*RECORD, "file_year", "district", "etl_ymd", "time_cd"]
         measured = rows.selectExpr(*place, "inline(measures) as (measure, people)")
         return measured.withColumn("people", plain_decimal("people"))
 
@@ -133,7 +136,7 @@ def _load(
     if fault is not None:
         records = records.withColumn("fault", F.coalesce("fault", fault))
     refusal = f"if(fault is null, null, struct({', '.join(_QUARANTINE)}, record_index, record)) as refusal"
-    records = checkpoint(records.selectExpr("file_id", "folder", "file_year", "encoding", *values, refusal))
+    records = checkpoint(records.selectExpr(*RECORD, "folder", "file_year", "encoding", *values, refusal))
     refused = records.where("refusal is not null").select("refusal.*")
     table, _ = run_together(
         files.sparkSession,
@@ -153,6 +156,10 @@ def audit_files(files: DataFrame, output: Output) -> DataFrame:
     return audit.select("file_id", "feed", "encoding", "status", "missing", "good_records", "bad_records")
 
 
+def _ingest(load: Callable, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    return load(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir)).drop("record_index")
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every delivered CSV file: find its encoding, test its required columns and count bad records."""
     return audit_files(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
@@ -160,29 +167,29 @@ def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def order_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load headerless order files by column position into a typed table."""
-    return load_orders(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return _ingest(load_orders, spark, data_dir, output_dir)
 
 
 def weather_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CP949 weather files with Korean headers into typed hourly readings."""
-    return load_weather(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return _ingest(load_weather, spark, data_dir, output_dir)
 
 
 def visibility_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load visibility files from the preferred folder, falling back to a second folder and a second encoding."""
-    return load_visibility(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return _ingest(load_visibility, spark, data_dir, output_dir)
 
 
 def store_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load store lists that arrive in UTF-8 or CP949, refusing files without a name or address column."""
-    return load_stores(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return _ingest(load_stores, spark, data_dir, output_dir)
 
 
 def apartment_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load housing register files that arrive in CP949 or UTF-8 into a typed table."""
-    return load_apartments(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return _ingest(load_apartments, spark, data_dir, output_dir)
 
 
 def footfall_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load yearly footfall files with padded headers and differing measures into one long table."""
-    return load_footfall(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir))
+    return _ingest(load_footfall, spark, data_dir, output_dir)

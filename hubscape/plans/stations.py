@@ -173,6 +173,8 @@ def dong_silhouette_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dong_weighted_kmeans(spark: SparkSession, data_dir: str, clusters: int = 3, seed: int = SEED) -> DataFrame:
     """Split every neighbourhood's housing into a given number of station areas by household-weighted k-means."""
+    if clusters < 1:
+        raise ValueError(f"clusters must be at least 1, not {clusters}")
     weighted = checkpoint(household_weight_scaling(spark, data_dir))
     sites = _sites(weighted)
     fits = fit_centres(sites, DONG, lambda _, distinct: [min(clusters, distinct)], seed, scored=False)

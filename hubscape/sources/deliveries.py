@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hubscape.functions.encodings import BYTE_ORDER_MARK, CP949, UTF8, try_decode
 from hubscape.functions.text import empty_to_null, trim_white_space
 from hubscape.operators.groups import evaluate_once, other_columns
+from hubscape.operators.numbering import with_running_offset
 
 
 @dataclass(frozen=True)
@@ -45,16 +46,19 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _WELL_QUOTED = rf'\A(?:,(?:{_QUOTED}|(?!")[^,]*+))++\z'
 
 
-def read_deliveries(
-    spark: SparkSession, path: str, feed: str, folder: str = "primary", file_year: int | None = None
-) -> DataFrame:
-    """CSV files on storage as rows of the ``csv_files`` table. A file's id is the hash of its path."""
-    return spark.read.load(path, format="binaryFile").select(
-        F.xxhash64("path").alias("file_id"),
+def read_deliveries(spark: SparkSession, path: str, feed: str, folder: str = "primary") -> DataFrame:
+    """CSV files on storage as rows of the ``csv_files`` table.
+
+    Files are numbered in the order in which they were last changed. A file's year is the first one in its name.
+    """
+    files = spark.read.load(path, format="binaryFile")
+    listing = files.selectExpr("path", "struct(modificationTime, path) as arrival")
+    return files.join(with_running_offset(listing, "arrival", F.lit(1), "file_id"), "path").select(
+        "file_id",
         F.lit(feed).alias("feed"),
         F.lit(folder).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(file_year).cast("int").alias("file_year"),
+        F.regexp_substr("file_name", F.lit(r"20\d\d")).cast("int").alias("file_year"),
         F.col("content").alias("file_bytes"),
     )
 

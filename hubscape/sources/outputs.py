@@ -7,15 +7,17 @@ force. Nothing is ever deleted here; superseded versions are left to the storage
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubscape.session import scratch_folder
+from hubscape.session import run_together, scratch_folder
 from hubscape.sources import filesystem
 from hubscape.sources.csv_format import write_csv
+from hubscape.sources.tables import table_path
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -76,6 +78,13 @@ class Output:
                 stored.write.parquet(path, mode="append")
         return stored
 
+    def write_data_folder(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace the result by a folder of named tables that jobs can take as their ``data_dir``."""
+        with self._new_version() as path:
+            paths = {name: table_path(path, name) for name in tables}
+            run_together(self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
+        return {name: self.spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in tables.items()}
+
     def write_json(self, rows: DataFrame) -> str:
         """Replace the result by JSON lines, with nulls spelled out and no text escaped to ASCII."""
         with self._new_version() as path:

@@ -5,6 +5,7 @@ It is therefore kept in RocksDB, on disk, unless the session chooses a state sto
 """
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -55,7 +57,7 @@ def start(writer: DataStreamWriter, progress: Output, interval: str | None) -> S
     With an ``interval`` such as ``"1 minute"`` it keeps running; without one it stops when it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(progress.spark):
+    with _STARTING, _state_on_disk(progress.spark):
         return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
 
 

@@ -87,7 +87,8 @@ def test_a_restart_does_not_repeat_finished_waves(spark, tmp_path):
     addresses, output = spark.range(60).selectExpr("string(id) as query_text"), Output(spark, str(tmp_path))
     with failing_on_call(geocode_calls, "call_geocoder", 3):
         geocode_calls.resolve_addresses(addresses, lambda *_: GOOD, output, wave_addresses=20)
-    found = records(geocode_calls.resolve_addresses(addresses, lambda *_: "{}", output, wave_addresses=20))
+    replies = geocode_calls.resolve_addresses(addresses, lambda *_: "{}", output, wave_addresses=20)
+    found = records(geocoding.parse_replies(replies))
     last_wave = output["addresses"].read_table().where("wave = 2").count()
     assert sorted(row["status"] for row in found) == ["no_match"] * last_wave + ["ok"] * (60 - last_wave)
 

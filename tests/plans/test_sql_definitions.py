@@ -4,13 +4,19 @@ import pytest
 
 from hubscape.catalog import find_jobs
 from hubscape.plans.definitions import sql_names
-from tests.support import assert_same_rows, sql_table
+from tests.support import assert_same_rows, sql_table, started_ahead
 
 JOBS = find_jobs()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    with started_ahead(request, lambda name: JOBS[name](spark, data_dir).toArrow()) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", [name for name in sql_names() if name in JOBS])
-def test_job_equals_its_sql_definition(spark, data_dir, name):
-    expected, found = sql_table(data_dir, name), JOBS[name](spark, data_dir).toArrow()
+def test_job_equals_its_sql_definition(results, data_dir, name):
+    expected, found = sql_table(data_dir, name), results[name].result()
     assert found.column_names == expected.column_names and len(expected)
     assert_same_rows(found.to_pylist(), expected.to_pylist())

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -92,6 +93,19 @@ def _close(got, wanted, tolerance: float) -> bool:
     return got == wanted
 
 
+@contextmanager
+def started_ahead(request, run):
+    """Futures of ``run(name)`` for the module's selected tests. Small jobs mostly wait, so several run at once."""
+    names = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+    )
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class Stopped(Exception):
     """A job is cut short on purpose."""
 
