@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hubscape.functions.parsing import decimal_number
 from hubscape.functions.text import address_by_space, address_by_word, district_of, dong_of
 from hubscape.operators.groups import evaluate_once, lookup_join, top_rows
-from hubscape.sources.outputs import Output
+from hubscape.sources.outputs import Output, reusable_output
 from hubscape.sources.tables import read_for_parsing, read_table
 from hubscape.sources.upserts import UpsertTable
 
@@ -88,6 +88,8 @@ def geocode_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every address that was ever resolved the point of its latest successful reply."""
+    if stored := reusable_output(spark, "address_cache"):
+        return address_cache(stored).read().drop("fetched_at", "action")
     return latest_points(geocode_reply_parse(spark, data_dir)).drop("fetched_at")
 
 

@@ -25,7 +25,7 @@ from hubscape.plans.weather import (
 from hubscape.session import run_together
 from hubscape.sources.csv_format import read_csv
 from hubscape.sources.filesystem import first_existing
-from hubscape.sources.outputs import Output
+from hubscape.sources.outputs import Output, reusable_output
 from hubscape.sources.tables import read_optional_table, read_table
 from hubscape.sources.upserts import UpsertTable
 
@@ -75,7 +75,11 @@ def join_visibility(mart: DataFrame, visibility_log: DataFrame | None) -> DataFr
 
 
 def demand_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the hourly demand mart from the raw tables without storing it."""
+    """Give the hourly demand mart: the stored one if the session offers it for reuse, else from the raw tables."""
+    if stored := reusable_output(spark, "mart"):
+        return stored["mart"].read_table()
+    if stored := reusable_output(spark, "district_mart"):
+        return read_mart_export(spark, stored["district_mart"].current())
     return join_weather(orders_hourly(spark, data_dir), weather_clean(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ force. Nothing is ever deleted here; superseded versions are left to the storage
 """
 
 import hashlib
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,7 +20,10 @@ from hubscape.sources import filesystem
 from hubscape.sources.csv_format import write_csv
 from hubscape.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_SUCCESS"
+REUSE_SETTING = "spark.hubscape.reuse.dir"
 
 _VERSION_NAME = re.compile(r"v(\d{8})(?:-(.+))?")
 
@@ -145,3 +149,12 @@ class Output:
 
     def _is_complete(self, version: Version) -> bool:
         return filesystem.exists(self.spark, f"{version.path}/{COMPLETE_MARKER}")
+
+
+def reusable_output(spark: SparkSession, name: str) -> Output | None:
+    """The output folder that the session names in :data:`REUSE_SETTING`, if it holds the result ``name``."""
+    folder = spark.conf.get(REUSE_SETTING, None)
+    if not folder or not Output(spark, folder)[name].exists():
+        return None
+    log.info("reusing %s from %s", name, folder)
+    return Output(spark, folder)
