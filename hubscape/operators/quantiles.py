@@ -15,15 +15,15 @@ _RESOLUTIONS = (2**4, 2**16, 2**28, 2**40, 2**52)
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float], capacity: int = TASK_VALUES
+    tallies: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float], capacity: int = TASK_VALUES
 ) -> DataFrame:
     """Per group that has values: their number ``n`` and a linearly interpolated quantile under each name.
 
-    Spark's exact percentile keeps a group's distinct values in one task's memory. Where there are more than
-    ``capacity``, histograms of rising resolution first narrow down which of them matter.
+    ``tallies`` is a checkpointed ``groupBy(*by, column).count()``. Spark's exact percentile keeps a group's
+    distinct values in one task's memory. Where there are more than ``capacity``, histograms of rising
+    resolution first narrow down which of them matter.
     """
-    values = rows.where(F.isnotnull(column)).select(*by, F.col(column).cast("double").alias("value"))
-    tallies = checkpoint(values.groupBy(*by, "value").count())
+    tallies = tallies.where(F.isnotnull(column)).select(*by, F.col(column).cast("double").alias("value"), "count")
     for steps in _RESOLUTIONS:
         if not has_crowded_group(tallies, by, capacity):
             break
@@ -39,7 +39,8 @@ def with_group_quantile(
     """Add the exact ``quantile`` of ``column`` in each row's group, and ``n``, the group's number of values."""
     if bounded:
         return with_group_totals(rows, by, bounded, n=F.count(column), quantile=F.percentile(column, quantile))
-    return lookup_join(rows, exact_quantiles(rows, by, column, {"quantile": quantile}), by, "left").fillna({"n": 0})
+    found = exact_quantiles(checkpoint(rows.groupBy(*by, column).count()), by, column, {"quantile": quantile})
+    return lookup_join(rows, found, by, "left").fillna({"n": 0})
 
 
 def _fold_unwanted(tallies: DataFrame, by: Sequence[str], quantiles: Sequence[float], steps: int) -> DataFrame:

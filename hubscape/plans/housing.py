@@ -9,7 +9,7 @@ from hubscape.functions.encodings import CP949, fits_encoding
 from hubscape.functions.parsing import finite
 from hubscape.functions.text import address_by_word, district_of
 from hubscape.operators.geometry import POINT
-from hubscape.operators.groups import lookup_join, spread
+from hubscape.operators.groups import lookup_join, spread, with_group_totals
 from hubscape.operators.quantiles import exact_quantiles
 from hubscape.operators.substrings import join_contained
 from hubscape.plans.geocoding import address_points, with_points
@@ -18,7 +18,7 @@ from hubscape.plans.reporting import report_rows
 from hubscape.plans.stores import DONG
 from hubscape.session import checkpoint, run_together
 from hubscape.sources.outputs import Output
-from hubscape.sources.tables import read_table
+from hubscape.sources.tables import read_for_parsing, read_table
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def apartment_area_split(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The stored extracts are bucketed and sorted by area; :func:`read_area` reads one of them alone.
     """
-    complexes = read_table(spark, data_dir, "apartment_complexes").select(
+    complexes = read_for_parsing(spark, data_dir, "apartment_complexes").select(
         "complex_id", "complex_name", finite("households").alias("households"), "address"
     )
     searches = read_table(spark, data_dir, "crawl_listings")
@@ -99,27 +99,46 @@ def read_area(spark: SparkSession, output_dir: str, area: str) -> DataFrame:
     return extracts.where(in_bucket & (F.col("search_area") == area)).drop("bucket")
 
 
-def _district_households(spark: SparkSession, data_dir: str) -> DataFrame:
+def _household_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``count`` of complexes per district and number of households: all that the statistics need."""
     complexes = with_whole_households(read_table(spark, data_dir, "apartment_complexes"))
-    return checkpoint(complexes.select(district_of("address").alias("district"), "households"))
+    return checkpoint(complexes.groupBy(district_of("address").alias("district"), "households").count())
+
+
+def _district_moments(tallies: DataFrame) -> DataFrame:
+    """Per district ``n``, ``mean``, ``lo``, ``hi`` and ``squares``, the sum of squared deviations."""
+    mean = F.expr("sum(count * double(households)) / sum(count)")
+    return (
+        with_group_totals(tallies, ["district"], mean=mean)
+        .groupBy("district")
+        .agg(
+            F.sum("count").alias("n"),
+            F.max("mean").alias("mean"),
+            F.min("households").alias("lo"),
+            F.max("households").alias("hi"),
+            F.expr("sum(count * pow(households - mean, 2)) as squares"),
+        )
+    )
 
 
 def household_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the size of housing complexes in every district, as the basis for household weights."""
-    households = _district_households(spark, data_dir)
-    quartiles = {"q1": 0.25, "median_households": 0.5, "q3": 0.75}
-    statistics = [f"{name}_households" for name in ("mean", "median", "min", "max", "std")]
+    tallies = _household_tallies(spark, data_dir)
+    quartiles = exact_quantiles(tallies, ["district"], "households", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     return (
-        households.groupBy("district")
-        .agg(
-            F.count("*").alias("complexes"),
-            F.avg("households").alias("mean_households"),
-            F.min("households").alias("min_households"),
-            F.max("households").alias("max_households"),
-            F.stddev_pop("households").alias("std_households"),
+        _district_moments(tallies)
+        .join(quartiles.drop("n"), "district")
+        .selectExpr(
+            "district",
+            "n as complexes",
+            "mean as mean_households",
+            "q2 as median_households",
+            "lo as min_households",
+            "hi as max_households",
+            "sqrt(squares / n) as std_households",
+            "q1",
+            "q3",
         )
-        .join(exact_quantiles(households, ["district"], "households", quartiles), "district")
-        .select("district", "complexes", *statistics, "q1", "q3")
     )
 
 
@@ -127,12 +146,12 @@ def household_histogram(spark: SparkSession, data_dir: str, bins: int = HISTOGRA
     """Count each district's housing complexes in equal bins of household numbers, empty bins included."""
     if bins < 1:
         raise ValueError(f"bins must be at least 1, not {bins}")
-    households = _district_households(spark, data_dir)
-    ranges = households.groupBy("district").agg(F.min("households").alias("lo"), F.max("households").alias("hi"))
+    tallies = _household_tallies(spark, data_dir)
+    ranges = tallies.groupBy("district").agg(F.min("households").alias("lo"), F.max("households").alias("hi"))
     # Whole-number division puts a value on an inner edge in the upper bin; a lone value sits in the middle.
     bin_number = f"if(lo = hi, {bins // 2}, least({bins}bd * (households - lo) div (hi - lo), {bins - 1}))"
     counts = (
-        lookup_join(households.groupBy("district", "households").count(), ranges, ["district"])
+        lookup_join(tallies, ranges, ["district"])
         .groupBy("district", F.expr(f"int({bin_number}) as bin"))
         .agg(F.sum("count").alias("complexes"))
     )
@@ -160,17 +179,9 @@ def household_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     The bandwidth follows Scott's rule. Equal values are counted first, so the work per district is the number
     of distinct household counts times the points of the curve.
     """
-    households = _district_households(spark, data_dir)
-    districts = (
-        households.groupBy("district")
-        .agg(
-            F.expr("double(min(households)) as lo"),
-            F.expr("double(max(households)) as hi"),
-            F.expr("stddev_samp(households) * pow(count(*), -0.2) as bandwidth"),
-        )
-        .where("lo < hi")
-    )
-    tallies = households.groupBy("district", "households").count()
+    tallies = _household_tallies(spark, data_dir)
+    bandwidth = "sqrt(squares / (n - 1)) * pow(n, -0.2) as bandwidth"
+    districts = _district_moments(tallies).where("lo < hi").selectExpr("district", "lo", "double(hi) as hi", bandwidth)
     return (
         spread(lookup_join(tallies, districts, ["district"]), ["district", "households"])
         .withColumn("grid_index", F.expr(f"explode(sequence(0, {CURVE_POINTS - 1}))"))

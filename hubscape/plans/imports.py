@@ -14,7 +14,7 @@ from hubscape.session import checkpoint, run_together
 from hubscape.sources import filesystem
 from hubscape.sources.deliveries import FEEDS, read_deliveries
 from hubscape.sources.outputs import Output
-from hubscape.sources.tables import read_for_parsing, table_path
+from hubscape.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def delivery_import(
     weather, visibility, stores, apartments and footfall. The new data folder is the result ``tables``.
     """
     if filesystem.exists(spark, table_path(data_dir, "csv_files")):
-        files = read_for_parsing(spark, data_dir, "csv_files")
+        files = read_table(spark, data_dir, "csv_files")
     else:
         files = read_csv_folder(spark, data_dir)
     output = Output(spark, output_dir)

@@ -22,7 +22,7 @@ from hubscape.operators.groups import evaluate_once, top_rows
 from hubscape.session import checkpoint, run_together
 from hubscape.sources.deliveries import field, is_well_formed, open_files, split_records
 from hubscape.sources.outputs import Output
-from hubscape.sources.tables import read_for_parsing
+from hubscape.sources.tables import read_for_parsing, read_table
 
 # Where a file is looked for, in order.
 FOLDERS = ("primary", "fallback")
@@ -157,7 +157,7 @@ def audit_files(files: DataFrame, output: Output) -> DataFrame:
 
 
 def _ingest(load: Callable, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    return load(read_for_parsing(spark, data_dir, "csv_files"), Output(spark, output_dir)).drop("record_index")
+    return load(read_table(spark, data_dir, "csv_files"), Output(spark, output_dir)).drop("record_index")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

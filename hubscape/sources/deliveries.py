@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hubscape.functions.encodings import BYTE_ORDER_MARK, CP949, UTF8, try_decode
 from hubscape.functions.text import empty_to_null, trim_white_space
-from hubscape.operators.groups import evaluate_once, other_columns
+from hubscape.operators.groups import evaluate_once, other_columns, spread
 from hubscape.operators.numbering import with_running_offset
 
 
@@ -38,6 +38,8 @@ FEEDS = {
     "footfall": Feed((UTF8,), ("CTY_NM", "ETL_YMD")),
 }
 
+_CHUNK_RECORDS = 5000
+
 # RFC 4180 as Java patterns. Possessive quantifiers keep matching linear and off the stack for long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -89,10 +91,19 @@ def open_files(files: DataFrame, feed: str | None = None) -> DataFrame:
 def split_records(opened: DataFrame) -> DataFrame:
     """A row per record of the usable files, and one without a record for every other file.
 
-    ``fault`` is the status of a rejected file or ``malformed_record``, and null for a good record.
+    ``fault`` is the status of a rejected file or ``malformed_record``, and null for a good record. Records are
+    spread over the cluster in chunks, so that a huge file does not hold up one task.
     """
-    records = opened.select("*", F.expr("posexplode_outer(if(status = 'ok', records, null)) as (record_index, record)"))
-    records = evaluate_once(records.drop("records"), fields=_fields(F.col("record")))
+    starts = f"sequence(0, greatest(size(records) - 1, 0), {_CHUNK_RECORDS})"
+    pieces = f"transform({starts}, start -> slice(records, start + 1, {_CHUNK_RECORDS}))"
+    about_file = other_columns(opened, ["records"])
+    chunks = opened.selectExpr(*about_file, f"posexplode_outer(if(status = 'ok', {pieces}, null)) as (number, chunk)")
+    records = (
+        spread(chunks, ["file_id", "number"])
+        .selectExpr("*", "posexplode_outer(chunk) as (in_chunk, record)")
+        .selectExpr(*about_file, f"number * {_CHUNK_RECORDS} + in_chunk as record_index", "record")
+    )
+    records = evaluate_once(records, fields=_fields(F.col("record")))
     malformed = F.isnotnull("record") & ~_fits_header(F.col("record"), F.col("fields"))
     fault = F.when(F.col("status") != "ok", F.col("status")).when(malformed, "malformed_record")
     return records.withColumn("fault", fault)

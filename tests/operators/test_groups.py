@@ -85,9 +85,8 @@ def test_quantiles_are_exact(spark, capacity):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None]]
     quantiles = {"least": 0.0, "q1": 0.25, "p90": 0.9, "most": 1.0}
-    found = exact_quantiles(
-        checkpoint(spark.createDataFrame(rows, "g string, v double")), ["g"], "v", quantiles, capacity
-    )
+    tallies = checkpoint(spark.createDataFrame(rows, "g string, v double").groupBy("g", "v").count())
+    found = exact_quantiles(tallies, ["g"], "v", quantiles, capacity)
     expected = [
         {"g": name, "n": len(values), **{key: float(np.quantile(values, share)) for key, share in quantiles.items()}}
         for name, values in groups.items()

@@ -228,3 +228,12 @@ def test_whatever_a_csv_writer_produces_is_read_back_exactly(spark, tmp_path):
         deliveries.append((key, "stores", "primary", "random", None, text.getvalue().encode()))
         expected += [(key, "utf-8", None, row[0] or None, row[1] or None) for row in rows if len(row) == 2]
     assert_loaded(ingest.store_csv_ingest(spark, write_tables(tmp_path, csv_files=deliveries)), expected)
+
+
+def test_a_large_file_is_parsed_in_several_tasks_and_keeps_its_numbering(spark, tmp_path):
+    content = "".join(f"2021-03-02,1,죽,가도,구,{index}\n" for index in range(40_001)).encode()
+    folder = write_tables(tmp_path / "in", csv_files=[(1, "orders", "primary", "large", None, content)])
+    ingest.order_csv_ingest(spark, folder, str(tmp_path / "out"))
+    stored = Output(spark, str(tmp_path / "out"))["orders"].read_table()
+    assert stored.count() == stored.where("record_index = order_count").distinct().count() == 40_001
+    assert len(stored.inputFiles()) > 2
