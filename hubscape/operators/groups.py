@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubscape.session import PARTITIONS_SETTING, checkpoint
+from hubscape.session import PARTITIONS_SETTING, checkpoint, checkpoint_as_table
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 BLOCK_ROWS = 2048
@@ -70,7 +70,7 @@ def by_group_size(
         return ordinary(rows)
     keys = broadcast_if_small(checkpoint(_crowded_keys(rows, by, capacity)))
     small, large = (lookup_join(rows, keys, by, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
-    return ordinary(small).unionByName(crowded(checkpoint(large)))
+    return ordinary(small).unionByName(crowded(checkpoint_as_table(large)))
 
 
 def split_into_blocks(

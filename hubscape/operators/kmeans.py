@@ -24,7 +24,7 @@ from hubscape.operators.groups import (
 from hubscape.operators.silhouette import mean_silhouette, silhouettes, task_silhouettes
 from hubscape.operators.tasks import Columns, apply_per_group, apply_per_pair, arrays, matrix
 from hubscape.operators.tiles import distinct_sites
-from hubscape.session import checkpoint
+from hubscape.session import checkpoint, checkpoint_as_table
 
 # The values of k to try, given a group's number of points and of distinct points.
 ClusterCounts = Callable[[int, int], Sequence[int]]
@@ -102,12 +102,13 @@ def _refine(sites: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame
     finest along the borders. Lloyd's algorithm on that bounded summary starts with the exact step and then
     does the work of many more passes.
     """
-    settled, models = [], checkpoint(models)
+    settled, models = [], checkpoint_as_table(models)
     for _ in range(_MAX_STEPS):
         if models.isEmpty():
             return checkpoint(reduce(DataFrame.unionByName, settled, models))
         pools = _pool(lookup_join(sites, broadcast_if_small(models), by), [*by, "k"])
-        moved = checkpoint(apply_per_pair(models, pools, [*by, "k"], _move_centres, f"{_CENTRES}, settled boolean"))
+        moved = apply_per_pair(models, pools, [*by, "k"], _move_centres, f"{_CENTRES}, settled boolean")
+        moved = checkpoint_as_table(moved)
         settled.append(moved.where("settled").drop("settled"))
         models = moved.where("not settled").drop("settled")
     raise RuntimeError(f"k-means has not settled after {_MAX_STEPS} passes")

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,13 @@ def test_clusterings_converge_to_a_low_cost(points, capacity):
         assert assert_converged_and_scored(fit, members) <= 1.05 * least + 1e-20
 
 
+def test_passes_do_not_inflate_the_size_estimate(points, capsys):
+    """An estimate that is squared in every pass soon takes Spark's optimiser minutes to multiply."""
+    sites = checkpoint(weighted_sites(weighted(points.where("place = 'town'")), ["place"], "id"))
+    fit_centres(sites, ["place"], lambda *_: [3], 42, scored=False, capacity=64).explain("cost")
+    assert not re.search(r"sizeInBytes=[\d.]+E\+\d+", capsys.readouterr().out)
+
+
 def test_a_group_larger_than_its_seed_sample_converges_on_all_points(spark):
     rows = [("big", key, *point) for key, point in enumerate(brute_force.town(9000, 8))]
     points = weighted(spark.createDataFrame(rows, "place string, id bigint, lat double, lon double"))
