@@ -1,17 +1,19 @@
 """Results stated in plain SQL (DuckDB's dialect), as an independent check of the Spark jobs.
 
-Each file in ``sql`` selects from the input tables and from other files, by their names. The statements aim to
-be obviously right on small data, not to scale.
+Each file in a job package's ``sql`` folder selects from the input tables and from other files, by their names.
+The statements aim to be obviously right on small data, not to scale.
 """
 
 import re
 from functools import cache
 from importlib import resources
 
+from hubscape.catalog import JOB_PACKAGES
+
 
 @cache
 def _statements() -> dict[str, str]:
-    files = (resources.files(__package__) / "sql").iterdir()
+    files = [file for package in JOB_PACKAGES for file in (resources.files(package) / "sql").iterdir()]
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files if file.name.endswith(".sql")}
 
 

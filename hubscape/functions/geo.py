@@ -14,6 +14,7 @@ EARTH_RADIUS_KM = 6371.0088
 class TravelModel:
     """A delivery promise, and how much slower than a straight run at full speed a real trip is."""
 
+    # Ten minutes at 15 km/h, on roads 1.35 times as long as the straight line, 2.22 times slower for waits.
     minutes: float = 10
     speed_kmh: float = 15.0
     detour_factor: float = 1.35

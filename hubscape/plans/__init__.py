@@ -1,5 +1,5 @@
 """The jobs. A function that starts with ``(spark, data_dir)`` reads the input tables and returns its result.
 
 Jobs that also store something take ``output_dir``. The other functions work on DataFrames, for use in
-pipelines of your own. The folder ``sql`` states the results in plain SQL wherever SQL can.
+jobs of your own. The folder ``sql`` states the results in plain SQL wherever SQL can.
 """

@@ -1,6 +1,7 @@
 """Small made-up input tables that hold every kind of dirt and edge case the jobs must survive."""
 
 import json
+import random
 import unicodedata
 from datetime import date, datetime, timedelta
 
@@ -60,6 +61,21 @@ def demand_tables() -> dict:
     return {"delivery_orders": orders, "weather_obs": weather, "visibility_obs": visibility}
 
 
+def rhythmic_demand_tables() -> dict:
+    """The dirty demand tables, plus two districts with clear meal-time peaks and two more days of weather."""
+    tables, noise = demand_tables(), random.Random(3)
+    for number in range(24 * 30):
+        moment = datetime(2021, 5, 1) + timedelta(hours=number)
+        rain = 3.0 * (number // 7 % 6 == 0)
+        tables["weather_obs"].append((1000 + number, "다도", f"{moment:%Y-%m-%d %H:%M}", noise.uniform(5, 25), rain))
+        tables["visibility_obs"].append((1000 + number, "다도", f"{moment:%Y-%m-%d %H:%M}", noise.uniform(50, 2000)))
+        level = (20 if 17 <= moment.hour <= 20 else 10 if 11 <= moment.hour <= 13 else 1) + rain
+        for district, size in (("작은구", 1), ("큰구", 6)) if moment.day <= 28 else ():
+            count = int(size * level * noise.uniform(0.7, 1.4))
+            tables["delivery_orders"].append((str(moment.date()), moment.hour, "죽", "다도", district, count, moment))
+    return tables
+
+
 def footfall_tables() -> dict:
     archive = [
         *(

@@ -3,6 +3,8 @@ import math
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from hubscape.plans import features, mart, orders
 from hubscape.sources.outputs import Output
 from hubscape.sources.upserts import UpsertTable
@@ -56,8 +58,8 @@ def test_a_stopped_merge_neither_loses_nor_doubles_a_load(spark, awkward_dir, tm
     assert_same_rows(records(merged), sql_records(awkward_dir, "demand_mart_merge"))
 
 
-def test_holdout_is_a_fifth_of_each_area_and_evenly_drawn(spark, tiny_dir):
-    rows = records(features.holdout_split(spark, tiny_dir))
+def test_holdout_is_a_fifth_of_each_area_and_evenly_drawn(spark, data_dir):
+    rows = records(features.holdout_split(spark, data_dir))
 
     def tested(group) -> int:
         return sum(row["split"] == "test" for row in group)
@@ -65,14 +67,16 @@ def test_holdout_is_a_fifth_of_each_area_and_evenly_drawn(spark, tiny_dir):
     assert all(tested(area) == -(-len(area) // 5) for area in grouped(rows, "province", "district").values())
     for hour in grouped(rows, "order_hour").values():
         assert abs(tested(hour) / len(hour) - tested(rows) / len(rows)) <= 2 / math.sqrt(len(hour))
-    assert_same_rows(records(features.holdout_split(spark, tiny_dir)), rows)
-    reseeded = features.holdout_split(spark, tiny_dir, seed=1)
-    assert not reseeded.exceptAll(features.holdout_split(spark, tiny_dir)).isEmpty()
+    assert_same_rows(records(features.holdout_split(spark, data_dir)), rows)
+    reseeded = features.holdout_split(spark, data_dir, seed=1)
+    assert not reseeded.exceptAll(features.holdout_split(spark, data_dir)).isEmpty()
 
 
-def test_estimated_quantiles_keep_their_rank_error(spark, small_dir):
-    hours = grouped(sql_records(small_dir, "orders_hourly"), "province", "order_hour")
-    estimates = records(orders.demand_quantiles_approx(spark, small_dir))
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_estimated_quantiles_keep_their_rank_error(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    hours = grouped(sql_records(folder, "orders_hourly"), "province", "order_hour")
+    estimates = records(orders.demand_quantiles_approx(spark, folder))
     assert len(estimates) == 5 * len(hours)
     for row in estimates:
         values = [hour["demand"] for hour in hours[row["province"], row["order_hour"]]]

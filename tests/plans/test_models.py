@@ -9,7 +9,8 @@ from hubscape.plans.mart import demand_mart
 from hubscape.plans.pooled_model import pooled_demand_forecast
 from hubscape.session import checkpoint
 from hubscape.sources.outputs import Output
-from tests.support import assert_same_rows, records, sql_table
+from tests import awkward_tables
+from tests.support import assert_same_rows, records, sql_table, write_tables
 
 AREA = ["province", "district"]
 KEY = [*AREA, "order_date", "order_hour"]
@@ -32,6 +33,13 @@ def fitted_hours(data_dir: str, mart: str = "demand_mart") -> pd.DataFrame:
     return pd.concat(areas)
 
 
+@pytest.fixture(scope="module", params=["sample", "built"])
+def learnable_dir(request, tiny_dir, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return tiny_dir
+    return write_tables(tmp_path_factory.mktemp("rhythm"), **awkward_tables.rhythmic_demand_tables())
+
+
 def r2(demand, prediction) -> float | None:
     return float(1 - np.square(demand - prediction).mean() / demand.var(ddof=0)) if demand.nunique() > 1 else None
 
@@ -108,9 +116,9 @@ def test_overfitting_gap_pools_each_province(spark, data_dir):
         (tuning.log_boosting_forecast, "demand_mart_visibility", 0.7),
     ],
 )
-def test_models_clearly_beat_the_mean_on_held_out_hours(spark, tiny_dir, job, mart, allowed):
-    test = fitted_hours(tiny_dir, mart).query("split == 'test'")
-    found = job(spark, tiny_dir).toPandas()
+def test_models_clearly_beat_the_mean_on_held_out_hours(spark, learnable_dir, job, mart, allowed):
+    test = fitted_hours(learnable_dir, mart).query("split == 'test'")
+    found = job(spark, learnable_dir).toPandas()
     assert len(found) == len(found.merge(test, on=[*KEY, "demand"])) == len(test)
     assert np.isfinite(found.prediction).all()
     assert rmsle(found.demand, found.prediction) <= allowed * rmsle(test.demand, test["mean"])
@@ -129,8 +137,8 @@ def test_held_out_demand_never_influences_a_model(spark, awkward_dir):
     assert_same_rows(*results, tolerance=0)
 
 
-def test_tree_comparison_ranks_the_stored_predictions(spark, tiny_dir, tmp_path):
-    table = forecasts.tree_model_comparison(spark, tiny_dir, str(tmp_path)).toPandas().set_index("model")
+def test_tree_comparison_ranks_the_stored_predictions(spark, learnable_dir, tmp_path):
+    table = forecasts.tree_model_comparison(spark, learnable_dir, str(tmp_path)).toPandas().set_index("model")
     predictions = Output(spark, str(tmp_path))["tree_predictions"].read_table().toPandas()
     for name, part in predictions.groupby("model"):
         scores = [len(part), r2(part.demand, part.prediction), rmsle(part.demand, part.prediction)]
@@ -149,15 +157,15 @@ def test_tree_trace_lists_the_same_hours_as_the_baseline_trace(spark, tiny_dir):
     assert_same_rows(records(trace.dropna().select(*expected.columns)), records(expected))
 
 
-def test_trees_also_beat_the_baselines_on_a_random_split(spark, tiny_dir):
-    table = forecasts.random_split_comparison(spark, tiny_dir).toPandas().sort_values("rmsle_rank")
+def test_trees_also_beat_the_baselines_on_a_random_split(spark, learnable_dir):
+    table = forecasts.random_split_comparison(spark, learnable_dir).toPandas().sort_values("rmsle_rank")
     assert set(table.model[:4]) == set(forecasts.TREE_MODELS) and set(table.model[4:]) == set(MODELS)
     assert table.test_rows.nunique() == 1
 
 
-def test_coming_hours_are_scored_for_every_trained_area(spark, tiny_dir, tmp_path):
-    forecast = forecasts.future_demand_scoring(spark, tiny_dir, str(tmp_path)).toPandas()
-    mart, weather = (sql_table(tiny_dir, name).to_pandas() for name in ("demand_mart", "weather_clean"))
+def test_coming_hours_are_scored_for_every_trained_area(spark, learnable_dir, tmp_path):
+    forecast = forecasts.future_demand_scoring(spark, learnable_dir, str(tmp_path)).toPandas()
+    mart, weather = (sql_table(learnable_dir, name).to_pandas() for name in ("demand_mart", "weather_clean"))
     coming = weather[weather.obs_date > mart.order_date.max()].dropna()
     assert len(forecast) == len(mart.dropna()[AREA].drop_duplicates().merge(coming, on="province"))
     assert forecast.prediction.min() >= 0 and 0.5 < forecast.prediction.mean() / mart.demand.mean() < 2
@@ -175,9 +183,9 @@ def test_grid_search_scores_all_settings_and_refits_the_winner(spark, awkward_di
     assert f"'trees': {best.trees}" in caplog.text
 
 
-def test_tuning_study_improves_on_the_untuned_stage(spark, tiny_dir, tmp_path):
-    table = tuning.tuned_model_stages(spark, tiny_dir, str(tmp_path)).toPandas().set_index(["split", "stage"])
-    hours = fitted_hours(tiny_dir, "demand_mart_visibility")
+def test_tuning_study_improves_on_the_untuned_stage(spark, learnable_dir, tmp_path):
+    table = tuning.tuned_model_stages(spark, learnable_dir, str(tmp_path)).toPandas().set_index(["split", "stage"])
+    hours = fitted_hours(learnable_dir, "demand_mart_visibility")
     held_out = hours.query("split == 'test'")
     train, test = table.loc["train"].sort_index(), table.loc["test"].sort_index()
     assert set(test.row_count) == {len(held_out)} and set(train.row_count) == {len(hours) - len(held_out)}

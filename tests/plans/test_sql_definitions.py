@@ -3,7 +3,7 @@
 import pytest
 
 from hubscape.catalog import find_jobs
-from hubscape.plans.definitions import sql_names
+from hubscape.definitions import sql_names
 from tests.support import assert_same_rows, sql_table, started_ahead
 
 JOBS = find_jobs()

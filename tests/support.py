@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hubscape.plans.definitions import sql_definition
+from hubscape.definitions import sql_definition
 from hubscape.sources.tables import SCHEMAS
 
 _AGE_MEASURES = ", ".join(f"{sex}_{age}_cnt double" for sex in "mf" for age in (10, 30, 50, 70))
