@@ -1,4 +1,4 @@
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -17,10 +17,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_without_checkpoints("yarn", {}))
 
 
-def test_the_configured_folder_is_used():
-    session = session_without_checkpoints("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})
+@pytest.mark.parametrize(("in_use", "calls"), [(None, 1), ("file:/elsewhere/1", 1), ("hdfs://name:8020/shared/1", 0)])
+def test_the_configured_folder_is_used(in_use, calls):
+    session = session_without_checkpoints("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})
+    session.sparkContext.getCheckpointDir.return_value = in_use
     shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert session.sparkContext.setCheckpointDir.call_args_list == [call("hdfs:///shared/")] * calls
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
