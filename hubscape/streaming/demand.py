@@ -1,5 +1,7 @@
 """Hourly totals, the demand mart and surge alerts, kept current while reports and readings arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,7 +65,7 @@ def track_surges(
         table.merge(surges.selectExpr(*AREA_HOUR, "demand", "fence", "demand - fence as excess"), label)
 
     # Valid dates sort like their text, so earlier hours are left out before they reach the state.
-    hours = hourly_orders(orders.where(F.col("order_date") >= alerts_from))
+    hours = hourly_orders(orders.where(F.col("order_date") >= date.fromisoformat(alerts_from).isoformat()))
     return start_merging(hours, merge, output["surge_alerts_progress"], interval)
 
 
@@ -83,8 +85,9 @@ def track_mart(orders: DataFrame, readings: DataFrame, output: Output, interval:
         arrived = checkpoint(hours.unionByName(weather.select(*PROVINCE_HOUR, "reading"), allowMissingColumns=True))
         days = arrived.agg(F.min("order_date"), F.max("order_date")).first()
         stored = table.read(F.col("order_date").between(*days), arrived.select(*PROVINCE_HOUR))
+        remembered = stored.selectExpr("*", "demand as old_demand", "reading.obs_id as old_id")
         merged = (
-            arrived.unionByName(stored.selectExpr("*", "demand as old_demand", "reading.obs_id as old_id"), True)
+            arrived.unionByName(remembered, allowMissingColumns=True)
             .repartition(*PROVINCE_HOUR)
             .groupBy(*AREA_HOUR)
             .agg(
@@ -130,7 +133,7 @@ def surge_alert_stream(
     The fences are stored on the first run, so that a restart judges by the same ones.
     """
     output = Output(spark, output_dir)
-    history = orders_hourly(spark, data_dir).where(F.col("order_date") < F.lit(alerts_from).cast("date"))
+    history = orders_hourly(spark, data_dir).where(F.col("order_date") < date.fromisoformat(alerts_from))
     fences, orders = run_together(
         spark,
         lambda: output["surge_fences"].reuse_or_build(lambda: outlier_fences(history)),

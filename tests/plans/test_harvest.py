@@ -27,6 +27,11 @@ def test_saved_categories_survive_a_stop_and_a_new_run_replaces_them(spark, awkw
     )
 
 
+def test_a_search_area_without_stores_gives_an_empty_list(spark, awkward_dir, tmp_path):
+    assert harvest.store_harvest(spark, awkward_dir, str(tmp_path), search_area="없는구").isEmpty()
+    assert harvest.read_harvest(spark, str(tmp_path)).isEmpty()
+
+
 def test_hubs_per_search_area_resume_from_the_stored_stages(spark, data_dir, tmp_path, monkeypatch):
     points = {row["query_text"]: (row["lat"], row["lon"]) for row in sql_records(data_dir, "address_points")}
     listings = [

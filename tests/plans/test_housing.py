@@ -2,6 +2,8 @@ import csv
 import io
 from pathlib import Path
 
+import pytest
+
 from hubscape.plans import housing
 from hubscape.sources.outputs import Output
 from tests import awkward_tables
@@ -32,6 +34,11 @@ def test_one_area_of_the_split_can_be_read_alone(spark, awkward_dir, tmp_path):
     assert_same_rows(records(housing.read_area(spark, str(tmp_path), "옆구")), expected)
 
 
+def test_a_histogram_needs_a_bin(spark, awkward_dir):
+    with pytest.raises(ValueError, match="at least 1"):
+        housing.household_histogram(spark, awkward_dir, bins=0)
+
+
 def test_a_complete_cache_is_reused_and_a_half_written_one_is_not(spark, awkward_dir, tmp_path):
     half_written = tmp_path / "located_complexes" / "v00000001"
     half_written.mkdir(parents=True)

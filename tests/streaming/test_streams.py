@@ -10,7 +10,7 @@ from hubscape.sources.upserts import UpsertTable
 from hubscape.streaming import demand, places
 from hubscape.streaming.runner import read_stream
 from tests import awkward_tables
-from tests.support import Stopped, assert_same_rows, records, sql_records, write_rows
+from tests.support import Stopped, assert_same_rows, records, sql_records, write_rows, write_tables
 
 TABLES = awkward_tables.all_tables()
 PARTS = 3
@@ -65,6 +65,16 @@ def test_alerts_are_neither_lost_nor_repeated_by_a_restart(spark, awkward_dir, t
     assert_same_rows(records(demand.surge_alert_stream(*arguments)), sql_records(awkward_dir, "surge_alert_stream"))
 
 
+def test_a_malformed_first_alert_date_is_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="2021-4-1"):
+        demand.surge_alert_stream(spark, awkward_dir, alerts_from="2021-4-1")
+
+
+def test_a_batch_of_nothing_but_invalid_rows_changes_nothing(spark, tmp_path):
+    folder = write_tables(tmp_path, delivery_orders=TABLES["delivery_orders"][-3:], weather_obs=[(1, None, "")])
+    assert demand.demand_mart_stream(spark, folder).isEmpty()
+
+
 def test_orders_wait_for_their_weather(spark, awkward_dir, tmp_path):
     folder = deliver(tmp_path / "in", ["delivery_orders"], range(PARTS))
     (tmp_path / "in" / "weather_obs.parquet").mkdir()
