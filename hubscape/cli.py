@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
 from hubscape.catalog import find_jobs
@@ -14,11 +14,11 @@ from hubscape.sources.outputs import Output
 _OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="hubscape", description="Delivery demand and robot hub analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -32,11 +32,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job, print its first rows and, given an output folder, store its result there."""
-    parser = build_parser()
+    jobs = jobs or find_jobs()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
-    job = find_jobs()[arguments.job]
+    job = jobs[arguments.job]
     parameters = inspect.signature(job).parameters
     values = {name: value for name, value in vars(arguments).items() if name in parameters}
     if "travel" in parameters:

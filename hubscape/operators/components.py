@@ -43,13 +43,17 @@ def connected_components(edges: DataFrame, grid: Sequence[str], block_bits: int
 
 
 def _contract(edges: pa.Table) -> Columns:
-    """Label the nodes of one block by hooking each tree under its least neighbour and flattening."""
-    nodes, ends = np.unique(np.concatenate(arrays(edges, "node", "other_node")), return_inverse=True)
+    return dict(zip(("node", "label"), label_components(*arrays(edges, "node", "other_node"))))
+
+
+def label_components(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of one block of edges and the least node each can reach, by hooking trees and flattening them."""
+    nodes, ends = np.unique(np.concatenate([one_end, other_end]), return_inverse=True)
     label = np.arange(len(nodes))
     while True:
         low, high = np.sort(label[ends].reshape(2, -1), axis=0)
         if (low == high).all():
-            return {"node": nodes, "label": nodes[label]}
+            return nodes, nodes[label]
         np.minimum.at(label, high, low)
         while (label != label[label]).any():
             label = label[label]

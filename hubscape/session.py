@@ -7,10 +7,13 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hubscape.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -25,6 +28,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that checkpoint_as_table made in this run. Nothing else is ever removed.
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are tuned for. Any other session works as well."""
@@ -71,7 +77,20 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`checkpoint_as_table` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            storage, location = filesystem.resolve(table.sparkSession, path)
+            storage.delete(location, True)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

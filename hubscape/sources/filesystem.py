@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder lies at ``path``."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.isDirectory(location)
 
 
@@ -27,23 +27,32 @@ def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    # Printed as "{a,b}" inside the JVM, a long listing costs one call instead of three for every name.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
-    if not len(paths):
-        return []
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is already there."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     filesystem.createNewFile(location)
 
 
-def _resolve(spark: SparkSession, path: str):
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    filesystem, location = resolve(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
