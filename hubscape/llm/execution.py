@@ -6,7 +6,6 @@ from itertools import groupby
 from operator import attrgetter
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -101,13 +100,6 @@ def with_offsets(
     return in_lane.join(starts, [group, "_lane"]).select(*rows.columns, F.expr("_start + _in_lane").alias(name))
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of unsigned 64-bit numbers in which every bit depends on all: SplitMix64's finaliser."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows) if rows else [()] * len(schema)
     return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)

@@ -8,7 +8,7 @@ from math import ceil, sqrt
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from hubscape.llm.execution import scramble
+from hubscape.functions.hashing import scramble
 
 SKETCH_TYPE = "n_shingles bigint, fingerprint binary, signature binary, buckets array<bigint>"
 

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubscape.functions.hashing import scramble
 from hubscape.llm.corpus import BLANK, KEY, WORD, keyed, let, one_row_per_key, unpacked, word_count
-from hubscape.llm.execution import scramble, small_table, stored, with_offsets
+from hubscape.llm.execution import small_table, stored, with_offsets
 from hubscape.session import release
 
 # Weights by source, or a function that gives them for the sources found, which come by code point with null last.
