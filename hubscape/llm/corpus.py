@@ -37,7 +37,7 @@ def read_spread(spark: SparkSession, path: str) -> DataFrame:
 
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document as its :data:`KEY` and ``row``, a struct of all its columns."""
-    others = [docs[index] for index, name in enumerate(docs.columns) if name.lower() != "text"]
+    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name.lower() != "text"]
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING_ID)).alias("doc"),
         F.xxhash64("text", F.to_json(F.struct(*others))).alias("tie"),

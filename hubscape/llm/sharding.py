@@ -77,11 +77,11 @@ def assign_shards(
     overall = rows.agg(*_extent("values", axes), F.max("weight").alias("heaviest")).first()
     total = overall.weight or 0
     shards = shards or max(ceil(total / target_bytes), 1)
-    points = stored(_points(rows, overall, max(overall.heaviest or 0, _LIGHT_GROUP_SHARE * total / shards)))
-    release(rows)
+    points = _points(rows, overall, max(overall.heaviest or 0, _LIGHT_GROUP_SHARE * total / shards))
 
     # A node is named by the first of its leaves, so that in the end every row's node is its shard.
-    routed, leaves = points.withColumn("shard", F.lit(0)), {0: shards}
+    routed, leaves = stored(points.withColumn("shard", F.lit(0))), {0: shards}
+    release(rows)
     while leaves := {node: count for node, count in leaves.items() if count > 1}:
         searches = [
             _start_search(node, leaves[node.shard])
