@@ -1,6 +1,7 @@
 """Path lookups through Hadoop's file system API, so that any storage Spark can read works."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is not yet taken."""
     filesystem, location = resolve(spark, path)

@@ -2,7 +2,8 @@
 
 A result lies at ``<output_dir>/<name>/v00000001``. A rerun writes the next version and readers take the
 newest complete one, so replacing a result is atomic: a run that stops half way leaves the earlier result in
-force. Nothing is ever deleted here; superseded versions are left to the storage's retention rules.
+force. Readers outside this library follow ``<output_dir>/<name>/CURRENT``, a text file that names the folder of
+that version. Nothing is ever deleted here; superseded versions are left to the storage's retention rules.
 """
 
 import hashlib
@@ -23,6 +24,7 @@ from hubscape.sources.tables import table_path
 log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_SUCCESS"
+POINTER = "CURRENT"
 REUSE_SETTING = "spark.hubscape.reuse.dir"
 
 _VERSION_NAME = re.compile(r"v(\d{8})(?:-(.+))?")
@@ -74,7 +76,7 @@ class Output:
     ) -> DataFrame:
         """Replace the result by a Parquet table, and return the stored rows."""
         limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        with self._new_version(label) as path:
+        with self.new_version(label) as path:
             rows.write.options(**limits).parquet(path, partitionBy=list(partition_by))
             stored = self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
             if partition_by and stored.isEmpty():
@@ -84,26 +86,26 @@ class Output:
 
     def write_data_folder(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace the result by a folder of named tables that jobs can take as their ``data_dir``."""
-        with self._new_version() as path:
+        with self.new_version() as path:
             paths = {name: table_path(path, name) for name in tables}
             run_together(self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
         return {name: self.spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in tables.items()}
 
     def write_json(self, rows: DataFrame) -> str:
         """Replace the result by JSON lines, with nulls spelled out and no text escaped to ASCII."""
-        with self._new_version() as path:
+        with self.new_version() as path:
             rows.write.json(path, ignoreNullFields=False)
         return path
 
     def write_lines(self, lines: DataFrame) -> str:
         """Replace the result by text files with a line for each value of the only column."""
-        with self._new_version() as path:
+        with self.new_version() as path:
             lines.write.text(path)
         return path
 
     def write_csv(self, rows: DataFrame, encoding: str) -> str:
         """Replace the result by CSV files that spreadsheets open correctly."""
-        with self._new_version() as path:
+        with self.new_version() as path:
             write_csv(rows, path, encoding)
         return path
 
@@ -124,7 +126,7 @@ class Output:
         path = latest.path if stopped else self._next_path(label)
         filesystem.create_marker(self.spark, f"{path}/_STARTED")
         yield type(self)(self.spark, path)
-        filesystem.create_marker(self.spark, f"{path}/{COMPLETE_MARKER}")
+        self._put_in_force(path)
 
     def latest_run(self) -> Self:
         """The folder of the run that started last, finished or not."""
@@ -133,11 +135,16 @@ class Output:
         raise FileNotFoundError(f"no run at {self.path}")
 
     @contextmanager
-    def _new_version(self, label: str = "") -> Iterator[str]:
+    def new_version(self, label: str = "") -> Iterator[str]:
+        """The folder for the next version, which comes into force if the block ends without an error."""
         path = self._next_path(label)
         yield path
+        self._put_in_force(path)
+
+    def _put_in_force(self, path: str) -> None:
         # Spark writes this marker itself unless the cluster has switched that off.
         filesystem.create_marker(self.spark, f"{path}/{COMPLETE_MARKER}")
+        filesystem.write_text(self.spark, f"{self.path}/{POINTER}", path.rpartition("/")[2])
 
     def _next_path(self, label: str) -> str:
         number = max((version.number for version in self._started_versions()), default=0) + 1

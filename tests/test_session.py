@@ -2,7 +2,8 @@ from unittest.mock import Mock, call
 
 import pytest
 
-from hubscape.session import CHECKPOINT_SETTING, checkpoint_as_table, shared_folder
+from hubscape.session import CHECKPOINT_SETTING, checkpoint_as_table, release, shared_folder
+from hubscape.sources.filesystem import exists
 
 
 def session_without_checkpoints(master: str, settings: dict) -> Mock:
@@ -29,3 +30,10 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     files = checkpoint_as_table(spark.range(3)).inputFiles()
     assert files and all(folder in file for file in files)
+
+
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    own, given = checkpoint_as_table(spark.range(3)), spark.read.parquet(str(tmp_path / "given"))
+    release(own, given)
+    assert [exists(spark, table.inputFiles()[0]) for table in (own, given)] == [False, True]
