@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hubscape.functions.parsing import decimal_number
 from hubscape.functions.text import address_by_space, address_by_word, district_of, dong_of
 from hubscape.operators.groups import evaluate_once, lookup_join, top_rows
+from hubscape.session import checkpoint
 from hubscape.sources.outputs import Output, reusable_output
 from hubscape.sources.tables import read_for_parsing, read_table
 from hubscape.sources.upserts import UpsertTable
@@ -21,22 +22,28 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     The status is ``unreadable`` unless the body is one complete JSON object, ``no_match`` without candidates,
     ``bad_point`` if the first one's coordinates are no numbers or off the globe, else ``ok``.
     """
-    # Spark's parsers stop after the first value. Only a complete body lets them reach the one appended here.
+    # Spark's parsers stop after the first value. Only a complete body lets them reach the one appended here, which
+    # is a hash of the body, so that the body cannot bring its own.
     body = F.when(F.col("reply_body").rlike(r"\A\s*\{"), F.col("reply_body"))
-    envelope = F.concat(F.lit("["), body, F.lit(',{"end":"yes"}]'))
-    # The variant parser is the faster one, but it refuses objects that repeat a key.
-    tolerant = F.from_json(envelope, "array<struct<addresses:variant,end:string>>", _STRICT_JSON)
-    parsed = evaluate_once(replies, reply_body=F.coalesce(F.try_parse_json(envelope), F.to_variant_object(tolerant)))
-    fields = evaluate_once(
-        parsed,
-        end=F.try_variant_get("reply_body", "$[1].end", "string"),
-        entries=F.array_size(F.try_variant_get("reply_body", "$[0].addresses", "array<variant>")),
-        y=F.try_variant_get("reply_body", "$[0].addresses[0].y", "string"),
-        x=F.try_variant_get("reply_body", "$[0].addresses[0].x", "string"),
+    marked = evaluate_once(replies, reply_body=body, marker=F.xxhash64("reply_body").cast("string"))
+    envelope = F.concat(F.lit("["), "reply_body", F.lit(',{"end":"'), "marker", F.lit('"}]'))
+    parsed = evaluate_once(marked, tree=F.try_parse_json(envelope))
+    quick = F.struct(
+        F.try_variant_get("tree", "$[1].end", "string").alias("end"),
+        F.array_size(F.try_variant_get("tree", "$[0].addresses", "array<variant>")).alias("entries"),
+        *(F.try_variant_get("tree", f"$[0].addresses[0].{axis}", "string").alias(axis) for axis in "yx"),
     )
+    # The variant parser is the faster one, but it refuses any object that repeats a key.
+    entries = F.from_json("reply_body", "addresses array<string>", _STRICT_JSON)["addresses"]
+    tolerant = F.struct(
+        F.get(F.from_json(envelope, "array<struct<end:string>>", _STRICT_JSON), 1)["end"].alias("end"),
+        F.array_size(entries).alias("entries"),
+        *(F.from_json(F.get(entries, 0), "y string, x string", _STRICT_JSON)[axis].alias(axis) for axis in "yx"),
+    )
+    fields = parsed.select("*", F.inline(F.array(F.when(F.isnull("tree"), tolerant).otherwise(quick))))
     status = """
         case
-            when `end` is distinct from 'yes' then 'unreadable'
+            when `end` is distinct from marker then 'unreadable'
             when entries is null or entries = 0 then 'no_match'
             when abs(y) <= 90 and abs(x) <= 180 then 'ok'
             else 'bad_point'
@@ -140,25 +147,33 @@ def address_cache(output: Output) -> UpsertTable:
 
 def merge_replies(cache: UpsertTable, replies: DataFrame, label: str) -> None:
     """Upsert the replies that are newer than their cache entry, noting in ``action`` what each one did."""
-    stored = cache.read().select("query_text", F.struct("fetched_at", "request_id", "lat", "lon").alias("old"))
+    latest = checkpoint(latest_points(parse_replies(replies)))
+    stored = cache.read(matching=latest.select("query_text"))
+    stored = stored.select("query_text", F.struct("fetched_at", "request_id", "lat", "lon").alias("old"))
     moved = F.expr("lat != old.lat or lon != old.lon")
     action = F.when(F.isnull("old"), "inserted").when(moved, "moved").otherwise("confirmed")
-    newer = (
-        latest_points(parse_replies(replies))
-        .join(stored, "query_text", "left")
-        .where("old is null or (fetched_at, request_id) > (old.fetched_at, old.request_id)")
-    )
+    is_newer = "old is null or (fetched_at, request_id) > (old.fetched_at, old.request_id)"
+    newer = latest.join(stored, "query_text", "left").where(is_newer)
     cache.merge(newer.withColumn("action", action).drop("old"), label)
 
 
 def geocode_cache_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_cache_before: str = FIRST_CACHE_BEFORE
 ) -> DataFrame:
-    """Build the address cache from the early replies, then merge the later ones into the stored table."""
+    """Build the address cache from the early replies, then merge the later ones into the stored table.
+
+    A run into an existing cache merges all replies, since one that was fetched early may have been stored late.
+    """
     replies = read_for_parsing(spark, data_dir, "geocode_replies")
     is_early = F.col("fetched_at") < F.lit(first_cache_before).cast("timestamp_ntz")
     cache = address_cache(Output(spark, output_dir))
-    cache.merge(latest_points(parse_replies(replies.where(is_early))).withColumn("action", F.lit("kept")), "first")
-    # The log only grows, so its length tells a refresh with new replies from a repeat of the last one.
-    merge_replies(cache, replies.where(~is_early), f"replies-{replies.count()}")
+    if cache.applied("first"):
+        pending = replies
+    else:
+        first = latest_points(parse_replies(replies.where(is_early)))
+        cache.merge(first.withColumn("action", F.lit("kept")), "first")
+        pending = replies.where(~is_early.eqNullSafe(True))
+    count, ids = replies.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("request_id")))).first()
+    if not cache.applied(label := f"replies-{count}-{ids}"):
+        merge_replies(cache, pending, label)
     return cache.read().drop("fetched_at")

@@ -4,32 +4,32 @@ An area (province and district) has at most one mart row per hour of the calenda
 reports it sends. The analysis and model jobs rely on this bound when they work area by area.
 """
 
-import logging
+from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscape.functions.calendar import weekday_name
 from hubscape.functions.encodings import UTF8
-from hubscape.plans.orders import AREA, AREA_HOUR, SECTOR, hourly_orders, orders_hourly, rejected_orders
+from hubscape.plans.orders import AREA, AREA_HOUR, SECTOR, hourly_orders, orders_hourly, tally_orders
 from hubscape.plans.reporting import report_rows
 from hubscape.plans.weather import (
     PROVINCE_HOUR,
+    WEATHER_MEASURES,
     hourly_weather,
     keyed_like_orders,
     latest_readings,
     rejected_readings,
     weather_clean,
 )
-from hubscape.session import run_together
+from hubscape.session import checkpoint, run_together
 from hubscape.sources.csv_format import read_csv
-from hubscape.sources.filesystem import first_existing
+from hubscape.sources.filesystem import child_names, first_existing
 from hubscape.sources.outputs import Output, reusable_output
 from hubscape.sources.tables import read_optional_table, read_table
-from hubscape.sources.upserts import UpsertTable
-
-log = logging.getLogger(__name__)
+from hubscape.sources.upserts import REMOVED, UpsertTable
 
 # The mart's columns: name, type and header in the CSV hand-over.
 _LAYOUT = (
@@ -50,6 +50,9 @@ MART_HEADER = tuple(header for _, _, header in _LAYOUT)
 
 STUDY_DISTRICT = "누리솔구"
 
+# The fingerprint of a load that has no orders for a month.
+_NO_HOURS = "0-0"
+
 
 def join_weather(hours: DataFrame, weather: DataFrame, *extra_columns: str) -> DataFrame:
     """Mart rows from hourly orders and hourly weather; hours without a reading are dropped.
@@ -74,40 +77,63 @@ def join_visibility(mart: DataFrame, visibility_log: DataFrame | None) -> DataFr
     return mart.join(visibility, list(PROVINCE_HOUR)).select(*mart.columns, "visibility_10m")
 
 
-def demand_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def in_district(rows: DataFrame, district: str | None) -> DataFrame:
+    """The rows of exactly this district, or all of them."""
+    return rows if district is None else rows.where(F.col("district") == district)
+
+
+def write_mart(mart: DataFrame, table: Output) -> DataFrame:
+    """Store a mart divided by month, and return the stored rows."""
+    by_month = mart.withColumn("order_month", F.trunc("order_date", "month")).hint("rebalance", "order_month")
+    return table.write_table(by_month, partition_by=["order_month"]).drop("order_month")
+
+
+def read_mart(table: Output, days: tuple[date, date] | None = None) -> DataFrame:
+    """The stored mart, or its rows between two ``days``; the files of other months are then not opened."""
+    mart = table.read_table()
+    if days:
+        first, last = days
+        mart = mart.where(F.col("order_month").between(first.replace(day=1), last) & F.col("order_date").between(*days))
+    return mart.drop("order_month")
+
+
+def demand_mart(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Give the hourly demand mart: the stored one if the session offers it for reuse, else from the raw tables."""
     if stored := reusable_output(spark, "mart"):
-        return stored["mart"].read_table()
-    if stored := reusable_output(spark, "district_mart"):
-        return read_mart_export(spark, stored["district_mart"].current())
-    return join_weather(orders_hourly(spark, data_dir), weather_clean(spark, data_dir))
+        return in_district(read_mart(stored["mart"]), district)
+    return in_district(join_weather(orders_hourly(spark, data_dir), weather_clean(spark, data_dir)), district)
 
 
 def demand_mart_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the hourly demand mart, and quarantine the order and weather rows it cannot use."""
-    orders = read_table(spark, data_dir, "delivery_orders")
     readings = read_table(spark, data_dir, "weather_obs")
     output = Output(spark, output_dir)
-    mart, _, _ = run_together(
+    (hours, rejected), weather, _ = run_together(
         spark,
-        lambda: output["mart"].write_table(join_weather(hourly_orders(orders), hourly_weather(readings))),
-        lambda: output["order_quarantine"].write_table(rejected_orders(orders)),
+        lambda: tally_orders(read_table(spark, data_dir, "delivery_orders")),
+        lambda: checkpoint(hourly_weather(readings)),
         lambda: output["weather_quarantine"].write_table(rejected_readings(readings)),
     )
+    mart, _ = run_together(
+        spark,
+        lambda: write_mart(join_weather(hours, weather), output["mart"]),
+        lambda: output["order_quarantine"].write_table(rejected),
+    )
     report_rows("demand mart", mart, AREA_HOUR)
     return mart
 
 
-def demand_mart_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_mart_visibility(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Enrich the demand mart with hourly visibility, if that station log was delivered."""
-    return join_visibility(demand_mart(spark, data_dir), read_optional_table(spark, data_dir, "visibility_obs"))
+    visibility_log = read_optional_table(spark, data_dir, "visibility_obs")
+    return join_visibility(demand_mart(spark, data_dir, district), visibility_log)
 
 
 def district_mart_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, district: str = STUDY_DISTRICT
 ) -> DataFrame:
     """Hand one district's mart over as CSV with Korean headers, and return the rows read back from it."""
-    mart = demand_mart(spark, data_dir).where(F.col("district") == district)
+    mart = demand_mart(spark, data_dir, district)
     path = Output(spark, output_dir)["district_mart"].write_csv(mart.toDF(*MART_HEADER), UTF8)
     return read_mart_export(spark, path)
 
@@ -143,45 +169,73 @@ def mart_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merged_mart_table(output: Output) -> UpsertTable:
-    """The stored mart that :func:`merge_load` keeps current."""
-    schema = f"{MART_SCHEMA}, loads int, first_demand bigint, last_load string"
-    return UpsertTable(output["merged_mart"], schema, AREA_HOUR)
+def merged_month(output: Output, month: str) -> UpsertTable:
+    """The hours of one month, written yyyy-MM, of the mart that :func:`merge_load` keeps current.
+
+    Each month is a table of its own, so a load reads, extends and compacts only the months it has orders for.
+    ``by_load`` holds what every load brought to the hour.
+    """
+    schema = f"{MART_SCHEMA}, by_load array<struct<load: string, demand: bigint>>"
+    return UpsertTable(output["merged_mart"][month], schema, AREA_HOUR)
+
 
+def merge_load(table: UpsertTable, hours: DataFrame, load: str, fingerprint: str) -> None:
+    """Make ``hours`` what this load contributes to the table, in place of what it contributed before.
 
-def merge_load(table: UpsertTable, load: DataFrame, month: str, first_day: date, last_day: date) -> None:
-    """Add one load's mart rows, dated between the given days, unless that month was applied before."""
-    if table.applied(month):
-        log.info("load %s is already in the mart", month)
+    Nothing happens if the load was last applied with the same ``fingerprint``.
+    """
+    applied = [label.rpartition("_")[2] for label in table.labels() if label.startswith(f"{load}_")]
+    if next(iter(applied), _NO_HOURS) == fingerprint:
         return
-    stored = table.read(where=F.col("order_date").between(first_day, last_day)).selectExpr(
-        *AREA_HOUR, "demand as stored_demand", "loads", "first_demand"
+    stored = table.read().select(*AREA_HOUR, F.struct(*WEATHER_MEASURES, "by_load").alias("old"))
+    others = F.filter(F.coalesce("old.by_load", F.array()), lambda part: part["load"] != load)
+    own = F.when(F.isnotnull("demand"), F.struct(F.lit(load).alias("load"), "demand"))
+    changed = (
+        hours.join(stored, list(AREA_HOUR), "full" if applied else "left")
+        .where(F.isnotnull("demand") | F.array_contains("old.by_load.load", load))
+        .withColumn("by_load", F.sort_array(F.array_compact(F.array_append(others, own))))
+        .withColumn("demand", F.expr("aggregate(by_load, 0L, (total, part) -> total + part.demand)"))
+        .withColumn(REMOVED, F.size("by_load") == 0)
+        .withColumns({name: F.expr(f"if(sector is null, old.{name}, {name})") for name in WEATHER_MEASURES})
     )
-    merged = load.join(stored, list(AREA_HOUR), "left").withColumns(
-        {
-            "demand": F.col("demand") + F.zeroifnull("stored_demand"),
-            "loads": F.zeroifnull("loads") + 1,
-            "first_demand": F.coalesce("first_demand", "demand"),
-            "last_load": F.lit(month),
-        }
+    table.merge(as_mart(changed, "by_load", REMOVED), f"{load}_{len(applied) + 1}_{fingerprint}")
+
+
+def read_merged_mart(output: Output, months: Sequence[str] = ()) -> DataFrame:
+    """The merged mart, or some months of it, with each hour's ``loads``, ``first_demand`` and ``last_load``."""
+    months = months or child_names(output.spark, output["merged_mart"].path) or ["none"]
+    return reduce(DataFrame.union, (merged_month(output, month).read() for month in months)).selectExpr(
+        *MART_COLUMNS,
+        "size(by_load) as loads",
+        "by_load[0].demand as first_demand",
+        "element_at(by_load, -1).load as last_load",
     )
-    table.merge(merged.drop("stored_demand"), month)
 
 
 def demand_mart_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge order reports into the stored mart month by month, so that late reports correct written hours.
 
-    The reports are scanned and summed once; each merge then reads only its own month's partition. A month is
-    merged once, so a run into an existing mart should see only months that are over.
+    A load is all the reports received in one month. One that has changed since it was applied, as the current month
+    does every day, replaces its earlier self; one that the table no longer holds stays in the mart.
     """
     output = Output(spark, output_dir)
-    month = F.trunc(F.to_date("received_at"), "month")
-    orders = read_table(spark, data_dir, "delivery_orders").withColumn("load", month)
-    loads = join_weather(hourly_orders(orders, "load"), weather_clean(spark, data_dir), "load")
-    loads = output["loads"].write_table(loads.hint("rebalance", "load"), partition_by=["load"])
-    table = merged_mart_table(output)
-    # One row per month.
-    spans = loads.groupBy("load").agg(F.min("order_date"), F.max("order_date"))
-    for start, *days in sorted(spans.collect()):
-        merge_load(table, loads.where(F.col("load") == start).drop("load"), f"{start:%Y-%m}", *days)
-    return table.read()
+    received = F.trunc(F.to_date("received_at"), "month")
+    orders = read_table(spark, data_dir, "delivery_orders").withColumn("load", received)
+    hours = join_weather(hourly_orders(orders, "load"), weather_clean(spark, data_dir), "load").selectExpr(
+        *MART_COLUMNS,
+        "coalesce(date_format(load, 'yyyy-MM'), 'undated') as load",
+        "date_format(order_date, 'yyyy-MM') as month",
+    )
+    hours = Output(spark)["loads"].write_table(hours.hint("rebalance", "month", "load"), ["month", "load"])
+    fingerprint = F.format_string("%d-%x", F.count("*"), F.bit_xor(F.xxhash64(*MART_COLUMNS)))
+    # One row for each pair of months.
+    fingerprints = {row[:2]: row[2] for row in hours.groupBy("month", "load").agg(fingerprint).collect()}
+
+    def update(month: str) -> None:
+        for load in sorted({load for _, load in fingerprints}):
+            part = hours.where((F.col("month") == month) & (F.col("load") == load)).drop("month", "load")
+            merge_load(merged_month(output, month), part, load, fingerprints.get((month, load), _NO_HOURS))
+
+    months = {month for month, _ in fingerprints}.union(child_names(spark, output["merged_mart"].path))
+    run_together(spark, *(partial(update, month) for month in sorted(months)))
+    return read_merged_mart(output)

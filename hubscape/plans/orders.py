@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hubscape.functions.parsing import strict_date
 from hubscape.operators.groups import evaluate_once
-from hubscape.session import run_together
+from hubscape.session import checkpoint, run_together
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_table
 
@@ -56,6 +56,17 @@ def hourly_orders(orders: DataFrame, *also_by: str) -> DataFrame:
     return dated.where("order_date is not null").select(*totals.columns)
 
 
+def tally_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hourly ``demand`` as in :func:`hourly_orders`, and :func:`rejected_orders`, from one scan of the reports."""
+    judged = evaluate_once(orders, outcome=order_outcome(strict_date("order_date")))
+    rejected = F.when(F.col("outcome") != "valid", F.struct(*judged.columns)).alias("rejected")
+    demand = F.sum(F.expr("if(outcome = 'valid', zeroifnull(order_count), 0)")).alias("demand")
+    tally = checkpoint(judged.groupBy(*AREA_HOUR, rejected).agg(F.count("*").alias("reports"), demand))
+    hours = tally.where("rejected is null").withColumn("order_date", F.col("order_date").cast("date"))
+    repeated = tally.where("rejected is not null").selectExpr("inline(array_repeat(rejected, int(reports)))")
+    return hours.select(*AREA_HOUR, "demand"), repeated
+
+
 def orders_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum raw order reports into one row per district and hour."""
     hours = hourly_orders(read_table(spark, data_dir, "delivery_orders"))

@@ -130,21 +130,21 @@ def rain_means(mart: DataFrame) -> DataFrame:
     )
 
 
-def mart_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_null_profile(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """List every mart column with its type and its count and share of missing values."""
-    return null_profile(demand_mart(spark, data_dir))
+    return null_profile(demand_mart(spark, data_dir, district))
 
 
-def mart_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_describe(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Give exact descriptive statistics of demand, temperature, rain and snow for every district."""
-    return describe_areas(demand_mart(spark, data_dir))
+    return describe_areas(demand_mart(spark, data_dir, district))
 
 
-def demand_surge_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_surge_hours(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """List the hours in which a district's demand broke its outlier fence, with that hour's weather."""
     area = Window.partitionBy(*AREA)
     return (
-        demand_mart(spark, data_dir)
+        demand_mart(spark, data_dir, district)
         .withColumns(
             {"quartiles": F.percentile("demand", [0.25, 0.75]).over(area), "hours": F.count("*").over(area)}
         )
@@ -155,27 +155,27 @@ def demand_surge_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_demand_profile(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Give each district's mean demand by hour of day."""
-    return hourly_means(demand_mart(spark, data_dir))
+    return hourly_means(demand_mart(spark, data_dir, district))
 
 
-def peak_hours_top3(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_hours_top3(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Find each district's three busiest hours of the day."""
-    return peak_hours(hourly_demand_profile(spark, data_dir))
+    return peak_hours(hourly_demand_profile(spark, data_dir, district))
 
 
-def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_demand_profile(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Give each district's mean hourly demand for all seven weekdays, ranked."""
-    return weekday_means(demand_mart(spark, data_dir))
+    return weekday_means(demand_mart(spark, data_dir, district))
 
 
-def rain_demand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_demand_lift(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Compare each district's mean demand in rainy and dry hours."""
-    return rain_means(demand_mart(spark, data_dir))
+    return rain_means(demand_mart(spark, data_dir, district))
 
 
-def calendar_daypart_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_daypart_demand(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Compare each district's lunch, dinner and late-night demand across holidays, weekends and workdays."""
     day, hour = F.col("order_date"), F.col("order_hour")
     day_type = (
@@ -188,7 +188,7 @@ def calendar_daypart_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("other")
     )
     return (
-        demand_mart(spark, data_dir)
+        demand_mart(spark, data_dir, district)
         .groupBy(*AREA, day_type.alias("day_type"), daypart.alias("daypart"))
         .agg(
             F.count("*").alias("hours"),
@@ -198,12 +198,14 @@ def calendar_daypart_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def demand_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def demand_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, district: str | None = None
+) -> DataFrame:
     """Judge each district's mart before modelling: size, gaps, surges, peak hours, busiest day and rain.
 
     The tables behind the verdict are stored too: column profile, statistics and hourly, weekday and rain means.
     """
-    mart = checkpoint(demand_mart(spark, data_dir))
+    mart = checkpoint(demand_mart(spark, data_dir, district))
     output = Output(spark, output_dir)
     columns, _, by_hour, by_weekday, by_rain = run_together(
         spark,

@@ -32,6 +32,10 @@ class UpsertTable:
         """Whether the merge with this label is in the table."""
         return next(self.output.versions(label), None) is not None
 
+    def labels(self) -> list[str]:
+        """The labels of all merges in the table, newest first."""
+        return [version.label for version in self.output.versions() if version.label != _SNAPSHOT]
+
     def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those that pass ``where`` and agree with a row of ``matching``.
 

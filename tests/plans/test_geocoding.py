@@ -1,6 +1,7 @@
 import io
 import time
 import urllib.request
+from datetime import datetime
 
 import pytest
 
@@ -8,7 +9,7 @@ from hubscape.plans import geocode_calls, geocoding
 from hubscape.sources.geocoder import call_geocoder
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_table
-from tests.support import assert_same_rows, failing_on_call, records, sql_records
+from tests.support import assert_same_rows, failing_on_call, records, sql_records, write_tables
 
 GOOD = '{"addresses":[{"x":"160.5","y":"-30.25"}]}'
 
@@ -18,6 +19,11 @@ BODIES = [
     (f" \r\n{GOOD}\n", "ok", 1),
     ('{"addresses":[{"x":160.5,"y":-3025e-2},7,null,"x"]}', "ok", 4),
     ('{"a":1,"a":2,' + GOOD[1:], "ok", 1),
+    (GOOD[:-2] + ',{"q":1,"q":2}]}', "ok", 2),
+    (GOOD.replace('"x"', '"x":"1","x"'), "ok", 1),
+    ('{"a":1,"a":2,"addresses":"[1]"}', "no_match", 0),
+    ('{"a":1,"a":2,"addresses":[5,{"x":1,"y":2}]}', "bad_point", 2),
+    (GOOD + ',{"end":"yes"}]<html>', "unreadable", None),
     *((body, "unreadable", None) for body in (None, "", "null", "7", "<html>", f"[{GOOD}]", GOOD.replace('"', "'"))),
     *((GOOD + tail, "unreadable", None) for tail in (" x", "}", "]", GOOD, f",{GOOD}", f",{GOOD}]}}")),
     *((GOOD[:end], "unreadable", None) for end in range(1, len(GOOD))),
@@ -56,6 +62,16 @@ def test_merging_old_replies_again_changes_no_cache_entry(spark, awkward_dir, tm
     assert_same_rows(records(cache.read().drop("fetched_at")), before)
 
 
+def test_an_early_reply_that_is_stored_late_still_enters_the_cache(spark, tmp_path):
+    replies = [(1, "known", datetime(2025, 10, 1), GOOD), (2, "recent", datetime(2025, 11, 2), GOOD)]
+    moved = GOOD.replace("160", "161")
+    late = [(key, text, datetime(2025, 10, 30), moved) for key, text in enumerate(["known", "recent", "new"], 3)]
+    for log in (replies, replies + late):
+        data_dir = write_tables(tmp_path / "in", geocode_replies=log)
+        cache = records(geocoding.geocode_cache_upsert(spark, data_dir, str(tmp_path / "out")))
+    assert {row["query_text"]: row["lon"] for row in cache} == {"known": 161.5, "recent": 160.5, "new": 161.5}
+
+
 def test_every_cleaned_address_is_asked_and_failures_give_no_point(spark, awkward_dir):
     def service(address, timeout):
         if "큰동" in address:

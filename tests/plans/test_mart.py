@@ -1,6 +1,7 @@
 import codecs
 import math
 from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from hubscape.plans import features, mart, orders
 from hubscape.sources.outputs import Output
 from hubscape.sources.upserts import UpsertTable
 from tests import awkward_tables
-from tests.support import assert_same_rows, failing_on_call, grouped, records, sql_records, write_rows
+from tests.support import assert_same_rows, failing_on_call, grouped, records, sql_records, write_rows, write_tables
 
 
 def test_build_stores_the_mart_and_quarantines_the_rest(spark, awkward_dir, tmp_path, caplog):
@@ -17,7 +18,7 @@ def test_build_stores_the_mart_and_quarantines_the_rest(spark, awkward_dir, tmp_
         built = records(mart.demand_mart_build(spark, awkward_dir, str(tmp_path)))
     output = Output(spark, str(tmp_path))
     assert_same_rows(built, sql_records(awkward_dir, "demand_mart"))
-    assert_same_rows(records(output["mart"].read_table()), built)
+    assert_same_rows(records(mart.read_mart(output["mart"])), built)
     outcomes = {
         name: Counter(row["outcome"] for row in records(output[f"{name}_quarantine"].read_table()))
         for name in ("order", "weather")
@@ -53,11 +54,42 @@ def test_without_a_visibility_log_the_mart_and_features_do_without(spark, tmp_pa
 def test_a_stopped_merge_neither_loses_nor_doubles_a_load(spark, awkward_dir, tmp_path):
     with failing_on_call(UpsertTable, "merge", 3):
         mart.demand_mart_merge(spark, awkward_dir, str(tmp_path))
-    assert mart.merged_mart_table(Output(spark, str(tmp_path))).applied("2021-03")
+    partly = mart.read_merged_mart(Output(spark, str(tmp_path))).groupBy().sum("loads").first()[0]
+    assert 0 < partly < sum(row["loads"] for row in sql_records(awkward_dir, "demand_mart_merge"))
     merged = mart.demand_mart_merge(spark, awkward_dir, str(tmp_path))
     assert_same_rows(records(merged), sql_records(awkward_dir, "demand_mart_merge"))
 
 
+def test_a_load_that_changes_after_it_was_merged_replaces_itself(spark, tmp_path):
+    weather = [(day, "P", f"2021-01-0{day} 12:00", 1.0) for day in (5, 6)]
+
+    def merged(*reports) -> list[tuple]:
+        rows = [(f"2021-01-0{day}", 12, "c", "P", "D", n, datetime(2021, month, 9)) for day, n, month in reports]
+        data_dir = write_tables(tmp_path / "in", delivery_orders=rows, weather_obs=weather)
+        found = mart.demand_mart_merge(spark, data_dir, str(tmp_path / "out"))
+        return sorted(map(tuple, found.select("demand", "loads", "first_demand", "last_load").collect()))
+
+    assert merged((5, 5, 1)) == [(5, 1, 5, "2021-01")]
+    assert merged((5, 5, 1), (5, 7, 1), (6, 2, 1), (5, 100, 2)) == [(2, 1, 2, "2021-01"), (112, 2, 12, "2021-02")]
+    assert merged((5, 5, 1), (5, 100, 2)) == merged((5, 100, 2)) == [(105, 2, 5, "2021-02")]
+    assert len(mart.merged_month(Output(spark, str(tmp_path / "out")), "2021-01").labels()) == 4
+
+
+def test_reading_some_days_of_the_stored_mart_opens_only_their_months(spark, tiny_dir, tmp_path):
+    built = mart.demand_mart_build(spark, tiny_dir, str(tmp_path))
+    days = mart.read_mart(Output(spark, str(tmp_path))["mart"], (date(2021, 2, 20), date(2021, 3, 5)))
+    assert len(days.collect()) == built.where("order_date between '2021-02-20' and '2021-03-05'").count()
+    scan = days._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 2
+
+
+def test_after_two_exports_the_pointer_leads_an_outside_reader_to_one_copy(spark, awkward_dir, tmp_path):
+    for district in ("누리솔구 ", "누리솔구"):
+        exported = mart.district_mart_export(spark, awkward_dir, str(tmp_path), district).count()
+    folder = tmp_path / "district_mart" / (tmp_path / "district_mart" / "CURRENT").read_text()
+    assert sum(len(file.read_bytes().splitlines()) - 1 for file in folder.glob("*.csv")) == exported
+
+
 def test_holdout_is_a_fifth_of_each_area_and_evenly_drawn(spark, data_dir):
     rows = records(features.holdout_split(spark, data_dir))
 
@@ -65,8 +97,9 @@ def test_holdout_is_a_fifth_of_each_area_and_evenly_drawn(spark, data_dir):
         return sum(row["split"] == "test" for row in group)
 
     assert all(tested(area) == -(-len(area) // 5) for area in grouped(rows, "province", "district").values())
-    for hour in grouped(rows, "order_hour").values():
-        assert abs(tested(hour) / len(hour) - tested(rows) / len(rows)) <= 2 / math.sqrt(len(hour))
+    dated = [{**row, "weekday": row["order_date"].weekday(), "month": row["order_date"].month} for row in rows]
+    for part in (part for key in ("order_hour", "weekday", "month") for part in grouped(dated, key).values()):
+        assert abs(tested(part) / len(part) - tested(rows) / len(rows)) <= 2 / math.sqrt(len(part))
     assert_same_rows(records(features.holdout_split(spark, data_dir)), rows)
     reseeded = features.holdout_split(spark, data_dir, seed=1)
     assert not reseeded.exceptAll(features.holdout_split(spark, data_dir)).isEmpty()

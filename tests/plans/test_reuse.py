@@ -12,7 +12,6 @@ from tests.support import assert_same_rows, records, sql_records, write_tables
     ("store", "job", "definition"),
     [
         (mart.demand_mart_build, profiles.mart_describe, "mart_describe"),
-        (mart.district_mart_export, mart.demand_mart, "district_mart_export"),
         (geocoding.geocode_cache_upsert, stores.store_map_export, "store_map_export"),
     ],
 )
@@ -23,3 +22,12 @@ def test_a_stored_result_stands_in_for_its_raw_tables(spark, awkward_dir, tmp_pa
     assert job(session, only_stores).isEmpty()
     session.conf.set(REUSE_SETTING, str(tmp_path / "out"))
     assert_same_rows(records(job(session, only_stores)), sql_records(awkward_dir, definition))
+
+
+def test_only_the_district_parameter_narrows_a_job(spark, awkward_dir, tmp_path):
+    mart.district_mart_export(spark, awkward_dir, str(tmp_path))
+    session, expected = spark.newSession(), sql_records(awkward_dir, "rain_demand_lift")
+    session.conf.set(REUSE_SETTING, str(tmp_path))
+    assert_same_rows(records(profiles.rain_demand_lift(session, awkward_dir)), expected)
+    narrowed = records(profiles.rain_demand_lift(session, awkward_dir, district=mart.STUDY_DISTRICT))
+    assert_same_rows(narrowed, [row for row in expected if row["district"] == mart.STUDY_DISTRICT])
