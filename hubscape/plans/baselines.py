@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from hubscape.operators.metrics import compare_splits, rank_models, regression_scores
-from hubscape.operators.tasks import Columns, apply_per_group, matrix
 from hubscape.plans.features import SIMPLE_FEATURES, split_mart, with_calendar_split, with_simple_features
 from hubscape.plans.mart import demand_mart
 from hubscape.plans.orders import AREA, AREA_HOUR
@@ -20,36 +20,52 @@ BASELINES = ("mean", "median", "linear")
 PREDICTIONS = tuple(f"{name}_prediction" for name in BASELINES)
 TRACE_HOURS = 60
 
-# Directions in which the features vary less than this, relative to the strongest, are taken as constant.
-_RANK_TOLERANCE = 1e-10
+# Combinations of the standardised features with less than this variance are taken as constant.
+_RANK_TOLERANCE = 1e-12
 
 
 def fit_baselines(training: DataFrame) -> DataFrame:
-    """One row per area: ``train_rows``, ``mean``, ``median``, ``intercept`` and ``coefficients``."""
-    return apply_per_group(
-        training.select(*AREA, "order_date", *SIMPLE_FEATURES, "demand"),
-        AREA,
-        _fit_area,
-        "train_rows bigint, mean double, median double, intercept double, coefficients array<double>",
+    """One row per area: ``train_rows``, ``mean``, ``median``, ``intercept`` and ``coefficients``.
+
+    Spark sums each area's centred products; only that one row per area goes to Python, to be solved.
+    """
+    names = [*SIMPLE_FEATURES, "demand"]
+    # A constant feature is centred to exactly zero, so that it gets no weight.
+    centres = (f"if(min({name}) = max({name}), min({name}), avg({name}))" for name in names)
+    areas = training.groupBy(*AREA).agg(F.expr(f"array({', '.join(centres)}) as means"))
+    centred = (f"{name} - means[{place}] as centred_{place}" for place, name in enumerate(names))
+    products = (f"sum(centred_{row} * centred_{column})" for row, column in zip(*np.triu_indices(len(names))))
+    fitted_mean = "aggregate(zip_with(coefficients, means, (c, m) -> coalesce(c * m, 0)), 0d, (a, b) -> a + b)"
+    return (
+        training.join(areas, list(AREA))
+        .selectExpr(*AREA, "demand", *centred)
+        .groupBy(*AREA)
+        .agg(
+            F.count("*").alias("train_rows"),
+            F.avg("demand").alias("mean"),
+            F.median("demand").alias("median"),
+            F.expr(f"array({', '.join(products)}) as products"),
+        )
+        .join(areas, list(AREA))
+        .withColumn("coefficients", F.arrow_udf(_solve, ArrayType(DoubleType()))("products"))
+        .selectExpr(*AREA, "train_rows", "mean", "median", f"mean - {fitted_mean} as intercept", "coefficients")
     )
 
 
-def _fit_area(hours: pa.Table) -> Columns:
-    hours = hours.sort_by([("order_date", "ascending"), ("order_hour", "ascending")])
-    values = matrix(hours, [*SIMPLE_FEATURES, "demand"])
-    # Measuring from the first row makes a constant feature exactly zero, so that it gets no weight.
-    offsets = values - values[0]
-    centred = offsets - offsets.mean(axis=0)
-    # The weekday flags add up to 1, so many fits are equally good; lstsq picks the one with least norm.
-    coefficients = np.linalg.lstsq(centred[:, :-1], centred[:, -1], rcond=_RANK_TOLERANCE)[0]
-    means = values.mean(axis=0)
-    return {
-        "train_rows": [len(values)],
-        "mean": [means[-1]],
-        "median": [np.median(values[:, -1])],
-        "intercept": [means[-1] - means[:-1] @ coefficients],
-        "coefficients": [coefficients],
-    }
+def _solve(products: pa.Array) -> pa.Array:
+    """Each area's least-squares coefficients from the upper triangle of its centred products."""
+    size, solutions = len(SIMPLE_FEATURES) + 1, []
+    for triangle in products.to_pylist():
+        sums = np.zeros((size, size))
+        sums[np.triu_indices(size)] = sums.T[np.triu_indices(size)] = triangle
+        scale = np.sqrt(np.where(sums.diagonal() > 0, sums.diagonal(), 1))[:-1]
+        variances, directions = np.linalg.eigh(sums[:-1, :-1] / np.outer(scale, scale))
+        varying, directions = variances > _RANK_TOLERANCE, directions / scale[:, None]
+        fit = directions[:, varying] @ (sums[:-1, -1] @ directions[:, varying] / variances[varying])
+        # The weekday flags add up to 1, so many fits are equally good; this is the one with the least norm.
+        free = np.linalg.qr(directions[:, ~varying])[0]
+        solutions.append(fit - free @ (fit @ free))
+    return pa.array(solutions, pa.list_(pa.float64()))
 
 
 def predict_baselines(mart: DataFrame) -> DataFrame:
@@ -85,23 +101,25 @@ def first_hours(predictions: DataFrame, count: int = TRACE_HOURS) -> DataFrame:
     )
 
 
-def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_predictions(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Predict held-out hourly demand in every district with the mean, the median and a linear regression."""
-    return predict_baselines(split_mart(demand_mart(spark, data_dir))).where("split = 'test'").drop("split")
+    return predict_baselines(split_mart(demand_mart(spark, data_dir, district))).where("split = 'test'").drop("split")
 
 
-def baseline_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def baseline_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, district: str | None = None
+) -> DataFrame:
     """Rank the three baselines of every district on the same held-out hours, by R2 and by RMSLE."""
-    mart = split_mart(demand_mart(spark, data_dir))
+    mart = split_mart(demand_mart(spark, data_dir, district))
     log.info("%d mart rows are left out for a missing temperature", mart.where("temp_c is null").count())
     held_out = by_model(predict_baselines(mart).where("split = 'test'"))
     scores = regression_scores(held_out, [*AREA, "model"], count_as="test_rows")
     return Output(spark, output_dir)["baseline_comparison"].write_table(rank_models(scores, AREA, decimals=6))
 
 
-def linear_demand_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_demand_coefficients(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Show per district how many orders an hour, a degree, rain, snow or a weekday adds in the linear fit."""
-    hours = with_calendar_split(with_simple_features(demand_mart(spark, data_dir)))
+    hours = with_calendar_split(with_simple_features(demand_mart(spark, data_dir, district)))
     return (
         fit_baselines(hours.where("split = 'train'"))
         .withColumn("term", F.lit(["intercept", *SIMPLE_FEATURES]))
@@ -110,9 +128,9 @@ def linear_demand_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overfit_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def overfit_gap_report(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Set training against test scores of each baseline per province, with its gain over the mean."""
-    predictions = by_model(predict_baselines(split_mart(demand_mart(spark, data_dir))))
+    predictions = by_model(predict_baselines(split_mart(demand_mart(spark, data_dir, district))))
     scores = regression_scores(predictions, ["province", "model", "split"]).repartition("province")
     return (
         compare_splits(scores, "model", "mean", within=["province"])
@@ -129,6 +147,6 @@ def overfit_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_trace_first60(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_trace_first60(spark: SparkSession, data_dir: str, district: str | None = None) -> DataFrame:
     """Give each district's first 60 held-out hours in time order, actual against predicted."""
-    return first_hours(baseline_predictions(spark, data_dir))
+    return first_hours(baseline_predictions(spark, data_dir, district))

@@ -1,42 +1,28 @@
-"""One MLlib model across all areas, for districts whose own history is too short to learn from."""
+"""Forecasts for districts whose own history is short or missing."""
+
+from dataclasses import replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubscape.operators.groups import spread, with_group_totals
-from hubscape.plans.features import SEED, SIMPLE_FEATURES, with_calendar_split, with_simple_features
+from hubscape.operators.pooled_trees import TreeSettings
+from hubscape.plans.features import split_mart, with_simple_features
+from hubscape.plans.forecasts import ACTUAL_HOUR, training_set
 from hubscape.plans.mart import demand_mart
-from hubscape.plans.orders import AREA, AREA_HOUR
-from hubscape.session import checkpoint
+from hubscape.plans.orders import AREA
+
+SHARED_FOREST = TreeSettings(trees=30, max_depth=8, min_leaf_rows=20)
 
 
-def fit_pooled_forest(training: DataFrame, trees: int = 30, max_depth: int = 8, seed: int = SEED) -> PipelineModel:
-    """A forest of ``lift``, an hour's demand as a multiple of its ``area_mean``, which all areas can share."""
-    forest = RandomForestRegressor(
-        labelCol="lift",
-        predictionCol="expected_lift",
-        numTrees=trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=20,
-        featureSubsetStrategy="all",
-        seed=seed,
-    )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(SIMPLE_FEATURES), outputCol="features"), forest])
-    return pipeline.fit(training.withColumn("lift", F.expr("demand / area_mean")))
+def predict_all_areas(mart: DataFrame) -> DataFrame:
+    """Predict every test hour of a checkpointed, split mart. An area without training hours counts as a median one."""
+    hours = with_simple_features(mart)
+    model = training_set(hours.where("split = 'train'")).fit(SHARED_FOREST)
+    typical = model.levels.agg(F.median("level")).first()[0] or 0.0
+    levels = hours.select(*AREA).distinct().join(model.levels, list(AREA), "left").fillna(typical, ["level"])
+    return replace(model, levels=levels).predict(hours.where("split = 'test'")).select(*ACTUAL_HOUR, "prediction")
 
 
 def pooled_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict held-out hourly demand with one forest shared by all districts, scaled by each one's mean."""
-    hours = with_calendar_split(demand_mart(spark, data_dir).where("temp_c is not null").drop("weekday", "sector"))
-    mean = F.avg(F.expr("if(split = 'train', demand, null)"))
-    hours = with_group_totals(spread(hours, AREA), AREA, bounded=True, area_mean=mean)
-    # MLlib draws its samples by position, so a fixed order makes reruns agree.
-    hours = with_simple_features(checkpoint(hours.where("area_mean is not null").sortWithinPartitions(*AREA_HOUR)))
-    training, test = hours.where("split = 'train' and area_mean > 0"), hours.where("split = 'test'")
-    if training.isEmpty():
-        return test.selectExpr(*AREA_HOUR, "demand", "area_mean as prediction")
-    scored = fit_pooled_forest(training).transform(test)
-    return scored.selectExpr(*AREA_HOUR, "demand", "expected_lift * area_mean as prediction")
+    """Predict held-out hourly demand in all districts, new ones included, with one small forest that they share."""
+    return predict_all_areas(split_mart(demand_mart(spark, data_dir)))

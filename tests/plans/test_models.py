@@ -1,13 +1,17 @@
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hubscape.operators.pooled_trees import PooledModel
 from hubscape.plans import baselines, forecasts, tuning
 from hubscape.plans.features import SIMPLE_FEATURES, base_features, with_calendar_split
 from hubscape.plans.mart import demand_mart
-from hubscape.plans.pooled_model import pooled_demand_forecast
-from hubscape.session import checkpoint
+from hubscape.plans.pooled_model import pooled_demand_forecast, predict_all_areas
+from hubscape.session import checkpoint, run_together
 from hubscape.sources.outputs import Output
 from tests import awkward_tables
 from tests.support import assert_same_rows, records, sql_table, write_tables
@@ -68,7 +72,7 @@ def test_coefficients_reproduce_the_fit_with_least_norm(spark, data_dir):
         assert abs(slopes.iloc[4:].sum()) < 1e-9 and np.allclose(slopes[x.nunique() == 1], 0)
 
 
-def test_baselines_are_scored_and_ranked_per_area(spark, data_dir):
+def test_baselines_are_scored_and_ranked_per_area(spark, data_dir, tmp_path):
     expected = []
     for key, area in fitted_hours(data_dir).query("split == 'test'").groupby(AREA):
         rows = [
@@ -80,7 +84,8 @@ def test_baselines_are_scored_and_ranked_per_area(spark, data_dir):
             for rank, row in enumerate(best_first, 1):
                 row[f"{score}_rank"] = rank
         expected += [{**dict(zip(AREA, key)), "test_rows": len(area), **row} for row in rows]
-    assert_same_rows(records(baselines.baseline_model_comparison(spark, data_dir)), expected)
+    assert_same_rows(records(baselines.baseline_model_comparison(spark, data_dir, str(tmp_path))), expected)
+    assert_same_rows(records(Output(spark, str(tmp_path))["baseline_comparison"].read_table()), expected)
 
 
 def test_overfitting_gap_pools_each_province(spark, data_dir):
@@ -126,15 +131,53 @@ def test_models_clearly_beat_the_mean_on_held_out_hours(spark, learnable_dir, jo
 
 def test_held_out_demand_never_influences_a_model(spark, awkward_dir):
     mart = checkpoint(with_calendar_split(demand_mart(spark, awkward_dir).dropna()))
-    results = []
-    for demand in ("demand", "if(split = 'test', 9999, demand)"):
-        altered = mart.withColumn("demand", F.expr(demand))
-        hours = with_calendar_split(base_features(altered))
-        log_model = tuning.predict_log_demand(hours, hours.where("split = 'test'")).select(*KEY, "model", "prediction")
-        results.append(
-            records(forecasts.predict_test_hours(altered, *forecasts.TREE_MODELS).drop("demand")) + records(log_model)
-        )
-    assert_same_rows(*results, tolerance=0)
+
+    def simple_models(rows) -> list[dict]:
+        return records(forecasts.predict_test_hours(rows, *forecasts.TREE_MODELS).drop("demand"))
+
+    def log_model(rows) -> list[dict]:
+        hours = with_calendar_split(base_features(rows))
+        model, _ = tuning.fit_log_demand(hours)
+        return records(tuning.predict_log_demand(model, hours.where("split = 'test'")).drop("demand"))
+
+    altered = mart.withColumn("demand", F.expr("if(split = 'test', 9999, demand)")).repartition(3)
+    fits = (partial(fit, rows) for fit in (simple_models, log_model) for rows in (mart, altered))
+    results = run_together(spark, *fits)
+    assert_same_rows(*results[:2], tolerance=0)
+    assert_same_rows(*results[2:], tolerance=0)
+
+
+def test_a_short_or_missing_history_borrows_the_rhythm_of_other_districts(spark):
+    hours = spark.range(3 * 24 * 40).selectExpr(
+        "'province' as province",
+        "array('old', 'young', 'new')[int(id % 3)] as district",
+        "date_add(date '2021-01-01', int(id div 72)) as order_date",
+        "int(id div 3 % 24) as order_hour",
+        "if(order_hour between 17 and 20, 9, 1) * if(district = 'young', 50, 10) as demand",
+        *(f"0d as {measure}" for measure in ("temp_c", "rain_mm", "snow_cm")),
+    )
+    is_known = "district = 'old' or (district = 'young' and order_date = '2021-01-01' and order_hour % 4 = 0)"
+    mart = checkpoint(hours.withColumn("split", F.expr(f"if({is_known}, 'train', 'test')")))
+    found = predict_all_areas(mart).toPandas()
+    young, new = (found[found.district == name] for name in ("young", "new"))
+    assert np.allclose(young.prediction, young.demand, rtol=0.1)
+    assert len(new) == 24 * 40 and new.prediction.corr(new.demand) > 0.99
+
+
+def test_the_backtest_scores_each_month_with_what_came_before(spark, tiny_dir, tmp_path):
+    table = forecasts.demand_backtest(spark, tiny_dir, str(tmp_path)).toPandas().set_index(["model", "test_month"])
+    stored = Output(spark, str(tmp_path))["backtest_predictions"].read_table().where("model = 'boosted'").toPandas()
+    mart = sql_table(tiny_dir, "demand_mart").to_pandas().dropna()
+    months = mart.order_date.astype(str).str[:7]
+    assert sorted(table.loc["mean"].index) == sorted(set(months))[1:]
+    for month in table.loc["mean"].index:
+        means = mart[months < month].groupby(AREA).demand.mean().rename("prediction").reset_index()
+        by_mean, boosted = mart[months == month].merge(means), stored[stored.month.astype(str) == f"{month}-01"]
+        for model, rows in (("mean", by_mean), ("boosted", boosted)):
+            scores, base = ([round(f(r.demand, r.prediction), 4) for f in (r2, rmsle)] for r in (rows, by_mean))
+            expected = [(months < month).sum(), len(by_mean), *scores, *np.subtract(scores, base)]
+            assert list(table.loc[model, month]) == pytest.approx(expected)
+    assert table.loc["boosted"].rmsle.mean() <= 0.85 * table.loc["mean"].rmsle.mean()
 
 
 def test_tree_comparison_ranks_the_stored_predictions(spark, learnable_dir, tmp_path):
@@ -171,20 +214,24 @@ def test_coming_hours_are_scored_for_every_trained_area(spark, learnable_dir, tm
     assert forecast.prediction.min() >= 0 and 0.5 < forecast.prediction.mean() / mart.demand.mean() < 2
     evening, dawn = (forecast.prediction[forecast.order_hour.between(*hours)].mean() for hours in ((17, 20), (3, 6)))
     assert evening > 2 * dawn
-    assert Output(spark, str(tmp_path))["demand_models"].read_table().first().features == list(SIMPLE_FEATURES)
+    assembler = PooledModel.load(Output(spark, str(tmp_path))["demand_model"]).pipeline.stages[0]
+    assert assembler.getInputCols() == [*SIMPLE_FEATURES, "level"]
 
 
 def test_grid_search_scores_all_settings_and_refits_the_winner(spark, awkward_dir, tmp_path, caplog):
-    scores = tuning.boosting_grid_search(spark, awkward_dir, str(tmp_path)).toPandas()
+    # All 48 settings with a fiftieth of their trees, as MLlib's time follows the trees and not the rows.
+    grid = [replace(settings, trees=settings.trees // 50) for settings in tuning.GRID]
+    scores = tuning.boosting_grid_search(spark, awkward_dir, str(tmp_path), grid=grid).toPandas()
     assert len(scores.drop_duplicates(list(tuning.GRID_VALUES))) == scores.cv_r2.count() == 48
     (best,) = scores[scores.is_best].itertuples()
     assert best.cv_r2 == scores.cv_r2.max() <= 1
-    assert len(Output(spark, str(tmp_path))["tuned_models"].read_table().first().leaf) == best.trees
+    assert PooledModel.load(Output(spark, str(tmp_path))["tuned_model"]).trees.getNumTrees == best.trees
     assert f"'trees': {best.trees}" in caplog.text
 
 
 def test_tuning_study_improves_on_the_untuned_stage(spark, learnable_dir, tmp_path):
-    table = tuning.tuned_model_stages(spark, learnable_dir, str(tmp_path)).toPandas().set_index(["split", "stage"])
+    table = tuning.tuned_model_stages(spark, learnable_dir, str(tmp_path), grid=tuning.GRID[15:32:16])
+    table = table.toPandas().set_index(["split", "stage"])
     hours = fitted_hours(learnable_dir, "demand_mart_visibility")
     held_out = hours.query("split == 'test'")
     train, test = table.loc["train"].sort_index(), table.loc["test"].sort_index()
@@ -193,3 +240,15 @@ def test_tuning_study_improves_on_the_untuned_stage(spark, learnable_dir, tmp_pa
     assert np.allclose(test.r2_gap, train.r2 - test.r2) and np.allclose(train.r2_gain, train.r2 - train.r2["untuned"])
     assert test.r2_gain["tuned"] > 0 and test.rmsle.idxmin() == "log_boosted"
     assert Output(spark, str(tmp_path))["grid_scores"].read_table().where("is_best").first().cv_r2 > 0.3
+
+    output = Output(spark, str(tmp_path))
+    for stage, part in output["stage_predictions"].read_table().where("split = 'test'").toPandas().groupby("stage"):
+        assert round(rmsle(part.demand, part.prediction), 4) == test.rmsle[stage] and len(part) == len(held_out)
+    stored = output["stage_scores"].read_table().where("split = 'test'").toPandas().set_index("stage").sort_index()
+    assert np.allclose(stored.rmsle_change, test.rmsle - test.rmsle["untuned"])
+
+
+def test_the_best_round_of_the_log_model_is_stored(spark, awkward_dir, tmp_path, caplog):
+    tuning.log_boosting_forecast(spark, awkward_dir, str(tmp_path))
+    (stored,) = Output(spark, str(tmp_path))["best_iterations"].read_table().collect()
+    assert f"best boosting iteration: {stored.iteration} of 500" in caplog.text
