@@ -2,7 +2,7 @@
 
 The correlation needs only sums over pairs, so pairs are never listed. A subtree that fits a task is summed
 there. Above that size, all pairs across one merge share its height, and :mod:`distance_sums` adds up their
-distances in near-linear time.
+distances by the ``summation`` asked for.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubscape.operators.distance_sums import distance_sums
+from hubscape.operators.distance_sums import EXACT, checked_summation, distance_sums
 from hubscape.operators.geometry import POINT, TASK_POINTS, globe, row_slices, true_distances
 from hubscape.operators.groups import by_group_size, top_rows
 from hubscape.operators.tasks import Columns, apply_per_group, matrix
@@ -32,17 +32,20 @@ _CORRELATION = """
 """
 
 
-def cophenetic_correlation(tree: DataFrame, by: Sequence[str], capacity: int = TASK_POINTS) -> DataFrame:
+def cophenetic_correlation(
+    tree: DataFrame, by: Sequence[str], capacity: int = TASK_POINTS, summation: str = EXACT
+) -> DataFrame:
     """Each group's ``cpcc`` over all pairs of copies, from a full tree of ``complete_linkage``.
 
     It is null where distance or height is constant.
     """
+    checked_summation(summation)
     sums = by_group_size(
         tree.select(*by, *POINT, "copies", "position", "height_km", "own_size", "joint_size"),
         by,
         capacity,
         lambda ordinary: apply_per_group(ordinary, by, _sum_subtree, _SCHEMA),
-        lambda crowded: _sum_by_merge(crowded, by, capacity),
+        lambda crowded: _sum_by_merge(crowded, by, capacity, summation),
     )
     return (
         sums.groupBy(*by)
@@ -64,14 +67,14 @@ def coarsen(tree: DataFrame, by: Sequence[str], leaves: int = COARSE_LEAVES) ->
     return kept.withColumn("copies", F.coalesce(following, end) - F.col("position"))
 
 
-def _sum_by_merge(tree: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
+def _sum_by_merge(tree: DataFrame, by: Sequence[str], capacity: int, summation: str) -> DataFrame:
     """Sums for every merge of more than ``capacity`` copies, and for every subtree that hangs below those."""
     sides = checkpoint(_merge_sides(tree, by, capacity))
     merge = [*by, "merge"]
     probes = sides.where("side = merge").selectExpr(*merge, "position as probe", *POINT, "copies", "merge_km")
     members = sides.where("side != merge").withColumnRenamed("copies", "weight")
     across = (
-        distance_sums(probes, members, merge, globe)
+        distance_sums(probes, members, merge, globe, summation)
         .selectExpr(*by, "merge_km", "copies * mass as pairs", "copies * total as d", "copies * squares as dd")
         .selectExpr("*", "pairs * merge_km as h", "h * merge_km as hh", "d * merge_km as dh", "true as varies")
         .drop("merge_km")

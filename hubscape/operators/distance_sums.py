@@ -1,4 +1,6 @@
-"""The sum of distances from each probe to all members of its group, in near-linear time.
+"""The sum of distances from each probe to all members of its group, by a method that the caller chooses.
+
+``exact`` measures every pair, in blocks that spread over the cluster. ``multilevel`` takes near-linear time:
 
 Seen from a little way off, distance is a smooth function across a tile of members. So the tile can be replaced
 by a small grid of weighted stand-ins, its Chebyshev interpolation nodes, that give the same sum to about twelve
@@ -7,6 +9,7 @@ for each of the few tiles near the probe the difference between its members and
 multilevel summation with barycentric Lagrange interpolation (Wang, Krasny and Tlupova, 2020).
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,10 +26,10 @@ from hubscape.operators.tasks import Columns, apply_in_blocks, apply_per_group,
 from hubscape.operators.tiles import quadtree_tiles
 from hubscape.session import checkpoint, checkpoint_as_table
 
-TILE_MEMBERS = 2 * TASK_POINTS
+log = logging.getLogger(__name__)
 
-# Up to this many tiles' worth of members, measuring them all is cheaper than another level.
-_DIRECT_TILES = 8
+EXACT, MULTILEVEL = "exact", "multilevel"
+TILE_MEMBERS = 2 * TASK_POINTS
 
 # Interpolation nodes per axis, and the distance in half tile widths from which they are accurate.
 _NODES = 14
@@ -38,8 +41,15 @@ _WIDEST_DEGREES = 10
 _TILE_SCHEMA = "role string, lat double, lon double, value double"
 
 
+def checked_summation(summation: str) -> str:
+    """The name of a method, or an error."""
+    if summation not in (EXACT, MULTILEVEL):
+        raise ValueError(f"summation is {EXACT!r} or {MULTILEVEL!r}, not {summation!r}")
+    return summation
+
+
 def distance_sums(
-    probes: DataFrame, members: DataFrame, by: Sequence[str], space: Space, capacity: int = TILE_MEMBERS
+    probes: DataFrame, members: DataFrame, by: Sequence[str], space: Space, summation: str, capacity: int = TILE_MEMBERS
 ) -> DataFrame:
     """Rows of a probe's columns with parts of its sums over its group, for the caller to add up.
 
@@ -47,11 +57,12 @@ def distance_sums(
     ``mass`` (of the weights), ``total`` (of weight times distance) and ``squares`` (of weight times its square).
     """
     parts, members = [], members.select(*by, *POINT, F.col("weight").cast("double"))
-    while has_crowded_group(members, by, _DIRECT_TILES * capacity):
+    while checked_summation(summation) == MULTILEVEL and has_crowded_group(members, by, capacity):
         tiled = quadtree_tiles(members, by, capacity).withColumn("tile", F.shiftrightunsigned("tile", 1))
         tiles = checkpoint_as_table(apply_per_group(tiled, [*by, "tile"], lambda t: _replace(t, space), _TILE_SCHEMA))
         corrections = tiles.where("role = 'correction'").selectExpr(*by, "tile", *POINT, "value as weight")
         if corrections.isEmpty():
+            log.warning("the remaining tiles are too sparse or too wide for stand-ins; their members are measured")
             break
         parts.append(_measure(_near_tiles(probes, tiles, by, space), corrections, [*by, "tile"], space).drop("tile"))
         members = tiles.where("role = 'member'").selectExpr(*by, *POINT, "value as weight")

@@ -1,6 +1,7 @@
 """Convex outlines of groups of points."""
 
 import itertools
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,18 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.operators.geometry import POINT, TASK_POINTS, hull_corners
-from hubscape.operators.groups import by_group_size, has_crowded_group, lookup_join, with_group_totals
-from hubscape.session import checkpoint, checkpoint_as_table
+from hubscape.operators.groups import by_group_size, has_crowded_group, lookup_join
+from hubscape.operators.tiles import quadtree_tiles
+from hubscape.session import checkpoint, checkpoint_as_table, release
+
+MAX_CORNERS = 2**20
 
 
 def group_outlines(
-    points: DataFrame, by: Sequence[str], id_column: str, totals: Sequence[Column], capacity: int = TASK_POINTS
+    points: DataFrame,
+    by: Sequence[str],
+    id_column: str,
+    totals: Sequence[Column],
+    capacity: int = TASK_POINTS,
+    list_flat: bool = True,
+    bounded: bool = False,
 ) -> DataFrame:
     """Each group of checkpointed points with the aggregates ``totals`` and its ``hull``, a list of (lat, lon).
 
-    The hull lists the corners counter-clockwise from the least point. A group that encloses no area lists
-    every member's point in id order instead; a crowded group's members are gathered only in that case.
+    The hull lists the corners counter-clockwise from the least point. With ``list_flat``, a group that encloses no
+    area lists every member's point in id order instead, in a row as large as the group; without, just its ends.
+    Groups that are known to be ``bounded`` by ``capacity`` are not counted first.
     """
+    least_corners = 3 if list_flat else 1
     members = F.sort_array(F.collect_list(F.struct(id_column, F.struct(*POINT).alias("point"))))["point"]
 
     def whole(rows: DataFrame) -> DataFrame:
@@ -28,33 +40,35 @@ def group_outlines(
             rows.groupBy(*by)
             .agg(*totals, members.alias("members"))
             .withColumn("corners", _corners(F.col("members")))
-            .withColumn("hull", F.expr("if(size(corners) >= 3, corners, members)"))
+            .withColumn("hull", F.expr(f"if(size(corners) >= {least_corners}, corners, members)"))
             .drop("members", "corners")
         )
 
     def in_parts(rows: DataFrame) -> DataFrame:
         sites = _thin_out(checkpoint(rows.select(*by, *POINT).distinct()), by, capacity)
         hulls = checkpoint(sites.groupBy(*by).agg(_corners(F.collect_list(F.struct(*POINT))).alias("hull")))
-        without_area = lookup_join(rows, hulls.where("size(hull) < 3").select(*by), by, "left_semi")
-        hulls = hulls.where("size(hull) >= 3").unionByName(without_area.groupBy(*by).agg(members.alias("hull")))
+        has_area = F.size("hull") >= least_corners
+        without_area = lookup_join(rows, hulls.where(~has_area).select(*by), by, "left_semi")
+        hulls = hulls.where(has_area).unionByName(without_area.groupBy(*by).agg(members.alias("hull")))
         return rows.groupBy(*by).agg(*totals).join(hulls, list(by))
 
-    return by_group_size(points, by, capacity, whole, in_parts)
+    return whole(points) if bounded else by_group_size(points, by, capacity, whole, in_parts)
 
 
 def _thin_out(sites: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
-    """Replace each group by the corners of its parts, which have the same hull, until it fits a task."""
-    while has_crowded_group(sites, by, capacity):
-        before = sites.count()
-        sites = checkpoint_as_table(
-            with_group_totals(sites, by, parts=F.ceil(F.count("*") / capacity))
-            .groupBy(*by, F.pmod(F.xxhash64(*POINT), F.col("parts")))
-            .agg(_corners(F.collect_list(F.struct(*POINT))).alias("corners"))
-            .select(*by, F.inline("corners"))
-        )
-        if sites.count() > before / 2:
-            # Most points are true corners, and a group's corners make up one row of the result.
-            capacity *= 2
+    """Replace each group by the corners of its tiles, which have the same hull, for as long as that halves them.
+
+    What then remains is mostly true corners. They make up one row of the result, so their number has a limit.
+    """
+    before, left = math.inf, sites.count()
+    while left <= before / 2 and has_crowded_group(sites, by, capacity):
+        tiles = quadtree_tiles(sites, by, capacity).groupBy(*by, "tile")
+        corners = tiles.agg(_corners(F.collect_list(F.struct(*POINT))).alias("corners"))
+        earlier, sites = sites, checkpoint_as_table(corners.select(*by, F.inline("corners")))
+        before, left = left, sites.count()
+        release(earlier)
+    if left > MAX_CORNERS and has_crowded_group(sites, by, MAX_CORNERS):
+        raise ValueError(f"an outline may have about {MAX_CORNERS} corners at most")
     return sites
 
 

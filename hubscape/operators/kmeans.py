@@ -1,41 +1,37 @@
 """Weighted k-means for many groups and many values of k in one job; MLlib fits one model at a time.
 
-A group that fits a task is clustered there. A larger one is seeded from an importance sample and then refined
-on all its points by distributed passes until no point changes cluster.
+Every group gets the same treatment: twenty greedy k-means++ starts drawn from all its points by a hash, each run
+on all its points until none changes cluster. A group that fits a task does this there. A larger one does the same
+steps on blocks of its points, and arrives at the same centres.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubscape.functions.hashing import scramble
+from hubscape.operators.distance_sums import EXACT
 from hubscape.operators.geometry import POINT, TASK_POINTS
-from hubscape.operators.groups import (
-    broadcast_if_small,
-    by_group_size,
-    evaluate_once,
-    lookup_join,
-    spread,
-    with_group_totals,
-)
+from hubscape.operators.groups import by_group_size, lookup_join, spread, top_rows, with_group_totals
 from hubscape.operators.silhouette import mean_silhouette, silhouettes, task_silhouettes
 from hubscape.operators.tasks import Columns, apply_per_group, apply_per_pair, arrays, matrix
 from hubscape.operators.tiles import distinct_sites
-from hubscape.session import checkpoint, checkpoint_as_table
+from hubscape.session import checkpoint, checkpoint_as_table, release
 
 # The values of k to try, given a group's number of points and of distinct points.
 ClusterCounts = Callable[[int, int], Sequence[int]]
 
 STARTS = 20
 
-_SEED_SAMPLE = 2048
+_TRIALS = 3
+_BLOCK_TASKS = 8
 _MAX_STEPS = 1000
-_SETTLED_DEGREES = 1e-11
+_SETTLED_DEGREES = 1e-12
 _CENTRES = "centres array<struct<lat:double,lon:double>>"
-_SQUARED_DISTANCES = "transform(centres, c -> (lat - c.lat) * (lat - c.lat) + (lon - c.lon) * (lon - c.lon))"
 
 
 def weighted_sites(points: DataFrame, by: Sequence[str], id_column: str) -> DataFrame:
@@ -45,7 +41,8 @@ def weighted_sites(points: DataFrame, by: Sequence[str], id_column: str) -> Data
 
 def nearest_centre() -> Column:
     """The number, from 0, of the entry of ``centres`` that is nearest to the row's point."""
-    return F.expr(f"transform(array({_SQUARED_DISTANCES}), d -> int(array_position(d, array_min(d))) - 1)[0]")
+    squares = "transform(centres, c -> (lat - c.lat) * (lat - c.lat) + (lon - c.lon) * (lon - c.lon))"
+    return F.expr(f"transform(array({squares}), d -> int(array_position(d, array_min(d))) - 1)[0]")
 
 
 def fit_centres(
@@ -55,105 +52,50 @@ def fit_centres(
     seed: int,
     scored: bool = True,
     capacity: int = TASK_POINTS,
+    summation: str = EXACT,
+    bounded: bool = False,
 ) -> DataFrame:
-    """One row per group of checkpointed weighted sites and ``k``, with the ``centres`` of its best start.
+    """One row per group of weighted sites and ``k``, with the sorted ``centres`` of its best start.
 
     No cluster is empty, and each centre is the weighted mean of the points nearest to it. If ``scored``, the
-    group's number of ``points`` and its weighted mean silhouette, ``score``, are added.
+    group's number of ``points`` and its weighted mean silhouette, ``score``, are added. The sites must be
+    checkpointed unless all groups are known to be ``bounded`` by ``capacity``.
     """
 
-    def in_task(rows: DataFrame, with_score: bool = scored) -> DataFrame:
-        schema = f"k int, {_CENTRES}" + (", points bigint, score double" if with_score else "")
-        return apply_per_group(rows, by, lambda group: _cluster(group, counts, seed, with_score), schema)
-
-    def in_passes(rows: DataFrame) -> DataFrame:
-        rows = checkpoint(spread(rows, ["site"]))
-        models = _refine(rows, in_task(_importance_sample(rows, by, seed), with_score=False), by)
+    def in_task(rows: DataFrame) -> DataFrame:
+        schema = f"k int, {_CENTRES}" + (", points bigint, score double" if scored else "")
+        return apply_per_group(rows, by, partial(_cluster, counts, seed, scored), schema)
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        blocks = _Blocks(rows, by, _BLOCK_TASKS * capacity)
+        runs = blocks.settle(blocks.draw_starts(counts, seed))
+        best = top_rows(runs, [*by, "k"], [F.col("cost").cast("float"), "start"])
+        pairs = "transform(sequence(0, k - 1), c -> struct(centres[2 * c] as lat, centres[2 * c + 1] as lon))"
+        models = checkpoint_as_table(best.selectExpr(*by, "k", f"sort_array({pairs}) as centres"))
+        release(runs, blocks.sites)
         if not scored:
             return models
-        labelled = lookup_join(rows, broadcast_if_small(models), by).withColumn("cluster", nearest_centre())
-        scores = silhouettes(checkpoint(labelled.drop("centres")), [*by, "k"], "cluster", capacity)
-        return models.join(mean_silhouette(scores, [*by, "k"]), [*by, "k"])
-
-    return by_group_size(sites, by, capacity, in_task, in_passes)
-
-
-def _importance_sample(sites: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
-    """A reweighted sample that favours heavy and outlying sites (lightweight coresets, Bachem et al. 2018)."""
-    centroid = {f"centre_{axis}": F.expr(f"sum(weight * {axis}) / sum(weight)") for axis in POINT}
-    costs = with_group_totals(sites, by, **centroid).withColumn(
-        "cost", F.expr("weight * (pow(lat - centre_lat, 2) + pow(lon - centre_lon, 2))")
-    )
-    importance = "(1 / sites + weight / total_weight + coalesce(try_divide(cost, total_cost), 0)) / 3"
-    return (
-        with_group_totals(costs, by, sites=F.count("*"), total_weight=F.sum("weight"), total_cost=F.sum("cost"))
-        # In single precision the chance does not depend on the order in which the totals were summed.
-        .withColumn("chance", F.expr(f"float(least(1, {_SEED_SAMPLE} * {importance}))"))
-        .where(f"pmod(xxhash64({seed}, site), {2**53}) < chance * {2**53}")
-        .withColumn("weight", F.expr("weight / chance"))
-        .select(*sites.columns)
-    )
-
-
-def _refine(sites: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Run Lloyd's algorithm on all sites until each model has settled.
-
-    A pass pools the sites of each cluster by direction and by how narrowly they belong to it, so pools are
-    finest along the borders. Lloyd's algorithm on that bounded summary starts with the exact step and then
-    does the work of many more passes.
-    """
-    settled, models = [], checkpoint_as_table(models)
-    for _ in range(_MAX_STEPS):
-        if models.isEmpty():
-            return checkpoint(reduce(DataFrame.unionByName, settled, models))
-        pools = _pool(lookup_join(sites, broadcast_if_small(models), by), [*by, "k"])
-        moved = apply_per_pair(models, pools, [*by, "k"], _move_centres, f"{_CENTRES}, settled boolean")
-        moved = checkpoint_as_table(moved)
-        settled.append(moved.where("settled").drop("settled"))
-        models = moved.where("not settled").drop("settled")
-    raise RuntimeError(f"k-means has not settled after {_MAX_STEPS} passes")
-
-
-def _pool(sites_with_centres: DataFrame, model: Sequence[str]) -> DataFrame:
-    """Each pool's ``cluster``, ``weight`` and mean offset from that cluster's centre."""
-    offsets = (F.expr(f"sum(weight * {axis}) / sum(weight) as {axis}") for axis in ("north", "east"))
-    return (
-        evaluate_once(sites_with_centres, squares=F.expr(_SQUARED_DISTANCES))
-        .selectExpr(
-            *model,
-            "weight",
-            "int(array_position(squares, array_min(squares))) - 1 as cluster",
-            "lat - centres[cluster].lat as north",
-            "lon - centres[cluster].lon as east",
-            "floor(10 * atan2(north, east)) as direction",
-            "floor(3 * log2(1 - try_divide(array_min(squares), get(sort_array(squares), 1)))) as margin",
-        )
-        .groupBy(*model, "cluster", "direction", "margin")
-        .agg(F.sum("weight").alias("weight"), *offsets)
-    )
-
-
-def _move_centres(model: pa.Table, pools: pa.Table) -> Columns:
-    before = np.array([[centre[axis] for axis in POINT] for centre in model["centres"][0].as_py()])
-    pools = pools.sort_by([(name, "ascending") for name in ("cluster", "direction", "margin")])
-    cluster, weight = arrays(pools, "cluster", "weight")
-    after = _lloyd(before[cluster] + matrix(pools, ["north", "east"]), weight, before[None])[0][0]
-    settled = np.abs(after - before).max() <= _SETTLED_DEGREES
-    return {"centres": [list(map(tuple, before if settled else after))], "settled": [settled]}
-
-
-def _cluster(group: pa.Table, counts: ClusterCounts, seed: int, with_score: bool) -> Columns:
+        labelled = lookup_join(spread(rows, ["site"]), models, by).withColumn("cluster", nearest_centre())
+        scores = silhouettes(checkpoint(labelled.drop("centres")), [*by, "k"], "cluster", capacity, summation)
+        counted = models.join(blocks.groups.select(*by, "points"), list(by))
+        return counted.join(mean_silhouette(scores, [*by, "k"]), [*by, "k", "points"], "left").fillna(0.0, ["score"])
+
+    return in_task(sites) if bounded else by_group_size(sites, by, capacity, in_task, in_blocks)
+
+
+def _cluster(counts: ClusterCounts, seed: int, with_score: bool, group: pa.Table) -> Columns:
     group = group.sort_by("site")
     points, (weight, copies) = matrix(group, POINT), arrays(group, "weight", "copies")
     tried = list(counts(int(copies.sum()), len(points)))
     if not tried:
         return {}
-    # The first k seeds of a k-means++ draw are themselves a draw of k.
-    seeds = _draw_seeds(points, weight, max(tried), np.random.default_rng(seed))
-    best = []
+    drawn, best = np.empty((STARTS, 0, 2)), []
+    for _ in range(max(tried) + 1):
+        drawn = _draw_next(drawn, _bids(group, drawn, seed)[None])
     for k in tried:
-        centres, labels, cost = _lloyd(points, weight, seeds[:, :k])
-        best.append((list(map(tuple, centres[cost.argmin()])), labels[cost.argmin()]))
+        # The first k seeds of a k-means++ draw are themselves a draw of k.
+        centres, labels, cost = _lloyd(points, weight, drawn[:, :k])
+        best.append((sorted(map(tuple, centres[_cheapest(cost)])), labels[_cheapest(cost)]))
     result = {"k": tried, "centres": [centres for centres, _ in best]}
     if with_score:
         values = task_silhouettes(points, copies, [labels for _, labels in best])
@@ -161,43 +103,154 @@ def _cluster(group: pa.Table, counts: ClusterCounts, seed: int, with_score: bool
     return result
 
 
-def _draw_seeds(points: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ for all starts at once: each seed is the best of a few draws by weighted distance."""
-    starts, seeds = np.arange(STARTS), []
-    nearest, odds = np.full((STARTS, len(points)), np.inf), np.tile(weight, (STARTS, 1))
-    for _ in range(k):
-        running = odds.cumsum(axis=1)
-        draws = random.random((STARTS, 3 if seeds else 1)) * running[:, -1:]
-        drawn = points[(running[:, None, :-1] <= draws[:, :, None]).sum(axis=2)]
-        trials = np.minimum(_squared_distances(points, drawn), nearest[:, None, :])
-        taken = (trials @ weight).argmin(axis=1)
-        seeds.append(drawn[starts, taken])
-        nearest = trials[starts, taken]
-        odds = nearest * weight
-    return np.stack(seeds, axis=1)
-
-
-def _lloyd(points: np.ndarray, weight: np.ndarray, centres: np.ndarray):
-    """Iterate several starts until no point changes cluster; returns their centres, labels and costs."""
-    centres, (starts, k, _) = centres.copy(), centres.shape
+class _Blocks:
+    """Crowded groups dealt into blocks of about ``size`` sites. A pass asks every block, then combines the answers."""
+
+    def __init__(self, sites: DataFrame, by: Sequence[str], size: int) -> None:
+        self.by, self.size = list(by), size
+        blocks = F.ceil(F.count("*") / size)
+        totals = (blocks.alias("blocks"), F.sum("copies").alias("points"), F.count("*").alias("sites"))
+        self.groups = checkpoint_as_table(sites.groupBy(*by).agg(*totals))
+        block = F.pmod(F.xxhash64("site"), F.col("blocks")).alias("block")
+        dealt = with_group_totals(sites, by, blocks=blocks).select(*by, block, "site", *POINT, "weight")
+        self.sites = checkpoint_as_table(dealt)
+
+    def draw_starts(self, counts: ClusterCounts, seed: int) -> DataFrame:
+        """The flat ``centres`` of every ``k`` and ``start``, in a pass per seed."""
+
+        def tried(group: pa.Table) -> Columns:
+            return {"k": list(counts(group["points"][0].as_py(), group["sites"][0].as_py()))}
+
+        def bid(state: pa.Table, block: pa.Table) -> Columns:
+            return {"bids": [_bids(block, _stack(state, "drawn").reshape(STARTS, -1, 2), seed).ravel()]}
+
+        def draw(state: pa.Table, answers: pa.Table) -> Columns:
+            bids = _stack(answers.sort_by("block"), "bids").reshape(-1, STARTS, _TRIALS, _TRIALS, 4)
+            return {"drawn": [_draw_next(_stack(state, "drawn").reshape(STARTS, -1, 2), bids).ravel()]}
+
+        wanted = checkpoint_as_table(apply_per_group(self.groups, self.by, tried, "k int"))
+        state = self.groups.select(*self.by, F.array().cast("array<double>").alias("drawn"))
+        for _ in range((wanted.agg(F.max("k")).first()[0] or 0) + 1):
+            earlier, answers = state, self._ask(state, bid, "bids array<double>")
+            state = checkpoint_as_table(apply_per_pair(state, answers, self.by, draw, "drawn array<double>"))
+            release(earlier)
+        starts = wanted.join(state, self.by).withColumn("start", F.explode(F.lit(list(range(STARTS)))))
+        seeds = f"slice(drawn, int(start * size(drawn) div {STARTS}) + 1, 2 * k) as centres"
+        return starts.selectExpr(*self.by, "k", "start", seeds)
+
+    def settle(self, starts: DataFrame) -> DataFrame:
+        """Run Lloyd's algorithm from every start, and add its ``cost``.
+
+        Blocks send the sites nearest to a border one by one, and the rest of each cluster as its mean. Until a
+        centre has moved far enough for one of the rest to change sides, steps on that summary are exact.
+        """
+        runs, run = checkpoint_as_table(starts.withColumn("cost", F.lit(None).cast("double"))), [*self.by, "k", "start"]
+        schema = "k int, start int, slack double, inertia double, summary array<double>"
+        for _ in range(_MAX_STEPS):
+            if (moving := runs.where("cost is null")).isEmpty():
+                return runs
+            summaries = self._ask(moving, partial(_summarise, self.size), schema)
+            moved = apply_per_pair(moving, summaries, run, _move_centres, "centres array<double>, cost double")
+            earlier, runs = runs, checkpoint_as_table(runs.where("cost is not null").unionByName(moved))
+            release(earlier)
+        raise RuntimeError(f"k-means has not settled after {_MAX_STEPS} passes")
+
+    def _ask(self, questions: DataFrame, step: Callable[[pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
+        asked = questions.join(self.groups, self.by).withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+        return apply_per_pair(asked, self.sites, [*self.by, "block"], step, schema)
+
+
+def _bids(block: pa.Table, drawn: np.ndarray, seed: int) -> np.ndarray:
+    """A block's part in one step of seeding. ``drawn`` holds each start's seeds, then the trials for its next one.
+
+    For each start, trial and further draw: the block's cost if that trial is taken, and the best bid for the draw
+    with its point. A site bids its odds over an exponential number from its id, so it wins in proportion to them.
+    """
+    points, (weight, site) = matrix(block, POINT), arrays(block, "weight", "site")
+    odds = np.broadcast_to(weight, (STARTS, _TRIALS, len(weight)))
+    if drawn.size:
+        squares = _squared_distances(points, drawn)
+        odds = odds * np.minimum(squares[:, -_TRIALS:], squares[:, :-_TRIALS].min(1, initial=np.inf, keepdims=True))
+    keys = np.random.default_rng([seed, drawn.shape[1]]).integers(0, 2**64, (STARTS, 1, _TRIALS, 1), np.uint64)
+    bids = odds[:, :, None] / -np.log(((scramble(keys ^ scramble(site.astype(np.uint64))) >> 12) + 0.5) / 2**52)
+    cost = np.broadcast_to(odds.sum(axis=2)[:, :, None, None], (STARTS, _TRIALS, _TRIALS, 1))
+    return np.concatenate([cost, bids.max(axis=3, keepdims=True), points[bids.argmax(axis=3)]], axis=3)
+
+
+def _draw_next(drawn: np.ndarray, bids: np.ndarray) -> np.ndarray:
+    """Given all blocks' bids, make each start's cheapest trial a seed and the winning bids its new trials."""
+    starts, taken = np.arange(STARTS), _cheapest(bids[:, :, :, 0, 0].sum(axis=0))
+    offers = bids[:, starts, taken]
+    trials = np.take_along_axis(offers, offers[..., 1:2].argmax(axis=0, keepdims=True), axis=0)[0, :, :, 2:]
+    if not drawn.size:
+        return trials
+    return np.concatenate([drawn[:, :-_TRIALS], drawn[starts, taken - _TRIALS][:, None], trials], axis=1)
+
+
+def _summarise(border_sites: int, runs: pa.Table, block: pa.Table) -> Columns:
+    block = block.sort_by("site")
+    points, weight = matrix(block, POINT), block["weight"].to_numpy()
+    singly, rows = border_sites // runs["blocks"][0].as_py() + 1, []
+    for flat in runs["centres"].to_numpy():
+        centres = flat.reshape(-1, 2)
+        distances = np.sqrt(_squared_distances(points, centres[None])[0])
+        label, nearest = distances.argmin(axis=0), distances.min(axis=0)
+        distances[label, np.arange(len(points))] = np.inf
+        margin = distances.min(axis=0) - nearest
+        border, rest = np.split(np.argpartition(margin, min(singly, len(margin) - 1)), [singly])
+        summary, inertia = [np.column_stack([points[border], weight[border]]).ravel()], 0.0
+        for cluster in np.unique(label[rest]):
+            pooled = rest[label[rest] == cluster]
+            mean = centres[cluster] + np.average(points[pooled] - centres[cluster], axis=0, weights=weight[pooled])
+            summary.append([*mean, weight[pooled].sum()])
+            inertia += np.square(points[pooled] - mean).sum(axis=1) @ weight[pooled]
+        rows.append((margin[rest].min(initial=np.inf) / 2, inertia, np.concatenate(summary)))
+    return {"k": runs["k"], "start": runs["start"], **dict(zip(("slack", "inertia", "summary"), map(list, zip(*rows))))}
+
+
+def _move_centres(run: pa.Table, summaries: pa.Table) -> Columns:
+    summaries = summaries.sort_by("block")
+    sites = np.concatenate(summaries["summary"].to_numpy()).reshape(-1, 3)
+    slack, inertia = arrays(summaries, "slack", "inertia")
+    reach = max(slack.min(), _SETTLED_DEGREES)
+    centres, _, cost = _lloyd(sites[:, :2], sites[:, 2], _stack(run, "centres").reshape(1, -1, 2), reach)
+    return {"centres": [centres.ravel()], "cost": [None if cost is None else cost[0] + inertia.sum()]}
+
+
+def _lloyd(points: np.ndarray, weight: np.ndarray, seeds: np.ndarray, reach: float = np.inf):
+    """Iterate several starts until no point changes cluster; returns their centres, labels and costs.
+
+    A start that loses a cluster costs infinitely much. Once a centre is beyond ``reach`` of its seed, the
+    iteration stops without costs.
+    """
+    centres, (starts, k, _) = seeds.copy(), seeds.shape
     labels, cost, active = np.full((starts, len(points)), -1), np.zeros(starts), np.arange(starts)
+    lost = np.zeros(starts, bool)
     # Sums are taken about one of the points, which keeps the digits that coordinates have in common.
     moments = np.column_stack([(points - points[0]) * weight[:, None], weight])
     for _ in range(_MAX_STEPS):
         squares = _squared_distances(points, centres[active])
-        assigned, nearest = squares.argmin(axis=1), squares.min(axis=1)
+        assigned = squares.argmin(axis=1)
         changed = (assigned != labels[active]).any(axis=1)
-        labels[active], cost[active] = assigned, nearest @ weight
-        active, nearest = active[changed], nearest[changed]
-        if not len(active):
+        labels[active], cost[active] = assigned, squares.min(axis=1) @ weight
+        if not len(active := active[changed]):
             break
         sums = (labels[active][:, None, :] == np.arange(k)[:, None]) @ moments
         is_empty = sums[:, :, 2:] == 0
         means = points[0] + sums[:, :, :2] / np.where(is_empty, 1, sums[:, :, 2:])
-        # An emptied cluster starts again on the point that is farthest from its centre.
-        centres[active] = np.where(is_empty, points[nearest.argmax(axis=1)][:, None, :], means)
-        labels[active[is_empty.any(axis=(1, 2))]] = -1
-    return centres, labels, cost
+        centres[active], lost[active] = np.where(is_empty, centres[active], means), is_empty.any(axis=(1, 2))
+        if np.linalg.norm(centres - seeds, axis=2).max() >= reach:
+            return centres, labels, None
+    return centres, labels, np.where(lost, np.inf, cost)
+
+
+def _cheapest(costs: np.ndarray) -> np.ndarray:
+    """The first of the least costs. In single precision, that does not depend on the order they were summed in."""
+    return costs.astype(np.float32).argmin(axis=-1)
+
+
+def _stack(rows: pa.Table, name: str) -> np.ndarray:
+    return np.stack(rows[name].to_numpy())
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -5,13 +5,18 @@ nearest can merge at once, in any order, and the tree is the one that merging th
 And the farthest members of two clusters are corners of their convex hulls, so a cluster travels as its hull.
 
 Each pass cuts the open clusters into tiles of bounded population. A tile merges mutually nearest clusters
-that are closer to each other than to its border, since nothing outside can then come between them. What is
-left goes to the next pass, whose tiles are larger and lie elsewhere.
+that are closer to each other than to its border, since nothing outside can then come between them. The first
+pass has many small tiles, each with a distance matrix. What it leaves goes to regions of a fixed, larger
+population that need no matrix, and whose borders lie elsewhere in every pass.
+
+Merges can wait for each other in a chain, as along a road whose gaps grow steadily. Such a chain is sequential by
+nature, and a pass follows it through one region.
 """
 
+import logging
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +29,20 @@ from hubscape.operators import geometry
 from hubscape.operators.geometry import POINT, TASK_POINTS
 from hubscape.operators.groups import has_crowded_group, lookup_join
 from hubscape.operators.nearest import candidate_targets
+from hubscape.operators.neighbour_chain import OpenClusters
 from hubscape.operators.tasks import Columns, apply_per_group, arrays, carried
 from hubscape.operators.tiles import quadtree_tiles, single_tiles
-from hubscape.session import checkpoint, checkpoint_as_table
+from hubscape.session import checkpoint, checkpoint_as_table, release
+
+log = logging.getLogger(__name__)
 
 # Hull corners give the exact farthest distance only below a quarter of the Earth's circumference.
 _HULL_RANGE_KM = 9000.0
 
+# Tiles in a region, and passes in a row that may prove nothing, as their borders fall badly, before giving up.
+REGION_TILES = 32
+_IDLE_PASSES = 16
+
 _MERGE_COLUMNS = ("parent", "height_km", "own_size", "joint_size")
 _PASS_SCHEMA = (
     "site bigint, lat double, lon double, copies bigint, hub bigint, root bigint, position bigint, "
@@ -47,7 +59,12 @@ class _Merges(NamedTuple):
 
 
 def complete_linkage(
-    sites: DataFrame, by: Sequence[str], limit_km: float, full_tree: bool = False, capacity: int = TASK_POINTS
+    sites: DataFrame,
+    by: Sequence[str],
+    limit_km: float,
+    full_tree: bool = False,
+    capacity: int = TASK_POINTS,
+    region_tiles: int = REGION_TILES,
 ) -> DataFrame:
     """Cluster each group's sites, as given by ``distinct_sites``; with ``by`` empty, all of them together.
 
@@ -64,43 +81,61 @@ def complete_linkage(
     clusters = checkpoint(sites.select(*by, "site", *POINT, "copies")).withColumn("outline", F.array(*POINT))
     if not has_crowded_group(clusters, by, capacity):
         return checkpoint(_merge_pass(single_tiles(clusters), by, limit_km, ceiling_km).drop("outline"))
-    tree = _merge_in_passes(clusters, by, limit_km, min(ceiling_km, _HULL_RANGE_KM), capacity)
+    tree = _merge_in_passes(clusters, by, limit_km, min(ceiling_km, _HULL_RANGE_KM), capacity, region_tiles * capacity)
     if ceiling_km > _HULL_RANGE_KM and has_crowded_group(tree.where("parent is null"), by, 1):
         roots = single_tiles(_far_sides(tree, by, capacity))
-        tree = _graft(tree, _merge_pass(roots, by, limit_km, ceiling_km), by)
+        tree = checkpoint(_graft(tree, _merge_pass(roots, by, limit_km, ceiling_km), by))
     return tree
 
 
 def _merge_in_passes(
-    clusters: DataFrame, by: Sequence[str], limit_km: float, ceiling_km: float, capacity: int
+    clusters: DataFrame, by: Sequence[str], limit_km: float, ceiling_km: float, tile_size: int, region_size: int
 ) -> DataFrame:
-    passes, still_open, largest_group = [], math.inf, math.inf
-    while still_open:
-        if largest_group > capacity:
-            tiles = quadtree_tiles(clusters, by, capacity, shift=len(passes))
-        else:
-            tiles = single_tiles(clusters)
-        merged = checkpoint_as_table(_merge_pass(tiles, by, limit_km, ceiling_km))
-        passes.append(merged.drop("outline"))
-        clusters = merged.where("outline is not null").selectExpr(*by, "site", *POINT, "own_size as copies", "outline")
-        open_before = still_open
+    first = latest = checkpoint_as_table(_merge_pass(quadtree_tiles(clusters, by, tile_size), by, limit_km, ceiling_km))
+    upper, open_counts = None, []
+    while True:
+        clusters = latest.where("outline is not null").selectExpr(*by, "site", *POINT, "own_size as copies", "outline")
         still_open, largest_group = clusters.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-        if still_open == open_before:
-            # No tile was wide enough to prove a merge.
-            capacity *= 2
-    return reduce(lambda upper, lower: _graft(lower, upper, by), reversed(passes))
+        open_counts.append(still_open or 0)
+        log.info("linkage pass %d leaves %d clusters open", len(open_counts), open_counts[-1])
+        if not still_open:
+            break
+        if open_counts.count(still_open) > _IDLE_PASSES:
+            raise RuntimeError(f"no region of {region_size} clusters can prove a merge; raise region_tiles")
+        crowded = largest_group > region_size
+        regions = quadtree_tiles(clusters, by, region_size, len(open_counts)) if crowded else single_tiles(clusters)
+        spent = () if upper is None else (upper, latest)
+        latest = checkpoint_as_table(_merge_pass(regions, by, limit_km, ceiling_km, _chained_merges))
+        upper = latest if upper is None else checkpoint_as_table(_graft(upper, latest, by))
+        release(*spent)
+    if upper is None:
+        return first.drop("outline")
+    tree = checkpoint(_graft(first, upper, by))
+    release(first, upper, latest)
+    return tree
 
 
-def _merge_pass(tiles: DataFrame, by: Sequence[str], limit_km: float, ceiling_km: float) -> DataFrame:
-    merged = apply_per_group(tiles, [*by, "tile"], lambda tile: _merge_tile(tile, limit_km, ceiling_km), _PASS_SCHEMA)
-    return merged.drop("tile")
+def _matrix_merges(outlines: list[np.ndarray], clearance: np.ndarray, ceiling_km: float) -> tuple[list, np.ndarray]:
+    return _provable_merges(_farthest_distances(outlines), clearance.copy(), ceiling_km)
+
+
+def _chained_merges(outlines: list[np.ndarray], clearance: np.ndarray, ceiling_km: float) -> tuple[list, np.ndarray]:
+    clusters = OpenClusters(outlines, clearance)
+    return list(clusters.merges(ceiling_km)), clusters.still_open
+
+
+def _merge_pass(
+    tiles: DataFrame, by: Sequence[str], limit_km: float, ceiling_km: float, find_merges: Callable = _matrix_merges
+) -> DataFrame:
+    step = partial(_merge_tile, find_merges, limit_km, ceiling_km)
+    return apply_per_group(tiles, [*by, "tile"], step, _PASS_SCHEMA).drop("tile")
 
 
 def _graft(lower: DataFrame, upper: DataFrame, by: Sequence[str]) -> DataFrame:
     """Continue the tree ``lower`` by ``upper``, a tree whose sites are some of its roots."""
     later = F.struct("hub", "root", "position", *_MERGE_COLUMNS).alias("later")
     onward = upper.select(*by, F.col("site").alias("root"), later)
-    grafted = lookup_join(lower, onward, [*by, "root"], "left").selectExpr(
+    return lookup_join(lower, onward, [*by, "root"], "left").selectExpr(
         *by,
         "site",
         *POINT,
@@ -110,7 +145,6 @@ def _graft(lower: DataFrame, upper: DataFrame, by: Sequence[str]) -> DataFrame:
         "position + coalesce(later.position, 0) as position",
         *(f"if(site = root, coalesce(later.{name}, {name}), {name}) as {name}" for name in _MERGE_COLUMNS),
     )
-    return checkpoint(grafted)
 
 
 def _far_sides(tree: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
@@ -140,17 +174,19 @@ def _far_sides(tree: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
     return roots.selectExpr(*by, "site", *POINT, "own_size as copies").join(outlines, [*by, "site"])
 
 
-def _merge_tile(tile: pa.Table, limit_km: float, ceiling_km: float) -> Columns:
+def _merge_tile(find_merges: Callable, limit_km: float, ceiling_km: float, tile: pa.Table) -> Columns:
     """Make every merge that the tile can prove. A root keeps an ``outline`` only if it may merge again."""
     # With rows in order of name, argmin breaks ties towards the least name.
     tile = tile.sort_by("site")
     site, copies, clearance = arrays(tile, "site", "copies", "clearance_km")
     outlines = [outline.reshape(-1, 2) for outline in tile["outline"].to_numpy()]
-    merges, still_open = _provable_merges(_farthest_distances(outlines), clearance.copy(), ceiling_km)
+    merges, still_open = find_merges(outlines, clearance, ceiling_km)
     tree = _as_tree(merges, site, copies, limit_km)
-    joined = [None] * len(site)
+    joined, parts = [None] * len(site), {}
+    for root, outline in zip(tree["root"].tolist(), outlines):
+        parts.setdefault(root, []).append(outline)
     for row in np.flatnonzero(still_open & (tree["root"] == site)):
-        points = np.concatenate([outlines[member] for member in np.flatnonzero(tree["root"] == site[row])])
+        points = np.concatenate(parts[site[row]])
         joined[row] = (points[geometry.spherical_hull_corners(points)] if len(points) > 4 else points).ravel()
     return {**carried(tile, ["site", *POINT, "copies"]), **tree, "outline": joined}
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubscape.operators.distance_sums import distance_sums
+from hubscape.operators.distance_sums import EXACT, checked_summation, distance_sums
 from hubscape.operators.geometry import POINT, TASK_POINTS, flat, row_slices, straight_distances
 from hubscape.operators.groups import by_group_size, other_columns, with_group_totals
 from hubscape.operators.nearest import candidate_targets
@@ -20,18 +20,22 @@ SECTORS = 32
 _CENTROID = {axis: f"sum(copies * {axis}) / sum(copies)" for axis in POINT}
 
 
-def silhouettes(sites: DataFrame, by: Sequence[str], cluster: str, capacity: int = TASK_POINTS) -> DataFrame:
+def silhouettes(
+    sites: DataFrame, by: Sequence[str], cluster: str, capacity: int = TASK_POINTS, summation: str = EXACT
+) -> DataFrame:
     """Add ``silhouette`` to checkpointed sites, which ``cluster`` divides within each group.
 
     Groups with a single cluster are left out. In a crowded group, a site is measured only against its own
-    cluster and the few that can be its nearest, and those distances are summed by :mod:`distance_sums`.
+    cluster and the few that can be its nearest, and those distances are summed by :mod:`distance_sums`,
+    with the given ``summation``.
     """
+    checked_summation(summation)
     return by_group_size(
         sites,
         by,
         capacity,
         lambda ordinary: _in_task(ordinary, by, cluster),
-        lambda crowded: _by_cluster(crowded, by, cluster, capacity),
+        lambda crowded: _by_cluster(crowded, by, cluster, capacity, summation),
     )
 
 
@@ -98,11 +102,12 @@ def _in_task(sites: DataFrame, by: Sequence[str], cluster: str) -> DataFrame:
     return apply_per_group(sites, by, step, f"{schema_of(sites, passed_on)}, silhouette double")
 
 
-def _by_cluster(sites: DataFrame, by: Sequence[str], cluster: str, capacity: int) -> DataFrame:
+def _by_cluster(sites: DataFrame, by: Sequence[str], cluster: str, capacity: int, summation: str) -> DataFrame:
     visits = _rival_clusters(sites, by, cluster, capacity).union(sites.selectExpr("*", f"{cluster} as measured"))
     members = sites.selectExpr(*by, f"{cluster} as measured", *POINT, "copies as weight")
+    probes = checkpoint(visits.withColumnRenamed("site", "probe"))
     return (
-        distance_sums(checkpoint(visits.withColumnRenamed("site", "probe")), members, [*by, "measured"], flat)
+        distance_sums(probes, members, [*by, "measured"], flat, summation)
         .withColumnRenamed("probe", "site")
         .groupBy(*sites.columns, "measured")
         .agg(F.expr(f"try_divide(sum(total), round(sum(mass)) - int(measured = {cluster})) as mean"))

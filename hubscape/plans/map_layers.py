@@ -20,7 +20,7 @@ def store_hub_map(
 ) -> DataFrame:
     """Export the map of store hubs as GeoJSON lines: a marker per store, and each hub's centre and outline."""
     stores = checkpoint(store_hub_assignment(spark, data_dir, travel))
-    hubs = checkpoint(outlined_areas(stores, "hub_id"))
+    hubs = checkpoint(outlined_areas(stores, "hub_id", list_flat=False))
     return _export(
         Output(spark, output_dir)["store_hub_map"],
         _layer("store", stores, "entry_id", point_geometry(), "store_name", "hub_id"),
@@ -34,7 +34,7 @@ def station_map(
 ) -> DataFrame:
     """Export the map of housing stations as GeoJSON lines, with marker sizes and a colour slot per station."""
     members = checkpoint(assign_stations(apartment_geocode(spark, data_dir, cache_dir)).where("kept"))
-    stations = checkpoint(outlined_stations(members))
+    stations = checkpoint(outlined_stations(members, list_flat=False))
     colour, size = palette_index("hub_id").alias("palette_index"), marker_size(F.col("households")).alias("marker_size")
     return _export(
         Output(spark, output_dir)["station_map"],

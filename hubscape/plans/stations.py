@@ -4,20 +4,22 @@ Distances here are Euclidean on (lat, lon) in degrees, which is adequate inside
 """
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubscape.functions.maps import marker_size, palette_index
+from hubscape.operators.distance_sums import EXACT, MULTILEVEL
 from hubscape.operators.geometry import POINT, TASK_POINTS
-from hubscape.operators.groups import by_group_size, lookup_join, top_rows, with_group_totals
+from hubscape.operators.groups import by_group_size, has_crowded_group, lookup_join, top_rows, with_group_totals
 from hubscape.operators.hulls import group_outlines
 from hubscape.operators.kmeans import fit_centres, nearest_centre, weighted_sites
 from hubscape.operators.nearest import nearest_other
 from hubscape.operators.numbering import with_running_offset
 from hubscape.operators.quantiles import with_group_quantile
-from hubscape.operators.silhouette import condense, mean_silhouette, silhouettes
+from hubscape.operators.silhouette import SECTORS, condense, mean_silhouette, silhouettes
 from hubscape.plans.features import SEED
 from hubscape.plans.housing import apartment_geocode, complex_points
 from hubscape.plans.reporting import report_map_centre
@@ -46,11 +48,11 @@ EVEN_WEIGHT = 0.5
 
 def weigh_complexes(complexes: DataFrame, capacity: int = TASK_POINTS) -> DataFrame:
     """The located complexes with ``nearest_deg``, ``radius_deg``, ``kept`` and, if kept, their ``weight``."""
+    return by_group_size(checkpoint(complexes), DONG, capacity, partial(_weigh, bounded=True), _weigh)
 
-    def weigh(rows: DataFrame, bounded: bool = False) -> DataFrame:
-        return _scale_weights(_flag_isolated(rows, bounded), bounded)
 
-    return by_group_size(checkpoint(complexes), DONG, capacity, partial(weigh, bounded=True), weigh)
+def _weigh(complexes: DataFrame, bounded: bool = False) -> DataFrame:
+    return _scale_weights(_flag_isolated(complexes, bounded), bounded)
 
 
 def _flag_isolated(complexes: DataFrame, bounded: bool) -> DataFrame:
@@ -78,15 +80,25 @@ def station_counts(complexes: int, sites: int) -> range:
     return range(2, min(MAX_STATIONS, complexes - 1, sites) + 1)
 
 
-def assign_stations(complexes: DataFrame, seed: int = SEED) -> DataFrame:
+def assign_stations(
+    complexes: DataFrame, seed: int = SEED, summation: str = MULTILEVEL, bounded: bool = False
+) -> DataFrame:
     """The located complexes with ``kept``, ``hub_id`` (null if isolated) and their dong's ``dong_complexes``.
 
-    Hub ids run from 0 without gaps, neighbourhood by neighbourhood in the order of their first complex.
+    Hub ids run from 0 without gaps, neighbourhood by neighbourhood in the order of their first complex. Scores only
+    choose the number of stations here, so by default their ``summation`` is the near-linear one, which is right to
+    eleven digits. If every neighbourhood is known to be ``bounded`` by a task, none is counted again.
     """
-    flagged = checkpoint(weigh_complexes(complexes).drop("nearest_deg", "radius_deg"))
-    sites = _sites(flagged.where("kept"))
-    # Where there is nothing to compare, each of the one or two points gets a station.
-    fits = fit_centres(sites, DONG, lambda count, distinct: station_counts(count, distinct) or [distinct], seed)
+
+    def counts(count: int, distinct: int) -> Sequence[int]:
+        # Where there is nothing to compare, each of the one or two points gets a station.
+        return station_counts(count, distinct) or [distinct]
+
+    weighed = _weigh(complexes, bounded=True) if bounded else weigh_complexes(complexes)
+    flagged = checkpoint(weighed.drop("nearest_deg", "radius_deg"))
+    sites = weighted_sites(flagged.where("kept"), DONG, "complex_id")
+    sites = sites if bounded else checkpoint(sites)
+    fits = fit_centres(sites, DONG, counts, seed, summation=summation, bounded=bounded)
     dongs = (
         flagged.groupBy(*DONG)
         .agg(F.min("complex_id").alias("first_complex"), F.count("*").alias("dong_complexes"))
@@ -99,10 +111,15 @@ def assign_stations(complexes: DataFrame, seed: int = SEED) -> DataFrame:
     return assigned.select(*complexes.columns, "kept", hub_id.alias("hub_id"), "dong_complexes")
 
 
-def outlined_stations(members: DataFrame) -> DataFrame:
+def outlined_stations(members: DataFrame, list_flat: bool = True, bounded: bool = False) -> DataFrame:
     """Each station's size, centre and ``hull``, from the checkpointed kept rows of :func:`assign_stations`."""
     totals = _station_totals(by_households=F.max("dong_complexes") >= MIN_COMPLEXES)
-    return group_outlines(members, ["hub_id", *DONG], "complex_id", totals)
+    return group_outlines(members, ["hub_id", *DONG], "complex_id", totals, list_flat=list_flat, bounded=bounded)
+
+
+def station_centres(members: DataFrame) -> DataFrame:
+    """The same without outlines."""
+    return members.groupBy("hub_id").agg(*_station_totals(by_households=F.max("dong_complexes") >= MIN_COMPLEXES))
 
 
 def _station_totals(by_households: Column) -> list[Column]:
@@ -152,19 +169,28 @@ def household_weighted_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*DONG, "station_id", "complexes", "households", "weighted", *POINT)
 
 
-def dong_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well neighbourhood borders separate each district's housing, by exact silhouettes."""
+def dong_silhouette(spark: SparkSession, data_dir: str, summation: str = EXACT) -> DataFrame:
+    """Score how well neighbourhood borders separate each district's housing, by exact silhouettes.
+
+    ``summation='multilevel'`` gives them to eleven digits in near-linear time.
+    """
     weighted = checkpoint(household_weight_scaling(spark, data_dir))
-    scored = checkpoint(silhouettes(_sites(weighted), ["district"], "dong"))
+    scored = checkpoint(silhouettes(_sites(weighted), ["district"], "dong", summation=summation))
     scores = mean_silhouette(scored, ["district"]).selectExpr("district", "score as district_score")
     scored = lookup_join(scored.select(*DONG, *POINT, "silhouette"), scores, ["district"])
     return lookup_join(weighted, scored, [*DONG, *POINT]).select("complex_id", *DONG, "silhouette", "district_score")
 
 
-def dong_silhouette_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each district's weighted silhouette score at a bounded cost per neighbourhood."""
+def dong_silhouette_approx(spark: SparkSession, data_dir: str, sectors: int = SECTORS) -> DataFrame:
+    """Estimate each district's weighted silhouette score at a bounded cost per neighbourhood.
+
+    A neighbourhood's complexes are pooled in rings of so many ``sectors``. Twice as many halve the distance by which
+    a complex is moved, and make four times the pools.
+    """
+    if sectors < 1:
+        raise ValueError(f"sectors must be at least 1, not {sectors}")
     sites = _sites(household_weight_scaling(spark, data_dir))
-    condensed = checkpoint(condense(sites, ["district"], "dong"))
+    condensed = checkpoint(condense(sites, ["district"], "dong", sectors))
     dongs = condensed.groupBy("district").agg(F.count_distinct("dong").alias("dongs"))
     scores = mean_silhouette(silhouettes(condensed, ["district"], "dong"), ["district"])
     renamed = {"points": "complexes", "score": "score_estimate"}
@@ -186,34 +212,40 @@ def dong_weighted_kmeans(spark: SparkSession, data_dir: str, clusters: int = 3,
     )
 
 
-def dong_hub_count_search(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def dong_hub_count_search(spark: SparkSession, data_dir: str, seed: int = SEED, summation: str = EXACT) -> DataFrame:
     """Choose each neighbourhood's number of stations, two to eight, by comparing weighted silhouette scores."""
     sites = _sites(household_weight_scaling(spark, data_dir))
     place = F.row_number().over(Window.partitionBy(*DONG).orderBy(F.desc("score"), "k"))
     return (
-        fit_centres(sites, DONG, station_counts, seed)
+        fit_centres(sites, DONG, station_counts, seed, summation=summation)
         .selectExpr(*DONG, "k", "points as complexes", "centres", "score")
         .withColumn("chosen", place == 1)
     )
 
 
 def population_hub_assignment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, summation: str = MULTILEVEL
 ) -> DataFrame:
     """Give every located complex its station, with the marker size and colour slot that a map needs."""
-    assigned = assign_stations(_complexes(spark, data_dir), seed).drop(*POINT, "dong_complexes")
+    assigned = assign_stations(_complexes(spark, data_dir), seed, summation).drop(*POINT, "dong_complexes")
     style = {"marker_size": marker_size(F.col("households")), "palette_index": palette_index("hub_id")}
     return Output(spark, output_dir)["station_assignment"].write_table(assigned.withColumns(style))
 
 
 def population_hub_placement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cache_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cache_dir: str | None = None,
+    seed: int = SEED,
+    summation: str = MULTILEVEL,
 ) -> DataFrame:
     """Place robot stations in every neighbourhood, with each station's households, centre and outline."""
     located = apartment_geocode(spark, data_dir, cache_dir)
-    complexes = checkpoint(assign_stations(located, seed))
+    bounded = not has_crowded_group(located, DONG, TASK_POINTS)
+    complexes = checkpoint(assign_stations(located, seed, summation, bounded))
     members = complexes.where("kept")
-    stations = checkpoint(outlined_stations(members))
+    stations = checkpoint(outlined_stations(members, bounded=bounded))
     output = Output(spark, output_dir)
     run_together(
         spark,

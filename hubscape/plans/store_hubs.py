@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscape.functions.geo import TravelModel
-from hubscape.operators.cophenetic import coarsen, cophenetic_correlation
+from hubscape.operators.cophenetic import COARSE_LEAVES, coarsen, cophenetic_correlation
+from hubscape.operators.distance_sums import EXACT
 from hubscape.operators.geometry import POINT
 from hubscape.operators.groups import lookup_join
 from hubscape.operators.linkage import complete_linkage
@@ -107,11 +108,16 @@ def store_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_hub_evaluation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, travel: TravelModel = TravelModel()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    travel: TravelModel = TravelModel(),
+    summation: str = EXACT,
 ) -> DataFrame:
     """Cluster each district's stores, and check how well the tree keeps distances and that no hub is too wide.
 
-    Diameters are measured from the stores' coordinates, independently of the tree's heights.
+    Diameters are measured from the stores' coordinates, independently of the tree's heights. The correlation
+    measures every pair of stores; ``summation='multilevel'`` gives it to eleven digits in near-linear time.
     """
     tree = store_tree(store_points(spark, data_dir), ["district"], travel.limit_km, full_tree=True)
 
@@ -121,7 +127,7 @@ def store_hub_evaluation(
         return Output(spark, output_dir)["evaluated_hubs"].write_table(hubs)
 
     def correlations() -> DataFrame:
-        return checkpoint(cophenetic_correlation(tree, ["district"]))
+        return checkpoint(cophenetic_correlation(tree, ["district"], summation=summation))
 
     hubs, correlated = run_together(spark, evaluated_hubs, correlations)
     widest = hubs.agg(F.max("diameter_km")).first()[0] or 0.0
@@ -141,12 +147,18 @@ def store_hub_evaluation(
     )
 
 
-def cophenetic_corr_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each district's cophenetic correlation at a bounded cost, from the top of its true tree."""
+def cophenetic_corr_approx(spark: SparkSession, data_dir: str, leaves: int = COARSE_LEAVES) -> DataFrame:
+    """Estimate each district's cophenetic correlation from the top of its true tree.
+
+    The whole tree is built, then folded to ``leaves`` leaves, so that only their pairs are measured. More leaves give
+    a closer estimate, and the exact value once they are as many as the district's distinct points.
+    """
+    if leaves < 2:
+        raise ValueError(f"leaves must be at least 2, not {leaves}")
     tree = store_tree(store_points(spark, data_dir), ["district"])
     return (
         tree.where("parent is null")
         .selectExpr("district", "own_size as stores", "decimal(own_size) * (own_size - 1) div 2 as total_pairs")
-        .join(cophenetic_correlation(checkpoint(coarsen(tree, ["district"])), ["district"]), "district")
+        .join(cophenetic_correlation(checkpoint(coarsen(tree, ["district"], leaves)), ["district"]), "district")
         .withColumnRenamed("cpcc", "cpcc_estimate")
     )

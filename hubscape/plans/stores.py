@@ -37,10 +37,10 @@ def located_stores(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return checkpoint(store_points(spark, data_dir).where("lat is not null").select("entry_id", *columns, *POINT))
 
 
-def outlined_areas(stores: DataFrame, *by: str) -> DataFrame:
+def outlined_areas(stores: DataFrame, *by: str, list_flat: bool = True) -> DataFrame:
     """Per group of checkpointed stores their number, plain centre and ``hull``."""
     totals = [F.count("*").alias("stores"), *(F.avg(axis).alias(axis) for axis in POINT)]
-    return group_outlines(stores, by, "entry_id", totals)
+    return group_outlines(stores, by, "entry_id", totals, list_flat=list_flat)
 
 
 def store_map_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

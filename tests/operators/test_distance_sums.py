@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hubscape.operators.distance_sums import distance_sums
+from hubscape.operators.distance_sums import MULTILEVEL, distance_sums
 from hubscape.operators.geometry import flat, globe
 from hubscape.session import checkpoint
 from tests import brute_force
@@ -32,7 +32,7 @@ def test_stand_ins_give_the_sums_of_all_members(spark, space, distances):
     frame = frame.assign(probe=np.arange(len(frame)), weight=random.integers(1, 5, len(frame)))
     members = checkpoint(spark.createDataFrame(frame))
     probes = members.where("probe % 97 = 0 or g = 'few'").drop("weight")
-    parts = distance_sums(probes, members, ["g"], space, capacity=1024)
+    parts = distance_sums(probes, members, ["g"], space, MULTILEVEL, capacity=1024)
     totals = [F.sum(name).alias(name) for name in ("mass", "total", "squares")]
     found = records(parts.groupBy(*probes.columns).agg(*totals))
 

@@ -51,7 +51,17 @@ def test_passes_do_not_inflate_the_size_estimate(points, capsys):
     assert not re.search(r"sizeInBytes=[\d.]+E\+\d+", capsys.readouterr().out)
 
 
-def test_a_group_larger_than_its_seed_sample_converges_on_all_points(spark):
+@pytest.mark.parametrize("capacity", [2048, 128], ids=["one block", "summarised blocks"])
+def test_a_crowded_group_gets_the_centres_that_one_task_would_find(spark, capacity):
+    rows = [("big", key, *point) for key, point in enumerate(brute_force.town(4000, 2))]
+    points = weighted(spark.createDataFrame(rows, "place string, id bigint, lat double, lon double"))
+    sites = checkpoint(weighted_sites(points, ["place"], "id"))
+    fits = (fit_centres(sites, ["place"], lambda *_: [1, 3, 8], 42, capacity=size) for size in (capacity, 4000))
+    assert sites.count() > capacity
+    assert_same_rows(*map(records, fits), tolerance=1e-11)
+
+
+def test_a_crowded_group_converges_on_all_points_in_any_layout(spark):
     rows = [("big", key, *point) for key, point in enumerate(brute_force.town(9000, 8))]
     points = weighted(spark.createDataFrame(rows, "place string, id bigint, lat double, lon double"))
     fits = [

@@ -1,4 +1,5 @@
 import json
+import math
 
 import pytest
 
@@ -34,4 +35,5 @@ def test_every_marker_lies_in_its_hubs_outline(spark, awkward_dir, tmp_path, job
             turns = [(bx - ax) * (y - ay) - (by - ay) * (x - ax) for (ax, ay), (bx, by) in zip(ring, ring[1:])]
             assert ring[0] == ring[-1] and min(turns) > -1e-15
         else:
-            assert [x, y] in (coordinates if kind == "LineString" else [coordinates])
+            start, end = coordinates if kind == "LineString" else [coordinates] * 2
+            assert math.dist(start, (x, y)) + math.dist((x, y), end) == pytest.approx(math.dist(start, end), abs=1e-13)

@@ -1,11 +1,14 @@
+import json
+
 import numpy as np
 import pytest
 
+from hubscape.operators.distance_sums import EXACT, MULTILEVEL
 from hubscape.plans import coverage, stations
 from hubscape.plans.housing import complex_points
 from hubscape.sources.outputs import Output
 from tests import brute_force
-from tests.support import assert_same_rows, grouped, records, sql_records
+from tests.support import assert_same_rows, grouped, records, sql_records, write_tables
 
 DONG = ("district", "dong")
 
@@ -47,6 +50,31 @@ def test_three_station_areas_are_converged_and_cheap(spark, data_dir, dongs):
     assert cost <= 1.05 * least
 
 
+def test_the_clusterings_of_the_search_are_cheap(dongs, search):
+    cost = least = 0
+    for key, fits in search.items():
+        points, weights = coordinates(dongs[key]), np.array([row["weight"] for row in dongs[key]])
+        for fit in fits:
+            cost += weights @ brute_force.squared_distances(points, coordinates(fit["centres"])).min(axis=1)
+            least += brute_force.kmeans_cost(points, weights, fit["k"])
+    assert cost <= 1.05 * least
+
+
+def test_both_summations_give_a_crowded_neighbourhood_the_same_silhouettes(spark, tmp_path):
+    places = {f"P D {'A' if key % 40 else 'B'} road {key}": at for key, at in enumerate(brute_force.town(48_000, 1))}
+    data_dir = write_tables(
+        tmp_path,
+        apartment_complexes=[(key, address, "", 1, float(key % 90)) for key, address in enumerate(places)],
+        geocode_replies=[
+            (key, address, None, json.dumps({"addresses": [{"x": lon, "y": lat}]}))
+            for key, (address, (lat, lon)) in enumerate(places.items())
+        ],
+    )
+    exact, multilevel = (records(stations.dong_silhouette(spark, data_dir, method)) for method in (EXACT, MULTILEVEL))
+    assert sum(row["dong"] == "A" for row in exact) > 40_000
+    assert_same_rows(multilevel, exact, tolerance=1e-9)
+
+
 def test_search_scores_every_feasible_count_and_picks_the_best(dongs, search):
     for key, members in dongs.items():
         points, fits = coordinates(members), sorted(search.get(key, []), key=lambda fit: fit["k"])
