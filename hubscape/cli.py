@@ -11,7 +11,7 @@ from hubscape.functions.geo import TravelModel
 from hubscape.session import build_session
 from hubscape.sources.outputs import Output
 
-_OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
+_OPTION_TYPES = {bool: bool, int: int, float: float, str: str, str | None: str}
 
 
 def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
@@ -28,7 +28,8 @@ def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.Argumen
         command.add_argument("--show", type=int, default=10, metavar="ROWS", help="result rows to print (default: 10)")
         for option, (kind, default) in _options(job).items():
             flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
+            reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+            command.add_argument(flag, default=default, help=f"default: {default}", **reading)
     return parser
 
 

@@ -10,6 +10,7 @@ from hubscape.functions.encodings import UTF8
 from hubscape.functions.parsing import finite
 from hubscape.functions.text import trim_white_space
 from hubscape.operators.groups import lookup_join
+from hubscape.plans.mart import in_district
 from hubscape.plans.reporting import report_rows
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_evolving_table
@@ -114,21 +115,33 @@ def footfall_segment_trend(spark: SparkSession, data_dir: str, latest_year: int
     )
 
 
+def with_growth(rows: DataFrame, footfall: DataFrame, output: Output, latest_year: int) -> DataFrame:
+    """The latest year's ``rows``, dated a year on, with the ``growth_ratio`` of ``footfall``, which is reported."""
+    growth = district_trends(footfall, latest_year).select("district", "growth_ratio", "growth_pct")
+    growth = output["footfall_growth"].write_table(growth)
+    report_rows("footfall growth per district", growth, ["district"])
+    redated = F.replace("etl_ymd", F.lit(str(latest_year)), F.lit(str(latest_year + 1)))
+    return lookup_join(rows.where(f"file_year = {latest_year}"), growth, ["district"]).withColumn("etl_ymd", redated)
+
+
+def grown(measure: str) -> Column:
+    """A measure times ``growth_ratio``, to two decimals."""
+    # rint takes halves to the even neighbour of the binary value; bround would work on its decimal text.
+    return F.expr(f"rint(`{measure}` * growth_ratio * 100) / 100").alias(measure)
+
+
 def footfall_projection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, latest_year: int = LATEST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    latest_year: int = LATEST_YEAR,
+    district: str | None = None,
 ) -> DataFrame:
     """Project next year's footfall file by scaling the latest year's pattern with each district's trend."""
-    footfall = footfall_union(spark, data_dir, latest_year)
+    footfall = in_district(footfall_union(spark, data_dir, latest_year), district)
     output = Output(spark, output_dir)
-    growth = district_trends(footfall, latest_year).select("district", "growth_ratio", "growth_pct")
-    growth = output["footfall_growth"].write_table(growth)
-    report_rows("footfall growth per district", growth, ["district"])
-    projection = lookup_join(footfall.where(f"file_year = {latest_year}"), growth, ["district"]).selectExpr(
-        "district",
-        f"replace(etl_ymd, '{latest_year}', '{latest_year + 1}') as etl_ymd",
-        "time_cd",
-        # rint takes halves to the even neighbour of the binary value; bround would work on its decimal text.
-        *(f"rint(`{name}` * growth_ratio * 100) / 100 as `{name}`" for name in measure_names(footfall)),
+    projection = with_growth(footfall, footfall, output, latest_year).select(
+        "district", "etl_ymd", "time_cd", *map(grown, measure_names(footfall))
     )
     output["footfall_projection"].write_csv(projection, UTF8)
     return projection

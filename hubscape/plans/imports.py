@@ -12,7 +12,7 @@ from hubscape.plans import ingest
 from hubscape.plans.footfall import LATEST_YEAR
 from hubscape.session import checkpoint, run_together
 from hubscape.sources import filesystem
-from hubscape.sources.deliveries import FEEDS, read_deliveries
+from hubscape.sources.deliveries import FEEDS, list_deliveries, read_deliveries, read_lines
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_table, table_path
 
@@ -21,28 +21,35 @@ log = logging.getLogger(__name__)
 _OBSERVED_AT = "format_string('%s %02d:00', string(obs_date), obs_hour) as observed_at"
 
 
-def read_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The files under ``csv_dir``, which has a folder for each feed it holds, as rows of ``csv_files``."""
+def read_csv_folder(spark: SparkSession, csv_dir: str, multiline: bool = True) -> DataFrame:
+    """The files under ``csv_dir``, which has a folder for each feed it holds: whole, or else as lines."""
     feeds = [feed for feed in FEEDS if filesystem.exists(spark, f"{csv_dir}/{feed}")]
     if not feeds:
         raise FileNotFoundError(f"{csv_dir} has none of the folders {list(FEEDS)}")
-    return reduce(DataFrame.union, (read_deliveries(spark, f"{csv_dir}/{feed}", feed) for feed in feeds))
+    read = read_deliveries if multiline else read_lines
+    return reduce(DataFrame.union, (read(spark, f"{csv_dir}/{feed}", feed) for feed in feeds))
 
 
-def input_tables(files: DataFrame, output: Output, latest_year: int = LATEST_YEAR) -> dict[str, DataFrame]:
-    """Load every feed, with its quarantine, and give the rows the names and layouts of the input tables."""
+def input_tables(
+    files: DataFrame, arrivals: DataFrame, output: Output, latest_year: int = LATEST_YEAR
+) -> dict[str, DataFrame]:
+    """Load every feed, with its quarantine, and give the rows the names and layouts of the input tables.
+
+    ``arrivals`` has each order file's ``received_at``. Where that is unknown, a report arrives as its hour ends.
+    """
     orders, weather, visibility, stores, complexes, footfall = run_together(
         files.sparkSession,
-        lambda: ingest.load_orders(files, output).drop(*ingest.RECORD),
+        lambda: ingest.load_orders(files, output),
         lambda: _numbered(ingest.load_weather(files, output), "obs_id"),
         lambda: _numbered(ingest.load_visibility(files, output), "obs_id"),
         lambda: _numbered(ingest.load_stores(files, output), "entry_id"),
         lambda: _numbered(ingest.load_apartments(files, output), "complex_id"),
         lambda: _measures_side_by_side(ingest.load_footfall(files, output)),
     )
-    arrival = {"order_date": F.col("order_date").cast("string"), "received_at": F.localtimestamp()}
+    hour_end = F.expr("timestampadd(hour, order_hour + 1, cast(order_date as timestamp_ntz))")
+    arrival = {"order_date": F.col("order_date").cast("string"), "received_at": F.coalesce("received_at", hour_end)}
     return {
-        "delivery_orders": orders.withColumns(arrival),
+        "delivery_orders": lookup_join(orders, arrivals, ["file_id"]).withColumns(arrival).drop(*ingest.RECORD),
         "weather_obs": weather.selectExpr("obs_id", "province", _OBSERVED_AT, "temp_c", "rain_mm", "snow_cm"),
         "visibility_obs": visibility.selectExpr("obs_id", "province", _OBSERVED_AT, "visibility_10m"),
         "store_directory": stores.drop("encoding"),
@@ -52,6 +59,12 @@ def input_tables(files: DataFrame, output: Output, latest_year: int = LATEST_YEA
     }
 
 
+def _order_files(spark: SparkSession, folder: str) -> DataFrame:
+    if filesystem.exists(spark, folder):
+        return list_deliveries(spark, folder, "orders")
+    return spark.createDataFrame([], "file_id bigint, received_at timestamp_ntz")
+
+
 def _numbered(loaded: DataFrame, id_column: str) -> DataFrame:
     """Replace file and record by an id that rises with both, so that a later delivery corrects an earlier one."""
     sizes = loaded.groupBy("file_id").agg((F.max("record_index") + 1).alias("records"))
@@ -71,19 +84,33 @@ def _measures_side_by_side(footfall: DataFrame) -> DataFrame:
 
 
 def delivery_import(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, latest_year: int = LATEST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    latest_year: int = LATEST_YEAR,
+    received_at: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Turn delivered CSV files into a data folder for the other jobs, and count the rows of each table.
+    """Turn delivered CSV files into a data folder for other jobs, and count the rows of each table.
 
     ``data_dir`` holds the table ``csv_files``, or else the files themselves in a folder per feed: orders,
-    weather, visibility, stores, apartments and footfall. The new data folder is the result ``tables``.
+    weather, visibility, stores, apartments and footfall. Turn ``multiline`` off if no field of those holds a line
+    break; they may then be of any size. Orders count as ``received_at`` the given time, or else when their file in
+    the folder was last changed.
+
+    The new data folder is the result ``tables``. It serves the demand, footfall and household jobs, and the store
+    and station jobs once the geocoder has filled its reply log. The harvest jobs and ``apartment_area_split`` also
+    need the crawl's tables, which no feed delivers.
     """
     if filesystem.exists(spark, table_path(data_dir, "csv_files")):
         files = read_table(spark, data_dir, "csv_files")
+        order_files = files.where("feed = 'orders'").withColumn("received_at", F.lit(None))
     else:
-        files = read_csv_folder(spark, data_dir)
+        files, order_files = read_csv_folder(spark, data_dir, multiline), _order_files(spark, f"{data_dir}/orders")
+    arrival = F.coalesce(F.lit(received_at).cast("timestamp_ntz"), "received_at").alias("received_at")
     output = Output(spark, output_dir)
-    tables = output["tables"].write_data_folder(input_tables(files, output, latest_year))
+    tables = input_tables(files, order_files.select("file_id", arrival), output, latest_year)
+    tables = output["tables"].write_data_folder(tables)
     log.info("the imported data folder is %s", output["tables"].current())
     counts = (rows.selectExpr(f"'{name}' as table_name", "count(*) as row_count") for name, rows in tables.items())
     return reduce(DataFrame.union, counts)

@@ -1,7 +1,8 @@
 """Loading delivered CSV files into typed tables.
 
 Every loader stores its table and a quarantine of the files and records it refused, with the reason. A bad
-file never stops the others, and loading again replaces the table, so nothing is doubled.
+file never stops the others, and loading again replaces the table, so nothing is doubled. A loader's ``files``
+are whole files or their lines, as :mod:`hubscape.sources.deliveries` gives them.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,7 +21,7 @@ from hubscape.functions.parsing import (
 from hubscape.functions.text import empty_to_null, trim_white_space
 from hubscape.operators.groups import evaluate_once, top_rows
 from hubscape.session import checkpoint, run_together
-from hubscape.sources.deliveries import field, is_well_formed, open_files, split_records
+from hubscape.sources.deliveries import feed_records, field, open_files, split_records
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_for_parsing, read_table
 
@@ -65,7 +66,8 @@ def load_visibility(files: DataFrame, output: Output, folders: Sequence[str] = F
     files = files.where((F.col("feed") == "visibility") & F.col("folder").isin(*folders))
     preference = [F.array_position(F.lit(list(folders)), F.col("folder")), F.desc("file_id")]
     # Choosing by id keeps the files' bytes out of the sort.
-    picked = files.join(top_rows(files, ["file_name"], preference).select("file_id"), "file_id", "left_semi")
+    chosen = top_rows(files, ["file_name"], preference).select("file_id")
+    picked = files.join(chosen, "file_id", "left_semi")
 
     def shape(rows: DataFrame) -> DataFrame:
         return rows.select(*RECORD, "folder", *_station_hour(), "visibility_10m")
@@ -131,7 +133,7 @@ def _load(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Parse a feed's files once into ``values``, then store the good rows in their ``shape`` and the others."""
-    records = split_records(open_files(files, feed)).where("record is not null or status != 'ok'")
+    records = feed_records(files, feed).where("record is not null or status != 'ok'")
     records = evaluate_once(records, **values)
     if fault is not None:
         records = records.withColumn("fault", F.coalesce("fault", fault))
@@ -148,9 +150,14 @@ def _load(
 
 def audit_files(files: DataFrame, output: Output) -> DataFrame:
     """Judge every file and count its good and malformed records; rejected files are quarantined."""
-    good = F.when(F.expr("status = 'ok'"), F.size(F.filter("records", is_well_formed)))
-    counted = open_files(files).withColumn("good_records", good.cast("bigint"))
-    audit = checkpoint(counted.withColumn("bad_records", F.expr("size(records) - good_records")).drop("records"))
+    audit = checkpoint(
+        split_records(open_files(files))
+        .groupBy("file_id", "feed", "folder", "file_name", "encoding", "status", "missing", "header")
+        .agg(
+            F.expr("if(status = 'ok', count_if(record is not null and fault is null), null) as good_records"),
+            F.expr("if(status = 'ok', count(fault), null) as bad_records"),
+        )
+    )
     rejected = audit.where("status != 'ok'").withColumnRenamed("status", "fault")
     output["file_quarantine"].write_table(rejected.selectExpr("feed", *_QUARANTINE))
     return audit.select("file_id", "feed", "encoding", "status", "missing", "good_records", "bad_records")

@@ -67,6 +67,15 @@ def read_csv(
     return _transcode(rows, lambda text: try_decode(F.encode(text, _RAW_BYTES), encoding), encoding)
 
 
+def find_encoding(spark: SparkSession, path: str, encodings: Sequence[str]) -> str:
+    """The first of ``encodings`` in which every line of the files at ``path`` is valid."""
+    lines = spark.read.text(path)
+    for encoding in encodings:
+        if lines.where(try_decode(F.col("value").cast("binary"), encoding).isNull()).isEmpty():
+            return encoding
+    raise ValueError(f"the files at {path} are in none of the encodings {list(encodings)}")
+
+
 def _transcode(rows: DataFrame, convert, encoding: str) -> DataFrame:
     def checked(name: str) -> Column:
         text = F.col(f"`{name}`")

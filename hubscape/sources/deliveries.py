@@ -2,6 +2,9 @@
 
 Spark's CSV reader applies one encoding and one column order to all files and gives up on some faults.
 Deliveries differ file by file, so they are taken apart here with Spark's string functions.
+
+There are two ways in. Whole files may have line breaks inside quoted fields, so one task finds each file's records.
+Files in which every line is a record come as *lines* instead, and may be of any size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +15,11 @@ from pyspark.sql import functions as F
 
 from hubscape.functions.encodings import BYTE_ORDER_MARK, CP949, UTF8, try_decode
 from hubscape.functions.text import empty_to_null, trim_white_space
-from hubscape.operators.groups import evaluate_once, other_columns, spread
+from hubscape.operators.groups import evaluate_once, lookup_join, other_columns, spread, with_group_totals
 from hubscape.operators.numbering import with_running_offset
+from hubscape.session import checkpoint_as_table
+from hubscape.sources import filesystem
+from hubscape.sources.tables import SCHEMAS, table_path
 
 
 @dataclass(frozen=True)
@@ -39,6 +45,11 @@ FEEDS = {
 }
 
 _CHUNK_RECORDS = 5000
+_RAW_BYTES = "ISO-8859-1"
+_VERDICT = (
+    "array_except(required, header) as missing",
+    "if(encoding is null, 'undecodable', if(size(missing) > 0, 'missing_columns', 'ok')) as status",
+)
 
 # RFC 4180 as Java patterns. Possessive quantifiers keep matching linear and off the stack for long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -48,21 +59,72 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _WELL_QUOTED = rf'\A(?:,(?:{_QUOTED}|(?!")[^,]*+))++\z'
 
 
-def read_deliveries(spark: SparkSession, path: str, feed: str, folder: str = "primary") -> DataFrame:
-    """CSV files on storage as rows of the ``csv_files`` table.
+def list_deliveries(spark: SparkSession, path: str, feed: str, folder: str = "primary") -> DataFrame:
+    """The CSV files under ``path``, each with its ``location`` and the time it was last changed, ``received_at``.
 
-    Files are numbered in the order in which they were last changed. A file's year is the first one in its name.
+    Files are numbered in the order of that time. A file's year is the first one in its name.
     """
-    files = spark.read.load(path, format="binaryFile")
-    listing = files.selectExpr("path", "struct(modificationTime, path) as arrival")
-    return files.join(with_running_offset(listing, "arrival", F.lit(1), "file_id"), "path").select(
+    listing = spark.read.load(path, format="binaryFile").selectExpr(
+        "_metadata.file_path as location", "struct(modificationTime as time, path) as arrival"
+    )
+    return with_running_offset(listing, "arrival", F.lit(1), "file_id").select(
         "file_id",
         F.lit(feed).alias("feed"),
         F.lit(folder).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.substring_index("arrival.path", "/", -1).alias("file_name"),
         F.regexp_substr("file_name", F.lit(r"20\d\d")).cast("int").alias("file_year"),
-        F.col("content").alias("file_bytes"),
+        F.col("arrival.time").cast("timestamp_ntz").alias("received_at"),
+        "location",
+    )
+
+
+def read_deliveries(spark: SparkSession, path: str, feed: str, folder: str = "primary") -> DataFrame:
+    """Whole CSV files on storage, of up to 2 GB each, as rows of the ``csv_files`` table."""
+    contents = spark.read.load(path, format="binaryFile").selectExpr(
+        "_metadata.file_path as location", "content as file_bytes"
+    )
+    return list_deliveries(spark, path, feed, folder).join(contents, "location").drop("location", "received_at")
+
+
+def read_lines(spark: SparkSession, path: str, feed: str, folder: str = "primary") -> DataFrame:
+    """The bytes of every ``line`` of the CSV files on storage. Many tasks share a large file.
+
+    ``record_index`` starts at 0 and rises through each file, with gaps.
+    """
+    split = ["location", "split_start"]
+    lines = checkpoint_as_table(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_path as location",
+            "_metadata.file_block_start as split_start",
+            "monotonically_increasing_id() as number",
+            "binary(value) as line",
+        )
     )
+    # A split has no more lines than bytes, apart from the file's first line.
+    numbered = with_group_totals(lines, split, first=F.min("number")).selectExpr(
+        "location", "split_start + least(split_start, 1) + number - first as record_index", "line"
+    )
+    files = list_deliveries(spark, path, feed, folder).drop("received_at")
+    return lookup_join(numbered, files, ["location"]).drop("location")
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """Like :func:`read_lines` for files held in a table. The lines of a large file are spread over tasks."""
+    lines = evaluate_once(files, records=F.split(F.decode("file_bytes", _RAW_BYTES), "\n")).drop("file_bytes")
+    return _spread_records(lines).withColumn("line", F.encode("record", _RAW_BYTES)).drop("record")
+
+
+def delivered_lines(spark: SparkSession, data_dir: str, feed: str, table: str) -> DataFrame:
+    """A feed's lines: from the ``table`` of its files if ``data_dir`` has that, else from the folder ``feed``."""
+    if not filesystem.exists(spark, table_path(data_dir, table)):
+        return read_lines(spark, f"{data_dir}/{feed}", feed)
+    files = spark.read.schema(SCHEMAS["csv_files"]).parquet(table_path(data_dir, table))
+    return split_lines(files.withColumns({"feed": F.lit(feed), "folder": F.lit("primary")}))
+
+
+def feed_records(delivery: DataFrame, feed: str) -> DataFrame:
+    """What :func:`split_records` gives for one feed, from whole files or from lines."""
+    return _line_records(delivery, feed) if "line" in delivery.columns else split_records(open_files(delivery, feed))
 
 
 def open_files(files: DataFrame, feed: str | None = None) -> DataFrame:
@@ -82,8 +144,7 @@ def open_files(files: DataFrame, feed: str | None = None) -> DataFrame:
         *other_columns(files, ["file_bytes"]),
         "encoding",
         "header",
-        "array_except(required, header) as missing",
-        "if(encoding is null, 'undecodable', if(size(missing) > 0, 'missing_columns', 'ok')) as status",
+        *_VERDICT,
         "if(size(positions) > 0, lines, slice(lines, 2, size(lines))) as records",
     )
 
@@ -94,26 +155,63 @@ def split_records(opened: DataFrame) -> DataFrame:
     ``fault`` is the status of a rejected file or ``malformed_record``, and null for a good record. Records are
     spread over the cluster in chunks, so that a huge file does not hold up one task.
     """
+    return _judged(_spread_records(opened.withColumn("records", F.expr("if(status = 'ok', records, null)"))))
+
+
+def _spread_records(files: DataFrame) -> DataFrame:
     starts = f"sequence(0, greatest(size(records) - 1, 0), {_CHUNK_RECORDS})"
     pieces = f"transform({starts}, start -> slice(records, start + 1, {_CHUNK_RECORDS}))"
-    about_file = other_columns(opened, ["records"])
-    chunks = opened.selectExpr(*about_file, f"posexplode_outer(if(status = 'ok', {pieces}, null)) as (number, chunk)")
-    records = (
-        spread(chunks, ["file_id", "number"])
+    about_file = other_columns(files, ["records"])
+    return (
+        spread(files.selectExpr(*about_file, f"posexplode_outer({pieces}) as (number, chunk)"), ["file_id", "number"])
         .selectExpr("*", "posexplode_outer(chunk) as (in_chunk, record)")
         .selectExpr(*about_file, f"number * {_CHUNK_RECORDS} + in_chunk as record_index", "record")
     )
+
+
+def _line_records(lines: DataFrame, name: str) -> DataFrame:
+    """Decode every line by itself, judge each file by all its lines, and give the lines their file's verdict."""
+    feed, line = FEEDS[name], F.col("line")
+    ended = F.when(line.endswith(F.lit(b"\r")), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+    def unmarked(text: Column) -> Column:
+        return F.when(F.col("record_index") == 0, F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")).otherwise(text)
+
+    texts = F.array(*(unmarked(try_decode(ended, encoding)) for encoding in feed.encodings))
+    decoded = evaluate_once(lines.where(F.col("feed") == name), texts=texts)
+    decodable = F.array(*(F.bool_and(F.col("texts")[place].isNotNull()) for place in range(len(feed.encodings))))
+    names = F.transform(_fields(F.expr("coalesce(get(first_texts, choice), '')")), trim_white_space)
+    filled_index = F.expr("if(array_max(texts) != '', record_index, null)")
+    about_file = other_columns(lines, ["record_index", "line"])
+    files = checkpoint_as_table(
+        decoded.groupBy(*about_file)
+        .agg(
+            (F.array_position(decodable, True) - 1).cast("int").alias("choice"),
+            F.min_by("texts", filled_index).alias("first_texts"),
+            (F.lit(-1) if feed.positions else F.min(filled_index)).alias("header_index"),
+        )
+        .withColumn("encoding", F.get(F.lit(list(feed.encodings)), F.col("choice")))
+        .withColumn("header", F.when(F.col("choice") >= 0, F.lit(list(feed.positions)) if feed.positions else names))
+        .withColumn("required", _feed_rule({name: feed}, "required"))
+        .selectExpr(*about_file, "choice", "header_index", "encoding", "header", *_VERDICT)
+    )
+    records = (
+        lookup_join(decoded.select("file_id", "record_index", "texts"), files.where("status = 'ok'"), ["file_id"])
+        .withColumn("record", F.get("texts", F.col("choice")))
+        .where("record != '' and record_index > header_index")
+        .withColumn("record_index", F.expr("record_index - header_index - 1"))
+        .drop("texts")
+    )
+    return _judged(records.unionByName(files.where("status != 'ok'"), allowMissingColumns=True))
+
+
+def _judged(records: DataFrame) -> DataFrame:
     records = evaluate_once(records, fields=_fields(F.col("record")))
     malformed = F.isnotnull("record") & ~_fits_header(F.col("record"), F.col("fields"))
     fault = F.when(F.col("status") != "ok", F.col("status")).when(malformed, "malformed_record")
     return records.withColumn("fault", fault)
 
 
-def is_well_formed(record: Column) -> Column:
-    """Whether a record's quoting is sound and it has as many fields as its file's ``header``."""
-    return _fits_header(record, _fields(record))
-
-
 def field(name: str) -> Column:
     """A record's field under this header name; null if it is empty or the file has no such column."""
     return empty_to_null(F.get("fields", (F.array_position("header", name) - 1).cast("int")))

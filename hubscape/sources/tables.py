@@ -26,6 +26,9 @@ SCHEMAS = {
     ),
     "geocode_replies": "request_id bigint, query_text string, fetched_at timestamp_ntz, reply_body string",
     "csv_files": "file_id bigint, feed string, folder string, file_name string, file_year int, file_bytes binary",
+    "order_files": "file_id bigint, file_name string, file_bytes binary",
+    "weather_files": "file_id bigint, file_name string, file_bytes binary",
+    "footfall_files": "file_id bigint, file_name string, file_year int, file_bytes binary",
 }
 
 

@@ -1,14 +1,15 @@
 """The jobs run on nothing but CSV files, once those are imported."""
 
 import os
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from hubscape.plans import footfall, geocode_calls, housing, imports, ingest, mart, store_hubs
+from hubscape.plans import footfall, geocode_calls, housing, imports, ingest, mart, orders, store_hubs
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_table
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 WEATHER_HEADER = "지점명,일시,기온(°C),강수량(mm),적설(cm)\n"
 
@@ -44,6 +45,15 @@ def test_the_mart_takes_the_later_weather_delivery(spark, imported):
     assert tuple(row.values()) == (date(2021, 3, 2), 12, "화요일", 8.5, 1.0, 0.0, "가도", "솔구", "음식", 7, 900.0)
 
 
+def test_importing_again_line_by_line_gives_the_same_tables_with_the_files_own_times(spark, imported, tmp_path):
+    imports.delivery_import(spark, str(Path(imported).parents[2] / "csv"), str(tmp_path), 2024, multiline=False)
+    again = Output(spark, str(tmp_path))["tables"].current()
+    for table in Path(imported).glob("*.parquet"):
+        assert_same_rows(*(records(spark.read.parquet(f"{folder}/{table.name}")) for folder in (imported, again)))
+    reports = records(read_table(spark, again, "delivery_orders"))
+    assert {row["received_at"] for row in reports} == {datetime(2023, 11, 14, 22, 13, 20)}
+
+
 def test_footfall_is_projected_from_any_latest_year(spark, imported):
     projected = {"district": "솔구", "etl_ymd": "20250301", "time_cd": None, "a_cnt": 25.0, "b_cnt": None}
     assert records(footfall.footfall_projection(spark, imported, latest_year=2024)) == [projected] * 2
@@ -65,6 +75,8 @@ def test_importing_the_files_table_keeps_every_record_under_an_id_of_its_own(spa
     assert counts["store_directory"] == ingest.store_csv_ingest(spark, small_dir).count()
     assert counts["store_directory"] == stores.select("entry_id").distinct().count()
     assert all(counts.values())
+    report = orders.order_reject_report(spark, Output(spark, str(tmp_path))["tables"].current())
+    assert report.where("late_reports > 0").isEmpty()
 
 
 def test_a_folder_without_feeds_is_refused(spark, tmp_path):
