@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscape.functions.encodings import CP949, fits_encoding
@@ -32,15 +32,19 @@ def with_whole_households(complexes: DataFrame) -> DataFrame:
     return complexes.withColumn("households", finite("households").try_cast("bigint")).where("households is not null")
 
 
+def locate_complexes(register: DataFrame, points: DataFrame, *extra_columns: str) -> DataFrame:
+    """The complexes of ``register`` that have households and an address among ``points``, with their point."""
+    located = with_points(with_whole_households(register), address_by_word("address"), points).where("lat is not null")
+    return located.select("complex_id", "complex_name", "clean_address", *DONG, "households", *POINT, *extra_columns)
+
+
 def complex_points(spark: SparkSession, data_dir: str, points: DataFrame | None = None) -> DataFrame:
     """Give the housing complexes that have households and a known address their point, without caching it.
 
     ``points`` can supply the addresses' points, which saves parsing the reply log.
     """
-    complexes = with_whole_households(read_table(spark, data_dir, "apartment_complexes"))
     points = address_points(spark, data_dir) if points is None else points
-    located = with_points(complexes, address_by_word("address"), points).where("lat is not null")
-    return located.select("complex_id", "complex_name", "clean_address", *DONG, "households", *POINT)
+    return locate_complexes(read_table(spark, data_dir, "apartment_complexes"), points)
 
 
 def apartment_geocode(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
@@ -99,10 +103,17 @@ def read_area(spark: SparkSession, output_dir: str, area: str) -> DataFrame:
     return extracts.where(in_bucket & (F.col("search_area") == area)).drop("bucket")
 
 
-def _household_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def tally_households(register: DataFrame, district: Column) -> DataFrame:
     """The ``count`` of complexes per district and number of households: all that the statistics need."""
-    complexes = with_whole_households(read_table(spark, data_dir, "apartment_complexes"))
-    return checkpoint(complexes.groupBy(district_of("address").alias("district"), "households").count())
+    return checkpoint(with_whole_households(register).groupBy(district.alias("district"), "households").count())
+
+
+def _household_tallies(spark: SparkSession, data_dir: str, area: str | None) -> DataFrame:
+    """With an ``area``, the complexes whose address mentions it count as one district of that name."""
+    register = read_table(spark, data_dir, "apartment_complexes")
+    if area is None:
+        return tally_households(register, district_of("address"))
+    return tally_households(register.where(F.col("address").contains(area)), F.lit(area))
 
 
 def _district_moments(tallies: DataFrame) -> DataFrame:
@@ -121,9 +132,8 @@ def _district_moments(tallies: DataFrame) -> DataFrame:
     )
 
 
-def household_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the size of housing complexes in every district, as the basis for household weights."""
-    tallies = _household_tallies(spark, data_dir)
+def describe_households(tallies: DataFrame) -> DataFrame:
+    """Each district's count, mean, spread and quartiles, from :func:`tally_households`."""
     quartiles = exact_quantiles(tallies, ["district"], "households", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     return (
         _district_moments(tallies)
@@ -142,11 +152,18 @@ def household_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def household_histogram(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def household_statistics(spark: SparkSession, data_dir: str, area: str | None = None) -> DataFrame:
+    """Describe the size of housing complexes in every district, or in one area, as the basis for household weights."""
+    return describe_households(_household_tallies(spark, data_dir, area))
+
+
+def household_histogram(
+    spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS, area: str | None = None
+) -> DataFrame:
     """Count each district's housing complexes in equal bins of household numbers, empty bins included."""
     if bins < 1:
         raise ValueError(f"bins must be at least 1, not {bins}")
-    tallies = _household_tallies(spark, data_dir)
+    tallies = _household_tallies(spark, data_dir, area)
     ranges = tallies.groupBy("district").agg(F.min("households").alias("lo"), F.max("households").alias("hi"))
     # Whole-number division puts a value on an inner edge in the upper bin; a lone value sits in the middle.
     bin_number = f"if(lo = hi, {bins // 2}, least({bins}bd * (households - lo) div (hi - lo), {bins - 1}))"
@@ -173,13 +190,13 @@ def household_histogram(spark: SparkSession, data_dir: str, bins: int = HISTOGRA
     )
 
 
-def household_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_density_curve(spark: SparkSession, data_dir: str, area: str | None = None) -> DataFrame:
     """Give each district's Gaussian density curve of household numbers, scaled to lie over its histogram.
 
     The bandwidth follows Scott's rule. Equal values are counted first, so the work per district is the number
     of distinct household counts times the points of the curve.
     """
-    tallies = _household_tallies(spark, data_dir)
+    tallies = _household_tallies(spark, data_dir, area)
     bandwidth = "sqrt(squares / (n - 1)) * pow(n, -0.2) as bandwidth"
     districts = _district_moments(tallies).where("lo < hi").selectExpr("district", "lo", "double(hi) as hi", bandwidth)
     return (
