@@ -18,6 +18,7 @@ from hubscape.sources.outputs import Output
 from hubscape.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,27 +29,26 @@ _STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive in ``folder``, with the declared schema of ``table``."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(folder)
 
 
 def replay_table(data_dir: str, table: str, output: Output, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for backfills.
+    """A stored table as a stream for backfills: about ``batches`` batches, or more if they would be too large.
 
     A folder of files is followed in place, so a later run picks up the files added since. A single file is
     cut once into consecutive pieces, its rows unchanged.
     """
     spark, folder = output.spark, table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table)
     if not filesystem.is_folder(spark, folder):
-        pieces = output[f"replay_{table}"]
+        pieces, rows = output[f"replay_{table}"], read_table(spark, data_dir, table)
         if not pieces.exists():
             pieces.write_table(rows, rows_per_file=math.ceil(rows.count() / batches))
         folder = pieces.current()
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    share = filesystem.total_bytes(spark, folder) // batches + 1
+    return read_stream(spark, folder, table, min(share, BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
 
 
 def start(writer: DataStreamWriter, progress: Output, interval: str | None) -> StreamingQuery:
