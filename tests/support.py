@@ -96,9 +96,8 @@ def _close(got, wanted, tolerance: float) -> bool:
 @contextmanager
 def started_ahead(request, run):
     """Futures of ``run(name)`` for the module's selected tests. Small jobs mostly wait, so several run at once."""
-    names = dict.fromkeys(
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
-    )
+    items = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    names = dict.fromkeys(item.callspec.params["name"] for item in items)
     pool = ThreadPoolExecutor(4)
     try:
         yield {name: pool.submit(run, name) for name in names}
