@@ -16,6 +16,7 @@ from hubscape.operators.groups import spread
 from hubscape.session import PARTITIONS_SETTING, checkpoint_as_table
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SIEVE_WORDS = 2**21
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 8 * 2**20
 
@@ -38,6 +39,18 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return F.broadcast(spark.createDataFrame(pa.table(_batch(rows, to_arrow_schema(fields))), fields))
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, hashed: Column, how: str = "left_semi") -> DataFrame:
+    """All ``rows`` whose 64-bit value ``hashed`` occurs in ``wanted``, and few others; with ``left_anti``, the rest.
+
+    A join with ``wanted`` then shuffles far less text. The sieve is a Bloom filter with one hash, broadcast as at
+    most about two million 64-bit words however much is wanted.
+    """
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
 def per_text(text: Column, function: Callable[[bytes], Any], result_type: str) -> Column:
     """``function`` of the UTF-8 bytes of each text, called on Arrow batches. A missing text is empty."""
     data_type = DataType.fromDDL(result_type)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.llm.corpus import KEY, MISSING_ID, WORD, keyed, let, unpacked
-from hubscape.llm.execution import stored
+from hubscape.llm.execution import sifted, stored
 from hubscape.operators.groups import evaluate_once, lookup_join
 from hubscape.session import release
 
@@ -120,8 +120,8 @@ def _suspects(texts: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     def with_text(lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("line", lines[line["line_no"]]))
 
-    found = lookup_join(texts, wanted, KEY).select(*KEY, F.inline(let(F.split("text", "\n"), with_text)))
-    return stored(found.distinct())
+    found = lookup_join(sifted(texts, wanted, F.col("tie")), wanted, KEY)
+    return stored(found.select(*KEY, F.inline(let(F.split("text", "\n"), with_text))).distinct())
 
 
 def _coarsest_variants(max_edits: int) -> list[dict[str, Column]]:
