@@ -128,7 +128,8 @@ def mix_sources(
     spans = (
         placed.where("size > 0")
         .select("*", touched)
-        .join(slots, ["source_no", "block"])
+        # Spark would take the slots to be as few as the shards they come from, and broadcast them.
+        .join(slots.hint("merge"), ["source_no", "block"])
         .withColumn("first_word", F.greatest(block_start, F.lit(0)))
         .withColumn("words", F.least(block_start + F.col("length"), "size") - F.col("first_word"))
         .where("words > 0")
