@@ -105,14 +105,14 @@ def kd_tree_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Data
     """Every document's place in shards of nearly equal bytes, cut by language, source, size and id.
 
     Equal texts form a group. The ``law`` that the shards obey is ``bytes``; ``grown_shard`` is therefore null, as
-    one more shard would move the cuts.
+    one more shard would move the cuts. A missing text has no bytes, and so the checksum 0.
     """
     metadata = _documents(spark, data_dir).select(
         "doc_id",
         "lang",
         "source",
         document_bytes(F.col("text")).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.xxhash64("text").alias("text_hash"),
     )
     placed = assign_shards(metadata, ["lang", "source", "size", "doc_id"], "size", shards, group="text_hash")

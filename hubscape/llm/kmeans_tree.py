@@ -66,7 +66,7 @@ def kmeans(
     seeds = [vectors[random.integers(len(vectors))]]
     gaps = np.full(len(vectors), np.inf)
     while len(seeds) < clusters:
-        gaps = np.minimum(gaps, np.square(vectors - seeds[-1]).sum(axis=1))
+        gaps = np.minimum(gaps, squared_distances(vectors, seeds[-1][None])[:, 0].clip(0))
         if not 0 < gaps.sum() < np.inf:
             break
         seeds.append(vectors[random.choice(len(vectors), p=gaps / gaps.sum())])
@@ -83,4 +83,5 @@ def kmeans(
 
 def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Between all rows of two matrices, by one product: fast, but with rounding errors in the order of their norms."""
-    return np.einsum("ij,ij->i", rows, rows)[:, None] + np.einsum("ij,ij->i", columns, columns) - 2 * rows @ columns.T
+    row_norms, column_norms = (np.einsum("ij,ij->i", side, side) for side in (rows, columns))
+    return row_norms[:, None] + column_norms - 2 * (rows @ columns.T)
