@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from hubscape.llm.corpus import unpacked
 from hubscape.llm.execution import map_groups, map_rows, per_text, small_table
 from hubscape.llm.kmeans_tree import kmeans
-from hubscape.operators.groups import evaluate_once, top_rows
+from hubscape.llm.sampling import is_drawn
+from hubscape.operators.groups import evaluate_once
 from hubscape.operators.tasks import arrays
 
 UNDETERMINED = "und"
@@ -92,15 +93,14 @@ def train_language_model(
         F.col("text").cast("binary").alias("text"),
         F.xxhash64(F.lit(seed), "text").alias("draw"),
     )
-    drawn = top_rows(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples)
-    last_draws = drawn.groupBy("lang").max("draw").limit(MAX_LANGUAGES + 1).collect()
-    if len(last_draws) > MAX_LANGUAGES:
+    texts = labelled.groupBy("lang").agg(F.count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
+    if len(texts) > MAX_LANGUAGES:
         raise ValueError(f"a model has at most {MAX_LANGUAGES} languages")
-    limits = small_table(docs.sparkSession, last_draws, "lang string, last_draw bigint")
-    examples = labelled.join(limits, "lang").where("draw <= last_draw").distinct()
+    counted = labelled.join(small_table(docs.sparkSession, texts, "lang string, texts bigint"), "lang")
+    examples = counted.where(is_drawn(F.col("draw"), max_examples / F.col("texts"))).distinct()
 
     vectorizer = _fit_vectorizer(labelled.select("text"))
-    cluster = partial(_cluster, vectorizer, centroids, seed)
+    cluster = partial(_cluster, vectorizer, centroids, max_examples, seed)
     fitted = sorted(map_groups(examples, ["lang"], cluster, "lang string, number int, centroid binary").collect())
     matrix = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32).reshape(-1, 2**_FEATURE_BITS)
     model = LanguageModel(vectorizer, np.ascontiguousarray(matrix.T), [row.lang for row in fitted], {})
@@ -148,9 +148,10 @@ def _fit_vectorizer(texts: DataFrame) -> Vectorizer:
     return Vectorizer(kinds, 1 + np.log((1 + holders[any_text]) / (1 + holders[:any_text]), dtype=np.float32))
 
 
-def _cluster(vectorizer: Vectorizer, clusters: int, seed: int, examples: list) -> Iterator[tuple]:
+def _cluster(vectorizer: Vectorizer, clusters: int, max_examples: int, seed: int, drawn: list) -> Iterator[tuple]:
     """The unit centroids of one language."""
-    vectors = [vectorizer.vector(example.text) for example in sorted(examples, key=lambda example: example.draw)]
+    examples = sorted(drawn, key=lambda example: example.draw)[:max_examples]
+    vectors = [vectorizer.vector(example.text) for example in examples]
     used = np.unique(np.concatenate([features for features, _ in vectors]))
     matrix = np.zeros((len(vectors), len(used)), np.float32)
     for row, (features, weights) in zip(matrix, vectors):
