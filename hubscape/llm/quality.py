@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+SEGMENT_WORDS = 100
 SYMBOLS = "#*$%&|<>"
 
 
@@ -32,7 +33,7 @@ class TextCounts(NamedTuple):
     n_dup_lines: int = 0  # lines with a word that equal an earlier line
     n_repeat_words: int = 0  # words in windows that occur more than once, the first time included
     n_lines: int = 0  # lines with a word
-    n_distinct_words: int = 0
+    n_distinct_words: int = 0  # counted anew in each segment, since a long text must reuse more of its words
     n_top_word: int = 0  # uses of the most frequent word
     n_capitals: int = 0
     n_digits: int = 0
@@ -115,7 +116,7 @@ def count_text(text: bytes) -> TextCounts:
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_words_in_repeated_windows(numbers),
         n_lines=len(lines),
-        n_distinct_words=len(vocabulary),
+        n_distinct_words=sum(len(set(words[at : at + SEGMENT_WORDS])) for at in range(0, len(words), SEGMENT_WORDS)),
         n_top_word=int(np.bincount(numbers).max()),
         n_capitals=among(string.ascii_uppercase),
         n_digits=among(string.digits),
