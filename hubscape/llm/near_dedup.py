@@ -8,7 +8,7 @@
 Steps 2 and 3 never list pairs: a task takes a bounded block of one bucket or family and returns one link per
 member. A group that needs several blocks is first dealt into overlapping ones, which connects its main body in
 linear time. Only the *strays* outside that body then meet the other blocks, and only if enough of their shingles
-occur elsewhere for a link to be possible. So no group is cut short, and block sizes never change the result.
+occur elsewhere for a link to be possible. So no group is ever cut short.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.llm.components import connected_components
-from hubscape.llm.corpus import KEY, keyed, one_row_per_key, unpacked
-from hubscape.llm.execution import map_groups, per_text, stored
+from hubscape.llm.corpus import KEY, keyed, unpacked
+from hubscape.llm.execution import map_groups, per_text, sifted, stored
 from hubscape.llm.minhash import SKETCH_TYPE, MinHash
-from hubscape.operators.groups import evaluate_once, lookup_join
+from hubscape.operators.groups import evaluate_once, lookup_join, top_rows
 from hubscape.session import release
 
 # What fills one of a block's places: so many signatures, or a text of up to so many shingles.
@@ -49,8 +49,13 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_t
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_texts: int = 256) -> DataFrame:
     """Exactly one row of each group, with all its columns: that of the least id, with ties settled by a hash."""
-    firsts = _grouped(docs, minhash, block_texts).where("doc = first.doc and tie = first.tie").select(*KEY)
-    return unpacked(one_row_per_key(docs).join(firsts.distinct(), list(KEY), "left_semi"))
+    copies = _grouped(docs, minhash, block_texts).groupBy(*KEY, "first").count()
+    is_first = F.expr("doc = first.doc and tie = first.tie").alias("is_first")
+    # Most rows are the first of their group and occur once. Those are passed on without being shuffled.
+    affected = stored(copies.where(~is_first | (F.col("count") > 1)).select(*KEY, is_first))
+    doubtful, unaffected = (sifted(keyed(docs), affected, F.col("tie"), how) for how in ("left_semi", "left_anti"))
+    staying = top_rows(doubtful, KEY, ["tie"]).join(affected.where("not is_first"), list(KEY), "left_anti")
+    return unpacked(unaffected.unionByName(staying))
 
 
 def _grouped(docs: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
@@ -69,13 +74,12 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
     buckets = nodes.select("node", F.explode("buckets").alias("group"))
     shared = buckets.groupBy("group").count().where("count > 1").select("group")
     buckets = stored(lookup_join(buckets, shared, ["group"], "left_semi"))
-    candidates = nodes.join(buckets.select("node").distinct(), "node").select(
-        "node", "n_shingles", "signature", "first.doc", "first.tie"
-    )
+    wanted = nodes.join(buckets.select("node").distinct(), "node")
+    wanted = stored(wanted.select("node", "n_shingles", "signature", "first.doc", "first.tie"))
     candidates = stored(
-        one_row_per_key(docs)
-        .join(candidates, list(KEY))
-        .select("node", "n_shingles", "signature", F.col("row.text").cast("binary").alias("text"))
+        top_rows(sifted(texts, wanted, F.col("tie")), KEY, ["tie"])
+        .join(wanted, list(KEY))
+        .select("node", "n_shingles", "signature", F.col("text").cast("binary"))
     )
 
     linker = _Linker(minhash, candidates, block_texts)
@@ -83,7 +87,7 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
     places = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1.0))
     members = families.withColumnRenamed("component", "group")
     components = linker.components(members, ["signature", "text"], places, partial(_confirmed, minhash))
-    release(buckets, candidates)
+    release(buckets, wanted, candidates)
 
     labelled = nodes.join(components, "node", "left").selectExpr(
         "fingerprint", "first", "coalesce(component, node) as component"
@@ -118,7 +122,7 @@ class _Linker:
         if not crowded.isEmpty():
             tiles = self._stray_tiles(sized.where("blocks > 1"), components)
             links = _links(tiles.join(contents, "node"), ["group", "stray_block", "block"], matcher)
-            components = connected_components(links.union(components))
+            components = _joined(components, connected_components(links))
         release(sized, crowded)
         return components
 
@@ -163,6 +167,13 @@ class _Linker:
         return members.join(private, "node", "left").where(minhash.reaches_threshold(common, union)).drop("private")
 
 
+def _joined(components: DataFrame, merged: DataFrame) -> DataFrame:
+    """Carry ``components`` on through ``merged``, whose nodes are such components or nodes that had none."""
+    onward = merged.selectExpr("node as component", "component as onward")
+    carried = lookup_join(components, onward, ["component"], "left").selectExpr("node", "coalesce(onward, component)")
+    return stored(merged.join(components, "node", "left_anti").union(carried))
+
+
 def _block(blocks: Column, deal: int) -> Column:
     return F.coalesce(F.pmod(F.xxhash64("group", "node", F.lit(deal)), blocks), F.lit(0))
 
