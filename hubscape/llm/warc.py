@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubscape.llm import warc_format
-from hubscape.llm.execution import map_rows, stored
+from hubscape.llm.execution import map_rows, sifted, stored
 from hubscape.operators.groups import lookup_join
 from hubscape.sources import filesystem
 
@@ -63,15 +63,17 @@ def write_warc(
         F.col("page_id").cast("long"),
         F.col("url").cast("binary"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
-    ).withColumn("content", F.unhex(F.sha2("payload", 256)))
+    ).withColumns({"content": F.unhex(F.sha2("payload", 256)), "quick_hash": F.xxhash64("payload")})
     copied = stored(
         rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
+        .groupBy("content", "quick_hash")
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     pack = partial(_archives, captured_at, archive_bytes, level)
-    archives = map_rows(lookup_join(rows, copied, ["content"], "left"), pack, "archive binary")
+    doubtful, single = (sifted(rows, copied, F.col("quick_hash"), how) for how in ("left_semi", "left_anti"))
+    marked = lookup_join(doubtful, copied, ["content", "quick_hash"], "left")
+    archives = map_rows(marked.unionByName(single, allowMissingColumns=True), pack, "archive binary")
     # Spark's text writer passes bytes through and commits files safely on any storage. It insists on ending each
     # value with a separator, so that is a frame which readers skip.
     archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(
