@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hubscape.llm.execution import map_rows, stored
 from hubscape.llm.kmeans_tree import Node, grow_tree, squared_distances
+from hubscape.llm.sampling import hash_sample
 from hubscape.operators.groups import spread, top_rows
 from hubscape.operators.tasks import Columns, apply_in_blocks, arrays
 
@@ -53,16 +54,17 @@ class VectorIndex:
         and gets fewer than ``k`` results only if there are no more. An id that repeats counts at its least distance.
         """
         queries = stored(self._usable(queries))
-        calibration = self.calibrate(queries, k, recall)
-        log.info("visiting %d of %d leaves, at recall %.3f", calibration.visits, len(self.leaf_sizes), calibration[1])
-        return self.nearest(queries, k, calibration.visits).drop("leaf")
+        visits, measured = self.calibrate(queries, k, recall)
+        log.info("visiting %d of %d leaves, at a measured recall of %.3f", visits, len(self.leaf_sizes), measured)
+        return self.nearest(queries, k, visits).drop("leaf")
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, max_queries: int = 256) -> Calibration:
         """Widen the visits until they hold ``recall`` of the true neighbours, with two standard errors to spare.
 
         The true neighbours of up to ``max_queries`` queries, picked by a hash, come from a scan of all leaves.
         """
-        probes = stored(_hash_sample(self._usable(queries), max_queries))
+        usable = self._usable(queries)
+        probes = stored(hash_sample(usable, "vec_id", max_queries, usable.count()))
         vectors = dict(probes.collect())
         truth = self.nearest(probes, k, len(self.leaf_sizes)).groupBy("query_id").agg(F.collect_list("leaf")).collect()
         if not truth:
@@ -113,9 +115,9 @@ def build_index(
         raise ValueError("a tree needs at least two branches, and sizes must be positive")
     sound = _sound(vectors)
     commonest = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimension = commonest.size if commonest else 1
+    dimension, population = commonest or (1, 0)
     usable = sound.where(F.size("embedding") == dimension)
-    sample = _matrix(_hash_sample(usable, max_sample).toArrow()["embedding"], dimension)
+    sample = _matrix(hash_sample(usable, "vec_id", max_sample, population).toArrow()["embedding"], dimension)
     tree, leaves = grow_tree(sample, branching, leaf_size, seed)
 
     @F.arrow_udf("int")
@@ -133,10 +135,6 @@ def _sound(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _hash_sample(vectors: DataFrame, rows: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id", "embedding").limit(rows)
-
-
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(-1, dimension)
 
