@@ -70,7 +70,7 @@ def _cleaned(docs: DataFrame, max_edits: int) -> DataFrame:
         "distance",
     )
     repeats = _repeated_lines(rows.select(*KEY, F.col("row.text").alias("text")), max_edits)
-    removals = repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list(repeat)).alias("removed"))
+    removals = repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set(repeat)).alias("removed"))
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed.line_no"))
@@ -102,7 +102,9 @@ def _repeated_lines(texts: DataFrame, max_edits: int) -> DataFrame:
         return equal
     suspects = _suspects(texts, marked.where("first is null"))
     partners = _earliest_partners(_shared_variants(suspects, max_edits))
-    return equal.unionByName(stored(_verified(partners, suspects, max_edits)))
+    close = stored(_verified(partners, suspects, max_edits))
+    release(suspects)
+    return equal.unionByName(close)
 
 
 def _suspects(texts: DataFrame, distinct_lines: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hubscape.llm.definitions import sql_definition
+
 DOCUMENT = "doc_id bigint, text string"
 
 # Names that the operators use for their own working columns.
@@ -20,6 +24,19 @@ def table(spark, rows, schema: str = DOCUMENT):
     return spark.createDataFrame(arrow, fields)
 
 
+def rows_of(data_dir: str, name: str) -> list[dict]:
+    """A sample table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def by_sql(name: str, **paths: str) -> list[dict]:
+    """The result ``name`` as DuckDB computes it from its SQL definition."""
+    with duckdb.connect() as database:
+        for view, path in paths.items():
+            database.read_parquet(path).create_view(view)
+        return database.sql(sql_definition(name)).to_arrow_table().to_pylist()
+
+
 def with_clashing_columns(rows, *more: str):
     """The same rows with a text column for every working name and for ``more``."""
     return rows.select("*", *(F.lit("mine").alias(name) for name in (*WORKING_NAMES, *more)))

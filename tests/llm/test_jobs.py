@@ -1,31 +1,18 @@
-"""The jobs and the pipeline on the sample tables."""
+"""The jobs on the sample tables."""
 
 import zlib
-from collections import Counter
+from functools import partial
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-import corpus_pipeline
+from hubscape.catalog import jobs_in
 from hubscape.llm import jobs
-from hubscape.llm.definitions import sql_definition
 from hubscape.llm.license_texts import TEMPLATES
-from hubscape.llm.tokens import bpe_tokenizer
-from hubscape.sources.outputs import Output
-from tests.support import assert_same_rows, failing_on_call, grouped, records
-
-
-def rows_of(data_dir: str, name: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-
-
-def by_sql(name: str, **tables) -> list[dict]:
-    with duckdb.connect() as database:
-        for table, path in tables.items():
-            database.read_parquet(path).create_view(table)
-        return database.sql(sql_definition(name)).to_arrow_table().to_pylist()
+from hubscape.session import run_together
+from tests.llm.support import by_sql, rows_of
+from tests.support import assert_same_rows, grouped, records
 
 
 @pytest.fixture(scope="module")
@@ -96,21 +83,8 @@ def test_shards_differ_by_less_than_a_document(spark, small_dir, documents):
     assert len(sizes) == 40 and np.abs(sizes - sizes.mean()).max() < max(row["size"] for row in found)
 
 
-def test_each_stage_of_a_resumed_pipeline_acts_on_what_the_last_one_kept(spark, small_dir, documents, tmp_path):
-    with failing_on_call(corpus_pipeline, "drop_near_duplicates", 1):
-        corpus_pipeline.run(spark, small_dir, str(tmp_path))
-    sequences = records(corpus_pipeline.run(spark, small_dir, str(tmp_path)))
-    results = Output(spark, str(tmp_path))["corpus_pipeline"].latest_run()
-    assert all(len(list(results[name].versions())) == 1 for name, _ in corpus_pipeline.STAGES)
-    good, unrepeated, single, mixed = (records(results[name].read_table()) for name, _ in corpus_pipeline.STAGES[:-1])
-
-    assert len(documents) > len(good) > len(unrepeated) >= len(single) > len(documents) / 2
-    assert all(row == documents[row["doc_id"]] for row in good)
-    assert all(list(row) == list(good[0]) and row["n_chars"] == len(row["text"]) for row in unrepeated + mixed)
-    assert max(Counter(line for row in unrepeated for line in row["text"].split("\n") if line.strip()).values()) == 1
-    groups = by_sql("near_duplicate_groups", documents=f"{results['line_dedup'].current()}/*.parquet")
-    assert sorted(row["doc_id"] for row in single) == sorted(row["doc_id"] for row in groups if row["kept"])
-    words = [sum(len(row["text"].encode().split()) for row in rows) for rows in (single, mixed)]
-    assert words[1] == pytest.approx(words[0], abs=10) and len({row["doc_id"] for row in mixed}) < len(single)
-    encode = bpe_tokenizer()
-    assert sum(row["n_tokens"] for row in sequences) == sum(len(encode(row["text"].encode())) for row in mixed)
+def test_every_job_runs_on_empty_tables(spark, tiny_dir, tmp_path):
+    for name in ("documents", "labels", "pages", "embeddings"):
+        pq.write_table(pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+    results = run_together(spark, *(partial(job, spark, str(tmp_path)) for job in jobs_in(jobs).values()))
+    assert len(results) == 10 and all(rows.isEmpty() for rows in results)

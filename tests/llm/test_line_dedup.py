@@ -66,6 +66,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert kept_their_columns(found) and all(isinstance(row["removed"], list) for row in found)
 
 
+def test_a_repeated_row_lists_each_removed_line_once(spark):
+    found = records(dedup_lines(table(spark, [(1, "header"), *[(2, "header\nheaders\nbody")] * 3])))
+    assert sorted((row["text"], len(row["removed"])) for row in found) == [*[("body", 2)] * 3, ("header", 0)]
+
+
 def test_an_empty_table_stays_empty_and_no_python_runs(spark, monkeypatch):
     plans, write = [], type(spark.range(0)).write
 
