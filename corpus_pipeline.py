@@ -1,6 +1,12 @@
 """From raw documents to planned training batches: quality rules, line dedup, near dedup, mixing and packing.
 
-Each stage takes what the one before kept. All but the last return documents with the columns they came with.
+Each stage takes what the one before kept. All but the last return documents with the columns they came with,
+whatever their names; ``n_chars`` follows the text.
+
+The first stage rejects missing and empty texts. Given to a later stage by itself, they pass both deduplications, are
+never mixed in, and are packed as a sequence in no batch. Texts of any length are processed whole. A missing id counts
+as the last one, a missing source as a source of its own, and ties between ids are settled by a hash. Of rows that are
+equal in all columns, one survives near dedup. An empty table gives empty results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
