@@ -4,9 +4,9 @@ An area (province and district) has at most one mart row per hour of the calenda
 reports it sends. The analysis and model jobs rely on this bound when they work area by area.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +26,13 @@ from hubscape.plans.weather import (
 )
 from hubscape.session import checkpoint, run_together
 from hubscape.sources.csv_format import read_csv
-from hubscape.sources.filesystem import child_names, first_existing
+from hubscape.sources.filesystem import first_existing
 from hubscape.sources.outputs import Output, reusable_output
 from hubscape.sources.tables import read_optional_table, read_table
 from hubscape.sources.upserts import REMOVED, UpsertTable
 
+log = logging.getLogger(__name__)
+
 # The mart's columns: name, type and header in the CSV hand-over.
 _LAYOUT = (
     ("order_date", "date", "날짜"),
@@ -50,9 +52,6 @@ MART_HEADER = tuple(header for _, _, header in _LAYOUT)
 
 STUDY_DISTRICT = "누리솔구"
 
-# The fingerprint of a load that has no orders for a month.
-_NO_HOURS = "0-0"
-
 
 def join_weather(hours: DataFrame, weather: DataFrame, *extra_columns: str) -> DataFrame:
     """Mart rows from hourly orders and hourly weather; hours without a reading are dropped.
@@ -169,25 +168,26 @@ def mart_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merged_month(output: Output, month: str) -> UpsertTable:
-    """The hours of one month, written yyyy-MM, of the mart that :func:`merge_load` keeps current.
-
-    Each month is a table of its own, so a load reads, extends and compacts only the months it has orders for.
-    ``by_load`` holds what every load brought to the hour.
-    """
+def merged_mart_table(output: Output) -> UpsertTable:
+    """The stored mart that :func:`merge_load` keeps current. ``by_load`` holds what every load brought to an hour."""
     schema = f"{MART_SCHEMA}, by_load array<struct<load: string, demand: bigint>>"
-    return UpsertTable(output["merged_mart"][month], schema, AREA_HOUR)
+    return UpsertTable(output["merged_mart"], schema, AREA_HOUR, dated_by="order_date")
 
 
-def merge_load(table: UpsertTable, hours: DataFrame, load: str, fingerprint: str) -> None:
-    """Make ``hours`` what this load contributes to the table, in place of what it contributed before.
+def merge_load(table: UpsertTable, hours: DataFrame, load: str, fingerprint: str, days: Sequence[date]) -> None:
+    """Make ``hours``, dated between two ``days``, what this load brings to the table, in place of what it did before.
 
     Nothing happens if the load was last applied with the same ``fingerprint``.
     """
-    applied = [label.rpartition("_")[2] for label in table.labels() if label.startswith(f"{load}_")]
-    if next(iter(applied), _NO_HOURS) == fingerprint:
+    # A label holds the load, its revision, its first and last day and its fingerprint.
+    applied = [label.split("_")[2:] for label in table.labels() if label.startswith(f"{load}_")]
+    *earlier_days, earlier_fingerprint = applied[0] if applied else [None]
+    if earlier_fingerprint == fingerprint:
+        log.info("load %s is already in the mart", load)
         return
-    stored = table.read().select(*AREA_HOUR, F.struct(*WEATHER_MEASURES, "by_load").alias("old"))
+    touched = [*days, *map(date.fromisoformat, earlier_days)]
+    stored = table.read(days=(min(touched), max(touched)))
+    stored = stored.select(*AREA_HOUR, F.struct(*WEATHER_MEASURES, "by_load").alias("old"))
     others = F.filter(F.coalesce("old.by_load", F.array()), lambda part: part["load"] != load)
     own = F.when(F.isnotnull("demand"), F.struct(F.lit(load).alias("load"), "demand"))
     changed = (
@@ -198,13 +198,13 @@ def merge_load(table: UpsertTable, hours: DataFrame, load: str, fingerprint: str
         .withColumn(REMOVED, F.size("by_load") == 0)
         .withColumns({name: F.expr(f"if(sector is null, old.{name}, {name})") for name in WEATHER_MEASURES})
     )
-    table.merge(as_mart(changed, "by_load", REMOVED), f"{load}_{len(applied) + 1}_{fingerprint}")
+    table.merge(as_mart(changed, "by_load", REMOVED), f"{load}_{len(applied) + 1}_{days[0]}_{days[1]}_{fingerprint}")
 
 
-def read_merged_mart(output: Output, months: Sequence[str] = ()) -> DataFrame:
-    """The merged mart, or some months of it, with each hour's ``loads``, ``first_demand`` and ``last_load``."""
-    months = months or child_names(output.spark, output["merged_mart"].path) or ["none"]
-    return reduce(DataFrame.union, (merged_month(output, month).read() for month in months)).selectExpr(
+def read_merged_mart(output: Output) -> DataFrame:
+    """The merged mart with each hour's number of ``loads``, its ``first_demand`` and its ``last_load``."""
+    rows = merged_mart_table(output).read()
+    return rows.selectExpr(
         *MART_COLUMNS,
         "size(by_load) as loads",
         "by_load[0].demand as first_demand",
@@ -221,21 +221,12 @@ def demand_mart_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     output = Output(spark, output_dir)
     received = F.trunc(F.to_date("received_at"), "month")
     orders = read_table(spark, data_dir, "delivery_orders").withColumn("load", received)
-    hours = join_weather(hourly_orders(orders, "load"), weather_clean(spark, data_dir), "load").selectExpr(
-        *MART_COLUMNS,
-        "coalesce(date_format(load, 'yyyy-MM'), 'undated') as load",
-        "date_format(order_date, 'yyyy-MM') as month",
-    )
-    hours = Output(spark)["loads"].write_table(hours.hint("rebalance", "month", "load"), ["month", "load"])
+    loads = join_weather(hourly_orders(orders, "load"), weather_clean(spark, data_dir), "load")
+    loads = Output(spark)["loads"].write_table(loads.hint("rebalance", "load"), partition_by=["load"])
     fingerprint = F.format_string("%d-%x", F.count("*"), F.bit_xor(F.xxhash64(*MART_COLUMNS)))
-    # One row for each pair of months.
-    fingerprints = {row[:2]: row[2] for row in hours.groupBy("month", "load").agg(fingerprint).collect()}
-
-    def update(month: str) -> None:
-        for load in sorted({load for _, load in fingerprints}):
-            part = hours.where((F.col("month") == month) & (F.col("load") == load)).drop("month", "load")
-            merge_load(merged_month(output, month), part, load, fingerprints.get((month, load), _NO_HOURS))
-
-    months = {month for month, _ in fingerprints}.union(child_names(spark, output["merged_mart"].path))
-    run_together(spark, *(partial(update, month) for month in sorted(months)))
+    # One row per month.
+    summaries = loads.groupBy("load").agg(fingerprint, F.array(F.min("order_date"), F.max("order_date")))
+    for start, *summary in sorted(summaries.collect()):
+        hours = loads.where(F.col("load") == start).drop("load")
+        merge_load(merged_mart_table(output), hours, f"{start:%Y-%m}", *summary)
     return read_merged_mart(output)

@@ -1,17 +1,21 @@
 """A Parquet table that takes upserts, for monthly loads and streaming batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.operators.groups import lookup_join, top_rows
+from hubscape.sources.filesystem import child_names
 from hubscape.sources.outputs import Output, Version
 
 REMOVED = "_removed"
 
 _SEQUENCE = "_sequence"
 _SNAPSHOT = "snapshot"
+_MONTH = "stored_month"
 
 
 class UpsertTable:
@@ -20,13 +24,19 @@ class UpsertTable:
     A merge is one folder that counts once it is complete, so a stop leaves the table as it was before or
     after the merge. Its label records that it was applied, and a second merge under that label does nothing.
     After ``compact_after`` merges the table is folded into a snapshot, which keeps reads short.
+
+    A table that is ``dated_by`` one of its keys is divided by month. Reads can then leave out other months, and a
+    snapshot holds only the months that changed since the last one.
     """
 
-    def __init__(self, output: Output, schema: str, keys: Sequence[str], compact_after: int = 32) -> None:
+    def __init__(
+        self, output: Output, schema: str, keys: Sequence[str], compact_after: int = 32, dated_by: str | None = None
+    ) -> None:
         self.output = output
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.dated_by = dated_by
 
     def applied(self, label: str) -> bool:
         """Whether the merge with this label is in the table."""
@@ -36,43 +46,65 @@ class UpsertTable:
         """The labels of all merges in the table, newest first."""
         return [version.label for version in self.output.versions() if version.label != _SNAPSHOT]
 
-    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, where: Column | None = None, matching: DataFrame | None = None, days: Sequence[date] | None = None
+    ) -> DataFrame:
         """The current rows, optionally only those that pass ``where`` and agree with a row of ``matching``.
 
         Both act before older rows are weeded out, so they may use only columns that never change for a key.
-        A condition on a column that rises with time lets the scan skip most files.
+        Given the first and last of some ``days``, a dated table opens only their months.
         """
-        paths = [version.path for version in self._live_versions()]
+        paths = self._live_paths(lambda month: not days or str(days[0])[:7] <= month <= str(days[1])[:7])
+        return self._newest_rows(paths, where, matching).where(f"not {REMOVED}").drop(REMOVED)
+
+    def merge(self, changes: DataFrame, label: str) -> None:
+        """Insert or replace one row per key. A true :data:`REMOVED` column takes its key out instead."""
+        if self.applied(label):
+            return
+        self._append(changes, label)
+        if len(recent := self._recent_merges()) <= self.compact_after:
+            return
+        if self.dated_by:
+            touched = {month for version in recent for month in self._months(version)}
+            # Removals stay on record, or a month that lost all its rows would fall back to an older snapshot.
+            self._append(self._newest_rows(self._live_paths(touched.__contains__)), _SNAPSHOT)
+        else:
+            self._append(self.read(), _SNAPSHOT)
+
+    def _newest_rows(
+        self, paths: list[str], where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         rows = self.output.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {_SEQUENCE} int").parquet(*paths)
-        columns = rows.columns[:-2]
         if not paths:
-            return rows.select(*columns).limit(0)
+            return rows.drop(_SEQUENCE).limit(0)
+        columns = rows.columns[:-1]
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
             rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
         if len(paths) > 1:
             rows = top_rows(rows, self.keys, [F.desc(_SEQUENCE)])
-        return rows.where(f"not {REMOVED}").select(*columns)
-
-    def merge(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace one row per key. A true :data:`REMOVED` column takes its key out instead."""
-        if self.applied(label):
-            return
-        self._append(changes, label)
-        if len(self._live_versions()) > self.compact_after:
-            self._append(self.read(), _SNAPSHOT)
+        return rows.select(*columns)
 
     def _append(self, rows: DataFrame, label: str) -> None:
         newest = next(self.output.versions(), None)
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        sequence = F.lit(newest.number + 1 if newest else 1)
-        self.output.write_table(rows.withColumns({REMOVED: removed, _SEQUENCE: sequence}), label=label)
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self.output.versions():
-            live.append(version)
-            if version.label == _SNAPSHOT:
-                break
-        return live
+        rows = rows.withColumns({REMOVED: removed, _SEQUENCE: F.lit(newest.number + 1 if newest else 1)})
+        if self.dated_by:
+            rows = rows.withColumn(_MONTH, F.date_format(self.dated_by, "yyyy-MM")).hint("rebalance", _MONTH)
+        self.output.write_table(rows, [_MONTH] if self.dated_by else [], label)
+
+    def _recent_merges(self) -> list[Version]:
+        return list(takewhile(lambda version: version.label != _SNAPSHOT, self.output.versions()))
+
+    def _live_paths(self, is_wanted: Callable[[str], bool]) -> list[str]:
+        recent, snapshots = self._recent_merges(), self.output.versions(_SNAPSHOT)
+        if not self.dated_by:
+            return [version.path for version in (*recent, next(snapshots, None)) if version]
+        newest = {month: version for version in reversed(list(snapshots)) for month in self._months(version)}
+        parts = [*((month, version) for version in recent for month in self._months(version)), *newest.items()]
+        return [f"{version.path}/{_MONTH}={month}" for month, version in parts if is_wanted(month)]
+
+    def _months(self, version: Version) -> list[str]:
+        names = child_names(self.output.spark, version.path)
+        return [name.removeprefix(f"{_MONTH}=") for name in names if name.startswith(f"{_MONTH}=")]

@@ -23,7 +23,7 @@ _HOUR_SCHEMA = "province string, district string, order_date date, order_hour in
 def hours_table(output: Output) -> UpsertTable:
     """The stored hourly order totals."""
     schema = f"{_HOUR_SCHEMA}, reports bigint, demand bigint, last_received_at timestamp_ntz"
-    return UpsertTable(output["live_hours"], schema, AREA_HOUR)
+    return UpsertTable(output["live_hours"], schema, AREA_HOUR, dated_by="order_date")
 
 
 def read_live_mart(output: Output) -> DataFrame:
@@ -35,7 +35,8 @@ def read_live_mart(output: Output) -> DataFrame:
 def _mart_table(output: Output) -> UpsertTable:
     """The mart with the halves that still wait: hours without a reading, and readings without a district."""
     reading = "struct<obs_id:bigint,temp_c:double,rain_mm:double,snow_cm:double>"
-    return UpsertTable(output["live_mart"], f"{_HOUR_SCHEMA}, demand bigint, reading {reading}", AREA_HOUR)
+    schema = f"{_HOUR_SCHEMA}, demand bigint, reading {reading}"
+    return UpsertTable(output["live_mart"], schema, AREA_HOUR, dated_by="order_date")
 
 
 def alerts_table(output: Output) -> UpsertTable:
@@ -84,7 +85,9 @@ def track_mart(orders: DataFrame, readings: DataFrame, output: Output, interval:
         weather = keyed_like_orders(weather.withColumn("reading", F.struct("obs_id", *WEATHER_MEASURES)))
         arrived = checkpoint(hours.unionByName(weather.select(*PROVINCE_HOUR, "reading"), allowMissingColumns=True))
         days = arrived.agg(F.min("order_date"), F.max("order_date")).first()
-        stored = table.read(F.col("order_date").between(*days), arrived.select(*PROVINCE_HOUR))
+        if None in tuple(days):
+            return
+        stored = table.read(F.col("order_date").between(*days), arrived.select(*PROVINCE_HOUR), days)
         remembered = stored.selectExpr("*", "demand as old_demand", "reading.obs_id as old_id")
         merged = (
             arrived.unionByName(remembered, allowMissingColumns=True)

@@ -54,8 +54,8 @@ def test_without_a_visibility_log_the_mart_and_features_do_without(spark, tmp_pa
 def test_a_stopped_merge_neither_loses_nor_doubles_a_load(spark, awkward_dir, tmp_path):
     with failing_on_call(UpsertTable, "merge", 3):
         mart.demand_mart_merge(spark, awkward_dir, str(tmp_path))
-    partly = mart.read_merged_mart(Output(spark, str(tmp_path))).groupBy().sum("loads").first()[0]
-    assert 0 < partly < sum(row["loads"] for row in sql_records(awkward_dir, "demand_mart_merge"))
+    labels = mart.merged_mart_table(Output(spark, str(tmp_path))).labels()
+    assert len(labels) == 2 and any(label.startswith("2021-03") for label in labels)
     merged = mart.demand_mart_merge(spark, awkward_dir, str(tmp_path))
     assert_same_rows(records(merged), sql_records(awkward_dir, "demand_mart_merge"))
 
@@ -72,7 +72,7 @@ def test_a_load_that_changes_after_it_was_merged_replaces_itself(spark, tmp_path
     assert merged((5, 5, 1)) == [(5, 1, 5, "2021-01")]
     assert merged((5, 5, 1), (5, 7, 1), (6, 2, 1), (5, 100, 2)) == [(2, 1, 2, "2021-01"), (112, 2, 12, "2021-02")]
     assert merged((5, 5, 1), (5, 100, 2)) == merged((5, 100, 2)) == [(105, 2, 5, "2021-02")]
-    assert len(mart.merged_month(Output(spark, str(tmp_path / "out")), "2021-01").labels()) == 4
+    assert len(mart.merged_mart_table(Output(spark, str(tmp_path / "out"))).labels()) == 4
 
 
 def test_reading_some_days_of_the_stored_mart_opens_only_their_months(spark, tiny_dir, tmp_path):
