@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from hubscape.functions.hashing import scramble
 from hubscape.operators.distance_sums import EXACT
 from hubscape.operators.geometry import POINT, TASK_POINTS
-from hubscape.operators.groups import by_group_size, lookup_join, spread, top_rows, with_group_totals
+from hubscape.operators.groups import broadcast_if_small, by_group_size, lookup_join, spread, top_rows
 from hubscape.operators.silhouette import mean_silhouette, silhouettes, task_silhouettes
-from hubscape.operators.tasks import Columns, apply_per_group, apply_per_pair, arrays, matrix
+from hubscape.operators.tasks import Columns, apply_per_group, apply_per_pair, apply_to_lists, arrays, matrix
 from hubscape.operators.tiles import distinct_sites
 from hubscape.session import checkpoint, checkpoint_as_table, release
 
@@ -72,7 +72,7 @@ def fit_centres(
         best = top_rows(runs, [*by, "k"], [F.col("cost").cast("float"), "start"])
         pairs = "transform(sequence(0, k - 1), c -> struct(centres[2 * c] as lat, centres[2 * c + 1] as lon))"
         models = checkpoint_as_table(best.selectExpr(*by, "k", f"sort_array({pairs}) as centres"))
-        release(runs, blocks.sites)
+        release(runs)
         if not scored:
             return models
         labelled = lookup_join(spread(rows, ["site"]), models, by).withColumn("cluster", nearest_centre())
@@ -104,16 +104,16 @@ def _cluster(counts: ClusterCounts, seed: int, with_score: bool, group: pa.Table
 
 
 class _Blocks:
-    """Crowded groups dealt into blocks of about ``size`` sites. A pass asks every block, then combines the answers."""
+    """Crowded groups dealt into blocks of about ``size`` sites. A pass asks each block where it lies."""
 
     def __init__(self, sites: DataFrame, by: Sequence[str], size: int) -> None:
         self.by, self.size = list(by), size
-        blocks = F.ceil(F.count("*") / size)
-        totals = (blocks.alias("blocks"), F.sum("copies").alias("points"), F.count("*").alias("sites"))
+        totals = F.count("*").alias("sites"), F.sum("copies").alias("points"), F.expr(f"ceil(count(*) / {size}) blocks")
         self.groups = checkpoint_as_table(sites.groupBy(*by).agg(*totals))
         block = F.pmod(F.xxhash64("site"), F.col("blocks")).alias("block")
-        dealt = with_group_totals(sites, by, blocks=blocks).select(*by, block, "site", *POINT, "weight")
-        self.sites = checkpoint_as_table(dealt)
+        members = F.collect_list(F.struct("site", *POINT, "weight")).alias("members")
+        dealt = spread(lookup_join(sites, self.groups, by).select("*", block), [*by, "block"])
+        self.sites = checkpoint(dealt.groupBy(*by, "block").agg(members))
 
     def draw_starts(self, counts: ClusterCounts, seed: int) -> DataFrame:
         """The flat ``centres`` of every ``k`` and ``start``, in a pass per seed."""
@@ -156,8 +156,10 @@ class _Blocks:
         raise RuntimeError(f"k-means has not settled after {_MAX_STEPS} passes")
 
     def _ask(self, questions: DataFrame, step: Callable[[pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
-        asked = questions.join(self.groups, self.by).withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
-        return apply_per_pair(asked, self.sites, [*self.by, "block"], step, schema)
+        listed = F.collect_list(F.struct(*questions.columns, "blocks")).alias("questions")
+        asked = broadcast_if_small(checkpoint(questions.join(self.groups, self.by).groupBy(*self.by).agg(listed)))
+        blocks = lookup_join(self.sites, asked, self.by)
+        return apply_to_lists(blocks, [*self.by, "block"], ["questions", "members"], step, schema)
 
 
 def _bids(block: pa.Table, drawn: np.ndarray, seed: int) -> np.ndarray:

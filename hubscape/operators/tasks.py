@@ -1,6 +1,6 @@
 """Running a numpy step on groups whose size the caller has bounded."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -60,6 +60,20 @@ def apply_in_blocks(
     return apply_per_pair(*split_into_blocks(left, right, keys, block_rows), step, schema).drop(*BLOCK_PAIR)
 
 
+def apply_to_lists(
+    rows: DataFrame, keys: Sequence[str], lists: Sequence[str], step: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Call ``step`` on every row, with a table for each of its ``lists`` of structs. Nothing is shuffled."""
+    result, finish = _result_builder(rows, keys, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            tables = (pa.Table.from_struct_array(row[name][0].values) for name in lists)
+            yield from finish(row, step(*tables)).to_batches()
+
+    return rows.select(*keys, *lists).mapInArrow(run, result)
+
+
 def arrays(table: pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns as numpy arrays."""
     return [table[name].to_numpy() for name in names]
