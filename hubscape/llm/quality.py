@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hubscape.llm.corpus import unpacked
 from hubscape.llm.decision_list import Rule, first_matching_rule, learn_rules
 from hubscape.llm.execution import per_text
+from hubscape.llm.sampling import hash_sample
 from hubscape.operators.groups import evaluate_once
 
 log = logging.getLogger(__name__)
@@ -61,17 +62,17 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     They are fitted on at most ``max_examples`` labelled documents, chosen by a hash of the id. Labels that are
     missing, lack an id or contradict each other are left out. Without both kinds of label there are no rules.
     """
-    shuffled = F.xxhash64("doc_id")
     verdicts = labels.select("doc_id", (F.col("quality").cast("int") == 0).alias("poor")).dropna()
-    agreed = verdicts.groupBy("doc_id").agg(F.bool_and("poor").alias("poor"), F.bool_or("poor").alias("ever_poor"))
-    sample = agreed.where("poor = ever_poor").orderBy(shuffled, "doc_id").limit(max_examples)
+    votes = verdicts.groupBy("doc_id").agg(F.bool_and("poor").alias("poor"), F.bool_or("poor").alias("ever_poor"))
+    agreed = votes.where("poor = ever_poor")
+    sample = hash_sample(agreed, "doc_id", max_examples, agreed.count())
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     statistics = _statistics()
     examples = (
         _with_counts(labelled, F.col("text"))
         .select("doc_id", "poor", *(value.alias(name) for name, value in statistics.items()))
         .distinct()
-        .orderBy(shuffled, *statistics)
+        .orderBy(F.xxhash64("doc_id"), *statistics)
         .limit(max_examples)
         .toArrow()
     )
