@@ -47,9 +47,14 @@ def complex_points(spark: SparkSession, data_dir: str, points: DataFrame | None
     return locate_complexes(read_table(spark, data_dir, "apartment_complexes"), points)
 
 
+def cached_complex_points(cache: Output, data_dir: str) -> DataFrame:
+    """:func:`complex_points` from the ``cache`` folder, which is filled first if it lacks them."""
+    return cache["located_complexes"].reuse_or_build(lambda: complex_points(cache.spark, data_dir))
+
+
 def apartment_geocode(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Resolve housing complexes to coordinates once; later runs with the same ``cache_dir`` reuse the result."""
-    located = Output(spark, cache_dir)["located_complexes"].reuse_or_build(lambda: complex_points(spark, data_dir))
+    located = cached_complex_points(Output(spark, cache_dir), data_dir)
     log.info("%d housing complexes are located", located.count())
     return located
 

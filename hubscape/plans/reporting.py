@@ -1,9 +1,9 @@
 """Short summaries that jobs write to the log."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -19,7 +19,21 @@ def report_rows(title: str, rows: DataFrame, order: Sequence[str]) -> None:
 
 def report_map_centre(title: str, points: DataFrame) -> int:
     """Log where a map of ``points`` is centred, and return how many there are."""
-    count, lat, lon = points.agg(F.count("*"), F.avg("lat"), F.avg("lon")).first()
+    return _log_centre(title, *points.agg(*_centre()).first())
+
+
+def write_reporting_centre(title: str, points: DataFrame, write: Callable[[DataFrame], object]) -> None:
+    """Like :func:`report_map_centre`, but measured while ``write`` stores the points, in no job of its own."""
+    observation = Observation()
+    write(points.observe(observation, *_centre()))
+    _log_centre(title, **observation.get)
+
+
+def _centre() -> list[Column]:
+    return [F.count(F.lit(1)).alias("count"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon")]
+
+
+def _log_centre(title: str, count: int, lat: float | None, lon: float | None) -> int:
     if count:
         log.info("%s: %d located, map centre at lat %.7f, lon %.7f", title, count, lat, lon)
     else:

@@ -21,8 +21,8 @@ from hubscape.operators.numbering import with_running_offset
 from hubscape.operators.quantiles import with_group_quantile
 from hubscape.operators.silhouette import SECTORS, condense, mean_silhouette, silhouettes
 from hubscape.plans.features import SEED
-from hubscape.plans.housing import apartment_geocode, complex_points
-from hubscape.plans.reporting import report_map_centre
+from hubscape.plans.housing import cached_complex_points, complex_points
+from hubscape.plans.reporting import write_reporting_centre
 from hubscape.plans.stores import DONG
 from hubscape.session import checkpoint, run_together
 from hubscape.sources.outputs import Output
@@ -95,16 +95,14 @@ def assign_stations(
         return station_counts(count, distinct) or [distinct]
 
     weighed = _weigh(complexes, bounded=True) if bounded else weigh_complexes(complexes)
-    flagged = checkpoint(weighed.drop("nearest_deg", "radius_deg"))
-    sites = weighted_sites(flagged.where("kept"), DONG, "complex_id")
+    about_dong = {"first_complex": F.min("complex_id"), "dong_complexes": F.count("*")}
+    weighed = weighed.drop("nearest_deg", "radius_deg")
+    flagged = checkpoint(with_group_totals(weighed if bounded else checkpoint(weighed), DONG, bounded, **about_dong))
+    sites = weighted_sites(flagged.where("kept"), [*DONG, *about_dong], "complex_id")
     sites = sites if bounded else checkpoint(sites)
-    fits = fit_centres(sites, DONG, counts, seed, summation=summation, bounded=bounded)
-    dongs = (
-        flagged.groupBy(*DONG)
-        .agg(F.min("complex_id").alias("first_complex"), F.count("*").alias("dong_complexes"))
-        .join(top_rows(fits, DONG, [F.desc("score"), "k"]).select(*DONG, "centres"), list(DONG))
-        .withColumn("centres", F.expr(f"if(dong_complexes < {MIN_COMPLEXES}, slice(centres, 1, 1), centres)"))
-    )
+    fits = fit_centres(sites, [*DONG, *about_dong], counts, seed, summation=summation, bounded=bounded)
+    centres = f"if(dong_complexes < {MIN_COMPLEXES}, slice(centres, 1, 1), centres) as centres"
+    dongs = top_rows(fits, DONG, [F.desc("score"), "k"]).selectExpr(*DONG, "first_complex", centres)
     dongs = with_running_offset(checkpoint(dongs), "first_complex", F.size("centres"), "first_hub")
     hub_id = F.when(F.col("kept"), F.col("first_hub") + nearest_centre())
     assigned = lookup_join(flagged, dongs, DONG)
@@ -241,18 +239,17 @@ def population_hub_placement(
     summation: str = MULTILEVEL,
 ) -> DataFrame:
     """Place robot stations in every neighbourhood, with each station's households, centre and outline."""
-    located = apartment_geocode(spark, data_dir, cache_dir)
+    located = cached_complex_points(Output(spark, cache_dir), data_dir)
     bounded = not has_crowded_group(located, DONG, TASK_POINTS)
     complexes = checkpoint(assign_stations(located, seed, summation, bounded))
-    members = complexes.where("kept")
+    members, assigned = complexes.where("kept"), complexes.drop("dong_complexes")
     stations = checkpoint(outlined_stations(members, bounded=bounded))
     output = Output(spark, output_dir)
     run_together(
         spark,
         lambda: output["stations"].write_json(stations),
         lambda: output["station_complexes"].write_json(members.select("complex_name", *POINT, "hub_id", "households")),
-        lambda: output["complex_stations"].write_table(complexes.drop("dong_complexes")),
-        lambda: report_map_centre("housing complexes", located),
+        lambda: write_reporting_centre("housing complexes", assigned, output["complex_stations"].write_table),
         lambda: log.info("%d stations in all", stations.count()),
     )
     return stations

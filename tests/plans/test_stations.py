@@ -154,3 +154,12 @@ def test_crowded_neighbourhoods_are_weighed_like_ordinary_ones(spark, awkward_di
     complexes = complex_points(spark, awkward_dir)
     taken_apart = stations.weigh_complexes(complexes, capacity=3)
     assert_same_rows(records(taken_apart), records(stations.weigh_complexes(complexes)), 1e-13)
+
+
+def test_placing_stations_counts_the_neighbourhoods_only_once(spark, tiny_dir):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "placement")
+    try:
+        stations.population_hub_placement(spark, tiny_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("placement")) <= 30
