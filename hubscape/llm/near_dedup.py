@@ -31,6 +31,9 @@ from hubscape.session import release
 _SIGNATURES_PER_PLACE = 4
 _SHINGLES_PER_PLACE = 2048
 
+# A crowded group is first dealt into so many times its blocks: small ones connect it with fewer comparisons.
+_FINER = 8
+
 # For the members of one block, a function from a member and some others to those of them that it is linked to.
 Matcher = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
 
@@ -114,7 +117,7 @@ class _Linker:
         sized = stored(lookup_join(sized, crowded, ["group"], "left"))
         contents = self.candidates.select("node", *payload)
 
-        overlapping = F.array_distinct(F.array(*(_block(2 * F.col("blocks"), deal) for deal in (1, 2))))
+        overlapping = F.array_distinct(F.array(*(_block(_FINER * F.col("blocks"), deal) for deal in (1, 2))))
         dealt = sized.select("group", "node", F.explode(overlapping).alias("block"))
         dealt = dealt.selectExpr("*", "node as component", "true as seeks", "true as is_sought")
         links = _links(dealt.join(contents, "node"), ["group", "block"], matcher)
