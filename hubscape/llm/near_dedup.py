@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets collapse into one *node*, so copies cost no more than one text.
 2. Nodes that share a band bucket are compared by their packed signatures. Those that may reach the threshold,
    directly or through others, form a *family*.
-3. Only the texts of families are fetched. Within a family, such candidates are confirmed on their full sets.
+3. Within a family, such candidates are confirmed on their full sets. A text that shares no bucket is never moved.
 
 Steps 2 and 3 never list pairs: a task takes a bounded block of one bucket or family and returns one link per
 member. A group that needs several blocks is first dealt into overlapping ones, which connects its main body in
@@ -135,7 +135,8 @@ class _Linker:
     def _stray_tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """Bring each block of a group's strays together with each block of all its members."""
         members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = stored(self._without_hopeless(members))
+        divided = members.groupBy("group").agg(F.expr("min(component) != max(component) as divided")).where("divided")
+        members = stored(self._without_hopeless(lookup_join(members, divided, ["group"], "left_semi")))
         sizes = members.groupBy("group", "component").count()
         bodies = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("body"))
         strays = stored(lookup_join(members, bodies, ["group"]).where("component != body").drop("body"))
