@@ -1,12 +1,13 @@
 from dataclasses import replace
 from functools import partial
+from unittest.mock import create_autospec
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hubscape.operators.pooled_trees import PooledModel
+from hubscape.operators.pooled_trees import PooledModel, TrainingSet
 from hubscape.plans import baselines, forecasts, tuning
 from hubscape.plans.features import SIMPLE_FEATURES, base_features, with_calendar_split
 from hubscape.plans.mart import demand_mart
@@ -14,7 +15,7 @@ from hubscape.plans.pooled_model import pooled_demand_forecast, predict_all_area
 from hubscape.session import checkpoint, run_together
 from hubscape.sources.outputs import Output
 from tests import awkward_tables
-from tests.support import assert_same_rows, records, sql_table, write_tables
+from tests.support import assert_same_rows, failing_on_call, records, sql_table, write_tables
 
 AREA = ["province", "district"]
 KEY = [*AREA, "order_date", "order_hour"]
@@ -260,6 +261,34 @@ def test_grid_search_scores_all_settings_and_refits_the_winner(spark, awkward_di
     assert f"'trees': {best.trees}" in caplog.text
 
 
+def test_a_grid_search_repeats_only_the_fits_that_are_missing_or_out_of_date(spark, tmp_path, monkeypatch):
+    hours = spark.range(240, numPartitions=1).selectExpr(
+        "'north' as province",
+        "'harbour' as district",
+        "date '2021-03-01' + int(id div 24) as order_date",
+        "int(id % 24) as order_hour",
+        "1 + id % 24 + id % 5 as demand",
+        "if(id < 216, 'train', 'test') as split",
+    )
+    grid, finished = [replace(tuning.UNTUNED, trees=2, max_depth=2)], Output(spark, str(tmp_path))
+    with failing_on_call(TrainingSet, "fit", 2):
+        tuning.search_grid(hours, finished, grid)
+    fit = create_autospec(TrainingSet.fit, side_effect=TrainingSet.fit)
+    monkeypatch.setattr(TrainingSet, "fit", fit)
+
+    def search(rows, folder: Output) -> tuple[float, int]:
+        before = fit.call_count
+        return tuning.search_grid(rows, folder, grid).first().cv_r2, fit.call_count - before
+
+    def with_late_orders(split: str):
+        return hours.withColumn("demand", F.expr(f"demand + int(split = '{split}' and order_hour = 0)"))
+
+    undisturbed, fits = search(hours, Output(spark))
+    assert fits == 3 and search(hours, finished) == (pytest.approx(undisturbed), 1)
+    assert search(with_late_orders("test"), finished) == (pytest.approx(undisturbed), 0)
+    assert search(with_late_orders("train"), finished)[1] == 3
+
+
 def test_tuning_study_improves_on_the_untuned_stage(results, learnable_dir, tiny_dir, output):
     table = results[tuning.tuned_model_stages].set_index(["split", "stage"])
     hours = fitted_hours(learnable_dir, "demand_mart_visibility")
