@@ -91,6 +91,11 @@ class Output:
             run_together(self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
         return {name: self.spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in tables.items()}
 
+    def read_data_folder(self, *names: str) -> list[DataFrame]:
+        """Read tables that :meth:`write_data_folder` stored, all from the same version."""
+        folder = self.current()
+        return [self.spark.read.parquet(table_path(folder, name)) for name in names]
+
     def write_json(self, rows: DataFrame) -> str:
         """Replace the result by JSON lines, with nulls spelled out and no text escaped to ASCII."""
         with self.new_version() as path:
