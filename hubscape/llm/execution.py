@@ -33,10 +33,15 @@ def stored(rows: DataFrame) -> DataFrame:
             settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """Tuples of a number that the caller has bounded, as a table that is broadcast in joins."""
+def table_of(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Tuples of a number that the caller has bounded, as a table."""
     fields = StructType.fromDDL(schema)
-    return F.broadcast(spark.createDataFrame(pa.table(_batch(rows, to_arrow_schema(fields))), fields))
+    return spark.createDataFrame(pa.table(_batch(rows, to_arrow_schema(fields))), fields)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Like :func:`table_of`, but broadcast in joins."""
+    return F.broadcast(table_of(spark, rows, schema))
 
 
 def sifted(rows: DataFrame, wanted: DataFrame, hashed: Column, how: str = "left_semi") -> DataFrame:

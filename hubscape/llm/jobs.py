@@ -1,4 +1,8 @@
-"""The corpus jobs: each applies one operator to a whole table of ``data_dir``."""
+"""The corpus jobs: each applies one operator to a whole table of ``data_dir``.
+
+Given an ``output_dir``, a job that fits something stores it there: as ``vector_index``, ``quality_rules`` or
+``language_model``.
+"""
 
 from collections.abc import Sequence
 from itertools import cycle
@@ -14,20 +18,29 @@ from hubscape.llm.minhash import MinHash
 from hubscape.llm.mixing import mix_sources
 from hubscape.llm.near_dedup import near_duplicate_groups
 from hubscape.llm.packing import pack_by_length
-from hubscape.llm.quality import judge_quality, learn_quality_rules
+from hubscape.llm.quality import judge_quality, learn_quality_rules, save_quality_rules
 from hubscape.llm.sharding import assign_shards, document_bytes
 from hubscape.llm.tokens import bpe_tokenizer
 from hubscape.llm.vector_search import build_index
 from hubscape.llm.warc import page_index, read_warc, write_warc
 from hubscape.session import scratch_folder
+from hubscape.sources.outputs import Output
 
 
 def nearest_neighbours(
-    spark: SparkSession, data_dir: str, query_every: int = 100, k: int = 10, recall: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    query_every: int = 100,
+    k: int = 10,
+    recall: float = 0.95,
 ) -> DataFrame:
     """The nearest embeddings of those whose id is divisible by ``query_every``, out of all embeddings."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return build_index(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k, recall)
+    index = build_index(vectors)
+    if output_dir:
+        index.save(Output(spark, output_dir)["vector_index"])
+    return index.search(vectors.where(F.col("vec_id") % query_every == 0), k, recall)
 
 
 def line_dedup(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
@@ -50,10 +63,14 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 5,
     return near_duplicate_groups(docs, MinHash(shingle_words, threshold))
 
 
-def quality_rules(spark: SparkSession, data_dir: str, max_examples: int = 20_000) -> DataFrame:
+def quality_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_examples: int = 20_000
+) -> DataFrame:
     """Every document's text counts and quality verdict, under rules learned from the table ``labels``."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     rules = learn_quality_rules(docs, read_corpus_table(spark, data_dir, "labels"), max_examples)
+    if output_dir:
+        save_quality_rules(rules, Output(spark, output_dir)["quality_rules"])
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
@@ -65,7 +82,9 @@ def source_mix(spark: SparkSession, data_dir: str, share: float = 1.0, max_epoch
     return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def language_id(spark: SparkSession, data_dir: str, folds: int = 5, max_examples: int = 1000) -> DataFrame:
+def language_id(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, max_examples: int = 1000
+) -> DataFrame:
     """Every document's nearest language, by a model that has not seen the one in ``folds`` that is held out.
 
     ``rejected`` marks the texts that are too far from it. Rows without an id are neither held out nor learned from.
@@ -73,6 +92,8 @@ def language_id(spark: SparkSession, data_dir: str, folds: int = 5, max_examples
     docs = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
     model = train_language_model(docs.where(~held_out), max_examples=max_examples)
+    if output_dir:
+        model.save(Output(spark, output_dir)["language_model"])
     return identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),

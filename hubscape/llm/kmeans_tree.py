@@ -1,11 +1,14 @@
 """A hierarchical k-means tree that is searched best bin first (Muja and Lowe, 2009)."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 
+NODE_TYPE = "path array<int>, leaf int, centres array<array<double>>"
+
 
 @dataclass
 class Node:
@@ -42,6 +45,22 @@ class Node:
                 node = nearest
             yield node.leaf
 
+    def rows(self, path: tuple[int, ...] = ()) -> Iterator[tuple]:
+        """Every node as :data:`NODE_TYPE`. Its path lists the children that lead to it from the root."""
+        yield list(path), self.leaf, self.centres.tolist() if self.children else None
+        for index, child in enumerate(self.children):
+            yield from child.rows((*path, index))
+
+    @classmethod
+    def from_rows(cls, rows: Iterable[tuple]) -> Self:
+        """The root of the tree that has these :meth:`rows`, given in any order."""
+        nodes = {}
+        for path, leaf, centres in sorted(rows):
+            nodes[tuple(path)] = node = cls(leaf, np.array(centres) if centres else None)
+            if path:
+                nodes[tuple(path[:-1])].children.append(node)
+        return nodes[()]
+
 
 def grow_tree(sample: np.ndarray, branching: int, leaf_size: int, seed: int, max_depth: int = 24) -> tuple[Node, int]:
     """Split ``sample`` by k-means until the parts hold at most ``leaf_size`` vectors; the root and its leaf count."""

@@ -6,21 +6,23 @@ lies farther from it than nearly all training texts of that language do.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hubscape.llm.corpus import unpacked
-from hubscape.llm.execution import map_groups, map_rows, per_text, small_table
+from hubscape.llm.execution import map_groups, map_rows, per_text, small_table, table_of
 from hubscape.llm.kmeans_tree import kmeans
 from hubscape.llm.sampling import is_drawn
 from hubscape.operators.groups import evaluate_once
 from hubscape.operators.tasks import arrays
+from hubscape.sources.outputs import Output
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -29,6 +31,7 @@ _FEATURE_BITS = 16
 _LONGEST_NGRAM = 3
 _ODD_MULTIPLIER = 0x9E3779B1
 _OTHER, _MARK, _LETTER = range(3)
+_CENTROID_TYPE = "lang string, number int, centroid binary"
 
 
 @dataclass(frozen=True)
@@ -77,6 +80,25 @@ class LanguageModel:
         language, score = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
         return language, score, score < self.least_scores.get(language, 0)
 
+    def save(self, output: Output) -> None:
+        """Replace the model stored at ``output``."""
+        spark = output.spark
+        centroids = [(lang, number, self.centroids[:, number].tobytes()) for number, lang in enumerate(self.languages)]
+        output.write_data_folder(
+            {
+                "weights": table_of(spark, [(self.vectorizer.idf,)], "idf array<float>"),
+                "centroids": table_of(spark, centroids, _CENTROID_TYPE),
+                "limits": table_of(spark, list(self.least_scores.items()), "lang string, least_score double"),
+            }
+        )
+
+    @classmethod
+    def load(cls, output: Output) -> Self:
+        """The model stored at ``output``."""
+        weights, centroids, limits = output.read_data_folder("weights", "centroids", "limits")
+        vectorizer = Vectorizer(_character_kinds(), np.array(weights.first().idf, np.float32))
+        return cls(vectorizer, *_side_by_side(centroids.collect()), dict(limits.collect()))
+
 
 def train_language_model(
     docs: DataFrame, centroids: int = 4, max_examples: int = 1000, rejected_share: float = 0.01, seed: int = 0
@@ -101,9 +123,8 @@ def train_language_model(
 
     vectorizer = _fit_vectorizer(labelled.select("text"))
     cluster = partial(_cluster, vectorizer, centroids, max_examples, seed)
-    fitted = sorted(map_groups(examples, ["lang"], cluster, "lang string, number int, centroid binary").collect())
-    matrix = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32).reshape(-1, 2**_FEATURE_BITS)
-    model = LanguageModel(vectorizer, np.ascontiguousarray(matrix.T), [row.lang for row in fitted], {})
+    fitted = map_groups(examples, ["lang"], cluster, _CENTROID_TYPE).collect()
+    model = LanguageModel(vectorizer, *_side_by_side(fitted), {})
 
     # Scores are counted in thousandths, so that the exact quantile needs a bounded histogram.
     least_score = F.percentile(F.floor(F.col("score") * 1000), rejected_share) / 1000
@@ -127,13 +148,24 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _fit_vectorizer(texts: DataFrame) -> Vectorizer:
+def _side_by_side(centroids: Sequence[Row]) -> tuple[np.ndarray, list[str]]:
+    """Centroids as the columns of a matrix, in the order of their languages, and the language of each."""
+    centroids = sorted(centroids)
+    matrix = np.frombuffer(b"".join(row.centroid for row in centroids), np.float32).reshape(-1, 2**_FEATURE_BITS)
+    return np.ascontiguousarray(matrix.T), [row.lang for row in centroids]
+
+
+def _character_kinds() -> np.ndarray:
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     kinds = np.full(len(everything), _OTHER, np.uint8)
     for kind, pattern in ((_MARK, r"\p{M}+"), (_LETTER, r"\p{L}+")):
         for run in regex.finditer(pattern, everything):
             kinds[run.start() : run.end()] = kind
-    vectorizer, any_text = Vectorizer(kinds), 2**_FEATURE_BITS
+    return kinds
+
+
+def _fit_vectorizer(texts: DataFrame) -> Vectorizer:
+    vectorizer, any_text = Vectorizer(_character_kinds()), 2**_FEATURE_BITS
 
     def count_holders(rows: Iterator) -> Iterator[tuple[int, int]]:
         holders = np.zeros(any_text + 1, np.int64)
@@ -145,7 +177,7 @@ def _fit_vectorizer(texts: DataFrame) -> Vectorizer:
     counted = map_rows(texts, count_holders, "feature int, holders bigint")
     totals = counted.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.bincount(*arrays(totals, "feature", "holders"), any_text + 1)
-    return Vectorizer(kinds, 1 + np.log((1 + holders[any_text]) / (1 + holders[:any_text]), dtype=np.float32))
+    return replace(vectorizer, idf=1 + np.log((1 + holders[any_text]) / (1 + holders[:any_text]), dtype=np.float32))
 
 
 def _cluster(vectorizer: Vectorizer, clusters: int, max_examples: int, seed: int, drawn: list) -> Iterator[tuple]:

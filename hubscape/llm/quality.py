@@ -3,7 +3,7 @@
 import logging
 import string
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubscape.llm.corpus import unpacked
-from hubscape.llm.decision_list import Rule, first_matching_rule, learn_rules
-from hubscape.llm.execution import per_text
+from hubscape.llm.decision_list import Condition, Rule, first_matching_rule, learn_rules
+from hubscape.llm.execution import per_text, table_of
 from hubscape.llm.sampling import hash_sample
 from hubscape.operators.groups import evaluate_once
+from hubscape.sources.outputs import Output
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,8 @@ REPEAT_WINDOW = 8
 SEGMENT_WORDS = 100
 SYMBOLS = "#*$%&|<>"
 
+_CONDITION_TYPE = "rule_no int, condition_no int, statistic string, above boolean, threshold double"
+
 
 class TextCounts(NamedTuple):
     """What is counted in a text."""
@@ -81,6 +84,22 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     return rules
 
 
+def save_quality_rules(rules: Sequence[Rule], output: Output) -> None:
+    """Replace the table at ``output`` by one with a row for every condition of every rule."""
+    rows = [
+        (rule_no, condition_no, *condition)
+        for rule_no, rule in enumerate(rules)
+        for condition_no, condition in enumerate(rule.conditions)
+    ]
+    output.write_table(table_of(output.spark, rows, _CONDITION_TYPE))
+
+
+def load_quality_rules(output: Output) -> list[Rule]:
+    """The rules stored at ``output``, in the order in which they apply."""
+    by_rule = groupby(sorted(output.read_table().collect()), lambda row: row.rule_no)
+    return [Rule(tuple(Condition(row.statistic, row.above, row.threshold) for row in rows)) for _, rows in by_rule]
+
+
 def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every row with its :class:`TextCounts`, ``base_failed``, the first ``rule`` that rejects it, and ``kept``.
 

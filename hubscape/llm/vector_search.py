@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, sqrt
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubscape.llm.execution import map_rows, stored
-from hubscape.llm.kmeans_tree import Node, grow_tree, squared_distances
+from hubscape.llm.execution import map_rows, stored, table_of
+from hubscape.llm.kmeans_tree import NODE_TYPE, Node, grow_tree, squared_distances
 from hubscape.llm.sampling import hash_sample
 from hubscape.operators.groups import spread, top_rows
 from hubscape.operators.tasks import Columns, apply_in_blocks, arrays
+from hubscape.sources.outputs import Output
 
 log = logging.getLogger(__name__)
 
 _LEAVES_PER_REGION = 16
+_LAYOUT_TYPE = "dimension int, leaf_sizes array<bigint>, block_rows int"
 
 
 class Calibration(NamedTuple):
@@ -93,6 +95,24 @@ class VectorIndex:
         rank = "row_number() over (partition by query_id order by score, vec_id) as rank"
         return nearest.selectExpr("query_id", rank, "vec_id", "score", "leaf")
 
+    def save(self, output: Output) -> None:
+        """Replace the index stored at ``output``, so that later applications can search without building it."""
+        spark, layout = output.spark, (self.dimension, self.leaf_sizes.astype(np.int64), self.block_rows)
+        output.write_data_folder(
+            {
+                "nodes": table_of(spark, list(self.tree.rows()), NODE_TYPE),
+                "layout": table_of(spark, [layout], _LAYOUT_TYPE),
+                "entries": self.entries,
+            }
+        )
+
+    @classmethod
+    def load(cls, output: Output) -> Self:
+        """The index stored at ``output``. Only its tree is fetched; the vectors stay where they are."""
+        nodes, layout, entries = output.read_data_folder("nodes", "layout", "entries")
+        dimension, leaf_sizes, block_rows = layout.first()
+        return cls(Node.from_rows(nodes.collect()), dimension, np.array(leaf_sizes), entries, block_rows)
+
     def _usable(self, vectors: DataFrame) -> DataFrame:
         return _sound(vectors).where(F.size("embedding") == self.dimension)
 

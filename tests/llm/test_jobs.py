@@ -10,7 +10,9 @@ import pytest
 from hubscape.catalog import jobs_in
 from hubscape.llm import jobs
 from hubscape.llm.license_texts import TEMPLATES
+from hubscape.llm.quality import judge_quality, load_quality_rules, save_quality_rules
 from hubscape.session import run_together
+from hubscape.sources.outputs import Output
 from tests.llm.support import by_sql, rows_of
 from tests.support import assert_same_rows, grouped, records
 
@@ -50,6 +52,15 @@ def test_quality_rules_from_a_third_of_the_labels_agree_with_the_rest(spark, sma
     assert np.mean([kept[label["doc_id"]] == label["quality"] for label in rows_of(small_dir, "labels")]) > 0.93
 
 
+def test_stored_quality_rules_judge_as_the_job_did(spark, small_dir, tmp_path):
+    found = records(jobs.quality_rules(spark, small_dir, str(tmp_path)))
+    output, docs = Output(spark, str(tmp_path))["quality_rules"], spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert any(row["rule"] for row in found)
+    assert_same_rows(records(judge_quality(docs, load_quality_rules(output)).select(*found[0])), found)
+    save_quality_rules([], output)
+    assert load_quality_rules(output) == []
+
+
 def test_held_out_documents_get_their_language(spark, small_dir, documents):
     found = records(jobs.language_id(spark, small_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in found)

@@ -1,6 +1,7 @@
 import pytest
 
-from hubscape.llm.language import identify_language, train_language_model
+from hubscape.llm.language import LanguageModel, identify_language, train_language_model
+from hubscape.sources.outputs import Output
 from tests.llm.support import DOCUMENT, kept_their_columns, prose, table, with_clashing_columns
 from tests.support import records
 
@@ -29,6 +30,14 @@ def test_an_unknown_language_is_rejected(spark, model):
     assert row["language"] == "und" and row["nearest_language"] in model.languages
 
 
+def test_a_stored_model_gives_the_same_verdicts(spark, model, tmp_path):
+    model.save(Output(spark, str(tmp_path)))
+    loaded = LanguageModel.load(Output(spark, str(tmp_path)))
+    docs = table(spark, [(n, prose(n, 1 + n, STYLES[n % 4][1] + "qxz")) for n in range(40)])
+    assert records(identify_language(docs, loaded)) == records(identify_language(docs, model))
+    assert loaded.least_scores == model.least_scores
+
+
 def test_odd_rows(spark, model):
     mostly_south = f"{prose(0, 300, STYLES[0][1])} {prose(0, 200_000, STYLES[1][1])}"
     rows = [(1, None), (2, ""), (3, "12 ½ ́ 😀"), (None, mostly_south), (5, "αβ"), (5, "αβ")]
@@ -38,7 +47,9 @@ def test_odd_rows(spark, model):
     assert all((row["score"] == 0) == (row["nearest_language"] == "und") for row in found) and kept_their_columns(found)
 
 
-def test_without_training_texts_nothing_is_determined(spark):
+def test_without_training_texts_nothing_is_determined(spark, tmp_path):
     untrained = train_language_model(table(spark, [], LABELLED))
     assert [row["language"] for row in records(identify_language(table(spark, [(1, "text")]), untrained))] == ["und"]
     assert records(identify_language(table(spark, []), untrained)) == []
+    untrained.save(Output(spark, str(tmp_path)))
+    assert LanguageModel.load(Output(spark, str(tmp_path))).classify(b"text") == ("und", 0, True)

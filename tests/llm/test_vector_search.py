@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from hubscape.llm.kmeans_tree import grow_tree
-from hubscape.llm.vector_search import build_index
+from hubscape.llm.vector_search import VectorIndex, build_index
+from hubscape.sources.outputs import Output
 from tests.llm.support import table, with_clashing_columns
 from tests.support import grouped, records
 
@@ -60,6 +61,13 @@ def test_the_calibrated_recall_holds_for_other_queries_at_a_part_of_the_leaves(i
     assert [row["score"] for row in found] == pytest.approx(distances, rel=1e-14)
 
 
+def test_a_stored_index_finds_the_same_neighbours(spark, index, rows, tmp_path):
+    index.save(Output(spark, str(tmp_path)))
+    loaded, queries = VectorIndex.load(Output(spark, str(tmp_path))), rows.where("vec_id % 50 = 0")
+    assert list(loaded.tree.rows()) == list(index.tree.rows()) and np.array_equal(loaded.leaf_sizes, index.leaf_sizes)
+    assert ranked(records(loaded.nearest(queries, 10, 2))) == ranked(records(index.nearest(queries, 10, 2)))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 2.0, 3.0]]
     rows = [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [0.0, 9.0]), (3, [3.0, 1.0]), (None, [3.0, 0.0])]
@@ -69,6 +77,8 @@ def test_odd_rows(spark):
     assert sorted(row["score"] for row in found if row["query_id"] == 1) == [1, 5]
 
 
-def test_an_empty_index_finds_nothing(spark):
-    nothing = table(spark, [], VECTOR)
-    assert records(build_index(nothing).search(table(spark, [(1, [1.0])], VECTOR))) == []
+def test_an_empty_index_finds_nothing(spark, tmp_path):
+    empty = build_index(table(spark, [], VECTOR))
+    assert records(empty.search(table(spark, [(1, [1.0])], VECTOR))) == []
+    empty.save(Output(spark, str(tmp_path)))
+    assert VectorIndex.load(Output(spark, str(tmp_path))).entries.isEmpty()
