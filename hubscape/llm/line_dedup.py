@@ -133,7 +133,7 @@ def _coarsest_variants(max_edits: int) -> list[dict[str, Column]]:
         length = F.col("chars") - sum(cuts)
         width = F.ceil((length + 1) / (max_edits + 1)).cast("int")
         whole = [
-            _Stretch(F.lit(0), F.lit(cut), F.substring("line", F.lit(sum(cuts[:mark]) + 1), length + cut))
+            _Stretch(F.lit(0), F.lit(cut), _without_ends(sum(cuts[:mark]), sum(cuts[mark + 1 :])))
             for mark, cut in enumerate(cuts)
         ]
         for chosen in combinations_with_replacement(range(max_edits + 1), max_edits):
@@ -143,6 +143,11 @@ def _coarsest_variants(max_edits: int) -> list[dict[str, Column]]:
     return variants
 
 
+def _without_ends(head: int, tail: int) -> Column:
+    """``line`` less so many characters at each end. Spark walks through a whole substring, so none is cut in vain."""
+    return F.substring("line", F.lit(head + 1), F.col("chars") - (head + tail)) if head or tail else F.col("line")
+
+
 def _narrowed(
     key: Column, stretches: Sequence[_Stretch], offsets: Sequence[Column], width: Column
 ) -> dict[str, Column]:
