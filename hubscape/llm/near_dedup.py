@@ -6,9 +6,9 @@
 3. Within a family, such candidates are confirmed on their full sets. A text that shares no bucket is never moved.
 
 Steps 2 and 3 never list pairs: a task takes a bounded block of one bucket or family and returns one link per
-member. A group that needs several blocks is first dealt into overlapping ones, which connects its main body in
-linear time. Only the *strays* outside that body then meet the other blocks, and only if enough of their shingles
-occur elsewhere for a link to be possible. So no group is ever cut short.
+member. A group that needs several blocks is first dealt into overlapping ones, which connects its *bodies*, the
+large components, in linear time. A member then meets the blocks of a larger body, or of the loose rest, only if
+enough of its shingles occur there for a link to be possible. So no group is ever cut short.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +24,7 @@ from hubscape.llm.components import connected_components
 from hubscape.llm.corpus import KEY, keyed, unpacked
 from hubscape.llm.execution import map_groups, per_text, sifted, stored
 from hubscape.llm.minhash import SKETCH_TYPE, MinHash
+from hubscape.llm.shingle_bounds import ShingleBounds, shingle_sets
 from hubscape.operators.groups import evaluate_once, lookup_join, top_rows
 from hubscape.session import release
 
@@ -34,6 +35,11 @@ _SHINGLES_PER_PLACE = 2048
 # A crowded group is first dealt into so many times its blocks: small ones connect it with fewer comparisons.
 _FINER = 8
 
+# So many of a group's largest components are searched one by one, as parts of it. All others form the loose part.
+_BODIES = 16
+_LOOSE = -1
+_PART = ["group", "part"]
+
 # For the members of one block, a function from a member and some others to those of them that it is linked to.
 Matcher = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
 
@@ -123,28 +129,55 @@ class _Linker:
         links = _links(dealt.join(contents, "node"), ["group", "block"], matcher)
         components = connected_components(links)
         if not crowded.isEmpty():
-            tiles = self._stray_tiles(sized.where("blocks > 1"), components)
-            links = _links(tiles.join(contents, "node"), ["group", "stray_block", "block"], matcher)
-            components = _joined(components, connected_components(links))
+            unsettled = self._unsettled(sized.where("blocks > 1").drop("blocks"), components)
+            if not unsettled.isEmpty():
+                seekers, sought = self._meetings(unsettled)
+                tiles = self._tiles(seekers, sought).join(contents, "node")
+                links = _links(tiles, [*_PART, "seeker_block", "block"], matcher)
+                components = _joined(components, connected_components(links))
+                release(seekers, sought)
+            release(unsettled)
         release(sized, crowded)
         return components
 
     def _blocks(self) -> Column:
         return F.least(F.ceil(F.sum("places") / self.block_places), F.count("*"))
 
-    def _stray_tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """Bring each block of a group's strays together with each block of all its members."""
+    def _unsettled(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """The members of groups that are still divided, as far as they could be alike with any other."""
         members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         divided = members.groupBy("group").agg(F.expr("min(component) != max(component) as divided")).where("divided")
-        members = stored(self._without_hopeless(lookup_join(members, divided, ["group"], "left_semi")))
-        sizes = members.groupBy("group", "component").count()
-        bodies = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("body"))
-        strays = stored(lookup_join(members, bodies, ["group"]).where("component != body").drop("body"))
-        stray_blocks = strays.groupBy("group").agg(self._blocks().alias("stray_blocks"))
+        members = lookup_join(members, divided, ["group"], "left_semi")
+        bounds = ShingleBounds(self.minhash, shingle_sets(self.minhash, self.candidates, members))
+        return stored(bounds.reaching_other_nodes(members))
+
+    def _meetings(self, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members with each ``part`` of their group that they must search, and with the part they belong to."""
+        bounds = ShingleBounds(self.minhash, stored(shingle_sets(self.minhash, self.candidates, unsettled)))
+        members = stored(bounds.reaching_other_components(unsettled))
+        sizes = members.groupBy("group", "component").agg(F.sum("places").alias("places"))
+        size = F.struct("places", "component")
+        largest = top_rows(sizes.where(F.col("places") > self.block_places), ["group"], [size.desc()], _BODIES)
+        largest_first = F.sort_array(F.collect_list(size), asc=False)["component"]
+        bodies = largest.groupBy("group").agg(largest_first.alias("bodies"))
+        sought = stored(
+            lookup_join(members, bodies, ["group"], "left")
+            .withColumn("rank", F.expr("int(array_position(bodies, component))"))
+            .withColumn("part", F.expr(f"if(rank > 0, component, {_LOOSE})"))
+        )
+        facing = sought.withColumn("part", F.expr("explode(if(rank > 0, slice(bodies, 1, rank - 1), bodies))"))
+        seekers = stored(bounds.reaching_part(facing).unionByName(sought.where(F.col("part") == _LOOSE)))
+        release(bounds.sets, members)
+        return seekers, sought
+
+    def _tiles(self, seekers: DataFrame, sought: DataFrame) -> DataFrame:
+        """Bring each block of those that search a part together with each block of its members."""
+        seeker_blocks = seekers.groupBy(*_PART).agg(self._blocks().alias("seeker_blocks"))
+        counts = sought.groupBy(*_PART).agg(self._blocks().alias("blocks")).join(seeker_blocks, _PART)
 
         def side(rows: DataFrame, own: str, other: str, seeks: bool) -> DataFrame:
-            return lookup_join(rows, stray_blocks, ["group"]).select(
-                "group",
+            return lookup_join(rows, counts, _PART).select(
+                *_PART,
                 "node",
                 "component",
                 _block(F.col(f"{own}s"), 0).alias(own),
@@ -153,22 +186,7 @@ class _Linker:
                 F.lit(not seeks).alias("is_sought"),
             )
 
-        return side(strays, "stray_block", "block", True).unionByName(side(members, "block", "stray_block", False))
-
-    def _without_hopeless(self, members: DataFrame) -> DataFrame:
-        """Leave out the members that have too many shingles of their own to be alike with any other member.
-
-        These are the documents that crowd a bucket through a common passage, and the heavily edited copies.
-        """
-        minhash = self.minhash
-        hashes = per_text(F.col("text"), lambda text: minhash.shingle_hashes(text).view(np.int64), "array<bigint>")
-        texts = self.candidates.join(members.select("node").distinct(), "node")
-        shingles = texts.select("node", F.explode_outer(hashes).alias("shingle"))
-        holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        private = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
-        common = F.col("n_shingles") - F.coalesce("private", F.lit(0))
-        union = F.col("n_shingles") + F.greatest(F.col("fewest") - common, F.lit(0))
-        return members.join(private, "node", "left").where(minhash.reaches_threshold(common, union)).drop("private")
+        return side(seekers, "seeker_block", "block", True).unionByName(side(sought, "block", "seeker_block", False))
 
 
 def _joined(components: DataFrame, merged: DataFrame) -> DataFrame:
