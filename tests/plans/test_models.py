@@ -232,6 +232,16 @@ def test_tree_trace_lists_the_same_hours_as_the_baseline_trace(spark, results, l
     assert_same_rows(trace.to_dict("records"), expected.to_dict("records"))
 
 
+def test_tree_trace_scores_only_the_hours_that_it_shows(spark, tmp_path, monkeypatch):
+    predict = create_autospec(PooledModel.predict, side_effect=PooledModel.predict)
+    monkeypatch.setattr(PooledModel, "predict", predict)
+    monkeypatch.setattr(TrainingSet, "fit", lambda training, _: PooledModel(training.levels, None, training.target))
+    trace = forecasts.tree_forecast_trace(spark, write_tables(tmp_path, **awkward_tables.rhythmic_demand_tables()))
+    assert predict.call_count == len(forecasts.TREE_MODELS)
+    for hours in (trace, *(call.args[1] for call in predict.call_args_list)):
+        assert hours.groupBy(*AREA).count().agg(F.max("count")).first()[0] == baselines.TRACE_HOURS
+
+
 def test_trees_also_beat_the_baselines_on_a_random_split(results):
     table = results[forecasts.random_split_comparison].sort_values("rmsle_rank")
     assert set(table.model[:4]) == set(forecasts.TREE_MODELS) and set(table.model[4:]) == set(MODELS)
