@@ -323,3 +323,20 @@ def test_the_best_round_of_the_log_model_is_stored(results, output):
     assert 1 < stored.iteration <= tuning.LOG_BOOSTING.trees
     forecast = results[tuning.log_boosting_forecast]
     assert np.allclose(forecast.prediction, np.expm1(forecast.log_prediction))
+
+
+def test_the_log_model_of_many_hours_runs_no_round_twice(spark, monkeypatch):
+    hours = spark.range(300_000).selectExpr(
+        "'north' as province",
+        "string(id div 240) as district",
+        "date '2021-03-01' + int(id div 24 % 10) as order_date",
+        "int(id % 24) as order_hour",
+        "1 + id % 24 as demand",
+        *(f"0d as {measure}" for measure in ("temp_c", "rain_mm", "snow_cm")),
+    )
+    fit = create_autospec(TrainingSet.fit, side_effect=TrainingSet.fit)
+    monkeypatch.setattr(TrainingSet, "fit", fit)
+    settings = replace(tuning.LOG_BOOSTING, trees=4, max_depth=2)
+    model, rounds = tuning.fit_log_demand(base_features(hours).withColumn("split", F.lit("train")), settings)
+    assert [call.args[1] for call in fit.call_args_list] == [settings]
+    assert model.trees.getNumTrees == rounds == 4
