@@ -7,7 +7,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubscape.operators.groups import lookup_join, top_rows
+from hubscape.operators.groups import lookup_join, tasks_for, top_rows
 from hubscape.sources.filesystem import child_names
 from hubscape.sources.outputs import Output, Version
 
@@ -27,6 +27,8 @@ class UpsertTable:
 
     A table that is ``dated_by`` one of its keys is divided by month. Reads can then leave out other months, and a
     snapshot holds only the months that changed since the last one.
+
+    Tasks are sized by their rows. Spark goes by compressed bytes, of which such rows have very few.
     """
 
     def __init__(
@@ -54,11 +56,17 @@ class UpsertTable:
         Both act before older rows are weeded out, so they may use only columns that never change for a key.
         Given the first and last of some ``days``, a dated table opens only their months.
         """
-        paths = self._live_paths(lambda month: not days or str(days[0])[:7] <= month <= str(days[1])[:7])
-        return self._newest_rows(paths, where, matching).where(f"not {REMOVED}").drop(REMOVED)
+        return self._newest_rows(self._paths_of(days), where, matching).where(f"not {REMOVED}").drop(REMOVED)
+
+    def stored_rows(self, days: Sequence[date] | None = None) -> int:
+        """A cheap upper bound on the number of rows that :meth:`read` gives: it includes replaced ones."""
+        return self._scan(self._paths_of(days)).count()
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace one row per key. A true :data:`REMOVED` column takes its key out instead."""
+        """Insert or replace one row per key. A true :data:`REMOVED` column takes its key out instead.
+
+        The ``changes`` are written by the tasks that hold them.
+        """
         if self.applied(label):
             return
         self._append(changes, label)
@@ -74,29 +82,36 @@ class UpsertTable:
     def _newest_rows(
         self, paths: list[str], where: Column | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
-        rows = self.output.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {_SEQUENCE} int").parquet(*paths)
+        rows = stored = self._scan(paths)
         if not paths:
-            return rows.drop(_SEQUENCE).limit(0)
+            return rows.drop(_SEQUENCE)
         columns = rows.columns[:-1]
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
             rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
         if len(paths) > 1:
-            rows = top_rows(rows, self.keys, [F.desc(_SEQUENCE)])
+            rows = top_rows(rows.repartition(tasks_for(stored.count()), *self.keys), self.keys, [F.desc(_SEQUENCE)])
         return rows.select(*columns)
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        rows = self.output.spark.read.schema(f"{self.schema}, {REMOVED} boolean, {_SEQUENCE} int").parquet(*paths)
+        return rows if paths else rows.limit(0)
+
     def _append(self, rows: DataFrame, label: str) -> None:
         newest = next(self.output.versions(), None)
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         rows = rows.withColumns({REMOVED: removed, _SEQUENCE: F.lit(newest.number + 1 if newest else 1)})
         if self.dated_by:
-            rows = rows.withColumn(_MONTH, F.date_format(self.dated_by, "yyyy-MM")).hint("rebalance", _MONTH)
+            rows = rows.withColumn(_MONTH, F.date_format(self.dated_by, "yyyy-MM"))
         self.output.write_table(rows, [_MONTH] if self.dated_by else [], label)
 
     def _recent_merges(self) -> list[Version]:
         return list(takewhile(lambda version: version.label != _SNAPSHOT, self.output.versions()))
 
+    def _paths_of(self, days: Sequence[date] | None) -> list[str]:
+        return self._live_paths(lambda month: not days or str(days[0])[:7] <= month <= str(days[1])[:7])
+
     def _live_paths(self, is_wanted: Callable[[str], bool]) -> list[str]:
         recent, snapshots = self._recent_merges(), self.output.versions(_SNAPSHOT)
         if not self.dated_by:

@@ -4,8 +4,10 @@ from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from hubscape.operators.groups import TASK_ROWS
 from hubscape.plans import features, mart, orders
 from hubscape.sources.outputs import Output
 from hubscape.sources.upserts import UpsertTable
@@ -117,3 +119,19 @@ def test_estimated_quantiles_keep_their_rank_error(spark, request, tables):
         assert row["n"] == len(values) and row["estimate"] in values
         assert sum(value < row["estimate"] for value in values) <= rank + allowed
         assert sum(value <= row["estimate"] for value in values) >= rank - allowed
+
+
+def test_a_large_load_of_one_month_is_merged_in_bounded_tasks(spark, tmp_path):
+    output, day, count = Output(spark, str(tmp_path)), date(2021, 3, 1), TASK_ROWS + 50_000
+    hours = spark.range(count).selectExpr(
+        "'north' as province",
+        "string(id div 24) as district",
+        f"date '{day}' as order_date",
+        "int(id % 24) as order_hour",
+        "2L as demand",
+        *(f"0d as {measure}" for measure in ("temp_c", "rain_mm", "snow_cm")),
+    )
+    for load in ("2021-03", "2021-04"):
+        mart.merge_load(mart.merged_mart_table(output), mart.as_mart(hours), load, "first", (day, day))
+    assert mart.read_merged_mart(output).groupBy("demand", "loads").count().collect() == [(4, 2, count)]
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= TASK_ROWS
