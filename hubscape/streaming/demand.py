@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hubscape.operators.groups import tasks_for
 from hubscape.plans.mart import as_mart
 from hubscape.plans.orders import AREA, AREA_HOUR, hourly_orders, orders_hourly, rejected_orders
 from hubscape.plans.profiles import outlier_fences
@@ -84,14 +85,14 @@ def track_mart(orders: DataFrame, readings: DataFrame, output: Output, interval:
         weather = hourly_weather(batch.where("reading is not null").select("reading.*"))
         weather = keyed_like_orders(weather.withColumn("reading", F.struct("obs_id", *WEATHER_MEASURES)))
         arrived = checkpoint(hours.unionByName(weather.select(*PROVINCE_HOUR, "reading"), allowMissingColumns=True))
-        days = arrived.agg(F.min("order_date"), F.max("order_date")).first()
-        if None in tuple(days):
+        count, *days = arrived.agg(F.count("*"), F.min("order_date"), F.max("order_date")).first()
+        if not count:
             return
         stored = table.read(F.col("order_date").between(*days), arrived.select(*PROVINCE_HOUR), days)
         remembered = stored.selectExpr("*", "demand as old_demand", "reading.obs_id as old_id")
         merged = (
             arrived.unionByName(remembered, allowMissingColumns=True)
-            .repartition(*PROVINCE_HOUR)
+            .repartition(tasks_for(count + table.stored_rows(days)), *PROVINCE_HOUR)
             .groupBy(*AREA_HOUR)
             .agg(
                 F.sum("demand").alias("demand"),

@@ -2,13 +2,15 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from hubscape.operators.groups import TASK_ROWS
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_table
 from hubscape.sources.upserts import UpsertTable
 from hubscape.streaming import demand, places
-from hubscape.streaming.runner import read_stream
+from hubscape.streaming.runner import finish, read_stream
 from tests import awkward_tables
 from tests.support import Stopped, assert_same_rows, records, sql_records, write_rows, write_tables
 
@@ -97,3 +99,26 @@ def test_a_running_query_withdraws_listings_when_an_earlier_category_arrives(spa
             assert {row["listing_id"] for row in records(places.store_list_table(output).read())} == kept
     finally:
         query.stop()
+
+
+def test_a_large_batch_is_merged_in_bounded_tasks_however_few_partitions_are_set(spark, tmp_path):
+    session, count = spark.newSession(), TASK_ROWS + 50_000
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    feeds = {
+        "delivery_orders": session.range(count).selectExpr(
+            "'2021-03-01' as order_date",
+            "int(id % 24) as order_hour",
+            "'north' as province",
+            "string(id div 24) as district",
+            "2L as order_count",
+        ),
+        "weather_obs": session.range(24).selectExpr(
+            "id as obs_id", "'north' as province", "printf('2021-03-01 %02d:00', id) as observed_at", "5d as temp_c"
+        ),
+    }
+    for name, rows in feeds.items():
+        rows.write.parquet(str(tmp_path / name))
+    output = Output(session, str(tmp_path))
+    finish(demand.track_mart(*(read_stream(session, str(tmp_path / name), name) for name in feeds), output))
+    assert demand.read_live_mart(output).groupBy("demand", "temp_c").count().collect() == [(2, 5.0, count)]
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "live_mart").rglob("*.parquet")) <= TASK_ROWS
