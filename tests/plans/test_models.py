@@ -225,6 +225,15 @@ def test_tree_comparison_ranks_the_stored_predictions(results, output):
     assert predictions.query("model in ('decision_tree', 'random_forest')").prediction.min() >= 0
 
 
+def test_the_compared_trees_read_their_hours_from_one_stored_table(spark, awkward_dir, monkeypatch):
+    predict = create_autospec(PooledModel.predict, side_effect=PooledModel.predict)
+    monkeypatch.setattr(PooledModel, "predict", predict)
+    monkeypatch.setattr(TrainingSet, "fit", lambda training, _: PooledModel(training.levels, None, training.target))
+    assert forecasts.tree_model_comparison(spark, awkward_dir).count() == predict.call_count == 4
+    (files,) = {frozenset(call.args[1].inputFiles()) for call in predict.call_args_list}
+    assert files and all(name.endswith(".parquet") and awkward_dir not in name for name in files)
+
+
 def test_tree_trace_lists_the_same_hours_as_the_baseline_trace(spark, results, learnable_dir):
     tree = results[forecasts.decision_tree_forecast].rename(columns={"prediction": "decision_tree"})
     expected = baselines.forecast_trace_first60(spark, learnable_dir).toPandas()[[*KEY, "sample_index"]].merge(tree)
