@@ -308,6 +308,27 @@ def test_a_grid_search_repeats_only_the_fits_that_are_missing_or_out_of_date(spa
     assert search(with_late_orders("train"), finished)[1] == 3
 
 
+@pytest.mark.parametrize("days, fits", [(60, 3), (10, 6)])
+def test_leaf_limits_share_a_fit_only_where_they_give_the_same_trees(spark, tmp_path, monkeypatch, days, fits):
+    # The last hour of the day asks for a leaf of its own, which ten days cannot fill with twelve rows.
+    hours = spark.range(24 * days, numPartitions=1).selectExpr(
+        "'north' as province",
+        "'harbour' as district",
+        "date '2021-03-01' + int(id div 24) as order_date",
+        "int(id % 24) as order_hour",
+        "if(id % 24 = 23, 50, 1) + id % 5 as demand",
+        "'train' as split",
+    )
+    grid = [replace(tuning.GRID[0], trees=1, max_depth=1, min_leaf_rows=rows) for rows in (12, 1)]
+    apart = [tuning.search_grid(hours, Output(spark), [settings]).first().cv_r2 for settings in grid]
+    fit = create_autospec(TrainingSet.fit, side_effect=TrainingSet.fit)
+    monkeypatch.setattr(TrainingSet, "fit", fit)
+    for _ in ("first search", "search on stored scores"):
+        together = tuning.search_grid(hours, Output(spark, str(tmp_path)), grid).orderBy(F.desc("min_leaf_rows"))
+        assert [row.cv_r2 for row in together.collect()] == pytest.approx(apart, abs=1e-12)
+        assert fit.call_count == fits
+
+
 def test_tuning_study_improves_on_the_untuned_stage(results, learnable_dir, tiny_dir, output):
     table = results[tuning.tuned_model_stages].set_index(["split", "stage"])
     hours = fitted_hours(learnable_dir, "demand_mart_visibility")
