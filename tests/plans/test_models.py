@@ -329,6 +329,25 @@ def test_leaf_limits_share_a_fit_only_where_they_give_the_same_trees(spark, tmp_
         assert fit.call_count == fits
 
 
+def test_all_lengths_of_a_fit_are_scored_in_one_pass_over_the_held_out_hours(spark, monkeypatch):
+    hours = spark.range(240, numPartitions=1).selectExpr(
+        "'north' as province",
+        "'harbour' as district",
+        "date '2021-03-01' + int(id div 24) as order_date",
+        "int(id % 24) as order_hour",
+        "1 + id % 24 + id % 5 as demand",
+        "'train' as split",
+    )
+    score = create_autospec(tuning.regression_scores, side_effect=tuning.regression_scores)
+    monkeypatch.setattr(tuning, "regression_scores", score)
+    grid = [replace(tuning.UNTUNED, trees=trees, max_depth=1) for trees in (3, 1, 2)]
+    one, two, three = tuning.search_grid(hours, Output(spark), grid).orderBy("trees").collect()
+    assert one.cv_r2 < two.cv_r2 < three.cv_r2
+    plans = [call.args[0]._jdf.queryExecution().optimizedPlan().toString() for call in score.call_args_list]
+    scans = [sum("LogicalRDD" in line and "order_hour" in line for line in plan.splitlines()) for plan in plans]
+    assert scans == [1] * tuning.FOLDS
+
+
 def test_tuning_study_improves_on_the_untuned_stage(results, learnable_dir, tiny_dir, output):
     table = results[tuning.tuned_model_stages].set_index(["split", "stage"])
     hours = fitted_hours(learnable_dir, "demand_mart_visibility")
