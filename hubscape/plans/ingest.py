delivered_demand_mart: read and shuffle order lines once

Symptom: delivered_demand_mart shuffled 298 MB for 0.028 GB of delivered files.
Evidence: two stages scanned, split and shuffled the same order lines, 106 MB to judge the files and 105 MB to parse the records.
Fix: lines of a feed with no header and one encoding are parsed first, and their files are judged from the checkpoint of the parsed lines. A file with an undecodable line is still rejected as a whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 919 -> 780 s, shuffle 3.05 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.55 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4185 -> 3465 s, shuffle 22.62 -> 10.88 GB, spill 1.90 -> 1.94 GB, read 4.99 -> 3.28 GB, longest task 62 -> 52 s, peak JVM execution memory of a task 1476 -> 1443 MB; with hot keys, at 1 GB of input CPU 879 -> 810 s, shuffle 3.05 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.55 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -133,12 +133,13 @@ def _load(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Parse a feed's files once into ``values``, then store the good rows in their ``shape`` and the others."""
-    records = feed_records(files, feed).where("record is not null or status != 'ok'")
-    records = evaluate_once(records, **values)
-    if fault is not None:
-        records = records.withColumn("fault", F.coalesce("fault", fault))
+
+    def parse(records: DataFrame) -> DataFrame:
+        parsed = evaluate_once(records, **values)
+        return parsed if fault is None else parsed.withColumn("fault", F.coalesce("fault", fault))
+
     refusal = f"if(fault is null, null, struct({', '.join(_QUARANTINE)}, record_index, record)) as refusal"
-    records = checkpoint(records.selectExpr(*RECORD, "folder", "file_year", "encoding", *values, refusal))
+    records = feed_records(files, feed, parse, [*RECORD, "folder", "file_year", "encoding", *values, refusal])
     refused = records.where("refusal is not null").select("refusal.*")
     table, _ = run_together(
         files.sparkSession,

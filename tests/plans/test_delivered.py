@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubscape.plans import delivered
-from hubscape.sources.deliveries import FEEDS, read_lines
+from hubscape.plans.ingest import load_orders
+from hubscape.sources.deliveries import FEEDS, delivered_lines, read_lines
 from hubscape.sources.outputs import Output
 from tests.support import records, write_tables
 
@@ -77,6 +78,62 @@ def test_the_mart_sums_all_orders_under_the_last_delivered_reading(spark, tiny_d
     assert reasons == {"undecodable", "missing_columns", "malformed_record", "bad_time"}
 
 
+def order_line(count: int | str) -> bytes:
+    # An order record made up for the tests.
+    return f"2021-03-01,12,치킨,솔도,솔구,{count}\n".encode()
+
+
+def test_order_lines_are_read_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", order_files=[(key, "a.csv", order_line(key) * 5) for key in range(4)])
+    lines, seen = delivered_lines(spark, data_dir, "orders", "order_files"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert load_orders(lines.mapInArrow(counted, lines.schema), Output(spark, str(tmp_path))).count() == 20
+    assert seen.value == lines.count()
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_order_files_are_loaded_or_rejected_as_a_whole(spark, tmp_path, broadcast_limit):
+    # The damage in these files is made up for the test.
+    files = [
+        (1, "mixed.csv", codecs.BOM_UTF8 + order_line("1\r") + b"\nshort\n" + order_line("x") + order_line("")),
+        (2, "bad_end.csv", order_line(2) * 6000 + b"short\n\xff"),
+        (3, "empty.csv", b""),
+        (4, "no_bytes.csv", None),
+        (5, None, order_line(5)),
+        *[(6, "twice.csv", order_line(6))] * 2,
+        (7, "one_id.csv", order_line(7) + b"short"),
+        (7, "one_id_empty.csv", b""),
+        (7, "one_id_bad.csv", b"\xff"),
+        (None, "no_id.csv", order_line(8)),
+        (None, "no_id_bad.csv", b"\xff\n\xff"),
+    ]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    data_dir, output = write_tables(tmp_path / "in", order_files=files), Output(session, str(tmp_path))
+    orders = load_orders(delivered_lines(session, data_dir, "orders", "order_files"), output)
+    loaded = Counter(map(tuple, orders.select("file_id", "record_index", "order_count").collect()))
+    assert loaded == {(1, 0, 1): 1, (1, 4, None): 1, (5, 0, 5): 1, (6, 0, 6): 2, (7, 0, 7): 2}
+
+    refused = output["orders_quarantine"].read_table().orderBy("file_name", "record_index").collect()
+    assert [(row.file_id, row.file_name, row.reason, row.record_index, row.record) for row in refused] == [
+        (2, "bad_end.csv", "undecodable", None, None),
+        (1, "mixed.csv", "malformed_record", 2, "short"),
+        (1, "mixed.csv", "bad_count", 3, order_line("x").decode().strip()),
+        (4, "no_bytes.csv", "undecodable", None, None),
+        (None, "no_id_bad.csv", "undecodable", None, None),
+        (7, "one_id.csv", "malformed_record", 1, "short"),
+        (7, "one_id_bad.csv", "undecodable", None, None),
+        (7, "one_id_empty.csv", "malformed_record", 1, "short"),
+    ]
+    for row in refused:
+        assert (row.missing, row.columns_found) == (([], [*FEEDS["orders"].positions]) if row.record else (None, None))
+
+
 def test_the_projection_scales_every_measure_of_the_latest_files(spark, small_dir):
     rows, totals = [], Counter()
     for file, row in plain_records(small_dir, "footfall_files", "footfall"):
