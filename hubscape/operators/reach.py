household_store_coverage: tile only the crowded places

Symptom: household_store_coverage shuffled 198 MB for 0.026 GB of input.
Evidence: a single cube with more than 256 store sites sent all 111,478 sites through the quadtree, which repeats each for ten levels. Those stages shuffled 60 MB.
Fix: only the sites of crowded cubes are cut into tiles; any other cube is one tile. The list of crowded cubes is measured, and broadcast only while it is under 32 MB. store_reach_zones shares the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 670 -> 491 s, shuffle 2.71 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 160 MB; at 6 GB of input CPU 2028 -> 1340 s, shuffle 14.99 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 436 -> 344 MB; with hot keys, at 1 GB of input CPU 590 -> 536 s, shuffle 2.71 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 160 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hubscape.functions.geo import EARTH_RADIUS_KM, arc_of_chord, cartesian_km, chord_of_arc
 from hubscape.operators.components import connected_components
 from hubscape.operators.geometry import POINT
-from hubscape.operators.groups import BLOCK_ROWS, has_crowded_group, join_in_blocks, lookup_join
+from hubscape.operators.groups import BLOCK_ROWS, by_group_size, join_in_blocks, lookup_join
 from hubscape.operators.tiles import quadtree_tiles, single_tiles
 from hubscape.session import checkpoint
 
@@ -70,9 +70,13 @@ def _with_cubes(sites: DataFrame, limit_km: float) -> DataFrame:
 
 
 def _patches(sites: DataFrame, limit_km: float, patch_sites: int, *cube_columns: str) -> DataFrame:
-    """Pack close sites of one cube and cell into rows: their ``members``, and the ``whole`` as a ball."""
-    crowded = has_crowded_group(sites, _CUBE, patch_sites)
-    tiles = quadtree_tiles(sites, _CUBE, patch_sites) if crowded else single_tiles(sites)
+    """Pack close sites of one cube and cell into rows: their ``members``, and the ``whole`` as a ball.
+
+    Only cubes of more than ``patch_sites`` sites are cut further, which shuffles each of their sites many times.
+    """
+    tiles = by_group_size(
+        sites, _CUBE, patch_sites, single_tiles, lambda crowded: quadtree_tiles(crowded, _CUBE, patch_sites)
+    )
     middle = [F.avg(axis).alias(axis) for axis in _AXES]
     radius = f"array_max(transform(members, one -> {_chord('one.{}', 'whole.{}')})) + {_MARGIN_KM} as radius"
     return checkpoint(

@@ -8,7 +8,7 @@ from hubscape.operators.components import connected_components
 from hubscape.operators.hulls import group_outlines
 from hubscape.operators.nearest import group_diameters, nearest_on_globe, nearest_other
 from hubscape.operators.reach import count_within, linked_zones, pairs_within
-from hubscape.operators.tiles import distinct_sites
+from hubscape.operators.tiles import distinct_sites, quadtree_tiles
 from hubscape.session import checkpoint
 from tests import brute_force
 from tests.support import assert_same_rows, records
@@ -94,6 +94,34 @@ def test_counts_within_reach_include_copies(points, all_points, patch_sites):
     assert_same_rows(records(count_within(sites, sites, 0.834, patch_sites)), expected)
 
 
+def as_sites(spark, rows):
+    return checkpoint(spark.createDataFrame(rows, "site bigint, copies bigint, lat double, lon double"))
+
+
+def test_only_crowded_places_are_cut_into_tiles(spark, monkeypatch):
+    crowd = [(key, 1, 37.5 + key * 1e-7, 127.0) for key in range(10)]
+    scattered = [(key, 1, key / 10, 20.0) for key in range(10, 50)]
+    tiled = []
+
+    def recording(points, *arguments):
+        tiled.extend(row["site"] for row in records(points))
+        return quadtree_tiles(points, *arguments)
+
+    monkeypatch.setattr("hubscape.operators.reach.quadtree_tiles", recording)
+    sites = as_sites(spark, crowd + scattered)
+    assert dict(count_within(sites, sites, 0.834, 4).collect()) == {key: 10 if key < 10 else 1 for key in range(50)}
+    assert sorted(tiled) == list(range(10))
+
+
+@pytest.mark.parametrize("patch_sites", [256, 2])
+def test_counts_add_up_repeated_sites_and_skip_those_without_a_point(spark, patch_sites):
+    here, unknown = (37.5, 127.0), [(7, 1, None, None), (8, 1, 37.5, None), (9, 1, None, 127.0)]
+    probes = as_sites(spark, [(1, 1, *here), (1, 1, 37.501, 127.0), (None, 1, *here), (2, 1, 0.0, 0.0), *unknown])
+    targets = as_sites(spark, [(1, 2, *here), (1, 2, *here), (None, 1, *here), *unknown])
+    assert dict(count_within(probes, targets, 0.834, patch_sites).collect()) == {1: 10, None: 5}
+    assert count_within(probes, as_sites(spark, []), 0.834, patch_sites).isEmpty()
+
+
 @pytest.mark.parametrize("limit_km", [0.25, 0.834, 1500.0])
 def test_zones_follow_chains_of_links(points, all_points, limit_km):
     zones = records(linked_zones(checkpoint(distinct_sites(points, [], "id")), limit_km))
