household_store_coverage: send a home to four cells, not nine

Symptom: household_store_coverage shuffled 137 MB for 0.026 GB of input.
Evidence: its largest shuffle repeated 172,083 home sites for nine grid cells each, so the join with the stores read 1,583,885 rows and 50 MB.
Fix: the cells that hold the stores are twice as wide as the reach, so a home's circle touches four of them. Crowded cells are still joined in bounded blocks. store_reach_zones shares the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 670 -> 491 s, shuffle 2.71 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 160 MB; at 6 GB of input CPU 2028 -> 1340 s, shuffle 14.99 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 436 -> 344 MB; with hot keys, at 1 GB of input CPU 590 -> 536 s, shuffle 2.71 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 160 MB.

@@ -18,6 +18,9 @@ _AXES = ("x", "y", "z")
 _CELL = ("band", "slot")
 _CUBE = ("cube_x", "cube_y", "cube_z")
 
+# The side of the cells that hold patches, in limits. A circle touches four such cells, but nine of half the side.
+_PATCH_CELL_LIMITS = 2
+
 # Covers floating-point error where a bound, not a distance, decides.
 _MARGIN_KM = 1e-9
 
@@ -80,7 +83,7 @@ def _patches(sites: DataFrame, limit_km: float, patch_sites: int, *cube_columns:
     middle = [F.avg(axis).alias(axis) for axis in _AXES]
     radius = f"array_max(transform(members, one -> {_chord('one.{}', 'whole.{}')})) + {_MARGIN_KM} as radius"
     return checkpoint(
-        _in_cells(tiles, limit_km)
+        _in_cells(tiles, _PATCH_CELL_LIMITS * limit_km)
         .groupBy(*_CELL, *_CUBE, "tile", *cube_columns)
         .agg(
             F.collect_list(F.struct(*_AXES, "copies")).alias("members"),
@@ -98,43 +101,46 @@ def _reached(probes: DataFrame, patches: DataFrame, limit_km: float) -> DataFram
     """
     chord, to_middle, radius = chord_of_arc(limit_km), F.expr(_chord("{}", "whole.{}")), F.col("radius")
     parts = F.when(to_middle + radius <= chord, F.array("whole")).otherwise(F.col("members"))
+    around = _around(probes.withColumns(cartesian_km()), limit_km, _PATCH_CELL_LIMITS)
     return (
-        join_in_blocks(_around(probes.withColumns(cartesian_km()), limit_km), patches, _CELL)
+        join_in_blocks(around, patches, _CELL)
         .where(to_middle - radius <= chord)
         .withColumn("part", F.explode(parts))
         .where(F.expr(_chord("{}", "part.{}")) <= chord)
     )
 
 
-def _in_cells(points: DataFrame, limit_km: float) -> DataFrame:
-    """Replace coordinates by their cell: a ``band`` of latitude as high as the limit, and a ``slot`` in it."""
-    banded = points.withColumn("band", _band(limit_km)).withColumn("slots", _slots(limit_km))
-    return banded.withColumn("slot", F.expr(_slot(0))).drop("slots", *POINT)
+def _in_cells(points: DataFrame, cell_km: float) -> DataFrame:
+    """Replace coordinates by their cell: a ``band`` of latitude that is ``cell_km`` high, and a ``slot`` in it."""
+    banded = points.withColumn("band", _band(cell_km, 0)).withColumn("slots", _slots(cell_km))
+    return banded.withColumn("slot", F.pmod(_slot(0), "slots")).drop("slots", *POINT)
 
 
-def _around(points: DataFrame, limit_km: float) -> DataFrame:
-    """Repeat each point for the nine cells that its circle can touch."""
-    band = _band(limit_km)
-    banded = points.withColumn("band", F.explode(F.sequence(band - 1, band + 1))).withColumn("slots", _slots(limit_km))
-    slots = F.expr(f"explode(array_distinct(array({_slot(-1)}, {_slot(0)}, {_slot(1)})))")
-    return banded.withColumn("slot", slots).drop("slots", *POINT)
+def _around(points: DataFrame, limit_km: float, cell_limits: int = 1) -> DataFrame:
+    """Repeat each point for the cells that its circle can touch, a cell's side being ``cell_limits`` limits."""
+    cell_km, reach = cell_limits * limit_km, 1 / cell_limits
+    bands = F.sequence(_band(cell_km, -reach), _band(cell_km, reach))
+    banded = points.withColumn("band", F.explode(bands)).withColumn("slots", _slots(cell_km))
+    # Near a pole the circle may span all slots of a band; none is taken twice.
+    slots = F.sequence(_slot(-reach), F.least(_slot(reach), _slot(-reach) + F.col("slots") - 1))
+    return banded.withColumn("slot", F.explode(slots)).withColumn("slot", F.pmod("slot", "slots")).drop("slots", *POINT)
 
 
-def _band(limit_km: float) -> Column:
-    return F.floor(F.radians("lat") / _angle(limit_km))
+def _band(cell_km: float, offset: float) -> Column:
+    return F.floor(F.radians("lat") / _angle(cell_km) + offset)
 
 
-def _slots(limit_km: float) -> Column:
-    """How many slots a band has: each is as wide as the limit at the band's edge nearer to the pole."""
-    angle = _angle(limit_km)
+def _slots(cell_km: float) -> Column:
+    """How many slots a band has: each is ``cell_km`` wide at the band's edge nearer to the pole."""
+    angle = _angle(cell_km)
     edge = F.expr("greatest(abs(band), abs(band + 1))") * angle
     width = F.asin(math.sin(angle) / F.cos(edge))
     return F.when(edge + angle < math.pi / 2, F.floor(math.tau / width)).otherwise(1)
 
 
-def _slot(offset: int) -> str:
-    """Slots wrap at the antimeridian."""
-    return f"pmod(floor((lon + 180) / 360 * slots) + {offset}, slots)"
+def _slot(offset: float) -> Column:
+    """The slot that lies ``offset`` slots east of the point, not yet wrapped at the antimeridian."""
+    return F.floor((F.col("lon") + 180) / 360 * F.col("slots") + offset)
 
 
 def _angle(limit_km: float) -> float:

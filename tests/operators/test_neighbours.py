@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubscape.operators.components import connected_components
+from hubscape.operators.groups import join_in_blocks
 from hubscape.operators.hulls import group_outlines
 from hubscape.operators.nearest import group_diameters, nearest_on_globe, nearest_other
 from hubscape.operators.reach import count_within, linked_zones, pairs_within
@@ -113,6 +114,30 @@ def test_only_crowded_places_are_cut_into_tiles(spark, monkeypatch):
     assert sorted(tiled) == list(range(10))
 
 
+@pytest.mark.parametrize("limit_km", [0.834, 1500.0, 25_000.0])
+def test_four_cells_hold_all_that_a_probe_reaches(spark, monkeypatch, limit_km):
+    boxes = [
+        ((37.5, 127), (37.55, 127.06)),
+        ((-0.02, 179.98), (0.02, 180.02)),
+        ((89.93, -180), (90, 180)),
+        ((-90, -180), (-89.93, 180)),
+        ((-90, -180), (90, 180)),
+    ]
+    drawn = np.vstack([np.random.default_rng(5).uniform(*box, (200, 2)) for box in boxes])
+    spots = [(lat, (lon + 180) % 360 - 180) for lat, lon in drawn.tolist()]
+    copies = []
+
+    def recording(probes, *arguments):
+        copies.extend(row["count"] for row in records(probes.groupBy("site").count()))
+        return join_in_blocks(probes, *arguments)
+
+    monkeypatch.setattr("hubscape.operators.reach.join_in_blocks", recording)
+    sites = as_sites(spark, [(key, 1, *spot) for key, spot in enumerate(spots)])
+    expected = (brute_force.km_matrix(spots) <= limit_km).sum(axis=1).tolist()
+    assert dict(count_within(sites, sites, limit_km).collect()) == dict(enumerate(expected))
+    assert max(copies) <= 4
+
+
 @pytest.mark.parametrize("patch_sites", [256, 2])
 def test_counts_add_up_repeated_sites_and_skip_those_without_a_point(spark, patch_sites):
     here, unknown = (37.5, 127.0), [(7, 1, None, None), (8, 1, 37.5, None), (9, 1, None, 127.0)]
