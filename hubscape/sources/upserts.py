@@ -28,17 +28,25 @@ class UpsertTable:
     A table that is ``dated_by`` one of its keys is divided by month. Reads can then leave out other months, and a
     snapshot holds only the months that changed since the last one.
 
-    Tasks are sized by their rows. Spark goes by compressed bytes, of which such rows have very few.
+    Tasks are sized by their rows. Spark goes by compressed bytes, of which such rows have very few. Rows go to their
+    task by all keys, or only by those that the table is ``shuffled_by``, whose groups must then be small.
     """
 
     def __init__(
-        self, output: Output, schema: str, keys: Sequence[str], compact_after: int = 32, dated_by: str | None = None
+        self,
+        output: Output,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = 32,
+        dated_by: str | None = None,
+        shuffled_by: Sequence[str] = (),
     ) -> None:
         self.output = output
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
         self.dated_by = dated_by
+        self.shuffled_by = list(shuffled_by or keys)
 
     def applied(self, label: str) -> bool:
         """Whether the merge with this label is in the table."""
@@ -49,14 +57,19 @@ class UpsertTable:
         return [version.label for version in self.output.versions() if version.label != _SNAPSHOT]
 
     def read(
-        self, where: Column | None = None, matching: DataFrame | None = None, days: Sequence[date] | None = None
+        self,
+        where: Column | None = None,
+        matching: DataFrame | None = None,
+        days: Sequence[date] | None = None,
+        tasks: int | None = None,
     ) -> DataFrame:
         """The current rows, optionally only those that pass ``where`` and agree with a row of ``matching``.
 
         Both act before older rows are weeded out, so they may use only columns that never change for a key.
         Given the first and last of some ``days``, a dated table opens only their months.
+        A caller that shuffles the rows by ``shuffled_by`` as well can share that shuffle by naming its ``tasks``.
         """
-        return self._newest_rows(self._paths_of(days), where, matching).where(f"not {REMOVED}").drop(REMOVED)
+        return self._newest_rows(self._paths_of(days), where, matching, tasks).where(f"not {REMOVED}").drop(REMOVED)
 
     def stored_rows(self, days: Sequence[date] | None = None) -> int:
         """A cheap upper bound on the number of rows that :meth:`read` gives: it includes replaced ones."""
@@ -80,7 +93,7 @@ class UpsertTable:
             self._append(self.read(), _SNAPSHOT)
 
     def _newest_rows(
-        self, paths: list[str], where: Column | None = None, matching: DataFrame | None = None
+        self, paths: list[str], where: Column | None = None, matching: DataFrame | None = None, tasks: int | None = None
     ) -> DataFrame:
         rows = stored = self._scan(paths)
         if not paths:
@@ -91,7 +104,8 @@ class UpsertTable:
         if matching is not None:
             rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
         if len(paths) > 1:
-            rows = top_rows(rows.repartition(tasks_for(stored.count()), *self.keys), self.keys, [F.desc(_SEQUENCE)])
+            rows = rows.repartition(tasks or tasks_for(stored.count()), *self.shuffled_by)
+            rows = top_rows(rows, self.keys, [F.desc(_SEQUENCE)])
         return rows.select(*columns)
 
     def _scan(self, paths: list[str]) -> DataFrame:

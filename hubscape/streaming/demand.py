@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hubscape.operators.groups import tasks_for
+from hubscape.operators.groups import broadcast_if_small, tasks_for
 from hubscape.plans.mart import as_mart
 from hubscape.plans.orders import AREA, AREA_HOUR, hourly_orders, orders_hourly, rejected_orders
 from hubscape.plans.profiles import outlier_fences
@@ -37,7 +37,7 @@ def _mart_table(output: Output) -> UpsertTable:
     """The mart with the halves that still wait: hours without a reading, and readings without a district."""
     reading = "struct<obs_id:bigint,temp_c:double,rain_mm:double,snow_cm:double>"
     schema = f"{_HOUR_SCHEMA}, demand bigint, reading {reading}"
-    return UpsertTable(output["live_mart"], schema, AREA_HOUR, dated_by="order_date")
+    return UpsertTable(output["live_mart"], schema, AREA_HOUR, dated_by="order_date", shuffled_by=PROVINCE_HOUR)
 
 
 def alerts_table(output: Output) -> UpsertTable:
@@ -85,15 +85,19 @@ def track_mart(orders: DataFrame, readings: DataFrame, output: Output, interval:
         weather = hourly_weather(batch.where("reading is not null").select("reading.*"))
         weather = keyed_like_orders(weather.withColumn("reading", F.struct("obs_id", *WEATHER_MEASURES)))
         arrived = checkpoint(hours.unionByName(weather.select(*PROVINCE_HOUR, "reading"), allowMissingColumns=True))
-        count, *days = arrived.agg(F.count("*"), F.min("order_date"), F.max("order_date")).first()
+        # At most one row per province and hour of the calendar, however many reports and districts there are.
+        touched = checkpoint(arrived.groupBy(*PROVINCE_HOUR).count())
+        count, *days = touched.agg(F.sum("count"), F.min("order_date"), F.max("order_date")).first()
         if not count:
             return
-        stored = table.read(F.col("order_date").between(*days), arrived.select(*PROVINCE_HOUR), days)
+        tasks = tasks_for(count + table.stored_rows(days))
+        stored = table.read(F.col("order_date").between(*days), broadcast_if_small(touched.drop("count")), days, tasks)
         remembered = stored.selectExpr("*", "demand as old_demand", "reading.obs_id as old_id")
+        # A union keeps the partitioning that its sides share, so the stored rows stay where their read put them.
+        arrived, remembered = (side.repartition(tasks, *PROVINCE_HOUR) for side in (arrived, remembered))
         merged = (
             arrived.unionByName(remembered, allowMissingColumns=True)
-            .repartition(tasks_for(count + table.stored_rows(days)), *PROVINCE_HOUR)
-            .groupBy(*AREA_HOUR)
+            .groupBy(*PROVINCE_HOUR, "district")
             .agg(
                 F.sum("demand").alias("demand"),
                 *(F.max(name).alias(name) for name in ("reading", "old_demand", "old_id")),

@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from hubscape.operators.groups import TASK_ROWS
+from hubscape.operators.groups import TASK_ROWS, broadcast_if_small
 from hubscape.sources.outputs import Output
 from hubscape.sources.tables import read_table
 from hubscape.sources.upserts import UpsertTable
@@ -122,3 +122,56 @@ def test_a_large_batch_is_merged_in_bounded_tasks_however_few_partitions_are_set
     finish(demand.track_mart(*(read_stream(session, str(tmp_path / name), name) for name in feeds), output))
     assert demand.read_live_mart(output).groupBy("demand", "temp_c").count().collect() == [(2, 5.0, count)]
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "live_mart").rglob("*.parquet")) <= TASK_ROWS
+
+
+def test_a_batch_shuffles_only_the_stored_hours_it_touches_and_only_once(spark, awkward_dir, tmp_path, monkeypatch):
+    session, merge, plans = spark.newSession(), UpsertTable.merge, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def recording(table, changes, label):
+        plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        merge(table, changes, label)
+
+    monkeypatch.setattr(UpsertTable, "merge", recording)
+    monkeypatch.setattr(demand, "tasks_for", lambda count: 3)
+    folder = deliver(tmp_path / "in", ["delivery_orders", "weather_obs"], range(PARTS))
+    result = demand.demand_mart_stream(session, folder, str(tmp_path / "out"))
+    assert_same_rows(records(result), sql_records(awkward_dir, "demand_mart"))
+    # The arrived rows, the stored rows and the keys of the touched hours.
+    assert plans[-1].count("Exchange hashpartitioning") == 3
+    assert "SortMergeJoin" not in plans[-1]
+
+
+@pytest.mark.parametrize("too_many_hours", [False, True])
+def test_odd_rows_and_untouched_hours_survive_a_merge_in_several_tasks(spark, tmp_path, monkeypatch, too_many_hours):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(demand, "tasks_for", lambda count: 3)
+    if too_many_hours:
+        monkeypatch.setattr(demand, "broadcast_if_small", lambda rows: broadcast_if_small(rows, limit_bytes=0))
+
+    def report(hour, province, district, count):
+        return "2021-03-01", hour, "soup", province, district, count
+
+    def reading(obs_id, province, hour, temp_c):
+        return obs_id, province, f"2021-03-01 {hour:02d}:00", temp_c
+
+    batches = [
+        (
+            [report(1, "p", "a", 2), report(1, "p", "", None), report(2, "p", "a", 1), report(3, "p", "a", 4)],
+            [reading(5, "p", 1, 10.0), reading(None, "p", 2, 20.0), reading(9, None, 3, 30.0)],
+        ),
+        ([report(7, "p", "a", 1), report(1, "p", None, 50), report(3, None, "a", 50)], []),
+        ([], []),
+        ([report(1, "p", "a", 2)] * 2, [reading(5, "p", 1, 3.0)]),
+        ([], [reading(4, "p", 1, 40.0), reading(5, "p", 3, None)]),
+    ]
+    tables, output = ("delivery_orders", "weather_obs"), Output(session, str(tmp_path / "out"))
+    for number, rows in enumerate(batches):
+        for table, part in zip(tables, rows):
+            write_rows(tmp_path / f"{table}.parquet" / f"part-{number}.parquet", table, part)
+        feeds = (read_stream(session, f"{tmp_path}/{table}.parquet", table) for table in tables)
+        finish(demand.track_mart(*feeds, output))
+    found = demand.read_live_mart(output).select("order_hour", "district", "demand", "temp_c").collect()
+    # A reading without an id admits its hour, but brings no measures.
+    assert sorted(found) == [(1, "", 0, 10.0), (1, "a", 6, 10.0), (2, "a", 1, None), (3, "a", 4, None)]
