@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hubscape.operators.groups import lookup_join
 from hubscape.plans import delivered
 from hubscape.plans.ingest import load_orders
 from hubscape.sources.deliveries import FEEDS, delivered_lines, read_lines
@@ -96,6 +97,23 @@ def test_order_lines_are_read_once(spark, tmp_path):
     assert seen.value == lines.count()
 
 
+def test_many_good_order_files_do_not_make_their_records_shuffle(spark, tmp_path, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+
+    def recording(*arguments):
+        joined = lookup_join(*arguments)
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr("hubscape.sources.deliveries.lookup_join", recording)
+    # The damaged first file is made up for the test.
+    files = [(key, f"{key}.csv", order_line(1) if key else b"\xff") for key in range(10_000)]
+    lines = delivered_lines(session, write_tables(tmp_path / "in", order_files=files), "orders", "order_files")
+    assert load_orders(lines, Output(session, str(tmp_path))).count() == 9999
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_odd_order_files_are_loaded_or_rejected_as_a_whole(spark, tmp_path, broadcast_limit):
     # The damage in these files is made up for the test.
